@@ -2,10 +2,16 @@
 
 import os
 from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.functions.invoice_fields import INVOICE_COLUMNS, INVOICE_SCHEMA
+from tillworks.sources.literals import literal_table
 
 
 def data_folder(scale: str) -> str:
@@ -45,3 +51,44 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect()))
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return duck(data_dir).execute(sql).fetchall()
+
+
+def invoice_lines(spark: SparkSession, *lines: dict) -> DataFrame:
+    """Invoice lines in which the fields that are not given are null."""
+    return literal_table(spark, [[line.get(name) for name in INVOICE_COLUMNS] for line in lines], INVOICE_SCHEMA)
+
+
+def data_files(location: str) -> dict[str, int]:
+    """The data files under a local folder, by relative path, with their modification times."""
+    root = Path(location.removeprefix("file:"))
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("part-*")}
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
+
+
+class Outage(Exception):
+    """A failure that a test injects."""
+
+
+def fail_on_call(monkeypatch, owner, method: str, when: Callable[..., bool], after: bool = False) -> None:
+    """Make a method raise `Outage` once, before or after its work, on the first call that `when` accepts."""
+    original = getattr(owner, method)
+
+    def failing(*arguments, **keywords):
+        if not when(*arguments):
+            return original(*arguments, **keywords)
+        monkeypatch.setattr(owner, method, original)
+        if after:
+            original(*arguments, **keywords)
+        raise Outage
+
+    monkeypatch.setattr(owner, method, failing)

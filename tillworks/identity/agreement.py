@@ -20,15 +20,14 @@ COARSE_TRAITS = ("mailbox", "first_sound", "first_initial", "last_sound", "eithe
 
 
 def id_traits(records: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """The distinct (party, id, trait, value) of `both_parties`: `trait` is a place in `traits`, `value` a hash."""
+    """Rows (party, id, trait, value) of `both_parties`: `trait` is a place in `traits`, and `value` a hash."""
     values = _trait_values()
     return materialize(
-        with_json_fields(records)
+        with_json_fields(records.distinct())
         .withColumns({name: _letters(name) for name in ("first_name", "last_name")})
         .select("party", "id", F.posexplode(F.array(*(values[name] for name in traits))).alias("trait", "value"))
         .where("value != ''")
         .withColumn("value", F.xxhash64("value"))
-        .distinct()
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.identity.keys import KEY, RULES, index_consumers, probes, raw_keys, standard_keys
-from tillworks.identity.records import both_parties, split_parties
 from tillworks.operators.overlap import shared_tokens
 from tillworks.operators.skew import fan_out_join, join_back, repeat_rows
-from tillworks.sources.warehouse import materialize
+from tillworks.session import run_together
+from tillworks.sources.warehouse import checkpoint
 
 ID_PAIR = ["omni_id", "partner_id"]
 
@@ -32,8 +32,11 @@ class Matcher:
     ) -> "Matcher":
         """Prepare two parties' records. With `symmetric`, consumers are standardized like partners."""
         consumer_keys = (standard_keys if symmetric else raw_keys)(consumers, rules)
-        keys = materialize(both_parties(consumer_keys, standard_keys(partners, rules)))
-        return cls.of_keys(*split_parties(keys), rules)
+        partner_keys = standard_keys(partners, rules)
+        stored = run_together(
+            consumers.sparkSession, lambda: checkpoint(consumer_keys), lambda: checkpoint(partner_keys)
+        )
+        return cls.of_keys(*stored, rules)
 
     @classmethod
     def of_keys(cls, consumer_keys: DataFrame, partner_keys: DataFrame, rules: Sequence[str] = RULES) -> "Matcher":
@@ -61,8 +64,8 @@ class Matcher:
 
     def rules_fired(self, id_pairs: DataFrame) -> DataFrame:
         """The distinct (omni_id, partner_id, match_type) that fire among the given id pairs."""
-        consumers = self.consumer_keys.select(F.col("id").alias("omni_id"), *KEY).distinct()
-        partners = materialize(self.partner_probes.select(F.col("id").alias("partner_id"), *KEY).distinct())
+        consumers = self.consumer_keys.select(F.col("id").alias("omni_id"), *KEY)
+        partners = self.partner_probes.select(F.col("id").alias("partner_id"), *KEY)
         shared = shared_tokens(id_pairs.select(*ID_PAIR), consumers, partners, KEY)
         return shared.select(*ID_PAIR, "match_type").distinct()
 

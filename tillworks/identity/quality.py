@@ -66,7 +66,8 @@ def shared_contacts(records: DataFrame) -> DataFrame:
 
 def households(records: DataFrame) -> DataFrame:
     """Each standard street and zip, with the number of ids that each party has there."""
-    homes = with_json_fields(records).withColumns({"address1": alphanumeric("address1"), "zip": standard_zip("zip")})
+    standard = {"address1": alphanumeric("address1"), "zip": standard_zip("zip")}
+    homes = with_json_fields(records, ["address"]).withColumns(standard)
     return _count_ids(homes.where("address1 != '' AND zip != ''"), ["address1", "zip"])
 
 

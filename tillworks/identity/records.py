@@ -1,5 +1,7 @@
 """Personal records: (id, phone_number, name, address, email), with name and address as JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,15 @@ def split_parties(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return consumers, partners
 
 
-def with_json_fields(records: DataFrame) -> DataFrame:
-    """Add the six JSON fields as text columns, null where they are absent or their JSON is malformed.
+def with_json_fields(records: DataFrame, columns: Sequence[str] = tuple(JSON_FIELDS)) -> DataFrame:
+    """Add the fields of the JSON columns as text, null where they are absent or their JSON is malformed.
 
-    `name_object` and `address_object` are added too; they are null unless the column is a JSON object.
+    `<column>_object` is added too; it is null unless the column holds a JSON object.
     """
-    for column, fields in JSON_FIELDS.items():
-        records = records.withColumn(f"{column}_object", evaluated_once(identifiers.json_fields(column, fields)))
-    return records.select("*", "name_object.*", "address_object.*")
+    for column in columns:
+        parsed = evaluated_once(identifiers.json_fields(column, JSON_FIELDS[column]))
+        records = records.withColumn(f"{column}_object", parsed).select("*", f"{column}_object.*")
+    return records
 
 
 def flatten(records: DataFrame, *carried: str) -> DataFrame:

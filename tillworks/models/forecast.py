@@ -1,8 +1,8 @@
-"""Forecasts of each country's daily items: its weekday profile, moved towards its recent level."""
+"""Forecasts of each country's daily items from its weekday profile."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.invoice_fields import is_dated
@@ -10,11 +10,6 @@ from tillworks.functions.money import total_items
 from tillworks.sales.cleaning import country, invoice_date
 from tillworks.sources.warehouse import materialize
 
-RECENT_WEEKS = 5
-# The share of the gap to the recent level that is expected to last, and the most it may move a forecast.
-PERSISTENCE = 0.5
-MAX_SHIFT = 0.2
-
 
 def daily_items(lines: DataFrame) -> DataFrame:
     """Net items per country and day that has lines."""
@@ -24,27 +19,23 @@ def daily_items(lines: DataFrame) -> DataFrame:
 def forecast_items(days: DataFrame, first: date, last: date, horizon: int = 14) -> DataFrame:
     """Forecast the `horizon` days after `last` from the `daily_items` of `first` to `last`.
 
-    The profile is the mean of each weekday, in which days without lines count as 0. The recent level is
-    the median of the last weeks, which one bulk order does not move.
+    The forecast is the country's mean on that weekday, in which days without lines count as 0.
     """
     span = (last - first).days + 1
     age = F.datediff(F.lit(last), "invoice_date")
-    history = days.withColumn("age", age).where(F.col("age").between(0, span - 1))
-    weekday_means = [
-        f"sum(if(age % 7 = {phase}, items_sold, 0)) / {max(1, len(range(phase, span, 7)))}" for phase in range(7)
-    ]
-    recent_weeks = [f"sum(if(age div 7 = {week}, items_sold, 0))" for week in range(RECENT_WEEKS)]
-    countries = history.groupBy("country").agg(
-        F.array(*map(F.expr, weekday_means)).alias("profile"),
-        F.sort_array(F.array(*map(F.expr, recent_weeks)))[RECENT_WEEKS // 2].alias("recent_week"),
-        (F.sum("items_sold") * 7 / max(span, 1)).alias("usual_week"),
-    )
-    has_level = (F.col("usual_week") > 0) & F.lit(span >= 2 * 7 * RECENT_WEEKS)
-    gap = F.when(has_level, F.col("recent_week") / F.col("usual_week") - 1).otherwise(0.0)
-    shift = F.greatest(F.least(PERSISTENCE * gap, F.lit(MAX_SHIFT)), F.lit(-MAX_SHIFT))
+    phase = F.pmod(age, F.lit(7))
+
+    def weekday_mean(number: int) -> Column:
+        calendar_days = max(1, len(range(number, span, 7)))
+        return total_items(F.when(phase == number, F.col("items_sold"))) / calendar_days
+
     ahead = F.sequence(F.lit(last + timedelta(1)), F.lit(last + timedelta(horizon)))
-    return countries.withColumn("invoice_date", F.explode(ahead)).select(
-        "country", "invoice_date", (F.get("profile", F.pmod(age, F.lit(7))) * (1 + shift)).alias("forecast")
+    return (
+        days.where(age.between(0, span - 1))
+        .groupBy("country")
+        .agg(F.array(*map(weekday_mean, range(7))).alias("means"))
+        .withColumn("invoice_date", F.explode(ahead))
+        .select("country", "invoice_date", F.get("means", phase).alias("forecast"))
     )
 
 

@@ -1,6 +1,6 @@
 """Learning from clerks' verdicts how likely two ids are one person."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.identity.agreement import AGREES, COARSE_TRAITS, DIFFERS, PLAIN_TRAITS, id_traits, with_agreement
 from tillworks.identity.matching import ID_PAIR
+from tillworks.session import run_together
 from tillworks.sources.warehouse import materialize
 
 TRAITS = PLAIN_TRAITS + COARSE_TRAITS
@@ -34,12 +35,17 @@ def score_reviews(records: DataFrame, reviews: DataFrame, model_path: str, folds
         learner = LogisticRegression(labelCol="is_match", weightCol="count", regParam=0.01, tol=1e-3)
         return learner.fit(patterns.where(F.col("fold") != held_out).withColumn("features", _features()))
 
-    model = fit(held_out=-1)
-    if model:
-        model.write().overwrite().save(model_path)
-        model = LogisticRegressionModel.load(model_path)
-    scored = [_scored(compared.where("fold IS NULL"), model)]
-    scored += [_scored(compared.where(F.col("fold") == number), fit(number)) for number in range(folds)]
+    def score_waiting() -> DataFrame:
+        model = fit(held_out=-1)
+        if model:
+            model.write().overwrite().save(model_path)
+            model = LogisticRegressionModel.load(model_path)
+        return _scored(compared.where("fold IS NULL"), model)
+
+    def score_fold(number: int) -> DataFrame:
+        return _scored(compared.where(F.col("fold") == number), fit(number))
+
+    scored = run_together(reviews.sparkSession, score_waiting, *(partial(score_fold, n) for n in range(folds)))
     return reduce(DataFrame.union, (part.select(*reviews.columns, "score") for part in scored))
 
 

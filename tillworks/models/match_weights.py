@@ -1,63 +1,67 @@
-"""Match weights learned without labels, after Fellegi and Sunter (1969).
+"""Match weights learned without labels, after Fellegi and Sunter (1969) and Winkler (1993).
 
-For each identifier, u is the chance that two random ids agree on it and follows from the value
-frequencies. m, the chance that two ids of one person agree, is fitted by expectation maximization over the
-counted patterns of agreement. Agreement weighs log2(m / u) bits, and disagreement log2((1 - m) / (1 - u)).
+For each identifier, u is the chance that two strangers agree on it, which follows from the value
+frequencies. m is that chance for one person. Agreement weighs log2(m / u) bits, and disagreement
+log2((1 - m) / (1 - u)). Housemates agree on much without being one person, so they are a third kind of
+pair with chances h. m and h are fitted by expectation maximization over the counted patterns of agreement.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.identity.agreement import AGREES, DIFFERS, PLAIN_TRAITS, id_traits, with_agreement
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import materialize
 
+# Where the fit starts for housemates; for one person every chance starts at 0.9.
+_HOUSEMATE_GUESS = {"email": 0.1, "phone": 0.5, "first_name": 0.05, "last_name": 0.7, "street": 0.9, "zip": 0.9}
+
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """The chances m and u for each of `PLAIN_TRAITS`, and the share of all id pairs that are one person."""
+    """The chances m, h and u for each of `PLAIN_TRAITS`, and the shares of the kinds among all id pairs."""
 
     m: np.ndarray
+    h: np.ndarray
     u: np.ndarray
     match_share: float
+    housemate_share: float
 
-    @property
-    def agreement(self) -> np.ndarray:
-        """The bits of evidence that agreeing on each trait gives."""
-        return np.log2(self.m / self.u)
-
-    @property
-    def disagreement(self) -> np.ndarray:
-        """The bits of evidence, normally negative, that differing on each trait gives."""
-        return np.log2((1 - self.m) / (1 - self.u))
-
-    @property
-    def prior(self) -> float:
-        """The log odds, in bits, that a random pair is one person."""
-        return math.log2(self.match_share / (1 - self.match_share))
+    def bits(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What agreeing and what differing on each trait says for a kind of pair, against strangers."""
+        return np.log2(chances / self.u), np.log2((1 - chances) / (1 - self.u))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per identifier with its chances and weights."""
-        rows = list(zip(PLAIN_TRAITS, self.m, self.u, self.agreement, self.disagreement, strict=True))
-        return literal_table(spark, rows, ["identifier", "m", "u", "agreement_weight", "disagreement_weight"])
+        rows = list(zip(PLAIN_TRAITS, self.m, self.h, self.u, *self.bits(self.m), strict=True))
+        return literal_table(spark, rows, ["identifier", "m", "h", "u", "agreement_weight", "disagreement_weight"])
 
     def weigh(self, compared: DataFrame) -> DataFrame:
-        """Replace each trait's agreement by its weight, and add their sum and the probability it implies."""
-        weights = {
-            f"{name}_weight": F.when(F.col(name) == AGREES, pro).when(F.col(name) == DIFFERS, con).otherwise(0.0)
-            for name, pro, con in zip(PLAIN_TRAITS, self.agreement.tolist(), self.disagreement.tolist(), strict=True)
-        }
+        """Replace each trait's agreement by its weight, and add their total and the probability it implies.
+
+        The total includes `household_weight`, a discount for pairs that look like housemates.
+        """
+        weights = dict(zip((f"{name}_weight" for name in PLAIN_TRAITS), self._evidence(self.m), strict=True))
+        housemates = self.housemate_share / (1 - self.match_share)
+        weights["household_weight"] = -F.log2(1 - housemates + housemates * 2.0 ** sum(self._evidence(self.h)))
+        prior = math.log2(self.match_share / (1 - self.match_share))
         return (
             compared.withColumns(weights)
             .drop(*PLAIN_TRAITS)
             .withColumn("match_weight", sum(map(F.col, weights)))
-            .withColumn("match_probability", 1 / (1 + F.pow(2.0, -F.col("match_weight") - self.prior)))
+            .withColumn("match_probability", 1 / (1 + 2.0 ** (-F.col("match_weight") - prior)))
         )
 
+    def _evidence(self, chances: np.ndarray) -> list[Column]:
+        return [
+            F.when(F.col(name) == AGREES, float(pro)).when(F.col(name) == DIFFERS, float(con)).otherwise(0.0)
+            for name, pro, con in zip(PLAIN_TRAITS, *self.bits(chances), strict=True)
+        ]
+
 
 def weigh_candidates(records: DataFrame, candidates: DataFrame) -> tuple[MatchWeights, DataFrame]:
     """Learn weights from `both_parties` and the distinct id pairs that might match, and weigh those pairs."""
@@ -82,12 +86,14 @@ def _chance_agreement(held: DataFrame) -> np.ndarray:
 
 
 def _fit(levels: np.ndarray, pairs: np.ndarray, u: np.ndarray, all_pairs: float, steps: int = 200) -> MatchWeights:
-    """Expectation maximization, in which pairs that are no candidates count as different persons."""
+    """Expectation maximization, in which pairs that are no candidates count as strangers."""
     agrees, differs = levels == AGREES, levels == DIFFERS
-    weights = MatchWeights(np.full(len(u), 0.9), u, (pairs.sum() / 2 + 1) / (all_pairs + 2))
+    chances = np.array([[0.9] * len(u), [_HOUSEMATE_GUESS[name] for name in PLAIN_TRAITS]])
+    shares = np.full(2, (pairs.sum() / 3 + 1) / (all_pairs + 3))
     for _ in range(steps):
-        log_odds = weights.prior + agrees @ weights.agreement + differs @ weights.disagreement
-        matches = pairs / (1 + np.exp2(-log_odds))
-        m = (matches @ agrees + 1) / (matches @ (agrees | differs) + 2)
-        weights = MatchWeights(m, u, (matches.sum() + 1) / (all_pairs + 2))
-    return weights
+        against_strangers = np.exp(agrees @ np.log(chances / u).T + differs @ np.log((1 - chances) / (1 - u)).T)
+        odds = against_strangers * shares / (1 - shares.sum())
+        expected_pairs = (odds / (1 + odds.sum(axis=1, keepdims=True))).T * pairs
+        chances = (expected_pairs @ agrees + 1) / (expected_pairs @ (agrees | differs) + 2)
+        shares = (expected_pairs.sum(axis=1) + 1) / (all_pairs + 3)
+    return MatchWeights(*chances, u, *shares.tolist())

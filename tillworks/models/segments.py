@@ -41,9 +41,10 @@ def fit_segments(habits: DataFrame, segments: int = 5, attempts: int = 5) -> Pip
         ]
     ).fit(habits)
     points = scaling.transform(habits).select("point")
+    # The default block solver fails when there are fewer customers than segments.
+    learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=100, tol=0.01, solver="row")
     for seed in range(attempts):
-        learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01)
-        clusters = learner.fit(points)
+        clusters = learner.setSeed(seed).fit(points)
         if sum(size > 0 for size in clusters.summary.clusterSizes) == segments:
             break
     return PipelineModel([*scaling.stages, clusters])

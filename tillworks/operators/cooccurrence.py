@@ -53,8 +53,8 @@ def companions(
         join_back(members, ways, ["item"])
         .groupBy("basket")
         .agg(F.collect_list(entry).alias("entries"))
-        .select(F.explode(F.array_distinct("entries.lane")).alias("to"), "entries", weight.alias("weight"))
-        .select("to", "entries.item", "entries.lane", "entries.split", F.col("weight").cast("bigint"))
+        .select("entries.item", "entries.lane", "entries.split", weight.cast("bigint").alias("weight"))
+        .withColumn("to", F.explode(F.array_distinct("lane")))
         .repartitionById(tasks, "to")
         .groupBy("to")
         .applyInArrow(count_lane, "item string, companion string, shared bigint")

@@ -10,14 +10,15 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import fan_out_join, join_back
+from tillworks.operators.skew import fan_out_join, join_back, task_count
+from tillworks.sources.warehouse import checkpoint
 
 # The change in length, and the number and shift of each piece that is kept.
 _Reading = tuple[int, tuple[tuple[int, int], ...]]
 
 
 def near_texts(
-    left: DataFrame, right: DataFrame, max_edits: int, kept_pieces: int = 3, small_scope: int = 50
+    left: DataFrame, right: DataFrame, max_edits: int, kept_pieces: int = 3, small_scope: int = 300
 ) -> DataFrame:
     """Rows (scope, left_text, right_text, edits) for all texts of one scope within `max_edits` code points.
 
@@ -29,11 +30,10 @@ def near_texts(
     pieces = max_edits + kept_pieces
     shifted = _readings(pieces, max_edits)
     unshifted = {(0, tuple((piece, 0) for piece, _ in kept)) for _, kept in shifted}
-    candidates = fan_out_join(
-        _signed(join_back(left, scopes, ["scope"]), unshifted, pieces).withColumnRenamed("text", "left_text"),
-        _signed(join_back(right, scopes, ["scope"]), shifted, pieces).withColumnRenamed("text", "right_text"),
-        ["scope", "signature"],
-    )
+    left_signed = _signed(join_back(left, scopes, ["scope"]), unshifted, pieces, "left_text")
+    right_signed = _signed(join_back(right, scopes, ["scope"]), shifted, pieces, "right_text")
+    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
+    candidates = fan_out_join(checkpoint(left_signed), right_signed.hint("merge"), ["scope", "signature"])
     edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
     return candidates.select("scope", "left_text", "right_text", edits).where("edits >= 0").distinct()
 
@@ -49,7 +49,7 @@ def _readings(pieces: int, max_edits: int) -> set[_Reading]:
     return readings
 
 
-def _signed(texts: DataFrame, readings: set[_Reading], pieces: int) -> DataFrame:
+def _signed(texts: DataFrame, readings: set[_Reading], pieces: int, name: str) -> DataFrame:
     """Each text of a crowded scope once per reading, with a hash of the pieces it reads; others just once."""
     rows = [(growth, *(number for piece in kept for number in piece)) for growth, kept in sorted(readings)]
     table = "array(" + ", ".join(f"array{row}" for row in rows) + ")"
@@ -59,6 +59,8 @@ def _signed(texts: DataFrame, readings: set[_Reading], pieces: int) -> DataFrame
         piece, shift = f"reading[{place}]", f"reading[{place + 1}]"
         start, end = f"int({length} * {piece} div {pieces})", f"int({length} * ({piece} + 1) div {pieces})"
         parts += [piece, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
-    return texts.selectExpr("*", f"explode_outer(if(crowded, {table}, NULL)) AS reading").selectExpr(
-        "scope", "text", f"if(crowded, xxhash64({', '.join(parts)}), 0) AS signature"
+    return (
+        texts.repartition(task_count(texts.sparkSession), "text")
+        .selectExpr("*", f"explode_outer(if(crowded, {table}, NULL)) AS reading")
+        .selectExpr("scope", f"text AS {name}", f"if(crowded, xxhash64({', '.join(parts)}), 0) AS signature")
     )

@@ -36,27 +36,33 @@ def similar_texts(
     signed = materialize(spread.mapInArrow(partial(_sign, bands=bands, band_width=band_width), _SIGNED_SCHEMA))
     sides = {"left": signed.where("is_left"), "right": signed.where("NOT is_left")}
 
-    # Band rows are many, so they carry a hash in place of the text.
-    band_rows = (
-        rows.selectExpr(f"xxhash64(text) {side}_key", f"low {side}_low", f"high {side}_high", "explode(bands) band")
-        for side, rows in sides.items()
-    )
+    left_bands, right_bands = (_band_rows(rows, side) for side, rows in sides.items())
     differing_bits = F.expr("bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)")
+    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
     pairs = (
-        fan_out_join(*band_rows, ["band"])
+        fan_out_join(left_bands, right_bands.hint("merge"), ["band"])
         .where(differing_bits <= _tolerated_bits(threshold))
         .select("left_key", "right_key")
         .distinct()
     )
     for side, rows in sides.items():
         pairs = pairs.join(rows.selectExpr(f"xxhash64(text) {side}_key", f"text {side}_text"), f"{side}_key")
-    similarity = evaluated_once(_trigram_jaccard("left_text", "right_text")).alias("similarity")
-    return pairs.select("left_text", "right_text", similarity).where(F.col("similarity") >= threshold)
+    return _with_similarity(pairs).where(F.col("similarity") >= threshold)
+
+
+def _band_rows(signed: DataFrame, side: str) -> DataFrame:
+    """One row per text and band. They are many, so they carry a hash in place of the text."""
+    rows = signed.select(F.xxhash64("text").alias("key"), "low", "high", "bands")
+    return rows.withColumn("bands", F.explode("bands")).toDF(f"{side}_key", f"{side}_low", f"{side}_high", "band")
 
 
-def _trigram_jaccard(*texts: str) -> Column:
-    trigrams = [F.regexp_extract_all(text, F.lit("(?s)(?=(...))")) for text in texts]
-    return F.size(F.array_intersect(*trigrams)) / F.size(F.array_union(*trigrams))
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    texts = ["left_text", "right_text"]
+    differ = F.col("left_text") != F.col("right_text")
+    ours, theirs = (F.when(differ, F.regexp_extract_all(text, F.lit("(?s)(?=(...))"))) for text in texts)
+    jaccard = F.size(F.array_intersect("ours", "theirs")) / F.size(F.array_union("ours", "theirs"))
+    similarity = evaluated_once(F.when(differ, jaccard).otherwise(1.0))
+    return pairs.withColumns({"ours": ours, "theirs": theirs}).select(*texts, similarity.alias("similarity"))
 
 
 def _tolerated_bits(threshold: float) -> int:

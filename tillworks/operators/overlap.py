@@ -1,30 +1,31 @@
-"""What two parties to a given pair have in common, without pairing up everything they hold."""
+"""What the two ids of a given pair have in common, without pairing up everything they hold."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import join_back
-from tillworks.sources.warehouse import materialize
+from tillworks.sources.warehouse import checkpoint
 
 
 def shared_tokens(
-    pairs: DataFrame, left_tokens: DataFrame, right_tokens: DataFrame, token: Sequence[str]
+    pairs: DataFrame, left_tokens: DataFrame, right_tokens: DataFrame, token: Sequence[str], many: int = 500
 ) -> DataFrame:
-    """One row per pair and token that both its ids hold.
+    """The tokens that both ids of a pair hold, as rows of the pair and the token, possibly repeated.
 
-    `pairs` has two columns, the left and the right id. Each side's tokens are distinct rows of its id
-    column and the `token` columns. A pair lists the tokens of whichever id has fewer and looks them up
-    under the other, so an id with very many records and very many pairs does not cost their product.
+    `pairs` has two columns, the left and the right id. Each side's tokens have its id column and the `token`
+    columns. A pair lists the tokens of its left id and looks them up under the right one, or the other way
+    about if the left id has `many`. So an id with very many tokens and pairs does not cost their product.
     """
     left_id, right_id = pairs.columns
-    sized = pairs.distinct()
-    for tokens, owner, size in ((left_tokens, left_id, "_left"), (right_tokens, right_id, "_right")):
-        sized = join_back(sized, tokens.groupBy(owner).agg(F.count("*").alias(size)), [owner])
-    sized = materialize(sized.select(left_id, right_id, (F.col("_left") <= F.col("_right")).alias("_from_left")))
-    from_left = sized.where("_from_left").join(left_tokens, left_id).join(right_tokens, [right_id, *token], "semi")
-    from_right = (
-        sized.where("NOT _from_left").join(right_tokens, right_id).join(left_tokens, [left_id, *token], "semi")
-    )
-    return from_left.unionByName(from_right).select(left_id, right_id, *token)
+    pairs = pairs.distinct()
+
+    def looked_up(pairs: DataFrame, listed: DataFrame, by: str, others: DataFrame, under: str) -> DataFrame:
+        return pairs.join(listed, by).join(others, [under, *token], "semi").select(left_id, right_id, *token)
+
+    heavy = checkpoint(left_tokens.groupBy(left_id).count().where(F.col("count") >= many))
+    if heavy.isEmpty():
+        return looked_up(pairs, left_tokens, left_id, right_tokens, right_id)
+    from_left = looked_up(pairs.join(heavy, left_id, "anti"), left_tokens, left_id, right_tokens, right_id)
+    from_right = looked_up(pairs.join(heavy, left_id, "semi"), right_tokens, right_id, left_tokens, left_id)
+    return from_left.union(from_right)

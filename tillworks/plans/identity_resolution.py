@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tillworks.identity import records
 from tillworks.identity.keys import KEY_SCHEMA, RULES, raw_keys, standard_keys
 from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_summary, record_matches, rule_counts
+from tillworks.session import run_together
 from tillworks.sources.files import export, read_folder, write_folder
 from tillworks.sources.filesystem import Ledger
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.warehouse import Warehouse, materialize
+from tillworks.sources.warehouse import Warehouse, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ def resolve(
     output_folder: str,
     rules: Sequence[str] = ("address",),
     symmetric: bool = False,
+    ignore_email_case: bool = False,
 ) -> DataFrame:
     """Match two parties' Parquet records, overwrite each stage as CSV, and return the overlap summary."""
 
@@ -32,12 +34,20 @@ def resolve(
         return export(rows, f"{output_folder}/{stage}", "csv")
 
     consumers, partners = spark.read.parquet(consumer_path), spark.read.parquet(partner_path)
-    hits = materialize(Matcher.of(consumers, partners, rules, symmetric).hits())
-    store("consumer_identifiers", records.identifier_list(consumers))
-    store("flat_partners", records.flatten(partners))
-    store("standard_partners", records.standard_partners(partners))
-    store("record_matches", record_matches(hits))
-    detail = store("match_detail", match_detail(rule_counts(hits)))
+    if ignore_email_case:
+        consumers, partners = (party.withColumn("email", F.lower("email")) for party in (consumers, partners))
+    hits, *_ = run_together(
+        spark,
+        lambda: checkpoint(Matcher.of(consumers, partners, rules, symmetric).hits()),
+        lambda: store("consumer_identifiers", records.identifier_list(consumers)),
+        lambda: store("flat_partners", records.flatten(partners)),
+        lambda: store("standard_partners", records.standard_partners(partners)),
+    )
+    detail, _ = run_together(
+        spark,
+        lambda: store("match_detail", match_detail(rule_counts(hits))),
+        lambda: store("record_matches", record_matches(hits)),
+    )
     return store("match_summary", match_summary(detail))
 
 

@@ -32,21 +32,24 @@ def migrate_folder(table: Table, schema: StructType, metadata_path: str) -> None
 
 
 def adopt_new_files(table: Table) -> None:
-    """Register the files that landed in a migrated table's folder, and check that each row shows once."""
+    """Register the files that landed in a migrated table's folder, and check its row counts against them.
+
+    A compacted partition lives elsewhere and cannot show new files. It is pointed back at its folder,
+    provided that the folder still holds all its rows.
+    """
     table.adopt_files()
-    shown = table.read()
-    landed = read_folder(table.spark, table.location, table.layout.file_format, shown.schema)
-    partition_by = table.layout.partition_by
-    examples = (
-        landed.select(*partition_by, F.lit(1).alias("missing_rows"))
-        .union(shown.select(*partition_by, F.lit(-1)))
-        .groupBy(*partition_by)
-        .agg(F.sum("missing_rows").alias("missing_rows"))
-        .where(F.col("missing_rows") != 0)
-        .take(5)
-    )
-    if examples:
-        raise RuntimeError(f"{table.name} does not match the files in {table.location}: {examples}")
+    shown = table.read().withColumn("_partition", _partition_key(table))
+    files = read_folder(table.spark, table.location, table.layout.file_format, shown.drop("_partition").schema)
+    landed = files.withColumn("_partition", _partition_key(table))
+    keys = ["_partition", *table.layout.partition_by]
+    entries = landed.select(*keys, F.lit(1).alias("rows")).union(shown.select(*keys, F.lit(-1)))
+    unequal = entries.groupBy(*keys).agg(F.sum("rows").alias("rows")).where("rows != 0").drop("rows").collect()
+    if not unequal:
+        return
+    in_unequal = F.col("_partition").isin([partition[0] for partition in unequal])
+    if not shown.where(in_unequal).exceptAll(landed.where(in_unequal)).isEmpty():
+        raise RuntimeError(f"{table.name} does not match the files in {table.location}: {unequal[:5]}")
+    table.restore_partitions([partition[1:] for partition in unequal])
 
 
 def deciding_changes(changes: DataFrame, keys: list[str]) -> DataFrame:

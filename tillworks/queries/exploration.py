@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.inspection import dataset_sizes, profile_columns, query_views
 from tillworks.operators.ordering import top_rows
+from tillworks.queries.inputs import read_lines
 from tillworks.sales.cleaning import clean_lines, list_newest_first, spot_check
 from tillworks.sources import synthetic
 from tillworks.sources.files import export, read_dataset
@@ -41,18 +42,18 @@ def limit_rows(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFra
 
 def top_k(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The invoice lines with the largest quantity."""
-    return top_rows(read_dataset(spark, data_dir, "invoice_lines"), "quantity", count)
+    return top_rows(read_lines(spark, data_dir), "quantity", count)
 
 
 def sort_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All clean lines numbered newest day first, exported to files whose name order is that order."""
-    listing = list_newest_first(clean_lines(read_dataset(spark, data_dir, "invoice_lines")))
+    listing = list_newest_first(clean_lines(read_lines(spark, data_dir)))
     return export(listing, (warehouse or Warehouse.fresh(spark, "sorted")).path("sorted_lines"), "parquet")
 
 
 def rows_at_positions(spark: SparkSession, data_dir: str, positions: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """The lines that `sort_rows` puts at the given positions, found without sorting them all."""
-    return spot_check(clean_lines(read_dataset(spark, data_dir, "invoice_lines")), list(positions))
+    return spot_check(clean_lines(read_lines(spark, data_dir)), list(positions))
 
 
 def from_rows(spark: SparkSession, data_dir: str, audiences: Sequence[Sequence] = AUDIENCES) -> DataFrame:
@@ -64,7 +65,7 @@ def from_rows(spark: SparkSession, data_dir: str, audiences: Sequence[Sequence]
 
 def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """One integer per invoice line, with its tenfold."""
-    return synthetic.integer_sequence(spark, read_dataset(spark, data_dir, "invoice_lines").count())
+    return synthetic.integer_sequence(spark, read_lines(spark, data_dir).count())
 
 
 def generate_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -8,7 +8,8 @@ from tillworks.identity import clusters, coverage, crosswalks, matching, quality
 from tillworks.identity.keys import RULES
 from tillworks.identity.matching import Matcher
 from tillworks.plans.identity_resolution import resolve
-from tillworks.sources.files import dataset_path, export, read_dataset, write_folder
+from tillworks.queries.inputs import party_paths, read_parties, read_records
+from tillworks.sources.files import export, for_all_cores, read_dataset, write_folder
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -20,13 +21,13 @@ def unpivot_identifiers(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def flatten_identity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The partners with their JSON name and address as plain columns, exported as CSV."""
-    partners = read_dataset(spark, data_dir, "partner_identities")
+    partners = for_all_cores(read_dataset(spark, data_dir, "partner_identities"))
     return _as_csv(records.flatten(partners), warehouse, "flat_partners")
 
 
 def standardize_identities(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The partners in the standard form that matching compares, exported as CSV."""
-    partners = read_dataset(spark, data_dir, "partner_identities")
+    partners = for_all_cores(read_dataset(spark, data_dir, "partner_identities"))
     return _as_csv(records.standard_partners(partners), warehouse, "standard_partners")
 
 
@@ -50,6 +51,11 @@ def match_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return _record_matches(spark, data_dir, "phone")
 
 
+def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record pair and rule that fires, for all four rules in one pass."""
+    return _record_matches(spark, data_dir, *RULES)
+
+
 def match_detail(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per matched id pair with the rules that fired, exported as CSV."""
     counts = matching.rule_counts(Matcher.of(*read_parties(spark, data_dir)).hits())
@@ -60,8 +66,8 @@ def resolve_identities(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rules: Sequence[str] = ("address",)
 ) -> DataFrame:
     """How many ids of each party match by address, with every stage on the way stored as CSV."""
-    inputs = (dataset_path(data_dir, f"{party}_identities") for party in records.PARTIES)
-    return resolve(spark, *inputs, (warehouse or Warehouse.fresh(spark, "resolution")).path(), rules)
+    output = (warehouse or Warehouse.fresh(spark, "resolution")).path("resolution")
+    return resolve(spark, *party_paths(data_dir), output, rules)
 
 
 def resolve_identities_all_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -159,18 +165,8 @@ def golden_identities(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return _as_table(golden, warehouse, "golden_identities")
 
 
-def read_parties(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The consumer records and the partner records."""
-    return [read_dataset(spark, data_dir, f"{party}_identities") for party in records.PARTIES]
-
-
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of both parties in one table."""
-    return records.both_parties(*read_parties(spark, data_dir))
-
-
-def _record_matches(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    return matching.record_matches(Matcher.of(*read_parties(spark, data_dir), [rule]).hits())
+def _record_matches(spark: SparkSession, data_dir: str, *rules: str) -> DataFrame:
+    return matching.record_matches(Matcher.of(*read_parties(spark, data_dir), rules).hits())
 
 
 def _as_csv(rows: DataFrame, warehouse: Warehouse | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

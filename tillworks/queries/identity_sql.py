@@ -221,3 +221,19 @@ SELECT * FROM (SELECT cluster_id, count(*) AS record_count FROM records GROUP BY
     """
     for name, value in _GOLDEN_FIELDS.items()
 )
+
+# Every pair that `approx_similar_identities` may return.
+SIMILAR_RECORDS = f"""
+WITH texts AS (
+    SELECT DISTINCT party, id,
+        regexp_replace(lower(first_name || last_name || address1 || city), '[^a-z0-9]', '', 'g') AS text
+    FROM ({FLAT_RECORDS}) WHERE '' NOT IN (trim(first_name), trim(last_name), trim(address1), trim(city))
+), trigrams AS (
+    SELECT *, count(*) OVER (PARTITION BY party, id, text) AS size
+    FROM (SELECT DISTINCT *, unnest([text[i:i + 2] FOR i IN range(1, length(text) - 1)]) AS trigram FROM texts)
+), pairs AS (
+    SELECT c.id AS omni_id, p.id AS partner_id, count(*) / (c.size + p.size - count(*)) AS similarity
+    FROM trigrams c JOIN trigrams p USING (trigram) WHERE c.party = 'consumer' AND p.party = 'partner'
+    GROUP BY c.id, c.text, c.size, p.id, p.text, p.size)
+SELECT omni_id, partner_id, max(similarity) AS similarity FROM pairs WHERE similarity >= 0.7 GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.identity.matching import ID_PAIR, Matcher
 from tillworks.identity.records import both_parties
 from tillworks.models import forecast, match_scoring, match_weights, recommendations, segments
-from tillworks.queries.identity import read_parties, read_records
+from tillworks.queries.inputs import read_lines, read_parties
 from tillworks.sources.files import read_dataset, write_folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -14,7 +14,7 @@ def learned_match_scoring(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Every review with the learned probability that its two ids are one person. The model is saved."""
     model_path = (warehouse or Warehouse.fresh(spark, "match_scoring")).path("match_model")
     reviews = read_dataset(spark, data_dir, "match_reviews")
-    return match_scoring.score_reviews(read_records(spark, data_dir), reviews, model_path)
+    return match_scoring.score_reviews(both_parties(*read_parties(spark, data_dir)), reviews, model_path)
 
 
 def unsupervised_match_weights(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -33,15 +33,15 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str, warehouse: Wa
 def customer_segments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each known customer's buying habits and which of five learned segments they are in. The model is saved."""
     model_path = (warehouse or Warehouse.fresh(spark, "segments")).path("segment_model")
-    return segments.segment_customers(read_dataset(spark, data_dir, "invoice_lines"), model_path)
+    return segments.segment_customers(read_lines(spark, data_dir), model_path)
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's items sold on the last 14 days, beside their forecast from the days before."""
-    return forecast.backtest(read_dataset(spark, data_dir, "invoice_lines"))
+    return forecast.backtest(read_lines(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 28) -> DataFrame:
     """Ten new products per known customer. The last days are left out, so that they can test the offers."""
-    training, _ = recommendations.split_purchases(read_dataset(spark, data_dir, "invoice_lines"), held_out_days)
+    training, _ = recommendations.split_purchases(read_lines(spark, data_dir), held_out_days)
     return recommendations.recommend(training)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.colors import BASIC_PALETTE
+from tillworks.queries.inputs import read_lines
 from tillworks.sales import customers, estimates, products, reports
-from tillworks.sources.files import export, read_dataset
+from tillworks.sources.files import export
 from tillworks.sources.warehouse import Warehouse
 
 WIDE_PALETTE = (*BASIC_PALETTE, "PINK", "GREY")
@@ -14,80 +15,76 @@ WIDE_PALETTE = (*BASIC_PALETTE, "PINK", "GREY")
 
 def monthly_color_revenue(spark: SparkSession, data_dir: str, palette: Sequence[str] = WIDE_PALETTE) -> DataFrame:
     """Items and revenue per month and colour, with the palette matched as whole words."""
-    return reports.monthly_color_totals(_lines(spark, data_dir), palette)
+    return reports.monthly_color_totals(read_lines(spark, data_dir), palette)
 
 
 def sales_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, items and revenue per day, month and year and overall."""
-    return reports.calendar_totals(_lines(spark, data_dir))
+    return reports.calendar_totals(read_lines(spark, data_dir))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily revenue with its trailing week and its running total."""
-    return reports.revenue_trend(_lines(spark, data_dir))
+    return reports.revenue_trend(read_lines(spark, data_dir))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice with its date, size and revenue."""
-    return customers.invoice_summaries(_lines(spark, data_dir))
+    return customers.invoice_summaries(read_lines(spark, data_dir))
 
 
 def customer_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's lines with their largest quantity so far."""
-    return customers.running_max_quantity(_lines(spark, data_dir))
+    return customers.running_max_quantity(read_lines(spark, data_dir))
 
 
 def customer_top_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's three largest purchases, with ties."""
-    return customers.top_purchases(_lines(spark, data_dir))
+    return customers.top_purchases(read_lines(spark, data_dir))
 
 
 def customer_peak_spend_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each known customer spent the most."""
-    return customers.peak_spend_day(_lines(spark, data_dir))
+    return customers.peak_spend_day(read_lines(spark, data_dir))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recently, how often and how much each known customer bought, ranked by revenue."""
-    return customers.value_summary(_lines(spark, data_dir))
+    return customers.value_summary(read_lines(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five best-selling products by net quantity, with ties."""
-    return products.best_sellers(_lines(spark, data_dir))
+    return products.best_sellers(read_lines(spark, data_dir))
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and units returned per product, which net totals hide."""
-    return products.return_rates(_lines(spark, data_dir))
+    return products.return_rates(read_lines(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others that most often share an invoice with it."""
-    return products.bought_together(_lines(spark, data_dir))
+    return products.bought_together(read_lines(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that are often bought on one invoice."""
-    return products.frequent_sets(_lines(spark, data_dir))
+    return products.frequent_sets(read_lines(spark, data_dir))
 
 
 def approx_daily_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimated distinct customers per day, per month and overall, from stored daily sketches."""
     folder = (warehouse or Warehouse.fresh(spark, "daily_customers")).path("customer_sketches")
-    sketches = export(estimates.daily_customer_sketches(_lines(spark, data_dir)), folder, "parquet")
+    sketches = export(estimates.daily_customer_sketches(read_lines(spark, data_dir)), folder, "parquet")
     return estimates.customers_per_period(sketches)
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the sold quantity per country."""
-    return estimates.quantity_quantiles(_lines(spark, data_dir))
+    return estimates.quantity_quantiles(read_lines(spark, data_dir))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least 0.2% of the lines, with estimated counts."""
-    return estimates.frequent_products(_lines(spark, data_dir))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "invoice_lines")
+    return estimates.frequent_products(read_lines(spark, data_dir))

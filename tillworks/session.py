@@ -1,9 +1,11 @@
 """Spark sessions set up the way the jobs expect."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -37,6 +39,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results. If a step fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

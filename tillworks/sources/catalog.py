@@ -96,21 +96,22 @@ class Table:
         folder = f"{qualified(self.spark, self.location)}/_rewrites/{uuid.uuid4().hex}"
         file_format, partition_by = self.layout.file_format, self.layout.partition_by
         rows.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format, partitionBy=partition_by)
-        written = self._partition_folders(self.spark.read.load(folder, file_format, rows.schema))
-        specs = [self._spec(values) for values in partitions]
-        if written:
-            additions = " ".join(f"{spec} LOCATION {sql_text(path)}" for spec, path in written.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
-        for spec in specs:
-            if spec in written:
-                self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(written[spec])}")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
+        written = self._partition_folders(folder)
+        for spec in self._register(written):
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(written[spec])}")
+        for emptied in {self._spec(values) for values in partitions} - written.keys():
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {emptied}")
+
+    def restore_partitions(self, partitions: Sequence[Sequence]) -> None:
+        """Point swapped partitions back at their original folders under the table's location."""
+        originals = self._partition_folders(self.location)
+        for spec in map(self._spec, partitions):
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(originals[spec])}")
 
     def adopt_files(self) -> None:
-        """Make the table show every file in its folder, new partitions included. No file is touched."""
+        """Register the partition folders at the table's location that are new. No file is touched."""
         if self.layout.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            self._register(self._partition_folders(self.location))
         self.spark.catalog.refreshTable(self.name)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
@@ -145,14 +146,24 @@ class Table:
             keys.append(F.pmod(F.hash(layout.bucket_by), F.lit(layout.buckets)))
         return cluster_for_write(rows, keys)
 
-    def _partition_folders(self, files: DataFrame) -> dict[str, str]:
-        """The folders that a scan reads, by the partition specification that each one's name spells."""
-        depth = len(self.layout.partition_by)
+    def _partition_folders(self, root: str) -> dict[str, str]:
+        """The folders with data files under `root`, by the partition specification that their names spell."""
+        files = self.spark.read.load(root, self.layout.file_format, self.spark.table(self.name).schema)
         folders = {unquote(uri).rpartition("/")[0] for uri in files.inputFiles()}
-        return {
-            self._spec([unquote(level.partition("=")[2]) for level in folder.split("/")[-depth:]]): folder
-            for folder in folders
-        }
+        return {self._spec_of_folder(folder): folder for folder in folders}
+
+    def _register(self, folders: Mapping[str, str]) -> list[str]:
+        """Add the partitions that the catalog lacks, and return the specifications of the others."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        known = {self._spec_of_folder(row.partition) for row in listing}
+        new = [f"{spec} LOCATION {sql_text(folder)}" for spec, folder in folders.items() if spec not in known]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
+        return sorted(known & folders.keys())
+
+    def _spec_of_folder(self, folder: str) -> str:
+        levels = folder.split("/")[-len(self.layout.partition_by) :]
+        return self._spec([unquote(level.partition("=")[2]) for level in levels])
 
     def _spec(self, values: Sequence) -> str:
         terms = (

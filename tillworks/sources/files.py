@@ -37,6 +37,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def for_all_cores(scan: DataFrame) -> DataFrame:
+    """A file scan whose rows are costly to process, dealt over all cores if it has fewer splits than that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def cluster_for_write(rows: DataFrame, layout: Sequence[Column]) -> DataFrame:
     """Bring the rows of each output file together, so that tasks do not each write a sliver of it.
 
