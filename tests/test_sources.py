@@ -74,6 +74,13 @@ def test_upsert_replaces_its_keys_including_null_and_keeps_the_rest(spark, datab
     assert bag(database.read(spark, "totals")) == Counter(expected)
 
 
+def test_append_keeps_true_repeats_but_not_those_of_a_retried_task(spark, database, monkeypatch):
+    insert = Database._insert
+    monkeypatch.setattr(Database, "_insert", lambda *arguments: [insert(*arguments) for _ in range(2)])
+    database.append(days(spark, (None, 1), (None, 1), (date(2024, 1, 1), 2)), "totals")
+    assert bag(database.read(spark, "totals")) == {(None, 1): 2, (date(2024, 1, 1), 2): 1}
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was_and_no_staging_table(spark, database):
     database.append(days(spark, (None, 1)).selectExpr("day", "int(items) AS items"), "totals")
     with pytest.raises(Py4JJavaError, match="outside the range"):

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from unittest.mock import MagicMock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -88,6 +89,9 @@ def test_compaction_keeps_every_row_through_a_stop_and_spares_single_files(wareh
     assert {row[:2]: row.row_count for row in report} == bag(users.select(*USER_LAYOUT.partition_by))
     assert {row.files_after for row in report} == {1} < {row.files_before for row in report}
     assert single_files and single_files == files & set(table.read().inputFiles())
+    unused = set(table.unused_files())
+    assert set(map(unquote, files - single_files)) < unused
+    assert len(unused) + len(report) == len(data_files(table.location))
 
 
 def test_compaction_splits_a_large_partition_of_equal_rows(spark, warehouse):

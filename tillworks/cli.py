@@ -118,6 +118,12 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     table_upkeep.compact(Table.named(spark, options.table)).show(truncate=False)
 
 
+def _unused_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data files that merges and compaction have superseded. Nothing is deleted."""
+    for file in Table.named(spark, options.table).unused_files():
+        print(file)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of Parquet datasets, and show or store its result."""
     result = ready_made_jobs()[options.job](spark, options.data)
@@ -197,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("--iceberg", action="store_true", help="make an Apache Iceberg table")
     command("adopt", _adopt, table)
     command("compact", _compact, table)
+    command("unused-files", _unused_files, table)
 
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s")

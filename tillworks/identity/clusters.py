@@ -15,8 +15,8 @@ def cluster_members(records: DataFrame) -> DataFrame:
     """Each (party, id) of `both_parties` with its cluster's size and id, which is its smallest 'party:id'."""
     held = contacts(records).select(_member().alias("src"), "id_type", "id_value")
     # Linking every holder of a value to its first holder connects them as well as all their pairs would.
-    first_holders = held.groupBy("id_type", "id_value").agg(F.min("src").alias("dst"))
-    links = join_back(held, first_holders, ["id_type", "id_value"]).where("src != dst").select("src", "dst")
+    first_holders = held.groupBy("id_value", "id_type").agg(F.min("src").alias("dst"))
+    links = join_back(held, first_holders, ["id_value", "id_type"]).where("src != dst").select("src", "dst")
     members = materialize(
         records.select("party", "id", _member().alias("node"))
         .distinct()
@@ -41,7 +41,7 @@ def golden_records(records: DataFrame, members: DataFrame) -> DataFrame:
     votes = (
         with_json_fields(records)
         .select("party", "id", F.array(*fields.values()).alias("values"))
-        .join(members, ["party", "id"])
+        .join(members, ["id", "party"])
         .select("cluster_id", F.posexplode("values").alias("field", "value"))
         .groupBy("cluster_id", "field", "value")
         .count()

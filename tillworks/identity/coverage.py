@@ -16,7 +16,7 @@ def unmatched_ids(consumers: DataFrame, partners: DataFrame, matcher: Matcher) -
     """The ids of each party none of whose records matches, with their number of records."""
     members = both_parties(consumers, partners).groupBy("party", "id").agg(F.count("*").alias("record_count"))
     matched = both_parties(matcher.matched_consumers(), matcher.matched_partners())
-    return members.join(matched, ["party", "id"], "anti")
+    return members.join(matched, ["id", "party"], "anti").select(*members.columns)
 
 
 def match_rates(consumers: DataFrame, matcher: Matcher) -> DataFrame:

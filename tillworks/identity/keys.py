@@ -23,7 +23,8 @@ from tillworks.operators.containment import NeedleIndex
 # The record column that each rule reads. Rules are in alphabetical order, as reports list them.
 RULE_COLUMNS = {"address": "address", "email": "email", "name": "name", "phone": "phone_number"}
 RULES = tuple(RULE_COLUMNS)
-KEY = ["match_type", "scope", "value"]
+# The most varied column leads, because sorts compare its first bytes cheaply.
+KEY = ["value", "scope", "match_type"]
 KEY_SCHEMA = "id string, copies bigint, match_type string, scope string, value string, town string"
 
 _CONTAINMENT_RULES = ["address", "phone"]
@@ -51,7 +52,7 @@ def raw_keys(records: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
 
 def index_consumers(consumer_keys: DataFrame) -> NeedleIndex:
     """An index of the streets and phones that are looked for inside the partners'."""
-    return NeedleIndex.of(consumer_keys.where(_by_containment()), KEY[:2], "value")
+    return NeedleIndex.of(consumer_keys.where(_by_containment()), ["match_type", "scope"], "value")
 
 
 def probes(partner_keys: DataFrame, index: NeedleIndex, rules: Sequence[str] = RULES) -> DataFrame:

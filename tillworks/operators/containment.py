@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import join_back
 from tillworks.sources.warehouse import materialize
 
 ANCHOR_LENGTH = 6
@@ -22,20 +21,23 @@ class NeedleIndex:
 
     scope: list[str]
     value: str
-    # Per needle kind, the first characters and anchor lengths in use: at most the alphabet times six rows.
+    # Per needle kind, the first characters and anchor widths in use: at most six rows per character.
     openings: DataFrame
-    # Per scope and anchor, which is how a needle begins, the lengths of the needles that begin so.
+    # An anchor is a hash of a needle's scope and of how it begins. These are the needle lengths under each.
     anchors: DataFrame
 
     @classmethod
     def of(cls, needles: DataFrame, scope: Sequence[str], value: str) -> "NeedleIndex":
         """Index the non-empty `value`s. The first scope column is their kind and takes only a few values."""
-        anchored = needles.withColumn("_anchor", F.substring(value, 1, ANCHOR_LENGTH))
-        openings = anchored.select(
-            scope[0], F.substring(value, 1, 1).alias("_opening"), F.length("_anchor").alias("_width")
-        ).distinct()
-        anchors = anchored.groupBy(*scope, "_anchor").agg(F.collect_set(F.length(value)).alias("_lengths"))
-        return cls(list(scope), value, openings, anchors)
+        beginning = F.substring(value, 1, ANCHOR_LENGTH)
+        openings = needles.select(scope[0], F.substring(value, 1, 1), F.length(beginning))
+        anchors = needles.select(F.xxhash64(*scope, beginning), F.length(value))
+        return cls(
+            list(scope),
+            value,
+            openings.toDF(scope[0], "_opening", "_width").distinct(),
+            anchors.toDF("_anchor", "_length").distinct(),
+        )
 
     def stored(self) -> "NeedleIndex":
         """The index computed once, for use on many batches of texts."""
@@ -44,22 +46,20 @@ class NeedleIndex:
     def candidates(self, texts: DataFrame) -> DataFrame:
         """Each row of `texts` once per distinct substring that may be a needle, in place of its value.
 
-        Every needle that the text contains is among them, so an equi-join finishes the search.
+        Every needle that the text contains, anywhere, is among them, so an equi-join finishes the search.
         """
-        text, start = F.col(self.value), F.col("_start")
-        windows = (
-            texts.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
-            .withColumn("_opening", F.substring(text, start, 1))
-            .join(F.broadcast(self.openings), [self.scope[0], "_opening"])
-            .withColumn("_anchor", F.substring(text, start, "_width"))
-            .where(F.length("_anchor") == F.col("_width"))
-        )
-        piece = F.substring(text, start, "_length")
-        is_first_occurrence = F.instr(text, piece) == start
+        text = self.value
+        piece = f"substring({text}, _start, _length)"
         return (
-            join_back(windows, self.anchors, [*self.scope, "_anchor"])
-            .withColumn("_length", F.explode("_lengths"))
-            .where((F.length(piece) == F.col("_length")) & is_first_occurrence)
-            .withColumn(self.value, piece)
+            texts.selectExpr("*", f"explode(sequence(1, length({text}))) AS _start")
+            .selectExpr("*", f"substring({text}, _start, 1) AS _opening")
+            .join(F.broadcast(self.openings), [self.scope[0], "_opening"])
+            .where(f"_start + _width - 1 <= length({text})")
+            .withColumn("_anchor", F.xxhash64(*self.scope, F.substring(text, "_start", "_width")))
+            .join(self.anchors, "_anchor")
+            .where(f"_width = least(_length, {ANCHOR_LENGTH}) AND _start + _length - 1 <= length({text})")
+            # A needle that the text holds twice is kept only where it first occurs.
+            .where(f"instr({text}, {piece}) = _start")
+            .withColumn(text, F.expr(piece))
             .select(*texts.columns)
         )

@@ -33,7 +33,7 @@ def near_texts(
     left_signed = _signed(join_back(left, scopes, ["scope"]), unshifted, pieces, "left_text")
     right_signed = _signed(join_back(right, scopes, ["scope"]), shifted, pieces, "right_text")
     # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
-    candidates = fan_out_join(checkpoint(left_signed), right_signed.hint("merge"), ["scope", "signature"])
+    candidates = fan_out_join(checkpoint(left_signed), right_signed.hint("merge"), ["signature", "scope"])
     edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
     return candidates.select("scope", "left_text", "right_text", edits).where("edits >= 0").distinct()
 
@@ -62,5 +62,5 @@ def _signed(texts: DataFrame, readings: set[_Reading], pieces: int, name: str) -
     return (
         texts.repartition(task_count(texts.sparkSession), "text")
         .selectExpr("*", f"explode_outer(if(crowded, {table}, NULL)) AS reading")
-        .selectExpr("scope", f"text AS {name}", f"if(crowded, xxhash64({', '.join(parts)}), 0) AS signature")
+        .selectExpr("scope", f"text AS {name}", f"if(crowded, xxhash64({', '.join(parts)}), xxhash64(scope)) AS signature")
     )

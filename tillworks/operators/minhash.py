@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def similar_texts(
     )
     for side, rows in sides.items():
         pairs = pairs.join(rows.selectExpr(f"xxhash64(text) {side}_key", f"text {side}_text"), f"{side}_key")
-    return _with_similarity(pairs).where(F.col("similarity") >= threshold)
+    similarity = evaluated_once(F.pandas_udf(_jaccard, "double")("left_text", "right_text")).alias("similarity")
+    return pairs.select("left_text", "right_text", similarity).where(F.col("similarity") >= threshold)
 
 
 def _band_rows(signed: DataFrame, side: str) -> DataFrame:
@@ -56,13 +58,12 @@ def _band_rows(signed: DataFrame, side: str) -> DataFrame:
     return rows.withColumn("bands", F.explode("bands")).toDF(f"{side}_key", f"{side}_low", f"{side}_high", "band")
 
 
-def _with_similarity(pairs: DataFrame) -> DataFrame:
-    texts = ["left_text", "right_text"]
-    differ = F.col("left_text") != F.col("right_text")
-    ours, theirs = (F.when(differ, F.regexp_extract_all(text, F.lit("(?s)(?=(...))"))) for text in texts)
-    jaccard = F.size(F.array_intersect("ours", "theirs")) / F.size(F.array_union("ours", "theirs"))
-    similarity = evaluated_once(F.when(differ, jaccard).otherwise(1.0))
-    return pairs.withColumns({"ours": ours, "theirs": theirs}).select(*texts, similarity.alias("similarity"))
+def _jaccard(left_texts: pd.Series, right_texts: pd.Series) -> pd.Series:
+    def index(*texts: str) -> float:
+        ours, theirs = ({text[start : start + 3] for start in range(len(text) - 2)} for text in texts)
+        return len(ours & theirs) / len(ours | theirs)
+
+    return pd.Series(map(index, left_texts, right_texts), dtype=float)
 
 
 def _tolerated_bits(threshold: float) -> int:

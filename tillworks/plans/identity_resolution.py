@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillworks.identity import records
 from tillworks.identity.keys import KEY_SCHEMA, RULES, raw_keys, standard_keys
 from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_summary, record_matches, rule_counts
 from tillworks.session import run_together
-from tillworks.sources.files import export, read_folder, write_folder
+from tillworks.sources.files import export, write_folder
 from tillworks.sources.filesystem import Ledger
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse, checkpoint
@@ -71,8 +72,12 @@ class IncrementalMatching:
         """Take in a delivery, either side of which may be empty. Its `name` tells it from other deliveries."""
         received = self._received.names()
         if name not in received:
-            keys = records.both_parties(raw_keys(consumers, self._rules), standard_keys(partners, self._rules))
-            write_folder(keys, f"{self._keys_folder}/load_number={len(received)}", "parquet")
+            keys = raw_keys(consumers, self._rules), standard_keys(partners, self._rules)
+            writes = (
+                partial(write_folder, rows, f"{self._keys_folder}/{party}/{len(received)}", "parquet")
+                for party, rows in zip(records.PARTIES, keys, strict=True)
+            )
+            run_together(self._spark, *writes)
             self._received.record(name, len(received))
         unmerged = {*received, name} - set(self._merged.names())
         for number, pending in sorted((self._received.read(pending), pending) for pending in unmerged):
@@ -85,20 +90,21 @@ class IncrementalMatching:
         return match_detail(self._counts.read())
 
     def _merge(self, number: int) -> None:
-        schema = f"party string, {KEY_SCHEMA}, load_number int"
-        keys = read_folder(self._spark, self._keys_folder, "parquet", schema)
-
-        def hits(consumer_loads: str, partner_loads: str) -> DataFrame:
-            consumers = keys.where(f"party = 'consumer' AND load_number {consumer_loads} {number}")
-            partners = keys.where(f"party = 'partner' AND load_number {partner_loads} {number}")
-            sides = (side.drop("party", "load_number") for side in (consumers, partners))
-            return Matcher.of_keys(*sides, self._rules).hits()
-
-        new_counts = rule_counts(hits("=", "<=").union(hits("<", "="))).withColumn("last_load", F.lit(number))
+        def hits(consumer_loads: Sequence[int], partner_loads: Sequence[int]) -> DataFrame:
+            keys = self._keys("consumer", consumer_loads), self._keys("partner", partner_loads)
+            return Matcher.of_keys(*keys, self._rules).hits()
+
+        new_hits = hits([number], range(number + 1))
+        if number > 0:
+            new_hits = new_hits.union(hits(range(number), [number]))
+        new_counts = rule_counts(new_hits).withColumn("last_load", F.lit(number))
         if number == 0:
             self._counts.create(new_counts.schema)
         self._counts.merge(new_counts, _add_counts)
 
+    def _keys(self, party: str, loads: Sequence[int]) -> DataFrame:
+        return self._spark.read.schema(KEY_SCHEMA).parquet(*(f"{self._keys_folder}/{party}/{load}" for load in loads))
+
 
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     not_yet_added = new.join(stored, [*ID_PAIR, "last_load"], "anti")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillworks.functions.dates import DAY_COLUMNS, calendar_parts
-from tillworks.functions.invoice_fields import INVOICE_COLUMNS
+from tillworks.functions.invoice_fields import INVOICE_COLUMNS, INVOICE_SCHEMA
 from tillworks.operators.ordering import rows_at, with_positions
 
 # What cleaning writes for a missing text.
 MISSING_TEXT = "NOVALUE"
+CLEAN_SCHEMA = ", ".join([INVOICE_SCHEMA, *(f"{name} int" for name in DAY_COLUMNS)])
 FEATURE_COLUMNS = ("invoiceno", "stockcode", "quantity", "unitprice", "customerid", "country")
 
 _LISTED_COLUMNS = ("invoiceno", "stockcode", *DAY_COLUMNS)

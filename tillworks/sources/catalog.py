@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.sources.files import WRITE_OPTIONS, cluster_for_write
-from tillworks.sources.filesystem import qualified
+from tillworks.sources.filesystem import exists, qualified
 from tillworks.sources.quoting import sql_name, sql_text
 
 # The folder name that Spark gives a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where swapped partitions are written. The underscore hides it from readers of the table's folder.
+_REWRITES = "_rewrites"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,9 @@ class Table:
 
         The rows are written, as they are spread over tasks, to a new folder; only then is each partition
         pointed there. Whenever this stops, a partition shows all its old rows or all its new ones. The old
-        files stay for running readers, and are left to the storage's retention rules.
+        files stay for running readers; `unused_files` lists them.
         """
-        folder = f"{qualified(self.spark, self.location)}/_rewrites/{uuid.uuid4().hex}"
+        folder = f"{qualified(self.spark, self.location)}/{_REWRITES}/{uuid.uuid4().hex}"
         file_format, partition_by = self.layout.file_format, self.layout.partition_by
         rows.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format, partitionBy=partition_by)
         written = self._partition_folders(folder)
@@ -114,6 +116,17 @@ class Table:
             self._register(self._partition_folders(self.location))
         self.spark.catalog.refreshTable(self.name)
 
+    def unused_files(self) -> list[str]:
+        """The data files that swaps left behind, for the table's owner to delete once no reader needs them.
+
+        Files that have landed but are not adopted yet are listed too, so adopt first.
+        """
+        rows, root = self.read(), qualified(self.spark, self.location)
+        folders = [folder for folder in (root, f"{root}/{_REWRITES}") if exists(self.spark, folder)]
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        stored = reader.load([f"{folder}/*" for folder in folders], self.layout.file_format, rows.schema)
+        return sorted(map(unquote, set(stored.inputFiles()) - set(rows.inputFiles())))
+
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {_pairs(properties)}")

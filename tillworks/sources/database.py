@@ -2,13 +2,19 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.sources.warehouse import checkpoint
 
 SETTINGS_PREFIX = "spark.tillworks.jdbc."
 
+_ROW_NUMBER = "staged_row"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,41 +45,45 @@ class Database:
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if it is missing."""
-        self._insert(rows, table)
+        """Add rows to a table in their order, all of them or none, creating the table if it is missing."""
+        self._load(rows, table, replace_by=())
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Make `rows` the table's rows for their keys, null keys included, and touch no others."""
+        self._load(rows, table, replace_by=keys)
 
     def ensure_table(self, like: DataFrame, table: str) -> None:
         """Create a table with the columns of `like` unless it exists."""
         self._insert(like.limit(0), table)
 
-    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Make `rows` the table's rows for their keys, null keys included, and touch no others.
+    def _load(self, rows: DataFrame, table: str, replace_by: Sequence[str]) -> None:
+        """Executors fill a staging table; one transaction then moves it over.
 
-        Executors fill a staging table; one transaction then moves it over. A retried task may stage its
-        rows twice, so only distinct rows are moved.
+        A task that is retried after losing its executor may stage its rows twice. The rows are numbered
+        first, so that each is moved once.
         """
-        self.ensure_table(rows, table)
+        numbered = checkpoint(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        self.ensure_table(numbered.drop(_ROW_NUMBER), table)
         staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-        self.ensure_table(rows, staging)
-        connection = self._connect(rows.sparkSession)
-        try:
-            self._insert(rows, staging)
+        with closing(self._connect(rows.sparkSession)) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+            quoted = {name: f"{quote}{name}{quote}" for name in numbered.columns}
+            columns = ", ".join(quoted[name] for name in rows.columns)
             same_key = " AND ".join(
                 f"(s.{key} = {table}.{key} OR (s.{key} IS NULL AND {table}.{key} IS NULL))"
-                for key in (f"{quote}{name}{quote}" for name in keys)
+                for key in map(quoted.get, replace_by)
             )
-            _transact(
-                connection,
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+            clear = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
+            move = (
+                f"INSERT INTO {table} ({columns}) SELECT {columns} "
+                f"FROM (SELECT DISTINCT * FROM {staging}) s ORDER BY {quoted[_ROW_NUMBER]}"
             )
-        finally:
+            self.ensure_table(numbered, staging)
             try:
-                _transact(connection, f"DROP TABLE {staging}")
+                self._insert(numbered, staging)
+                _transact(connection, [clear, move] if replace_by else [move])
             finally:
-                connection.close()
+                _transact(connection, [f"DROP TABLE {staging}"])
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         options = {"numPartitions": str(self.max_connections), **self.options}
@@ -88,7 +98,7 @@ class Database:
         return connection
 
 
-def _transact(connection: JavaObject, *statements: str) -> None:
+def _transact(connection: JavaObject, statements: Sequence[str]) -> None:
     cursor = connection.createStatement()
     try:
         for statement in statements:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme."""
     file_system, path = hadoop_path(spark, location)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillworks.sources.filesystem import exists
+from tillworks.sources.filesystem import exists, make_folder
 from tillworks.sources.warehouse import Warehouse
 
 # State that grows with the data is kept on the executors' disks, and only its changes are checkpointed.
@@ -21,8 +21,9 @@ LARGE_STATE = {
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The rows of the Parquet files that land in a folder or below it, oldest file first."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -42,6 +43,7 @@ class StreamJob(ABC):
 
         With `every`, such as '1 minute', it keeps watching; without, it ends once it has caught up.
         """
+        make_folder(self.spark, self.folder)
         writer = self.writer(stream)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _session_settings(self.spark, self.settings):

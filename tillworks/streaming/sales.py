@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillworks.functions.dates import DAY_COLUMNS
 from tillworks.functions.invoice_fields import INVOICE_COLUMNS, INVOICE_SCHEMA
 from tillworks.plans.sales_outputs import COLOR_SPEND
-from tillworks.sales.cleaning import clean_lines
+from tillworks.sales.cleaning import CLEAN_SCHEMA, clean_lines
 from tillworks.sales.customers import largest_purchase
 from tillworks.sales.reports import daily_totals
 from tillworks.sources.files import read_folder
@@ -24,8 +24,7 @@ class CleanLines(StreamJob):
         return clean_lines(stream).writeStream.format("parquet").partitionBy(*DAY_COLUMNS).option("path", self.folder)
 
     def result(self) -> DataFrame:
-        schema = ", ".join([INVOICE_SCHEMA, *(f"{name} int" for name in DAY_COLUMNS)])
-        return read_folder(self.spark, self.folder, "parquet", schema)
+        return read_folder(self.spark, self.folder, "parquet", CLEAN_SCHEMA)
 
 
 class DistinctLines(StreamJob):
