@@ -55,7 +55,8 @@ def test_frequent_products(spark, any_data):
 
 
 def test_frequent_products_among_far_more_codes_than_the_sketch_holds(spark):
-    lines = spark.range(400_000).selectExpr("string(floor(exp(16 * pmod(xxhash64(id), 1000003) / 1000003))) AS stockcode")
+    zipf_draw = "floor(exp(16 * pmod(xxhash64(id), 1000003) / 1000003))"
+    lines = spark.range(400_000).selectExpr(f"string({zipf_draw}) AS stockcode")
     counts = dict(lines.groupBy("stockcode").count().collect())
     assert len(counts) > 100_000
     assert_frequent(dict(estimates.frequent_products(lines).collect()), counts)

@@ -115,7 +115,8 @@ def test_a_filler_email_on_ten_billion_pairs_does_not_stop_the_per_id_jobs(spark
     matcher = Matcher.of(people, people)
     assert matcher.matched_consumers().count() == 100_000
     assert bag(crosswalks.best_partners(matcher).drop("omni_id")) == {("0", 1, 100_000): 100_000}
-    crosswalk = crosswalks.one_to_one(matcher).selectExpr("count(*)", "count(DISTINCT omni_id)", "count(DISTINCT partner_id)")
+    sizes = ["count(*)", "count(DISTINCT omni_id)", "count(DISTINCT partner_id)"]
+    crosswalk = crosswalks.one_to_one(matcher).selectExpr(*sizes)
     assert bag(crosswalk) == {(100_000,) * 3: 1}
 
 

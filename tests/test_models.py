@@ -36,7 +36,8 @@ def test_scores_tell_unseen_pairs_apart_and_the_saved_model_gives_the_waiting_on
     assert area_under_roc(rows.dropna().score, rows.dropna().is_match) > 0.96
 
     waiting = "is_match IS NULL"
-    again = match_scoring.score_pairs(read_records(spark, sample_data), reviews.where(waiting), warehouse.path("match_model"))
+    records = read_records(spark, sample_data)
+    again = match_scoring.score_pairs(records, reviews.where(waiting), warehouse.path("match_model"))
     assert bag(again) == bag(scored.where(waiting))
 
 
@@ -45,8 +46,9 @@ def test_a_pairs_own_verdicts_do_not_move_its_score(spark, awkward_data, warehou
     judged = reviews.where("is_match = 1").first()
     same_pair = (F.col("omni_id") == judged.omni_id) & (F.col("partner_id") == judged.partner_id)
     flipped = reviews.withColumn("is_match", F.when(same_pair, 0).otherwise(F.col("is_match")))
+    model_path = warehouse.path("model")
     before, after = (
-        dict(match_scoring.score_reviews(records, verdicts, warehouse.path("model")).select("review_id", "score").collect())
+        {row.review_id: row.score for row in match_scoring.score_reviews(records, verdicts, model_path).collect()}
         for verdicts in (reviews, flipped)
     )
     assert len(before) == reviews.count()
@@ -63,7 +65,8 @@ def test_without_both_kinds_of_verdict_every_score_is_undecided(spark, awkward_d
 
 def test_weights_learned_without_labels_agree_with_the_clerks(spark, sample_data, warehouse):
     weighed = learning.unsupervised_match_weights(spark, sample_data, warehouse)
-    judged = weighed.join(read_dataset(spark, sample_data, "match_reviews").dropna(), ["omni_id", "partner_id"]).toPandas()
+    verdicts = read_dataset(spark, sample_data, "match_reviews").dropna()
+    judged = weighed.join(verdicts, ["omni_id", "partner_id"]).toPandas()
     assert area_under_roc(judged.match_weight, judged.is_match) > 0.9
     weights = {row.identifier: row for row in spark.read.parquet(warehouse.path("match_weights")).collect()}
     assert all(row.agreement_weight > 0 > row.disagreement_weight for row in weights.values())
@@ -89,7 +92,9 @@ def test_segments_are_tight_and_the_saved_model_assigns_them(spark, sample_data,
     groups = [points[customers.segment == segment] for segment in range(5)]
     distances = np.stack([((points - group.mean(axis=0)) ** 2).sum(axis=1) for group in groups])
     assert (distances.argmin(axis=0) == customers.segment).mean() >= 0.97
-    learned, by_units = (sum(part.var(axis=0).sum() * len(part) for part in parts) for parts in (groups, np.array_split(points, 5)))
+    learned, by_units = (
+        sum(part.var(axis=0).sum() * len(part) for part in parts) for parts in (groups, np.array_split(points, 5))
+    )
     assert learned < by_units
 
     model = PipelineModel.load(warehouse.path("segment_model"))

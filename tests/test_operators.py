@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,9 +90,13 @@ def test_needle_index_finds_every_contained_needle_once(spark, rng):
     schema = "kind string, scope string, value string"
     needle_rows = literal_table(spark, sorted(needles), schema)
     index = NeedleIndex.of(needle_rows, ["kind", "scope"], "value")
-    found = index.candidates(literal_table(spark, texts, f"{schema}, number int")).join(needle_rows, needle_rows.columns)
+    candidates = index.candidates(literal_table(spark, texts, f"{schema}, number int"))
+    found = candidates.join(needle_rows, needle_rows.columns)
     assert bag(found) == Counter(
-        (*needle, number) for needle in needles for _, scope, text, number in texts if needle[1] == scope and needle[2] in text
+        (kind, scope, needle, number)
+        for kind, scope, needle in needles
+        for _, text_scope, text, number in texts
+        if scope == text_scope and needle in text
     )
 
 
@@ -147,7 +151,8 @@ def test_similar_texts_are_exact_and_nearly_complete_just_above_the_threshold(sp
 @pytest.mark.parametrize("remainder_edges", [0, 1000])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng, remainder_edges):
     chain = rng.sample(range(200), 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(501, 700)), (900, 900), (901, 902)] * 2
+    hub = [(500, spoke) for spoke in range(501, 700)]
+    edges = [*pairwise(chain), *hub, (900, 900), (901, 902)] * 2
     labels = connected_components(literal_table(spark, edges, "src int, dst int"), remainder_edges).collect()
     components = {name: {node for node, other in labels if other == name} for _, name in labels}
     assert len(labels) == 403
@@ -203,5 +208,7 @@ def test_shared_tokens_do_not_depend_on_the_side_that_lists_them(spark, rng, man
         ["token"],
         many,
     )
-    expected = {(*pair, token) for pair in pairs for ours, token in left if ours == pair[0] and (pair[1], token) in right}
+    expected = {
+        (*pair, token) for pair in pairs for ours, token in left if ours == pair[0] and (pair[1], token) in right
+    }
     assert bag(found) == Counter(expected)

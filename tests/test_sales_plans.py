@@ -59,7 +59,8 @@ def test_the_batch_lays_out_its_outputs_and_a_new_run_appends_the_days_again(spa
     ):
         assert re.search(pattern, files, re.MULTILINE), pattern
     assert Table.named(spark, outputs.clean_table(warehouse).name).layout == outputs.CLEAN_LAYOUT
-    assert [row[0] for row in database.read(spark, outputs.DAILY_TABLE).collect()] == [date(2024, 1, 6), date(2024, 1, 5), None]
+    in_stored_order = [row.invoice_date for row in database.read(spark, outputs.DAILY_TABLE).collect()]
+    assert in_stored_order == [date(2024, 1, 6), date(2024, 1, 5), None]
 
     batch.run()
     assert stored_days(spark, database) == Counter(FIRST_DAYS * 2)
@@ -145,7 +146,8 @@ def test_aggregating_the_clean_table_is_not_confined_to_its_five_buckets(spark,
 
 def test_validation_stores_sound_lines_typed_and_notices_a_lost_line(spark, warehouse):
     texts = [HEADER, FIRST_FILE[0], "", FIRST_FILE[3], "1,A"]
-    lines = literal_table(spark, [("a.csv", n + 1, text) for n, text in enumerate(texts)], ["file_name", "line_no", "line_text"])
+    numbered = [("a.csv", number, text) for number, text in enumerate(texts, start=1)]
+    lines = literal_table(spark, numbered, ["file_name", "line_no", "line_text"])
     quarantined = quarantine_faulty_lines(lines, warehouse)
     accepted = spark.read.parquet(warehouse.path("accepted"))
     assert bag(quarantined.select("line_no", "faults")) == {(4, "invoiceno,invoicedate"): 1, (5, "field_count"): 1}

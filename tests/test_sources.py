@@ -55,7 +55,8 @@ def test_a_plain_folder_of_csv_files_is_read_file_by_file(spark, tmp_path):
 
 def test_a_large_delivered_file_is_restored_in_parts_that_lose_no_line(spark, tmp_path, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
-    lines = spark.range(1, 5001, numPartitions=4).selectExpr("'big.csv' file_name", "id line_no", "string(id) line_text")
+    numbers = spark.range(1, 5001, numPartitions=4)
+    lines = numbers.selectExpr("'big.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
     restore_invoice_files(lines, str(tmp_path))
     assert len(list(tmp_path.rglob("part-*.csv"))) > 1
     restored = read_invoice_csv(spark, str(tmp_path)).select("file_name", "invoiceno")
@@ -139,7 +140,8 @@ def test_literal_rows_in_every_form(spark, rows, schema, columns):
 
 
 def test_a_preview_holds_input_rows(spark, any_data):
-    everything, preview = bag(read_dataset(spark, any_data, "consumer_identities")), bag(exploration.limit_rows(spark, any_data))
+    everything = bag(read_dataset(spark, any_data, "consumer_identities"))
+    preview = bag(exploration.limit_rows(spark, any_data))
     assert preview <= everything
     assert preview.total() == min(1000, everything.total())
 
@@ -164,7 +166,8 @@ def test_synthetic_users_follow_their_distributions(spark, sample_data):
 def test_synthetic_identities_are_well_formed_and_can_be_matched(spark, sample_data):
     people = exploration.generate_identities(spark, sample_data)
     rows = people.collect()
-    assert len(rows) == len({row.email for row in rows}) == read_dataset(spark, sample_data, "consumer_identities").count()
+    assert len(rows) == read_dataset(spark, sample_data, "consumer_identities").count()
+    assert len(rows) == len({row.email for row in rows})
     assert {row.phone_number.isdigit() for row in rows} == {True, False}
     for row in rows:
         name, address = json.loads(row.name), json.loads(row.address)

@@ -91,7 +91,8 @@ def test_repeats_are_dropped_across_restarts_and_near_repeats_are_kept(spark, wa
 
 def test_the_largest_purchase_takes_the_earliest_date_whenever_it_arrives(spark, warehouse):
     def lines(*rows):
-        return invoice_lines(spark, *(dict(zip(("customerid", "quantity", "invoicedate"), row, strict=True)) for row in rows))
+        names = ("customerid", "quantity", "invoicedate")
+        return invoice_lines(spark, *(dict(zip(names, row, strict=True)) for row in rows))
 
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     job = sales.LargestPurchases(warehouse)
@@ -102,10 +103,8 @@ def test_the_largest_purchase_takes_the_earliest_date_whenever_it_arrives(spark,
 
 def test_days_close_once_and_later_lines_are_set_aside(spark, warehouse, database, monkeypatch):
     def lines(*rows):
-        return invoice_lines(
-            spark,
-            *({"invoicedate": day and datetime(2024, 1, day), "quantity": items, "unitprice": "2"} for day, items in rows),
-        )
+        fields = ({"invoicedate": day and datetime(2024, 1, day), "quantity": items} for day, items in rows)
+        return invoice_lines(spark, *({**line, "unitprice": "2"} for line in fields))
 
     job = DayClosing(warehouse, database, lateness=timedelta(days=1))
     deliver(job, lines((None, 1000)))

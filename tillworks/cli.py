@@ -61,7 +61,8 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _sales_batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load invoice CSV files into the clean table and derive the four sales outputs from it."""
-    batch = SalesBatch(options.input, _warehouse(spark, options), _database(options), options.timestamp_format)
+    targets = _warehouse(spark, options), _database(options)
+    batch = SalesBatch(options.input, *targets, options.timestamp_format, options.rank_type)
     batch.run(options.run_id)
     batch.audit().show(truncate=False)
 
@@ -184,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = command("sales-batch", _sales_batch, invoices, warehouse, database)
     batch.add_argument("--run-id", help="a name for this run; giving it again resumes the run")
+    batch.add_argument("--rank-type", choices=["int", "bigint"], default="int", help="the type of quantityrank")
     command("sales-increment", _sales_increment, invoices, warehouse, database)
     command("sales-stream", _sales_stream, invoices, warehouse, stream).add_argument("job", choices=_SALES_STREAMS)
     closing = command("close-days", _close_days, invoices, warehouse, database, stream)

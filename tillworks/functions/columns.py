@@ -10,7 +10,7 @@ def evaluated_once(value: Column) -> Column:
     """`value`, shielded from being copied into later filters and projections.
 
     The optimizer inlines a plain alias wherever a filter refers to it, which repeats a costly parse once
-    per reference. It does not look through a generator.
+    per use. It does not look through a generator.
     """
     return F.explode(F.array(value))
 

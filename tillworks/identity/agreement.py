@@ -41,8 +41,9 @@ def with_agreement(pairs: DataFrame, held: DataFrame, traits: Sequence[str]) ->
     )
     shared = shared_tokens(pairs.select(*ID_PAIR), consumers, partners, ["trait", "value"])
     compared = pairs
-    for rows, keys, name in ((consumers, ID_PAIR[:1], "ours"), (partners, ID_PAIR[1:], "theirs"), (shared, ID_PAIR, "both")):
-        trait_bits = rows.groupBy(*keys).agg(F.expr(f"bit_or(shiftleft(1, trait)) AS _{name}"))
+    for name, rows in {"_ours": consumers, "_theirs": partners, "_both": shared}.items():
+        keys = [key for key in ID_PAIR if key in rows.columns]
+        trait_bits = rows.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, trait))").alias(name))
         compared = join_back(compared, trait_bits, keys, "left")
     levels = (
         f"CASE WHEN getbit(_both, {place}) = 1 THEN {AGREES} "

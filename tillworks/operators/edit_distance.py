@@ -59,8 +59,9 @@ def _signed(texts: DataFrame, readings: set[_Reading], pieces: int, name: str) -
         piece, shift = f"reading[{place}]", f"reading[{place + 1}]"
         start, end = f"int({length} * {piece} div {pieces})", f"int({length} * ({piece} + 1) div {pieces})"
         parts += [piece, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
+    signature = f"if(crowded, xxhash64({', '.join(parts)}), xxhash64(scope))"
     return (
-        texts.repartition(task_count(texts.sparkSession), "text")
+        texts.repartition(task_count(texts.sparkSession), "scope", "text")
         .selectExpr("*", f"explode_outer(if(crowded, {table}, NULL)) AS reading")
-        .selectExpr("scope", f"text AS {name}", f"if(crowded, xxhash64({', '.join(parts)}), xxhash64(scope)) AS signature")
+        .selectExpr("scope", f"text AS {name}", f"{signature} AS signature")
     )
