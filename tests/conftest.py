@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving shows up anything that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/New_York",
     }

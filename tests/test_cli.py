@@ -50,9 +50,10 @@ def test_sales_streams(spark, sales_options, warehouse, database):
 
 def test_resolve_and_match_delivery_agree(spark, awkward_data, warehouse, tmp_path):
     consumers, partners = party_paths(awkward_data)
-    parties = ["--consumers", consumers, "--partners", partners, "--rules", "email", "name"]
-    run("resolve", *parties, "--output", tmp_path / "out")
-    run("match-delivery", *parties, "--warehouse", warehouse.root, "--namespace", warehouse.namespace, "--name", "all")
+    rules, where = ["--rules", "email", "name"], ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]
+    run("resolve", "--consumers", consumers, "--partners", partners, *rules, "--output", tmp_path / "out")
+    run("match-delivery", "--name", "theirs", "--partners", partners, *rules, *where)
+    run("match-delivery", "--name", "ours", "--consumers", consumers, *rules, *where)
     detail = bag(spark.read.csv(str(tmp_path / "out" / "match_detail"), header=True))
     assert detail and detail == bag(IncrementalMatching(warehouse).detail())
 

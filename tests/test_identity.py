@@ -9,7 +9,7 @@ import pytest
 from tests.support import Outage, assert_matches_sql, bag, fail_on_call, sql_rows
 from tillworks.identity import crosswalks
 from tillworks.identity.keys import raw_keys
-from tillworks.identity.matching import Matcher, match_detail, rule_counts
+from tillworks.identity.matching import Matcher, duplicate_accounts, match_detail, rule_counts
 from tillworks.identity.records import RECORD_SCHEMA
 from tillworks.plans.identity_resolution import IncrementalMatching, resolve
 from tillworks.queries import identity, identity_sql
@@ -83,6 +83,8 @@ def test_incremental_matching_equals_matching_everything_despite_a_stop(spark, a
         deliver(1)
     for number in (2, 1, 2):
         deliver(number)
+    with pytest.raises(ValueError, match="earlier loads"):
+        IncrementalMatching(warehouse, ["email"]).load("other rules", consumers, partners)
     assert_matches_sql(IncrementalMatching(warehouse).detail(), identity_sql.MATCH_DETAIL, awkward_data)
 
 
@@ -120,6 +122,13 @@ def test_a_filler_email_on_ten_billion_pairs_does_not_stop_the_per_id_jobs(spark
     assert bag(crosswalk) == {(100_000,) * 3: 1}
 
 
+def test_one_id_with_a_hundred_thousand_records_is_not_paired_with_itself_record_by_record(spark):
+    blanks = [f"string(NULL) AS {name}" for name in ("phone_number", "address")]
+    fields = ["if(id = 0, 'other', 'busy') AS id", "string(id) AS name", "'busy@mail.example' AS email"]
+    duplicates = duplicate_accounts(spark.range(100_000).selectExpr(*fields, *blanks))
+    assert bag(duplicates) == {("busy", "other", "email"): 1, ("other", "busy", "email"): 1}
+
+
 def test_the_estimated_overlap_is_close(spark, any_data):
     held = sql_rows(identity_sql.CONTACTS, any_data)
     estimates = identity.approx_party_overlap(spark, any_data).collect()

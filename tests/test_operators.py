@@ -57,6 +57,12 @@ def test_fan_out_join_spreads_the_output_of_one_key(spark):
     assert largest_task_share(skew.fan_out_join(left, right, ["key"], slice_rows=10)) < 0.5
 
 
+def test_copies_of_a_hot_row_multiply_as_in_a_plain_join(spark):
+    left = spark.range(900).selectExpr("if(id < 800, 'hot', 'cold') AS key", "nullif(id % 3, 0) AS ours")
+    right = spark.range(9).selectExpr("if(id < 7, 'hot', 'cold') AS key", "id % 2 AS theirs")
+    assert bag(skew.join_repeated(left, right, ["key"])) == bag(left.join(right, "key"))
+
+
 def test_repeat_rows_spreads_one_large_count(spark):
     rows = literal_table(spark, [("a", 1), (None, 2), ("c", 1001)], "name string, times bigint")
     repeated = skew.repeat_rows(rows, "times", run_length=10)

@@ -102,10 +102,11 @@ def test_database_settings_come_from_the_session_and_are_not_printed(spark, conf
 def test_a_ledger_keeps_its_first_entry_of_a_name(spark, warehouse):
     ledger = Ledger(spark, warehouse.path("ledger"))
     assert ledger.names() == []
-    ledger.record("load", ["é.csv"])
+    name = "2024/01/05 08:00"
+    ledger.record(name, ["é.csv"])
     with pytest.raises(FileExistsError):
-        ledger.record("load", [])
-    assert (ledger.names(), ledger.read("load"), "other" in ledger) == (["load"], ["é.csv"], False)
+        ledger.record(name, [])
+    assert (ledger.names(), ledger.read(name), "other" in ledger) == ([name], ["é.csv"], False)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, configure, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillworks.identity.keys import RULES
+from tillworks.identity.records import RECORD_SCHEMA
 from tillworks.plans import table_upkeep
 from tillworks.plans.identity_resolution import IncrementalMatching, resolve
 from tillworks.plans.sales_batch import SalesBatch
@@ -22,6 +23,7 @@ from tillworks.sources.database import Database
 from tillworks.sources.files import WRITE_OPTIONS, write_folder
 from tillworks.sources.iceberg import IcebergTable
 from tillworks.sources.invoice_csv import stream_invoice_csv
+from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import sales as sales_streams
 from tillworks.streaming.day_closing import DayClosing
@@ -95,8 +97,9 @@ def _resolve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _match_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add a delivery of records to the stored match detail."""
-    records = (spark.read.parquet(path) for path in (options.consumers, options.partners))
+    """Add a delivery of records, from either party or both, to the stored match detail."""
+    nobody = literal_table(spark, [], RECORD_SCHEMA)
+    records = (spark.read.parquet(path) if path else nobody for path in (options.consumers, options.partners))
     IncrementalMatching(_warehouse(spark, options), options.rules).load(options.name, *records)
 
 
@@ -167,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    invoices, warehouse, database, stream, parties, table = (
+    invoices, warehouse, database, stream, rules, table = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     invoices.add_argument("--input", required=True, help="the folder of invoice CSV files")
@@ -178,9 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc-option", help="a JDBC option, such as user=etl", **settings)
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'; else just catch up")
     stream.add_argument("--files-per-batch", type=int, default=1000)
-    parties.add_argument("--consumers", required=True, help="the consumers' Parquet records")
-    parties.add_argument("--partners", required=True, help="the partners' Parquet records")
-    parties.add_argument("--rules", nargs="+", choices=RULES, default=["address"])
+    rules.add_argument("--rules", nargs="+", choices=RULES, default=["address"])
     table.add_argument("--table", required=True, help="the table's name in the catalog")
 
     batch = command("sales-batch", _sales_batch, invoices, warehouse, database)
@@ -191,12 +192,15 @@ def _parser() -> argparse.ArgumentParser:
     closing = command("close-days", _close_days, invoices, warehouse, database, stream)
     closing.add_argument("--lateness-hours", type=float, default=72)
 
-    resolution = command("resolve", _resolve, parties)
+    resolution = command("resolve", _resolve, rules)
     resolution.add_argument("--output", required=True, help="the folder for the stages")
     resolution.add_argument("--symmetric", action="store_true", help="standardize consumers like partners")
     resolution.add_argument("--ignore-email-case", action="store_true")
-    delivery = command("match-delivery", _match_delivery, parties, warehouse)
+    delivery = command("match-delivery", _match_delivery, rules, warehouse)
     delivery.add_argument("--name", required=True, help="the delivery's name; a known name adds nothing")
+    for party in ("consumers", "partners"):
+        resolution.add_argument(f"--{party}", required=True, help=f"the {party}' Parquet records")
+        delivery.add_argument(f"--{party}", help=f"the {party}' new Parquet records")
 
     migration = command("migrate", _migrate, table)
     migration.add_argument("--folder", required=True)

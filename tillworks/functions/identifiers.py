@@ -18,10 +18,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of a JSON object's top-level fields as text, from one parse; null if it is no JSON object.
 
-    The text is read as the content of an array, which makes the parser reject junk after the object.
+    Spark's parser ignores junk after an object. So the text is read as the first of exactly two elements
+    of an array, which only a single, complete value can be.
     """
     schema = "array<struct<" + ", ".join(f"{name}: string" for name in names) + ">>"
-    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, _STRICT_JSON), 0)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), schema, _STRICT_JSON)
+    return F.transform(F.array(parsed), lambda elements: F.when(F.size(elements) == 2, elements[0]))[0]
 
 
 def fold(text: ColumnOrName) -> Column:

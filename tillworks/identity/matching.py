@@ -46,7 +46,8 @@ class Matcher:
     def hits(self) -> DataFrame:
         """Rows (omni_id, partner_id, match_type, record_pairs) whose counts add up to all rule firings."""
         consumers = self.consumer_keys.withColumnsRenamed({"id": "omni_id", "copies": "held", "town": "home"})
-        joined = fan_out_join(consumers, self.partner_probes.withColumnRenamed("id", "partner_id"), KEY)
+        partners = self.partner_probes.withColumnRenamed("id", "partner_id")
+        joined = fan_out_join(consumers, partners, KEY, counts=["held", "copies"])
         counted_under_town = F.coalesce(F.col("home") == F.col("town"), F.lit(False))
         return joined.where(~counted_under_town).select(
             *ID_PAIR, "match_type", (F.col("held") * F.col("copies")).alias("record_pairs")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.cooccurrence import companions
 from tillworks.operators.skew import join_back, task_count
+from tillworks.sources.files import for_all_cores
 from tillworks.sources.warehouse import materialize
 
 
@@ -24,13 +25,14 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     paired_items = level.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item")).distinct()
     projections = (
         join_back(members, paired_items, ["item"], "semi")
+        .repartition(task_count(members.sparkSession), "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .selectExpr("cast(array() AS array<string>) AS prefix", "tail", "1L AS baskets")
         .where(F.size("tail") > 2)
     )
     while True:
-        projections = materialize(_keep_frequent(_grow(projections), level))
+        projections = for_all_cores(materialize(_keep_frequent(_grow(projections), level)))
         level = materialize(
             _grow(projections)
             .withColumn("item", F.explode("tail"))
@@ -46,10 +48,9 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _grow(projections: DataFrame) -> DataFrame:
     """Move each tail item in turn onto the prefix; the items after it are the new tail."""
-    return (
-        projections.repartition(task_count(projections.sparkSession))
-        .selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) AS (place, item)")
-        .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "baskets")
+    moved = projections.selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) AS (place, item)")
+    return moved.selectExpr(
+        "array_append(prefix, item) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "baskets"
     )
 
 

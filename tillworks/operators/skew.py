@@ -1,11 +1,12 @@
 """Joins and row expansion that spread a hot key over many tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.literals import literal_table
+from tillworks.sources.literals import lookup_table
 
 MAX_HOT_KEYS = 10_000
 
@@ -31,35 +32,42 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return rows.join(forget_partitioning(summary, keys), list(keys), how)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: Sequence[str] = (), slice_rows: int = 500
+) -> DataFrame:
     """An inner join for keys that repeat on both sides, where a small input can make a huge output.
 
-    Adaptive execution judges skew by input bytes and would miss that. So the left rows of each hot key
-    are salted into slices of about `slice_rows`, and its right rows are sent to every slice. Keys beyond
-    the `MAX_HOT_KEYS` hottest join unsalted, which is just as exact. `left` is read twice.
+    Adaptive execution measures skew in input bytes and would miss that. So the left rows of each hot key
+    are salted into slices of about `slice_rows`, and its right rows are sent to every slice. `counts` names
+    columns that say how many records a row stands for; hot rows that differ only in those are merged
+    first. `left` is read twice.
     """
-    spark = left.sparkSession
-    tasks = task_count(spark)
-    sizes = left.groupBy(*keys).count().where(F.col("count") > slice_rows)
-    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(4 * tasks)).cast("int").alias("_slices")
-    hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(F.xxhash64(*keys), slices).collect()
-    if not hottest:
+    tasks = task_count(left.sparkSession)
+    hot_keys = _hot_keys(left, keys, slice_rows, max_slices=4 * tasks)
+    if hot_keys is None:
         return left.join(right, list(keys))
 
-    hot_keys = F.broadcast(literal_table(spark, list(dict(hottest).items()), "_key bigint, _slices int"))
+    def hot_rows(rows: DataFrame) -> DataFrame:
+        hot = rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key").drop("_key")
+        totals = [F.sum(name).alias(name) for name in counts if name in rows.columns]
+        return hot.groupBy(*hot.drop(*counts).columns).agg(*totals) if totals else hot
 
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left").fillna({"_slices": 1})
+    salted = hot_rows(left).withColumn("_slice", F.pmod(F.hash(*left.columns), "_slices"))
+    copied = hot_rows(right).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    salted, copied = (rows.drop("_slices").repartition(tasks, *keys, "_slice") for rows in (salted, copied))
+    cold = left.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "anti").drop("_key")
+    return cold.join(right, list(keys)).unionByName(salted.join(copied, [*keys, "_slice"]).drop("_slice"))
 
-    def spread(rows: DataFrame) -> DataFrame:
-        return rows.drop("_key", "_slices").repartition(tasks, *keys, "_slice")
 
-    salted = with_slices(left).withColumn("_slice", F.pmod(F.hash(*left.columns), "_slices"))
-    copied = with_slices(right).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    is_hot = F.col("_slices") > 1
-    hot = spread(salted.where(is_hot)).join(spread(copied.where(is_hot)), [*keys, "_slice"])
-    cold = salted.where(~is_hot).select(*left.columns).join(right, list(keys))
-    return cold.unionByName(hot.drop("_slice"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int, max_slices: int) -> DataFrame | None:
+    """The hash and number of slices of the hottest keys, to be broadcast; None if no key is hot.
+
+    Keys beyond `MAX_HOT_KEYS` join unsalted, which is just as exact.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > slice_rows)
+    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    slices = [(key, min(math.ceil(size / slice_rows), max_slices)) for key, size in hottest]
+    return lookup_table(rows.sparkSession, slices, "_key bigint, _slices int") if slices else None
 
 
 def repeat_rows(rows: DataFrame, times: str, run_length: int = 100_000) -> DataFrame:
@@ -78,7 +86,6 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = 100_000) -> DataF
 
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`fan_out_join` for sides that may hold many copies of a row, which no salt could tell apart."""
-    left_rows = left.groupBy(*left.columns).agg(F.count("*").alias("_left"))
-    right_rows = right.groupBy(*right.columns).agg(F.count("*").alias("_right"))
-    joined = fan_out_join(left_rows, right_rows, keys).withColumn("_times", F.col("_left") * F.col("_right"))
-    return repeat_rows(joined.drop("_left", "_right"), "_times")
+    counted = left.withColumn("_left", F.lit(1)), right.withColumn("_right", F.lit(1))
+    joined = fan_out_join(*counted, keys, counts=["_left", "_right"])
+    return repeat_rows(joined.withColumn("_times", F.expr("_left * _right")).drop("_left", "_right"), "_times")

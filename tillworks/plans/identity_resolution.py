@@ -65,11 +65,13 @@ class IncrementalMatching:
         self._rules = rules
         self._keys_folder = warehouse.path("match_keys")
         self._counts = KeyedTable(warehouse, "match_counts", ID_PAIR)
+        self._setup = Ledger(self._spark, warehouse.path("match_loads"))
         self._received = Ledger(self._spark, warehouse.path("match_loads", "received"))
         self._merged = Ledger(self._spark, warehouse.path("match_loads", "merged"))
 
     def load(self, name: str, consumers: DataFrame, partners: DataFrame) -> None:
         """Take in a delivery, either side of which may be empty. Its `name` tells it from other deliveries."""
+        self._fix_rules()
         received = self._received.names()
         if name not in received:
             keys = raw_keys(consumers, self._rules), standard_keys(partners, self._rules)
@@ -89,6 +91,13 @@ class IncrementalMatching:
         """The match detail of all records delivered so far."""
         return match_detail(self._counts.read())
 
+    def _fix_rules(self) -> None:
+        """Stored keys serve only the rules they were made for, so the first load settles the rules."""
+        if "rules" not in self._setup:
+            self._setup.record("rules", sorted(set(self._rules)))
+        elif set(settled := self._setup.read("rules")) != set(self._rules):
+            raise ValueError(f"earlier loads were matched by the rules {settled}")
+
     def _merge(self, number: int) -> None:
         def hits(consumer_loads: Sequence[int], partner_loads: Sequence[int]) -> DataFrame:
             keys = self._keys("consumer", consumer_loads), self._keys("partner", partner_loads)

@@ -11,7 +11,7 @@ from tillworks.queries.inputs import read_lines
 from tillworks.sales.cleaning import clean_lines, list_newest_first, spot_check
 from tillworks.sources import synthetic
 from tillworks.sources.files import export, read_dataset
-from tillworks.sources.literals import literal_table
+from tillworks.sources.literals import lookup_table
 from tillworks.sources.warehouse import Warehouse
 
 # The audience of each user category.
@@ -58,7 +58,7 @@ def rows_at_positions(spark: SparkSession, data_dir: str, positions: Sequence[in
 
 def from_rows(spark: SparkSession, data_dir: str, audiences: Sequence[Sequence] = AUDIENCES) -> DataFrame:
     """The users whose category a literal lookup table knows, with the audience that it gives them."""
-    lookup = literal_table(spark, audiences, "category string, audience string")
+    lookup = lookup_table(spark, audiences, "category string, audience string")
     users = read_dataset(spark, data_dir, "user_accounts")
     return users.join(lookup, "category").select("id", "category", "audience")
 

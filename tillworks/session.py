@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs run more distinct generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

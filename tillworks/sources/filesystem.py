@@ -4,6 +4,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,7 +42,7 @@ class Ledger:
     folder: str
 
     def __contains__(self, name: str) -> bool:
-        return exists(self.spark, f"{self.folder}/{name}.json")
+        return exists(self.spark, self._file(name))
 
     def names(self) -> list[str]:
         """The names of all entries, sorted."""
@@ -49,11 +50,11 @@ class Ledger:
         if not file_system.exists(path):
             return []
         files = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(file.removesuffix(".json") for file in files if file.endswith(".json"))
+        return sorted(unquote(file.removesuffix(".json")) for file in files if file.endswith(".json"))
 
     def read(self, name: str) -> Any:
         """The content of an entry."""
-        file_system, path = self._entry(name)
+        file_system, path = hadoop_path(self.spark, self._file(name))
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -62,7 +63,7 @@ class Ledger:
 
     def record(self, name: str, content: Any = True) -> None:
         """Add an entry. It is written under a draft name first, so it appears whole or not at all."""
-        file_system, path = self._entry(name)
+        file_system, path = hadoop_path(self.spark, self._file(name))
         _, draft = hadoop_path(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
@@ -72,5 +73,5 @@ class Ledger:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.folder} already has an entry {name}")
 
-    def _entry(self, name: str) -> tuple[JavaObject, JavaObject]:
-        return hadoop_path(self.spark, f"{self.folder}/{name}.json")
+    def _file(self, name: str) -> str:
+        return f"{self.folder}/{quote(name, safe='')}.json"

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillworks.sources.catalog import Layout
 from tillworks.sources.files import cluster_for_write
-from tillworks.sources.warehouse import Warehouse, materialize
+from tillworks.sources.warehouse import Warehouse, materialized
 
 _SHARD = "key_shard"
 _SHARDS_PROPERTY = "tillworks.key_shards"
@@ -53,11 +53,11 @@ class KeyedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the shards that `changes` hit by `combine(their rows, changes)`."""
         shard = self._shard()
-        changes = materialize(changes)
-        touched = sorted(changes.agg(F.collect_set(shard)).first()[0])
-        if touched:
-            stored = self.table.read().where(F.col(_SHARD).isin(touched)).drop(_SHARD)
-            self._swap(combine(stored, changes), shard, touched)
+        with materialized(changes) as fixed:
+            touched = sorted(fixed.agg(F.collect_set(shard)).first()[0])
+            if touched:
+                stored = self.table.read().where(F.col(_SHARD).isin(touched)).drop(_SHARD)
+                self._swap(combine(stored, fixed), shard, touched)
 
     def _shard(self) -> Column:
         shards = int(self.table.properties()[_SHARDS_PROPERTY])

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str | Sequence[str] | None = None
 ) -> DataFrame:
     """A table of literal rows, given with a schema, with column names only, or as named `Row`s.
 
-    Unnamed columns are called _1, _2 and so on. The rows travel as Arrow, so Spark knows their size and
-    broadcasts them in joins when they are small enough.
+    Unnamed columns are called _1, _2 and so on. The rows travel as Arrow, so Spark knows their size.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -26,6 +27,14 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist([_named(row, schema) for row in rows]))
 
 
+def lookup_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str | Sequence[str] | None = None
+) -> DataFrame:
+    """A `literal_table` that joins broadcast, unless it has more than `MAX_BROADCAST_ROWS`."""
+    table = literal_table(spark, rows, schema)
+    return table.hint("broadcast") if len(rows) <= MAX_BROADCAST_ROWS else table
+
+
 def _named(row: Sequence, names: Sequence[str] | None) -> dict:
     if names is None and isinstance(row, Row):
         return row.asDict()

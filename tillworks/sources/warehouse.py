@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,20 +35,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives lost executors, cuts the lineage and gives the planner true sizes to choose joins
     by. Its folder is made here and removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/tillworks/intermediate/{uuid.uuid4().hex}"
-    rows.write.parquet(folder, mode="errorifexists")
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_intermediate(rows)[0]
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream does not pile up copies."""
+    scan, folder = _write_intermediate(rows)
+    try:
+        yield scan
+    finally:
+        file_system, path = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows whose partitions and order within them must be kept."""
+    """Compute `rows` once into the shared folder, keeping their partitions and the order within them.
+
+    This is cheaper than `materialize`, but the planner keeps its guess of their size, which compounds in loops.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _write_intermediate(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/tillworks/intermediate/{uuid.uuid4().hex}"
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder for datasets, with a catalog namespace for the tables stored under it."""

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.identity.keys import KEY, RULES, index_consumers, probes, raw_keys, standard_keys
 from tillworks.identity.matching import Matcher, record_matches
+from tillworks.operators.skew import join_back
 from tillworks.sources.files import read_folder, write_folder
-from tillworks.sources.warehouse import Warehouse, materialize
+from tillworks.sources.warehouse import Warehouse, checkpoint, materialize, materialized
 from tillworks.streaming.job import StreamJob
 
 
@@ -32,6 +33,7 @@ class PartnerMatches(StreamJob):
 
     def _take_batch(self, partners: DataFrame, batch: int) -> None:
         # Stored, the probes have a known size: a small batch is broadcast and the consumers are only scanned.
-        arrived = materialize(probes(standard_keys(partners, self._rules), self._index, self._rules))
-        concerned = self._consumer_keys.join(arrived.select(*KEY).distinct(), KEY, "semi")
-        write_folder(record_matches(Matcher(concerned, arrived).hits()), f"{self.folder}/batch={batch}", "parquet")
+        with materialized(probes(standard_keys(partners, self._rules), self._index, self._rules)) as arrived:
+            concerned = checkpoint(join_back(self._consumer_keys, arrived.select(*KEY).distinct(), KEY, "semi"))
+            matches = record_matches(Matcher(concerned, arrived).hits())
+            write_folder(matches, f"{self.folder}/batch={batch}", "parquet")

@@ -18,6 +18,8 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A few hundred groups need no more state partitions than this, and every partition costs a file per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -30,6 +32,7 @@ class StreamJob(ABC):
     """A job that keeps a result in a warehouse current from a stream, losing and doubling nothing."""
 
     name: str
+    # Session settings that the job is started with.
     settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse):
@@ -38,20 +41,22 @@ class StreamJob(ABC):
         self.folder = warehouse.path(self.name)
         self._progress_folder = warehouse.path("stream_progress", self.name)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start the job, or resume it from its saved progress.
 
         With `every`, such as '1 minute', it keeps watching; without, it ends once it has caught up.
+        `partitions` stands in for the session's shuffle partitions; the first start fixes them for the state.
         """
         make_folder(self.spark, self.folder)
         writer = self.writer(stream)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _session_settings(self.spark, self.settings):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with _session_settings(self.spark, {**sizing, **self.settings}):
             return writer.start(checkpointLocation=self._progress_folder)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     def has_progress(self) -> bool:
         """Whether the job has been started in this warehouse before."""
@@ -68,12 +73,15 @@ class StreamJob(ABC):
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the session leaves unset. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings for a while. A stream copies the session's settings as it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,7 +12,7 @@ from tillworks.sales.customers import largest_purchase
 from tillworks.sales.reports import daily_totals
 from tillworks.sources.files import read_folder
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.streaming.job import LARGE_STATE, StreamJob
+from tillworks.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
 
 
 class CleanLines(StreamJob):
@@ -51,6 +51,7 @@ class ColorSpend(StreamJob):
     """Refreshes the JSON export of spend per country and colour after each batch."""
 
     name = COLOR_SPEND.folder
+    settings = SMALL_STATE
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = COLOR_SPEND.derive(stream).writeStream.outputMode("complete")
@@ -86,6 +87,7 @@ class DailyTotals(_UpsertedAggregate):
     name = "daily_totals"
     key = "invoice_date"
     shards = 1
+    settings = SMALL_STATE
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.upserts(daily_totals(stream))
