@@ -158,5 +158,5 @@ def _user_fields(rng: random.Random) -> tuple:
         rng.choice(_NAMES),
         rng.choice(["u@mail.example", "", None]),
         _hot(rng, "household", ["trade/export", "", None]),
-        rng.choice(["007", "7", "outlet: off=50%", "it's [a]", "", None]),
+        rng.choice(["007", "7", "outlet: off=50%", "it's [a] ${b}", "", None]),
     )

@@ -43,6 +43,15 @@ class Matcher:
         """Prepare two parties' stored keys."""
         return cls(consumer_keys, probes(partner_keys, index_consumers(consumer_keys), rules))
 
+    @classmethod
+    def of_arrivals(cls, consumer_keys: DataFrame, stored_probes: DataFrame) -> "Matcher":
+        """Prepare a delivery of partners against far more consumers, of whom only those concerned are kept.
+
+        Stored probes have a known size, so a small delivery is broadcast and the consumers are only scanned.
+        """
+        concerned = join_back(consumer_keys, stored_probes.select(*KEY).distinct(), KEY, "semi")
+        return cls(checkpoint(concerned), stored_probes)
+
     def hits(self) -> DataFrame:
         """Rows (omni_id, partner_id, match_type, record_pairs) whose counts add up to all rule firings."""
         consumers = self.consumer_keys.withColumnsRenamed({"id": "omni_id", "copies": "held", "town": "home"})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.invoice_fields import has_customer, is_dated, is_sale
 from tillworks.operators.cooccurrence import companions
 from tillworks.operators.ordering import with_positions
+from tillworks.operators.skew import task_count
 from tillworks.sales.cleaning import invoice_date
 from tillworks.sources.warehouse import materialize
 
@@ -39,6 +40,8 @@ def recommend(purchases: DataFrame, offers: int = 10, neighbours: int = 15) -> D
         .selectExpr("item", "place", "shared div count AS score")
     )
 
+    # Placing each customer's purchases together first spares shuffling their far more numerous candidates.
+    bought = bought.repartition(task_count(purchases.sparkSession), "basket")
     led_to = bought.join(leads, "item").selectExpr("basket", "place", "score", "false AS owned")
     owned = bought.join(places, "item").selectExpr("basket", "place", "0", "true")
     # Whatever a customer owns, this many of the most popular products hold enough that they do not.

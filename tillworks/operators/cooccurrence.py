@@ -74,8 +74,8 @@ class _LaneTally:
     def __init__(self) -> None:
         self._names = pa.array([], pa.string())
         self._split_items = np.empty(0, np.int64)
-        self._cells = np.empty(0, np.int64)
-        self._counts = np.empty(0, np.int64)
+        # Runs of (cells, counts). The first is summed up and sorted; the others wait to be folded into it.
+        self._runs = [(np.empty(0, np.int64), np.empty(0, np.int64))]
 
     def add(self, baskets: pa.RecordBatch) -> None:
         """Add each basket to the counts of its items that are in this lane."""
@@ -93,18 +93,21 @@ class _LaneTally:
             size = sizes[basket]
             fellows = np.arange(size.sum()) + np.repeat(starts[basket] - (np.cumsum(size) - size), size)
             cells = np.repeat(numbers[entries] << 32, size) | numbers[fellows]
-            self._accumulate(cells, np.repeat(baskets["weight"].to_numpy()[basket], size))
+            self._runs.append((cells, np.repeat(baskets["weight"].to_numpy()[basket], size)))
+            if sum(len(waiting) for waiting, _ in self._runs[1:]) >= _CELL_BUDGET:
+                self._fold()
 
     def report(self, top: int | None, min_shared: int) -> pa.RecordBatch:
         """The counts that were asked for, and all those of split items, which are not final here."""
-        item, companion, shared = self._cells >> 32, self._cells & 0xFFFFFFFF, self._counts
+        cells, shared = self._fold()
+        item, companion = cells >> 32, cells & 0xFFFFFFFF
         partial = np.isin(item, self._split_items) & (item != companion)
         final = np.flatnonzero(~partial & (item != companion) & (shared >= min_shared))
         if top is not None:
             name_order = pc.rank(self._names).to_numpy()
             per_item = np.split(final, np.flatnonzero(np.diff(item[final])) + 1)
             final = np.concatenate(
-                [cells[np.lexsort((name_order[companion[cells]], -shared[cells]))[:top]] for cells in per_item]
+                [own[np.lexsort((name_order[companion[own]], -shared[own]))[:top]] for own in per_item]
             )
         kept = np.concatenate([final, np.flatnonzero(partial)])
         columns = [self._names.take(item[kept]), self._names.take(companion[kept]), shared[kept]]
@@ -116,9 +119,10 @@ class _LaneTally:
         self._names = encoded.dictionary
         return encoded.indices[known:].to_numpy().astype(np.int64)
 
-    def _accumulate(self, cells: np.ndarray, counts: np.ndarray) -> None:
-        cells, counts = np.concatenate([self._cells, cells]), np.concatenate([self._counts, counts])
+    def _fold(self) -> tuple[np.ndarray, np.ndarray]:
+        cells, counts = map(np.concatenate, zip(*self._runs, strict=True))
         order = np.argsort(cells)
         cells = cells[order]
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        self._cells, self._counts = cells[firsts], np.add.reduceat(counts[order], firsts)
+        self._runs = [(cells[firsts], np.add.reduceat(counts[order], firsts))]
+        return self._runs[0]

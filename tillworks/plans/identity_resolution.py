@@ -2,19 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.identity import records
-from tillworks.identity.keys import KEY_SCHEMA, RULES, raw_keys, standard_keys
+from tillworks.identity.keys import KEY_SCHEMA, RULES, index_consumers, probes, raw_keys, standard_keys
 from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_summary, record_matches, rule_counts
 from tillworks.session import run_together
 from tillworks.sources.files import export, write_folder
 from tillworks.sources.filesystem import Ledger
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.warehouse import Warehouse, checkpoint
+from tillworks.sources.warehouse import Warehouse, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -99,13 +99,17 @@ class IncrementalMatching:
             raise ValueError(f"earlier loads were matched by the rules {settled}")
 
     def _merge(self, number: int) -> None:
-        def hits(consumer_loads: Sequence[int], partner_loads: Sequence[int]) -> DataFrame:
-            keys = self._keys("consumer", consumer_loads), self._keys("partner", partner_loads)
-            return Matcher.of_keys(*keys, self._rules).hits()
+        def of_new_consumers() -> DataFrame:
+            keys = self._keys("consumer", [number]), self._keys("partner", range(number + 1))
+            return checkpoint(Matcher.of_keys(*keys, self._rules).hits())
 
-        new_hits = hits([number], range(number + 1))
-        if number > 0:
-            new_hits = new_hits.union(hits(range(number), [number]))
+        def of_earlier_consumers() -> DataFrame:
+            earlier = self._keys("consumer", range(number))
+            arrived = materialize(probes(self._keys("partner", [number]), index_consumers(earlier), self._rules))
+            return Matcher.of_arrivals(earlier, arrived).hits()
+
+        halves = [of_new_consumers, of_earlier_consumers] if number > 0 else [of_new_consumers]
+        new_hits = reduce(DataFrame.union, run_together(self._spark, *halves))
         new_counts = rule_counts(new_hits).withColumn("last_load", F.lit(number))
         if number == 0:
             self._counts.create(new_counts.schema)

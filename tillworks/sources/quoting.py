@@ -1,5 +1,7 @@
 """Quoting for the names and values that go into Spark SQL statements."""
 
+import re
+
 
 def sql_name(name: str) -> str:
     """A column name as a quoted identifier."""
@@ -7,5 +9,5 @@ def sql_name(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """A text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a string literal, safe also from Spark's substitution of ${variables}."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.identity.keys import KEY, RULES, index_consumers, probes, raw_keys, standard_keys
+from tillworks.identity.keys import RULES, index_consumers, probes, raw_keys, standard_keys
 from tillworks.identity.matching import Matcher, record_matches
-from tillworks.operators.skew import join_back
 from tillworks.sources.files import read_folder, write_folder
-from tillworks.sources.warehouse import Warehouse, checkpoint, materialize, materialized
+from tillworks.sources.warehouse import Warehouse, materialize, materialized
 from tillworks.streaming.job import StreamJob
 
 
@@ -32,8 +31,6 @@ class PartnerMatches(StreamJob):
         return read_folder(self.spark, self.folder, "parquet", "omni_id string, partner_id string, match_type string")
 
     def _take_batch(self, partners: DataFrame, batch: int) -> None:
-        # Stored, the probes have a known size: a small batch is broadcast and the consumers are only scanned.
         with materialized(probes(standard_keys(partners, self._rules), self._index, self._rules)) as arrived:
-            concerned = checkpoint(join_back(self._consumer_keys, arrived.select(*KEY).distinct(), KEY, "semi"))
-            matches = record_matches(Matcher(concerned, arrived).hits())
+            matches = record_matches(Matcher.of_arrivals(self._consumer_keys, arrived).hits())
             write_folder(matches, f"{self.folder}/batch={batch}", "parquet")
