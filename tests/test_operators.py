@@ -49,12 +49,12 @@ def test_fan_out_join_equals_a_plain_join(spark, rng, monkeypatch, hot_key_limit
         literal_table(spark, [(rng.choice(keys), rng.randrange(60)) for _ in range(150)], f"key string, {side} int")
         for side in ("ours", "theirs")
     )
-    assert bag(skew.fan_out_join(left, right, ["key"], slice_rows=10)) == bag(left.join(right, "key"))
+    assert bag(skew.fan_out_join(left, right, ["key"], hot_rows=10)) == bag(left.join(right, "key"))
 
 
 def test_fan_out_join_spreads_the_output_of_one_key(spark):
     left, right = (spark.range(400).selectExpr("id % 1 AS key", f"id AS {side}") for side in ("ours", "theirs"))
-    assert largest_task_share(skew.fan_out_join(left, right, ["key"], slice_rows=10)) < 0.5
+    assert largest_task_share(skew.fan_out_join(left, right, ["key"], hot_rows=10)) < 0.5
 
 
 def test_copies_of_a_hot_row_multiply_as_in_a_plain_join(spark):

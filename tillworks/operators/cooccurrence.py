@@ -115,7 +115,7 @@ class _LaneTally:
 
     def _number(self, names: pa.Array) -> np.ndarray:
         known = len(self._names)
-        encoded = pa.concat_arrays([self._names.cast(names.type), names]).dictionary_encode()
+        encoded = pa.concat_arrays([self._names, names.cast(pa.string())]).dictionary_encode()
         self._names = encoded.dictionary
         return encoded.indices[known:].to_numpy().astype(np.int64)
 

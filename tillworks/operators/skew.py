@@ -10,6 +10,9 @@ from tillworks.sources.literals import lookup_table
 
 MAX_HOT_KEYS = 10_000
 
+# Slices are dealt to tasks by hash, which comes out even only if each task gets many small ones.
+_ROWS_PER_SLICE = 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose work is far larger than its input."""
@@ -33,40 +36,40 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: Sequence[str] = (), slice_rows: int = 500
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: Sequence[str] = (), hot_rows: int = 500
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides, where a small input can make a huge output.
 
-    Adaptive execution measures skew in input bytes and would miss that. So the left rows of each hot key
-    are salted into slices of about `slice_rows`, and its right rows are sent to every slice. `counts` names
+    Adaptive execution measures skew in input bytes and would miss that. So a key with more than
+    `hot_rows` left rows has them salted into slices, and its right rows sent to every slice. `counts` names
     columns that say how many records a row stands for; hot rows that differ only in those are merged
     first. `left` is read twice.
     """
     tasks = task_count(left.sparkSession)
-    hot_keys = _hot_keys(left, keys, slice_rows, max_slices=4 * tasks)
+    hot_keys = _hot_keys(left, keys, hot_rows, max_slices=16 * tasks)
     if hot_keys is None:
         return left.join(right, list(keys))
 
-    def hot_rows(rows: DataFrame) -> DataFrame:
+    def hot_part(rows: DataFrame) -> DataFrame:
         hot = rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key").drop("_key")
         totals = [F.sum(name).alias(name) for name in counts if name in rows.columns]
         return hot.groupBy(*hot.drop(*counts).columns).agg(*totals) if totals else hot
 
-    salted = hot_rows(left).withColumn("_slice", F.pmod(F.hash(*left.columns), "_slices"))
-    copied = hot_rows(right).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    salted = hot_part(left).withColumn("_slice", F.pmod(F.hash(*left.columns), "_slices"))
+    copied = hot_part(right).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     salted, copied = (rows.drop("_slices").repartition(tasks, *keys, "_slice") for rows in (salted, copied))
     cold = left.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "anti").drop("_key")
     return cold.join(right, list(keys)).unionByName(salted.join(copied, [*keys, "_slice"]).drop("_slice"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int, max_slices: int) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int, max_slices: int) -> DataFrame | None:
     """The hash and number of slices of the hottest keys, to be broadcast; None if no key is hot.
 
     Keys beyond `MAX_HOT_KEYS` join unsalted, which is just as exact.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > slice_rows)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > hot_rows)
     hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    slices = [(key, min(math.ceil(size / slice_rows), max_slices)) for key, size in hottest]
+    slices = [(key, min(math.ceil(size / _ROWS_PER_SLICE), max_slices)) for key, size in hottest]
     return lookup_table(rows.sparkSession, slices, "_key bigint, _slices int") if slices else None
 
 
