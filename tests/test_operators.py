@@ -57,6 +57,11 @@ def test_fan_out_join_spreads_the_output_of_one_key(spark):
     assert largest_task_share(skew.fan_out_join(left, right, ["key"], hot_rows=10)) < 0.5
 
 
+def test_fan_out_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(ValueError, match="same types"):
+        skew.fan_out_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_copies_of_a_hot_row_multiply_as_in_a_plain_join(spark):
     left = spark.range(900).selectExpr("if(id < 800, 'hot', 'cold') AS key", "nullif(id % 3, 0) AS ours")
     right = spark.range(9).selectExpr("if(id < 7, 'hot', 'cold') AS key", "id % 2 AS theirs")

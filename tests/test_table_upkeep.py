@@ -8,11 +8,12 @@ from urllib.parse import unquote
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tests.support import Outage, bag, data_files, fail_on_call
 from tillworks.plans.table_upkeep import adopt_new_files, compact, create_with_locations, merge_changes, migrate_folder
 from tillworks.queries.tables import USER_LAYOUT
-from tillworks.sources.catalog import Table
+from tillworks.sources.catalog import Layout, Table
 from tillworks.sources.files import read_dataset, write_folder
 from tillworks.sources.iceberg import IcebergTable
 from tillworks.sources.keyed_table import KeyedTable
@@ -39,6 +40,8 @@ def test_a_created_table_is_empty_takes_rows_by_name_and_is_not_created_twice(wa
     assert table.read().isEmpty()
     table.append(users.where("id < 20"))
     table.append(users.where("id >= 20").select(*reversed(users.columns)))
+    with pytest.raises(AnalysisException, match="column number"):
+        table.append(users.withColumn("nickname", users.name))
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         create_with_locations(table, users.schema, warehouse.path("metadata"))
 
@@ -124,6 +127,16 @@ def test_a_compacted_partition_adopts_new_files_unless_that_would_hide_rows(ware
     assert bag(table.read().select("id")) == {(1,): 3, (101,): 1}
 
 
+@pytest.mark.parametrize(("data_type", "folder", "value"), [("int", "01", 1), ("boolean", "true", True)])
+def test_partitions_of_other_types_are_adopted_and_compacted(spark, warehouse, data_type, folder, value):
+    table = warehouse.table("events", Layout(partition_by=("part",)))
+    spark.range(2, numPartitions=2).write.parquet(f"{table.location}/part={folder}")
+    migrate_folder(table, StructType.fromDDL(f"id bigint, part {data_type}"), warehouse.path("metadata"))
+    adopt_new_files(table)
+    assert bag(compact(table)) == {(value, 2, 2, 1): 1}
+    assert bag(table.read()) == {(0, value): 1, (1, value): 1}
+
+
 def changes(spark, *rows):
     schema = "change_id int, id bigint, change_kind string, name string, changed_at timestamp_ntz"
     return literal_table(spark, [(number, *row, datetime(2024, 1, 1)) for number, row in enumerate(rows)], schema)

@@ -45,6 +45,8 @@ def fan_out_join(
     columns that say how many records a row stands for; hot rows that differ only in those are merged
     first. `left` is read twice.
     """
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise ValueError(f"hot keys are recognized by hash, so {list(keys)} need the same types on both sides")
     tasks = task_count(left.sparkSession)
     hot_keys = _hot_keys(left, keys, hot_rows, max_slices=16 * tasks)
     if hot_keys is None:

@@ -11,7 +11,7 @@ from tillworks.identity import records
 from tillworks.identity.keys import KEY_SCHEMA, RULES, index_consumers, probes, raw_keys, standard_keys
 from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_summary, record_matches, rule_counts
 from tillworks.session import run_together
-from tillworks.sources.files import export, write_folder
+from tillworks.sources.files import export, for_all_cores, write_folder
 from tillworks.sources.filesystem import Ledger
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse, checkpoint, materialize
@@ -40,9 +40,9 @@ def resolve(
     hits, *_ = run_together(
         spark,
         lambda: checkpoint(Matcher.of(consumers, partners, rules, symmetric).hits()),
-        lambda: store("consumer_identifiers", records.identifier_list(consumers)),
-        lambda: store("flat_partners", records.flatten(partners)),
-        lambda: store("standard_partners", records.standard_partners(partners)),
+        lambda: store("consumer_identifiers", records.identifier_list(for_all_cores(consumers))),
+        lambda: store("flat_partners", records.flatten(for_all_cores(partners))),
+        lambda: store("standard_partners", records.standard_partners(for_all_cores(partners))),
     )
     detail, _ = run_together(
         spark,

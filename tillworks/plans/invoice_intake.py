@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.invoice_fields import INVOICE_COLUMNS
 from tillworks.sales.validation import check_lines, is_skipped
+from tillworks.session import run_together
 from tillworks.sources.files import export
 from tillworks.sources.warehouse import Warehouse
 
@@ -20,8 +21,11 @@ def quarantine_faulty_lines(text_lines: DataFrame, warehouse: Warehouse) -> Data
     is_sound = F.col("faults") == ""
     sound = checked.where(is_sound).select("file_name", "line_no", *INVOICE_COLUMNS)
     faulty = checked.where(~is_sound).select("file_name", "line_no", "line_text", "faults")
-    accepted = export(sound, warehouse.path("accepted"), "parquet")
-    quarantined = export(faulty, warehouse.path("quarantine"), "parquet")
+    accepted, quarantined = run_together(
+        warehouse.spark,
+        lambda: export(sound, warehouse.path("accepted"), "parquet"),
+        lambda: export(faulty, warehouse.path("quarantine"), "parquet"),
+    )
     verify_line_counts(text_lines, accepted, quarantined)
     return quarantined
 

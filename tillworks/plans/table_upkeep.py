@@ -41,15 +41,15 @@ def adopt_new_files(table: Table) -> None:
     shown = table.read().withColumn("_partition", _partition_key(table))
     files = read_folder(table.spark, table.location, table.layout.file_format, shown.drop("_partition").schema)
     landed = files.withColumn("_partition", _partition_key(table))
-    keys = ["_partition", *table.layout.partition_by]
-    entries = landed.select(*keys, F.lit(1).alias("rows")).union(shown.select(*keys, F.lit(-1)))
-    unequal = entries.groupBy(*keys).agg(F.sum("rows").alias("rows")).where("rows != 0").drop("rows").collect()
+    entries = landed.select("_partition", F.lit(1).alias("rows")).union(shown.select("_partition", F.lit(-1)))
+    unequal = dict(entries.groupBy("_partition").agg(F.sum("rows").alias("rows")).where("rows != 0").collect())
     if not unequal:
         return
-    in_unequal = F.col("_partition").isin([partition[0] for partition in unequal])
-    if not shown.where(in_unequal).exceptAll(landed.where(in_unequal)).isEmpty():
-        raise RuntimeError(f"{table.name} does not match the files in {table.location}: {unequal[:5]}")
-    table.restore_partitions([partition[1:] for partition in unequal])
+    shown, landed = (rows.where(F.col("_partition").isin(*unequal)) for rows in (shown, landed))
+    if not shown.exceptAll(landed).isEmpty():
+        raise RuntimeError(f"{table.name} does not match the files in {table.location}: {sorted(unequal)[:5]}")
+    one_file_each = landed.groupBy("_partition").agg(F.min("_metadata.file_path")).collect()
+    table.restore_partitions(file for _, file in one_file_each)
 
 
 def deciding_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,7 +79,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         raise ValueError(f"{table.name} must be partitioned Parquet without buckets to be compacted")
     before = materialize(_partition_sizes(table))
     needed = F.ceil(F.col("bytes") / target_bytes).alias("_files")
-    _rewrite(table, before.where(needed < F.col("files")).select("_partition", needed, *partition_by))
+    _rewrite(table, before.where(needed < F.col("files")).select("_partition", needed))
     return (
         _partition_sizes(table)
         .join(before.select("_partition", F.col("files").alias("files_before")), "_partition")
@@ -90,18 +90,18 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 def _rewrite(table: Table, crowded: DataFrame) -> None:
     """Deal the rows of each crowded partition evenly into its number of `_files`."""
     # One row per partition, which is no more than the catalog hands over to plan any scan.
-    plan = crowded.collect()
+    plan = dict(crowded.collect())
     if not plan:
         return
     rows = table.read()
     spot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_spot")
     dealt = (
         rows.select("*", _partition_key(table), spot)
-        .where(F.col("_partition").isin([entry["_partition"] for entry in plan]))
-        .join(crowded.select("_partition", "_files"), "_partition")
-        .repartition(sum(entry["_files"] for entry in plan), "_partition", F.pmod("_spot", "_files"))
+        .where(F.col("_partition").isin(*plan))
+        .join(crowded, "_partition")
+        .repartition(sum(plan.values()), "_partition", F.pmod("_spot", "_files"))
     )
-    table.swap_partitions(dealt.select(*rows.columns), [entry[2:] for entry in plan])
+    table.swap_partitions(dealt.select(*rows.columns))
 
 
 def _partition_sizes(table: Table) -> DataFrame:

@@ -15,7 +15,7 @@ from tillworks.sources.warehouse import Warehouse
 
 def unpivot_identifiers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The consumers as a long list of typed identifiers, emails hashed, exported as CSV."""
-    consumers = read_dataset(spark, data_dir, "consumer_identities")
+    consumers = for_all_cores(read_dataset(spark, data_dir, "consumer_identities"))
     return _as_csv(records.identifier_list(consumers), warehouse, "consumer_identifiers")
 
 

@@ -1,20 +1,18 @@
 """Catalog tables over folders of files. All are external: dropping or replacing one removes no file."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillworks.sources.files import WRITE_OPTIONS, cluster_for_write
 from tillworks.sources.filesystem import exists, qualified
 from tillworks.sources.quoting import sql_name, sql_text
 
-# The folder name that Spark gives a null or empty partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Where swapped partitions are written. The underscore hides it from readers of the table's folder.
 _REWRITES = "_rewrites"
 
@@ -81,34 +79,34 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the existing table, matching columns by name."""
-        self._save(rows.select(*self.spark.table(self.name).columns), "append")
+        if not self.exists():
+            raise LookupError(f"there is no table {self.name} to append to")
+        self._save(rows, "append")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and keep the others, in a table made by `create`."""
         ordered = self._clustered(rows).select(*self.spark.table(self.name).columns)
         ordered.write.insertInto(self.name, overwrite=True)
 
-    def swap_partitions(self, rows: DataFrame, partitions: Sequence[Sequence]) -> None:
-        """Make `rows` the content of the listed partitions; they may be computed from those partitions.
+    def swap_partitions(self, rows: DataFrame, drop_if_empty: Sequence[str] = ()) -> None:
+        """Make `rows`, which may be computed from the table, the content of the partitions they fall in.
 
         The rows are written, as they are spread over tasks, to a new folder; only then is each partition
         pointed there. Whenever this stops, a partition shows all its old rows or all its new ones. The old
-        files stay for running readers; `unused_files` lists them.
+        files stay for running readers; `unused_files` lists them. Partitions named in `drop_if_empty`,
+        such as 'shard=3', are dropped if they get no rows.
         """
         folder = f"{qualified(self.spark, self.location)}/{_REWRITES}/{uuid.uuid4().hex}"
         file_format, partition_by = self.layout.file_format, self.layout.partition_by
         rows.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format, partitionBy=partition_by)
         written = self._partition_folders(folder)
-        for spec in self._register(written):
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(written[spec])}")
-        for emptied in {self._spec(values) for values in partitions} - written.keys():
+        self._point_at(written)
+        for emptied in self._by_spec(drop_if_empty).keys() - written.keys():
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {emptied}")
 
-    def restore_partitions(self, partitions: Sequence[Sequence]) -> None:
-        """Point swapped partitions back at their original folders under the table's location."""
-        originals = self._partition_folders(self.location)
-        for spec in map(self._spec, partitions):
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(originals[spec])}")
+    def restore_partitions(self, files: Iterable[str]) -> None:
+        """Point swapped partitions back at the folders that hold the given files, which are URIs."""
+        self._point_at(self._by_spec(map(_folder_of, files)))
 
     def adopt_files(self) -> None:
         """Register the partition folders at the table's location that are new. No file is touched."""
@@ -125,7 +123,9 @@ class Table:
         folders = [folder for folder in (root, f"{root}/{_REWRITES}") if exists(self.spark, folder)]
         reader = self.spark.read.option("recursiveFileLookup", "true")
         stored = reader.load([f"{folder}/*" for folder in folders], self.layout.file_format, rows.schema)
-        return sorted(map(unquote, set(stored.inputFiles()) - set(rows.inputFiles())))
+        # By path alone, since the catalog and the listing may spell the file system differently.
+        in_use = {urlsplit(uri).path for uri in rows.inputFiles()}
+        return sorted({unquote(uri) for uri in stored.inputFiles() if urlsplit(uri).path not in in_use})
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
@@ -160,30 +160,43 @@ class Table:
         return cluster_for_write(rows, keys)
 
     def _partition_folders(self, root: str) -> dict[str, str]:
-        """The folders with data files under `root`, by the partition specification that their names spell."""
+        """The folders with data files under `root`, by their PARTITION clause."""
         files = self.spark.read.load(root, self.layout.file_format, self.spark.table(self.name).schema)
-        folders = {unquote(uri).rpartition("/")[0] for uri in files.inputFiles()}
-        return {self._spec_of_folder(folder): folder for folder in folders}
+        return self._by_spec(map(_folder_of, files.inputFiles()))
+
+    def _point_at(self, folders: Mapping[str, str]) -> None:
+        for spec in self._register(folders):
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(folders[spec])}")
 
     def _register(self, folders: Mapping[str, str]) -> list[str]:
-        """Add the partitions that the catalog lacks, and return the specifications of the others."""
+        """Add the partitions that the catalog lacks, and return the clauses of the others."""
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = {self._spec_of_folder(row.partition) for row in listing}
+        known = self._by_spec(row.partition for row in listing).keys()
         new = [f"{spec} LOCATION {sql_text(folder)}" for spec, folder in folders.items() if spec not in known]
         if new:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
         return sorted(known & folders.keys())
 
-    def _spec_of_folder(self, folder: str) -> str:
-        levels = folder.split("/")[-len(self.layout.partition_by) :]
-        return self._spec([unquote(level.partition("=")[2]) for level in levels])
+    def _by_spec(self, folders: Iterable[str]) -> dict[str, str]:
+        """Partition folders by the PARTITION clause that their names spell."""
+        names = self.layout.partition_by
+        schema = self.spark.table(self.name).schema
 
-    def _spec(self, values: Sequence) -> str:
-        terms = (
-            f"{sql_name(name)} = {sql_text(_NULL_PARTITION if value in (None, '') else str(value))}"
-            for name, value in zip(self.layout.partition_by, values, strict=True)
-        )
-        return f"PARTITION ({', '.join(terms)})"
+        def term(name: str, level: str) -> str:
+            value = unquote(level.partition("=")[2])
+            # The catalog knows the folder month=01 of an integer column as month 1.
+            if isinstance(schema[name].dataType, IntegralType) and value.isdigit():
+                value = str(int(value))
+            return f"{sql_name(name)} = {sql_text(value)}"
+
+        return {
+            f"PARTITION ({', '.join(map(term, names, folder.split('/')[-len(names) :]))})": folder
+            for folder in set(folders)
+        }
+
+
+def _folder_of(file_uri: str) -> str:
+    return unquote(file_uri).rpartition("/")[0]
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:

@@ -65,4 +65,4 @@ class KeyedTable:
 
     def _swap(self, rows: DataFrame, shard: Column, touched: Sequence[int]) -> None:
         sharded = cluster_for_write(rows, [shard]).withColumn(_SHARD, shard)
-        self.table.swap_partitions(sharded, [(number,) for number in touched])
+        self.table.swap_partitions(sharded, drop_if_empty=[f"{_SHARD}={number}" for number in touched])

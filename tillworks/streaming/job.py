@@ -17,6 +17,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the metrics would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A few hundred groups need no more state partitions than this, and every partition costs a file per batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
