@@ -8,13 +8,14 @@ from tillworks import Database, Warehouse, build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving shows up anything that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tillworks tests", "local[4]", settings)
+    session = build_session("tillworks tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

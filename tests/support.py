@@ -35,7 +35,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual_types, expected_types = (
         [row[:2] for row in connection.execute(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected")
     )
-    assert actual_types == expected_types
+    assert actual_types == expected_types, f"the columns are {actual_types}, not {expected_types}"
     columns = ", ".join(
         f"printf('%.11e', \"{name}\" + 0)" if kind == "DOUBLE" else f'"{name}"' for name, kind in actual_types
     )
@@ -44,7 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         for one, other in (("actual", "expected"), ("expected", "actual"))
     )
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows like {surplus[:3]}, {len(missing)} missing rows like {missing[:3]}"
+        f"on {data_dir}: {len(surplus)} surplus rows like {surplus[:3]}, {len(missing)} missing like {missing[:3]}"
     )
 
 

@@ -75,11 +75,12 @@ def test_repeat_rows_spreads_one_large_count(spark):
     assert largest_task_share(repeated) < 0.5
 
 
-def test_join_back_lets_spark_split_a_hot_key(spark, many_tasks, configure):
+def test_join_back_lets_spark_split_a_hot_key_even_before_grouping_by_it(spark, many_tasks, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "xxhash64(id) AS load")
-    joined = skew.join_back(rows, rows.groupBy("key").count(), ["key"])
+    joined = skew.join_back(rows, rows.groupBy("key").count(), ["key"]).distinct()
     assert len(joined.collect()) == 40_000
     assert "skew=true" in plan_text(joined)
 

@@ -1,5 +1,7 @@
 """Every job with one right answer agrees with its plain SQL on sample, awkward and empty data."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -15,6 +17,7 @@ from tillworks.queries import (
     tables,
     tables_sql,
 )
+from tillworks.session import run_together
 
 SQL = {
     sales_etl.clean_sales: sales_etl_sql.CLEAN_DELIVERED_LINES,
@@ -68,7 +71,6 @@ SQL = {
     tables.migrate_files_to_table: tables_sql.PARTITIONED_USERS,
     tables.table_merge_changes: tables_sql.MERGED_USERS,
     exploration.row_count: exploration_sql.DATASET_SIZES,
-    exploration.sql_over_view: exploration_sql.PEOPLE,
     exploration.column_profile: exploration_sql.COLUMN_PROFILE,
     exploration.sort_rows: exploration_sql.SORTED_LINES,
     exploration.top_k: exploration_sql.LARGEST_LINES,
@@ -79,8 +81,18 @@ SQL = {
 
 
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_job_agrees_with_sql(spark, job, any_data):
-    assert_matches_sql(job(spark, any_data), SQL[job], any_data)
+def test_job_agrees_with_sql(spark, job, sample_data, awkward_data, empty_data):
+    def check(data_dir):
+        assert_matches_sql(job(spark, data_dir), SQL[job], data_dir)
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in (sample_data, awkward_data, empty_data)))
+
+
+def test_a_view_replaces_its_namesake_and_answers_any_statement(spark, any_data):
+    spark.range(1).createOrReplaceTempView("people")
+    assert_matches_sql(exploration.sql_over_view(spark, any_data), exploration_sql.PEOPLE, any_data)
+    oldest = exploration.sql_over_view(spark, any_data, "SELECT max(age) AS oldest FROM people")
+    assert_matches_sql(oldest, "SELECT max(age) AS oldest FROM staff_members", any_data)
 
 
 @pytest.mark.parametrize(

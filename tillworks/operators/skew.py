@@ -30,9 +30,10 @@ def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate with one row per key, in a shape that adaptive execution can de-skew.
 
-    This stands in for a window over `keys`, which would pull every row of a key into one task.
+    This stands in for a window over `keys`, which would pull every row of a key into one task. Spark
+    splits a hot key only if both sides come from a shuffle and no later step relies on the join's partitions.
     """
-    return rows.join(forget_partitioning(summary, keys), list(keys), how)
+    return forget_partitioning(rows.join(forget_partitioning(summary, keys), list(keys), how), keys)
 
 
 def fan_out_join(
