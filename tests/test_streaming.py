@@ -78,6 +78,22 @@ def test_clean_lines_are_appended_once_even_if_a_commit_is_lost(spark, awkward_d
     assert_matches_sql(job.result(), sales_etl_sql.CLEAN_DELIVERED_LINES, awkward_data)
 
 
+def test_a_watching_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, warehouse):
+    line, inbox = invoice_lines(spark, {"quantity": 2}), warehouse.path("inbox")
+    line.write.parquet(inbox)
+    settings = spark.conf.getAll
+    job = sales.DailyTotals(warehouse)
+    query = job.start(stream_parquet(spark, inbox, line.schema, files_per_batch=10), every="1 second")
+    try:
+        assert spark.conf.getAll == settings
+        query.processAllAvailable()
+        line.write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result()) == {(None, 4, None): 1}
+
+
 def test_repeats_are_dropped_across_restarts_and_near_repeats_are_kept(spark, warehouse):
     moment = datetime(2024, 3, 10, 2, 30)
     first = [{}, {"customerid": float("nan")}, {"customerid": 0.0}, {"invoicedate": moment}, {"unitprice": "2.5"}]
