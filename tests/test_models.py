@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import bag, duck, invoice_lines, sql_rows
@@ -80,13 +79,10 @@ def test_weights_stay_finite_on_odd_records(spark, request, data):
     assert np.isfinite(rows.match_weight).all() and rows.match_probability.between(0, 1).all()
 
 
-def test_segments_are_tight_and_the_saved_model_assigns_them(spark, sample_data, warehouse):
-    segmented = learning.customer_segments(spark, sample_data, warehouse)
-    habits = f"SELECT customerid, min(age), count(DISTINCT age), sum(quantity) FROM ({PURCHASES}) GROUP BY 1"
-    assert bag(segmented.drop("segment")) == Counter(sql_rows(habits, sample_data))
-
+def assert_tight(segmented):
     customers = segmented.orderBy("units", "customerid").toPandas()
     points = np.log1p(customers[list(segments.HABITS)].to_numpy(float))
+    points = points[:, np.ptp(points, axis=0) > 0]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(customers.segment) == set(range(5))
     groups = [points[customers.segment == segment] for segment in range(5)]
@@ -97,8 +93,21 @@ def test_segments_are_tight_and_the_saved_model_assigns_them(spark, sample_data,
     )
     assert learned < by_units
 
-    model = PipelineModel.load(warehouse.path("segment_model"))
-    assert bag(segments.assign_segments(segmented.drop("segment"), model)) == bag(segmented)
+
+def test_segments_are_tight_and_the_saved_model_assigns_them(spark, sample_data, warehouse):
+    segmented = learning.customer_segments(spark, sample_data, warehouse)
+    habits = f"SELECT customerid, min(age), count(DISTINCT age), sum(quantity) FROM ({PURCHASES}) GROUP BY 1"
+    assert bag(segmented.drop("segment")) == Counter(sql_rows(habits, sample_data))
+    assert_tight(segmented)
+
+    model = segments.SegmentModel.load(spark, warehouse.path("segment_model"))
+    assert bag(model.assign(segmented.drop("segment"))) == bag(segmented)
+
+
+@pytest.mark.parametrize("units", ["exp(3 + pmod(hash(id), 6000) / 1000)", "if(id < 240, 5, id)"])
+def test_segments_are_tight_when_only_units_vary_or_most_customers_are_equal(spark, units):
+    habits = spark.range(303).selectExpr("id customerid", "0 recency_days", "1 active_days", f"bigint({units}) units")
+    assert_tight(segments.fit_segments(habits).assign(habits))
 
 
 @pytest.mark.parametrize("customers", [0, 1, 3])

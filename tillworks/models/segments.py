@@ -1,18 +1,55 @@
 """Customer segments by how recently, how often and how much customers buy."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.invoice_fields import has_customer, is_dated, is_sale
+from tillworks.operators.ordering import with_positions
 from tillworks.sales.cleaning import invoice_date
+from tillworks.sources.files import write_folder
+from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import materialize
 
 HABITS = ("recency_days", "active_days", "units")
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """How the logarithms of the `HABITS` are standardized into a point, and each segment's centre."""
+
+    means: list[float]
+    scales: list[float]
+    centres: list[list[float]]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """The model that `save` stored."""
+        return cls(**spark.read.parquet(path).first().asDict())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet row."""
+        write_folder(literal_table(spark, [Row(**asdict(self))]), path, "parquet")
+
+    def assign(self, habits: DataFrame) -> DataFrame:
+        """Add the segment with the nearest centre to the habits of known or new customers."""
+        return habits.withColumn("segment", self.nearest()["segment"])
+
+    def point(self) -> list[str]:
+        """A customer's coordinates, as SQL."""
+        scaling = zip(HABITS, self.means, self.scales, strict=True)
+        return [f"(log1p({name}) - {mean}D) * {scale}D" for name, mean, scale in scaling]
+
+    def nearest(self) -> Column:
+        """A struct of the squared `distance` to the nearest centre, and that centre's `segment`."""
+        options = []
+        for segment, centre in enumerate(self.centres):
+            distance = " + ".join(f"pow({own} - {at}D, 2)" for own, at in zip(self.point(), centre, strict=True))
+            options.append(F.expr(f"named_struct('distance', {distance}, 'segment', {segment})"))
+        return F.array_min(F.array(*options))
+
+
 def buying_habits(lines: DataFrame) -> DataFrame:
     """Per known customer: days since their last purchase, days with purchases, and units bought."""
     customers = materialize(
@@ -27,32 +64,34 @@ def buying_habits(lines: DataFrame) -> DataFrame:
     return customers.withColumn("recency_days", recency).select("customerid", *HABITS)
 
 
-def fit_segments(habits: DataFrame, segments: int = 5, attempts: int = 5) -> PipelineModel:
-    """K-means over the standardized logarithms of the habits, as one model that includes the scaling.
+def fit_segments(habits: DataFrame, segments: int = 5, tolerance: float = 0.02, max_steps: int = 100) -> SegmentModel:
+    """K-means over at least one customer, until a further step would move at most `tolerance` of them.
 
-    K-means can end with an empty cluster; it is then started again from other centres.
+    It starts from equal-sized groups by units and can only improve on those, and it is repeatable. MLlib's
+    k-means takes no starting groups, and from its random centres it can end up worse than they are.
     """
-    logarithms = ", ".join(f"log1p({name}) AS log_{name}" for name in HABITS)
-    scaling = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"log_{name}" for name in HABITS], outputCol="logarithms"),
-            StandardScaler(inputCol="logarithms", outputCol="point", withMean=True),
-        ]
-    ).fit(habits)
-    points = scaling.transform(habits).select("point")
-    # The default block solver fails when there are fewer customers than segments.
-    learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=100, tol=0.01, solver="row")
-    for seed in range(attempts):
-        clusters = learner.setSeed(seed).fit(points)
-        if sum(size > 0 for size in clusters.summary.clusterSizes) == segments:
-            break
-    return PipelineModel([*scaling.stages, clusters])
-
-
-def assign_segments(habits: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each customer's segment. `PipelineModel.load` gives back a saved model for new customers."""
-    return model.transform(habits).select(*habits.columns, "segment")
+    ordered = with_positions(habits, ["units", "customerid"], "place")
+    customers, model = _scaling(ordered)
+    size, larger = divmod(customers, segments)
+    group = F.expr(f"greatest(place div {size + 1}, (place - {larger}) div {max(size, 1)})")
+    mean_point = F.array(*(F.avg(F.expr(coordinate)) for coordinate in model.point())).alias("centre")
+    model = replace(model, centres=[row.centre for row in sorted(ordered.groupBy(group).agg(mean_point).collect())])
+
+    # The model of the step before, if it left no segment needlessly empty.
+    earlier = None
+    for _ in range(max_steps):
+        nearest = model.nearest()
+        moved = F.count_if(nearest["segment"] != (earlier or model).nearest()["segment"]).alias("moved")
+        farthest = F.max(F.struct(nearest["distance"], *map(F.expr, model.point()))).alias("farthest")
+        clusters = ordered.groupBy(nearest["segment"].alias("segment")).agg(mean_point, moved).collect()
+        if earlier and sum(cluster.moved for cluster in clusters) <= tolerance * customers:
+            return earlier
+        centres = {cluster.segment: cluster.centre for cluster in clusters}
+        # An empty segment starts again at the customer who fits worst.
+        distance, *spare = ordered.agg(farthest).first()[0] if len(centres) < len(model.centres) else [0.0]
+        earlier = model if distance < 1e-12 else None
+        model = replace(model, centres=[centres.get(segment, spare) for segment in range(len(model.centres))])
+    return model
 
 
 def segment_customers(lines: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
@@ -61,5 +100,13 @@ def segment_customers(lines: DataFrame, model_path: str, segments: int = 5) -> D
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits, segments)
-    model.write().overwrite().save(model_path)
-    return assign_segments(habits, model)
+    model.save(lines.sparkSession, model_path)
+    return model.assign(habits)
+
+
+def _scaling(habits: DataFrame) -> tuple[int, SegmentModel]:
+    """The number of customers, and a model without centres. A habit that all share is scaled to 0."""
+    means = (F.avg(F.log1p(name)) for name in HABITS)
+    scales = (F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(F.log1p(name))).otherwise(0.0) for name in HABITS)
+    customers, *scaling = habits.agg(F.count("*"), F.array(*means), F.array(*scales)).first()
+    return customers, SegmentModel(*scaling, centres=[])
