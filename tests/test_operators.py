@@ -160,12 +160,11 @@ def test_similar_texts_are_exact_and_nearly_complete_just_above_the_threshold(sp
     assert len(borderline & found.keys()) > 0.95 * len(borderline)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng, remainder_edges):
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng):
     chain = rng.sample(range(200), 200)
     hub = [(500, spoke) for spoke in range(501, 700)]
     edges = [*pairwise(chain), *hub, (900, 900), (901, 902)] * 2
-    labels = connected_components(literal_table(spark, edges, "src int, dst int"), remainder_edges).collect()
+    labels = connected_components(literal_table(spark, edges, "src int, dst int")).collect()
     components = {name: {node for node, other in labels if other == name} for _, name in labels}
     assert len(labels) == 403
     assert sorted(components.values(), key=min) == [set(range(200)), set(range(500, 700)), {900}, {901, 902}]

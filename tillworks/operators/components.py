@@ -1,33 +1,31 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import ship_with_tasks
-from tillworks.sources.warehouse import materialize
+from tillworks.sources.warehouse import discard, materialize
 
-ship_with_tasks(__name__)
+# Callers mostly link a group's members to its smallest one, and passes in natural order fold such stars at once.
+_ORDERED_PASSES = 2
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for the nodes of `edges` (src, dst); a component is named by one of its nodes.
 
     In each pass every node joins its randomly first neighbour, which shrinks any graph by a constant
     factor: a chain of n nodes takes about log n passes, and a hub is only ever aggregated, never gathered.
-    Once the passes have left at most `remainder_edges`, one task joins those up.
+    Passes go on until no edge is left. `edges` is read twice.
     """
     steps = []
-    while True:
-        leaders = materialize(_leaders(edges, seed=len(steps)))
+    while not steps or not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(steps)))
+        contracted = materialize(_contract(edges, leaders))
+        if steps:
+            discard(edges)
+        edges = contracted
         steps.append(leaders)
-        edges = materialize(_contract(edges, leaders))
-        if edges.count() <= remainder_edges:
-            break
 
-    labels = edges.coalesce(1).mapInArrow(_join_up, edges.toDF("node", "component").schema)
+    labels = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
         labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -35,11 +33,15 @@ def connected_components(edges: DataFrame, remainder_edges: int = 100_000) -> Da
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in an order drawn from `seed`."""
-    first_end = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)")
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first in the order of that pass."""
+
+    def place(node: str) -> Column:
+        return F.col(node) if step < _ORDERED_PASSES else F.xxhash64(F.lit(step), node)
+
+    first_end = F.when(place("src") < place("dst"), F.col("src")).otherwise(F.col("dst"))
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), first_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", place("leader")).alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -50,23 +52,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()
     )
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the bounded remainder of the graph."""
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["src"].type
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist(), strict=True):
-            parents[root(src)] = root(dst)
-    if parents:
-        nodes = list(parents)
-        columns = [pa.array(nodes, node_type), pa.array([root(node) for node in nodes], node_type)]
-        yield pa.record_batch(columns, names=["node", "component"])

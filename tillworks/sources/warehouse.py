@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tillworks.sources.catalog import Layout, Table
 from tillworks.sources.filesystem import hadoop_path, qualified
 from tillworks.sources.quoting import sql_text
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in `spark.checkpoint.dir`.
@@ -33,21 +36,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder and return a scan of it.
 
     The copy survives lost executors, cuts the lineage and gives the planner true sizes to choose joins
-    by. Its folder is made here and removed when the application ends.
+    by. Its folder is made here and removed by `discard`, or else when the application ends.
     """
-    return _write_intermediate(rows)[0]
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/tillworks/intermediate/{uuid.uuid4().hex}"
+    rows.write.parquet(folder, mode="errorifexists")
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    scan = spark.read.schema(rows.schema).parquet(folder)
+    _OWN_FOLDERS[scan] = folder
+    return scan
+
+
+def discard(*scans: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again. Other frames are left alone."""
+    for scan in scans:
+        if folder := _OWN_FOLDERS.pop(scan, None):
+            file_system, path = hadoop_path(scan.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream does not pile up copies."""
-    scan, folder = _write_intermediate(rows)
+    scan = materialize(rows)
     try:
         yield scan
     finally:
-        file_system, path = hadoop_path(rows.sparkSession, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        discard(scan)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,15 +76,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_intermediate(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/tillworks/intermediate/{uuid.uuid4().hex}"
-    rows.write.parquet(folder, mode="errorifexists")
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder), folder
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder for datasets, with a catalog namespace for the tables stored under it."""
