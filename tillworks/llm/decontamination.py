@@ -84,22 +84,24 @@ def with_simhash(windows: DataFrame, largest: int) -> DataFrame:
     Full adders count all 64 bits side by side, in plain expressions that Spark compiles. The votes are filled up
     to 2^k - 1 with pairs that cancel, so the majority is the top bit of the count.
     """
-    carried = windows.drop("hashes").columns
+    carried, width = windows.drop("hashes").columns, largest.bit_length()
     names = (f"bits_{number}" for number in count())
-    votes = {next(names): f"coalesce(get(hashes, {place}), {-(place % 2)}L)" for place in range(2 ** largest.bit_length() - 1)}
-    digits = [list(votes), *([] for _ in range(largest.bit_length() - 1))]
-    while True:
-        windows = windows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in votes.items()))
-        if digits[-1]:
-            return windows.select(*carried, F.col(digits[-1][0]).alias("fingerprint"))
-        votes = {}
-        for place in reversed(range(len(digits) - 1)):
+    votes = {next(names): F.expr(f"coalesce(get(hashes, {place}), {-(place % 2)}L)") for place in range(2**width - 1)}
+    # A generator starts a new generated method. Loads and adders in one would be too long for the JVM to compile.
+    windows = windows.withColumns(votes).withColumn("bits_0", evaluated_once(F.col("bits_0")))
+    digits = [list(votes), *([] for _ in range(width - 1))]
+    while not digits[-1]:
+        layer = []
+        for place in reversed(range(width - 1)):
             for _ in range(len(digits[place]) // 3):
                 one, two, three, *rest = digits[place]
                 total, carry = next(names), next(names)
-                votes |= {total: f"{one} ^ {two} ^ {three}", carry: f"({one} & {two}) | ({three} & ({one} ^ {two}))"}
+                layer.append(f"{one} ^ {two} ^ {three} AS {total}")
+                layer.append(f"({one} & {two}) | ({three} & ({one} | {two})) AS {carry}")
                 digits[place] = [*rest, total]
                 digits[place + 1].append(carry)
+        windows = windows.selectExpr("*", *layer)
+    return windows.select(*carried, F.col(digits[-1][0]).alias("fingerprint"))
 
 
 def _block_keys() -> Column:
