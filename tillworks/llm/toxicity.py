@@ -18,8 +18,15 @@ from tillworks.llm.ragged import Ragged, Spans, hash_slices, is_space, lower_asc
 from tillworks.sources.warehouse import discard
 
 # A word also counts by its first bytes, so that inflections which the labels never showed are recognized.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _UNTRAINED_BIAS = -20.0
+_BIAS_PRIOR = 0.05
+# Training allows for imperfect labellers. They notice a toxic sentence only with some chance, so a document keeps
+# teaching after one sentence explains it; and they flag a few documents for no reason that a sentence must supply.
+_NOTICED = 0.7
+_FLAGGED_ANYWAY = 0.005
+# A feature is considered if its holders have this many times the usual odds of being toxic.
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -49,13 +56,14 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_features: int = 4_096, penalty: float = 0.05
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_features: int = 4_096, penalty: float = 2.0
 ) -> ToxicityModel:
     """Fit a model to `labels` (doc_id, toxic), on at most `max_per_class` toxic and as many clean documents.
 
     The sample is drawn by a hash of the id and reweighted to the true shares. Spark picks the `max_features` most
-    tied to toxic documents; only their occurrences in the sample are collected, never texts. `penalty` is the L1
-    cost of a weight. Null labels are skipped. Without a toxic example, the model finds nothing toxic.
+    tied to toxic documents; only their occurrences in the sample are collected, never texts. A weight's L1 cost is
+    `penalty` over the square of its number of toxic documents. Null labels are skipped. Without a toxic example,
+    the model finds nothing toxic.
     """
     docs = docs.select("doc_id", "text")
     known = store(one_label_each(labels, "toxic").join(docs, "doc_id", "semi"))
@@ -68,7 +76,7 @@ def train_toxicity(
     )
     sample = store(docs.join(broadcast_if_few(store(clean.union(toxic))), "doc_id").distinct())
     sampled = np.array([min(totals[label], max_per_class) for label in (0, 1)])
-    features = _telling_features(sample, sampled[1] / sampled.sum(), max_features)
+    features, support = _telling_features(sample, sampled[1] / sampled.sum(), max_features)
 
     def as_bags(texts: pa.Array) -> list:
         sentences, sentence, feature = _occurrences(Ragged.of_texts(texts), features)
@@ -80,14 +88,14 @@ def train_toxicity(
     bags = sample.select("doc_id", "label", F.inline(F.array(bag))).where("size > 0").toArrow().sort_by("doc_id")
     discard(known, sample)
     class_weights = np.array([totals[0], totals[1]]) / np.maximum(sampled, 1)
-    return ToxicityModel(features, *_fit_noisy_or(bags, len(features), class_weights / class_weights[1], penalty))
+    return ToxicityModel(features, *_fit_noisy_or(bags, class_weights / class_weights[1], penalty / support**2))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `offending`, the sentences that make it so.
 
     Each has its UTF-8 byte offsets, its own score and its text. A sentence ends at a line break, or at '.', '!' or
-    '?' before a space. Null and blank texts score 0. Rows are scored one by one, without a shuffle, and columns
+    '?' before a space. Null and wordless texts score 0. Rows are scored one by one, without a shuffle, and columns
     with those two names are replaced.
     """
     scored = per_text(
@@ -103,11 +111,14 @@ def _sentence_features(text: Ragged) -> tuple[Spans, np.ndarray, np.ndarray]:
     data = lower_ascii(text.values)
     closes = np.append(False, (data == ord(".")) | (data == ord("!")) | (data == ord("?")))
     closes[text.offsets] = False
-    sentences = Spans.of_runs((data != ord("\n")) & ~(closes[:-1] & is_space(data)), text.offsets)
+    stretches = Spans.of_runs((data != ord("\n")) & ~(closes[:-1] & is_space(data)), text.offsets)
     words = Spans.of_runs((data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80), text.offsets)
     ends = [words.ends, *(np.minimum(words.ends, words.starts + size) for size in _STEM_BYTES)]
     hashes = [hash_slices(data, words.starts, end, seed) for seed, end in enumerate(ends)]
-    sentence = np.searchsorted(sentences.starts, words.starts, "right") - 1
+    stretch = np.searchsorted(stretches.starts, words.starts, "right") - 1
+    opens = np.diff(stretch, prepend=-1) > 0
+    worded, sentence = stretch[opens], np.cumsum(opens) - 1
+    sentences = Spans(stretches.starts[worded], stretches.ends[worded], np.searchsorted(worded, stretches.offsets))
     return sentences, np.tile(sentence, len(ends)), np.concatenate(hashes).view(np.int64)
 
 
@@ -129,19 +140,20 @@ def _count_holders(batch: pa.RecordBatch) -> list:
 
 
 def _telling_features(sample: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The features whose holders are toxic clearly more often than chance, by their standard score."""
+    """The features whose holders are toxic most clearly above chance, and their numbers of toxic holders."""
     counts = map_portions(sample, _count_holders, "feature long, holders long, toxic long", "text", 1 << 21)
     telling = (
         counts.groupBy("feature")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= 2) & (F.col("toxic") >= F.col("holders") * (1 + toxic_share) / 2))
+        .where("toxic >= 2")
+        .where(F.col("toxic") * (1 - toxic_share) >= F.expr("holders - toxic") * toxic_share * _MIN_ODDS_RATIO)
         .orderBy(((F.col("toxic") - F.col("holders") * toxic_share) / F.sqrt("holders")).desc(), "feature")
     )
-    return np.array([row["feature"] for row in telling.take(limit)], np.int64)
+    return np.array(telling.select("feature", "toxic").take(limit), np.int64).reshape(-1, 2).T
 
 
 def _fit_noisy_or(
-    bags: pa.Table, feature_count: int, class_weights: np.ndarray, penalty: float, steps: int = 300
+    bags: pa.Table, class_weights: np.ndarray, penalties: np.ndarray, steps: int = 300
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that maximize the penalized likelihood of the labels.
 
@@ -157,18 +169,23 @@ def _fit_noisy_or(
     owner = bag[firsts]
     featureless = sizes - np.bincount(owner, minlength=len(sizes))
 
-    weights, bias = np.ones(feature_count), -8.0
+    weights, bias = np.ones(len(penalties)), -8.0
     for _ in range(steps):
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(owner)))
-        leak = np.logaddexp(0, bias)
-        hazard = np.bincount(owner, hazards, len(sizes)) + featureless * leak
-        slopes, leak_slope = -np.expm1(-hazards), -np.expm1(-leak)
+        hazards, slopes = _noticed(bias + np.bincount(sentence, weights[feature], len(owner)))
+        leak, leak_slope = _noticed(bias)
+        hazard = np.bincount(owner, hazards, len(sizes)) + featureless * leak + _FLAGGED_ANYWAY
         pulls = []
         for per_bag in (class_weights[1] * labels / np.expm1(hazard.clip(max=50)), class_weights[0] * (1 - labels)):
             per_sentence = per_bag[owner] * slopes
             on_bias = per_sentence.sum() + (per_bag * featureless).sum() * leak_slope
-            pulls.append((np.bincount(feature, per_sentence[sentence], feature_count), on_bias + penalty))
+            pulls.append((np.bincount(feature, per_sentence[sentence], len(weights)), on_bias + _BIAS_PRIOR))
         (up, bias_up), (down, bias_down) = pulls
-        weights *= ((up + 1e-9) / (down + penalty)) ** (0.25 / np.maximum(weights, 1))
+        weights *= ((up + 1e-9) / (down + penalties)) ** (0.25 / np.maximum(weights, 1))
         bias += 0.25 * np.log(bias_up / bias_down)
     return weights, float(bias)
+
+
+def _noticed(logits: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """The hazard that a sentence makes a labeller flag its document, and its slope in the log-odds."""
+    chances = np.exp(-np.logaddexp(0, -logits))
+    return -np.log1p(-_NOTICED * chances), _NOTICED * chances * (1 - chances) / (1 - _NOTICED * chances)
