@@ -45,7 +45,8 @@ def test_light_edits_are_found_and_shuffled_or_partial_quotes_are_not(spark, rng
     items = [prose(rng, 60).split() for _ in range(40)]
     replaced = [[*words[:30], "changed", *words[31:]] for words in items]
     others = [words[::-1] for words in items] + [words[:40] for words in items]
-    docs = documents(spark, [f"{prose(rng, rng.randint(9, 40))} {' '.join(words)} {prose(rng, 30)}" for words in replaced + others])
+    passages = map(" ".join, replaced + others)
+    docs = documents(spark, [f"{prose(rng, rng.randint(9, 40))} {passage} {prose(rng, 30)}" for passage in passages])
     found = by_id(find_contamination(docs, benchmark(spark, [" ".join(words) for words in items])))
     assert len(found) >= 36
     assert all(row.doc_id == row.item_id and 0.8 <= row.similarity <= 51 / 61 + 1e-9 for row in found.values())
@@ -56,13 +57,14 @@ def test_shingles_that_many_items_share_weigh_less(spark, rng):
     items = [f"{template} {prose(rng, 4)}" for _ in range(30)]
     docs = documents(spark, [f"{prose(rng, 30)} {template} {prose(rng, 30)}"])
     shared, own = 50 * math.log(2), 4 * math.log(31)
-    similarities = [row.similarity for row in find_contamination(docs, benchmark(spark, items), threshold=0.1).collect()]
+    found = find_contamination(docs, benchmark(spark, items), threshold=0.1)
+    similarities = [row.similarity for row in found.collect()]
     assert similarities == pytest.approx([shared / (shared + 2 * own)] * 30, abs=1e-5)
 
 
 def test_odd_rows(spark, rng):
     item = prose(rng, 20)
-    items = with_clashing_columns(benchmark(spark, [item, None, "", "?!"])).drop("item_id").selectExpr("*", "1 AS item_id")
+    items = benchmark(spark, [item, None, "", "?!"]).selectExpr("*", "0 AS words", "0 AS size", "0 AS item")
     docs = with_clashing_columns(with_odd_ids(documents(spark, [*ODD_TEXTS, f"{prose(rng, 200_000)} {item}"])))
     kept = decontaminate(docs, items.union(items))
     assert kept.columns == docs.columns

@@ -27,8 +27,10 @@ def assert_word_counts(found: dict, texts: dict, training) -> None:
     assert found.keys() == tokens.keys()
     for doc_id, own in tokens.items():
         row = found[doc_id]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(map(counts.__contains__, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.5) / mass) for token in own), rel=1e-10)
+        known = sum(token in counts for token in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), known, counts.total())
+        base = sum(math.log10((counts[token] + 0.5) / mass) for token in own)
+        assert row.base_score == pytest.approx(base, rel=1e-10)
 
 
 def test_the_recursions_equal_listing_every_segmentation(vocabulary):

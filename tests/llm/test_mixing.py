@@ -13,7 +13,8 @@ from tillworks.sources.literals import literal_table
 
 
 def sourced(spark, rows):
-    return literal_table(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)], "doc_id long, source string, text string")
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return literal_table(spark, numbered, "doc_id long, source string, text string")
 
 
 def test_what_full_sources_cannot_take_is_shared_again():
@@ -45,7 +46,8 @@ def test_the_schedule_equals_a_sequential_fair_queue(spark, rng, configure):
 def test_sample_sources_come_near_their_targets(spark, sample_data):
     rows = by_id(queries.source_mix(spark, sample_data).join(read_dataset(spark, sample_data, "documents"), "doc_id"))
     assert len(rows) == 1000
-    assert all(row.size == len(words_of(row.text)) and row.taken in (0, row.size, 2 * row.size) for row in rows.values())
+    assert all(row.size == len(words_of(row.text)) for row in rows.values())
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows.values())
     targets = {row.source: row.target for row in rows.values()}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows.values()))
     for source, target in targets.items():

@@ -13,7 +13,9 @@ from tillworks.llm.shingles import TensoredMinHash, shingle_sets
 
 
 def brute_force(texts: list, threshold: str) -> dict:
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words} for words in map(words_of, texts)]
+    sets = [
+        {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words} for words in map(words_of, texts)
+    ]
     labels = list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if a and len(a & b) >= Fraction(threshold) * len(a | b):
@@ -51,7 +53,8 @@ def test_half_keys_agree_as_often_as_theory_says(rng):
     minhash = TensoredMinHash.for_threshold(0.8, 1e-5)
     wholes = [prose(rng, 104) for _ in range(400)]
     parts = [" ".join(text.split()[:84]) for text in wholes]
-    one, other = (np.array(minhash.sketch(shingle_sets(pa.array(texts), 5))[2].to_pylist()) for texts in (wholes, parts))
+    sketches = (minhash.sketch(shingle_sets(pa.array(texts), 5)) for texts in (wholes, parts))
+    one, other = (np.array(half_keys.to_pylist()) for _, _, half_keys in sketches)
     assert (one == other).mean() == pytest.approx(0.8**4, abs=0.015)
     assert (one == other).reshape(400, 2, -1).any(axis=2).all()
 

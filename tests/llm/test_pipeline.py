@@ -11,14 +11,16 @@ LETTERS = "etaoinsr"
 
 def data_folder_with(spark, folder, docs, items) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_table(spark, list(enumerate(items)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_table(spark, list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, rng, tmp_path):
     clean = [prose(rng, 200, LETTERS) for _ in range(12)]
     own, item = prose(rng, 90, LETTERS), prose(rng, 30, LETTERS)
-    planted = ["1234 5678", clean[0], edited(rng, clean[1], 1), f"{own}\n{clean[2][:400]}", f"{item} {prose(rng, 99, LETTERS)}"]
+    planted = ["1234 5678", clean[0], edited(rng, clean[1], 1)]
+    planted += [f"{own}\n{clean[2][:400]}", f"{item} {prose(rng, 99, LETTERS)}"]
     rows = [(n, text, "en", f"source{n % 3}", len(text)) for n, text in enumerate(clean + planted)]
     docs = literal_table(spark, rows, SCHEMA)
     folder = data_folder_with(spark, tmp_path, docs, [item])
@@ -29,7 +31,8 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, rng, tmp_path
         before, docs = docs, store(stage(spark, docs, folder))
         expected = {doc_id: text for doc_id, text in (expected | change).items() if text}
         assert docs.dtypes == before.dtypes
-        assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(n, text, len(text)) for n, text in expected.items()]
+        kept = sorted(docs.select("doc_id", "text", "n_chars").collect())
+        assert kept == [(doc_id, text, len(text)) for doc_id, text in expected.items()]
 
     mix = corpus_pipeline.run(spark, folder).collect()
     assert all(row.text == expected[row.doc_id] for row in mix)
@@ -47,4 +50,5 @@ def test_a_stage_takes_odd_rows(spark, tmp_path, name, stage):
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder_with(spark, tmp_path, literal_table(spark, [], SCHEMA), [])).collect() == []
+    folder = data_folder_with(spark, tmp_path, literal_table(spark, [], SCHEMA), [])
+    assert corpus_pipeline.run(spark, folder).collect() == []

@@ -46,7 +46,8 @@ def test_sample_equals_brute_force(spark, sample_data, sample_texts):
 
 def test_ranks_are_equal_and_ordered_like_the_bytes(spark, rng, small_batches):
     texts = ["".join(rng.choices("ab", k=300)).encode() for _ in range(4)] + [b"a" * 500]
-    stretches = literal_table(spark, [(n, 0, text) for n, text in enumerate(texts)], "doc_id long, origin int, bytes binary")
+    rows = [(doc_id, 0, text) for doc_id, text in enumerate(texts)]
+    stretches = literal_table(spark, rows, "doc_id long, origin int, bytes binary")
     ranks = {(doc_id, start): rank for doc_id, start, rank in tied_suffixes(stretches, 11, first_bytes=1).collect()}
     windows = {(n, start): text[start : start + 11] for n, text in enumerate(texts) for start in range(len(text) - 10)}
     everything = list(windows.values())
@@ -68,7 +69,8 @@ def test_overlapping_periodic_and_spliced_repeats(spark, rng, small_batches, len
 def test_the_threshold_is_exact_and_matches_stay_within_documents(spark, rng):
     base = prose(rng, 100)
     texts = [base[:200], base[200:], f"#{base[:99]}#", f"%{base[:100]}%", base[150:250]]
-    assert [spans for _, (spans, _) in sorted(cut(documents(spark, texts), 100).items())] == [[], [], [], [(1, 101)], []]
+    found = cut(documents(spark, texts), 100)
+    assert [found[doc_id][0] for doc_id in range(5)] == [[], [], [], [(1, 101)], []]
 
 
 def test_odd_rows(spark, rng):

@@ -36,7 +36,7 @@ def test_sample_search_equals_sql(spark, sample_data):
 
 @pytest.mark.parametrize("magnitude", [0.01, 1, 1e3, 4e6])
 def test_many_blocks_with_ties_copies_and_uneven_lengths(spark, rng, magnitude):
-    vectors = {vec_id: [rng.uniform(-magnitude, magnitude) for _ in range(rng.randint(0, 4))] for vec_id in range(-5, 90)}
+    vectors = {n: [rng.uniform(-magnitude, magnitude) for _ in range(rng.randint(0, 4))] for n in range(-5, 90)}
     vectors |= {vec_id: [magnitude] * 4 for vec_id in range(100, 145)}
     quantized = quantize(embeddings(spark, vectors.items()))
     assert bag(top_k(quantized, quantized, 5, query_block=80, candidate_block=30)) == brute_force(vectors, 5)

@@ -63,4 +63,5 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)], [(1, 1)]])
 def test_too_few_labels_still_give_scores(spark, labels):
     docs = documents(spark, ["one text", None])
-    assert all(0 <= row.score <= 1 for row in with_toxicity(docs, train_toxicity(docs, labelled(spark, labels))).collect())
+    model = train_toxicity(docs, labelled(spark, labels))
+    assert all(0 <= row.score <= 1 for row in with_toxicity(docs, model).collect())

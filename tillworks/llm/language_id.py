@@ -57,8 +57,9 @@ def learn_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
                 vector = _bundle(group["trigram"].to_numpy(), group["uses"].to_numpy()[None], dimensions)[0]
                 yield pd.DataFrame({"lang": lang, "axis": np.arange(dimensions), "value": vector})
 
+    examples = docs.select("lang", "text").dropna()
     prototypes = (
-        map_portions(docs.select("lang", "text").dropna(), _count_trigrams, "lang string, trigram long, uses long", "text")
+        map_portions(examples, _count_trigrams, "lang string, trigram long, uses long", "text")
         .groupBy("lang", "trigram")
         .agg(F.sum("uses").alias("uses"))
         .mapInPandas(bundle, "lang string, axis long, value double")

@@ -43,7 +43,8 @@ def score_documents(
     docs = one_row_per_id(docs).select(
         F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training")
     )
-    counts = map_portions(docs.drop("doc_id"), _count_words, "word binary, uses long, trained long", "text", _TEXT_BYTES)
+    fields = "word binary, uses long, trained long"
+    counts = map_portions(docs.drop("doc_id"), _count_words, fields, "text", _TEXT_BYTES)
     counts = store(counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained")))
     ends = docs.where("training").count()
     words, distinct = counts.where("trained > 0").agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()

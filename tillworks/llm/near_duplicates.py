@@ -153,7 +153,10 @@ class _Verifier:
         return store(members.join(hopeless, "doc_id", "anti"))
 
     def _crossed(self, members: DataFrame) -> DataFrame:
-        """Tiles (chunk, other_chunk) in which each stray meets all of its group; the main component's chunks are < 0."""
+        """Tiles (chunk, other_chunk) in which every stray meets all of its group.
+
+        A stray is outside the group's largest component, whose own chunks have negative numbers and never meet.
+        """
         sizes = members.groupBy("pivot", "label").count()
         main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
         marked = store(join_back(members, main, ["pivot"]).withColumn("stray", F.col("label") != F.col("main")))

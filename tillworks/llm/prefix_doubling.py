@@ -92,4 +92,4 @@ def _rank_range(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         inner = np.ones(len(kept), bool)
         inner[[0, -1]] = False
         border = pa.StructArray.from_arrays([kept[key] for key in keys], keys, mask=pa.array(inner))
-        yield pa.record_batch([kept["doc_id"], kept["start"], ranks[tied], border], ["doc_id", "start", "rank", "border"])
+        yield pa.record_batch({"doc_id": kept["doc_id"], "start": kept["start"], "rank": ranks[tied], "border": border})

@@ -130,7 +130,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_targets(sizes: dict[mixing.Source, int]) -> dict[mixing.Source, Fraction]:
     """The words that the training mix wants from sources of these sizes."""
-    return mixing.share_budget(sizes, dict(zip(sizes, cycle(MIX_WEIGHTS))), MIX_BUDGET * sum(sizes.values()), MIX_EPOCHS)
+    weights = dict(zip(sizes, cycle(MIX_WEIGHTS)))
+    return mixing.share_budget(sizes, weights, MIX_BUDGET * sum(sizes.values()), MIX_EPOCHS)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

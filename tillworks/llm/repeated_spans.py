@@ -11,7 +11,6 @@ group consecutive windows into segments by their anchor, the substring with the
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -71,7 +71,8 @@ def link_similar(sets: Ragged, labels: np.ndarray, threshold: Fraction) -> np.nd
     common = holders > 1
     shared = Ragged((np.cumsum(common) - 1)[shingles], sets.offsets).where(common[shingles])
     bits = np.zeros((len(sets), common.sum() // 64 + 1), np.uint64)
-    np.add.at(bits.ravel(), shared.rows * bits.shape[1] + (shared.values >> 6), 1 << (shared.values & 63).view(np.uint64))
+    cells = shared.rows * bits.shape[1] + (shared.values >> 6)
+    np.add.at(bits.ravel(), cells, 1 << (shared.values & 63).view(np.uint64))
 
     hopeful = np.flatnonzero(shared.lengths * threshold.denominator >= sizes * threshold.numerator)
     waiting = hopeful[np.argsort(labels[hopeful], kind="stable")]

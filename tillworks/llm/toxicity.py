@@ -45,7 +45,8 @@ class ToxicityModel:
         hazards = np.logaddexp(0, logits)
         chances = -np.expm1(-hazards)
         picked = Ragged(np.arange(len(logits)), sentences.offsets).where(chances >= sentence_threshold)
-        starts, ends, origins = sentences.starts[picked.values], sentences.ends[picked.values], text.offsets[picked.rows]
+        starts, ends = sentences.starts[picked.values], sentences.ends[picked.values]
+        origins = text.offsets[picked.rows]
         quotes = [text.values[start:end].tobytes().decode() for start, end in zip(starts, ends, strict=True)]
         offending = pa.StructArray.from_arrays(
             [starts - origins, ends - origins, chances[picked.values], pa.array(quotes, pa.string())],
