@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.invoice_fields import INVOICE_COLUMNS, INVOICE_SCHEMA
 from tillworks.sources.literals import literal_table
@@ -53,6 +54,13 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def largest_task_share(rows: DataFrame, expected_rows: int) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == expected_rows
+    return max(sizes) / expected_rows
+
+
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return duck(data_dir).execute(sql).fetchall()
 

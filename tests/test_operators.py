@@ -8,7 +8,7 @@ from itertools import combinations, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_text
+from tests.support import bag, largest_task_share, plan_text
 from tillworks.operators import cooccurrence, skew
 from tillworks.operators.components import connected_components
 from tillworks.operators.containment import NeedleIndex
@@ -36,25 +36,29 @@ def word(rng, letters, shortest, longest):
     return "".join(rng.choices(letters, k=rng.randint(shortest, longest)))
 
 
-def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.mark.parametrize("hot_key_limit", [1, 100])
-def test_fan_out_join_equals_a_plain_join(spark, rng, monkeypatch, hot_key_limit):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_key_limit)
+def test_fan_out_join_equals_a_plain_join(spark, rng):
     keys = ["hot"] * 6 + ["warm"] * 3 + [None, *"abcdefgh"]
     left, right = (
         literal_table(spark, [(rng.choice(keys), rng.randrange(60)) for _ in range(150)], f"key string, {side} int")
         for side in ("ours", "theirs")
     )
-    assert bag(skew.fan_out_join(left, right, ["key"], hot_rows=10)) == bag(left.join(right, "key"))
+    assert bag(skew.fan_out_join(left, right, ["key"], hot_pairs=60)) == bag(left.join(right, "key"))
+
+
+def keyed(spark, side, rows, keys=1):
+    return spark.range(rows, numPartitions=1).selectExpr(f"id % {keys} AS key", f"id AS {side}")
+
 
+@pytest.mark.parametrize(("ours", "theirs"), [(400, 400), (500, 40_000), (40_000, 500), (1, 200_000)])
+def test_fan_out_join_spreads_the_output_of_one_key_whichever_side_is_large(spark, ours, theirs):
+    joined = skew.fan_out_join(keyed(spark, "ours", ours), keyed(spark, "theirs", theirs), ["key"])
+    assert largest_task_share(joined, expected_rows=ours * theirs) < 0.5
 
-def test_fan_out_join_spreads_the_output_of_one_key(spark):
-    left, right = (spark.range(400).selectExpr("id % 1 AS key", f"id AS {side}") for side in ("ours", "theirs"))
-    assert largest_task_share(skew.fan_out_join(left, right, ["key"], hot_rows=10)) < 0.5
+
+def test_fan_out_join_splits_every_hot_key_however_many_there_are(spark):
+    sides = (keyed(spark, side, 12_000 * 8, keys=12_000) for side in ("ours", "theirs"))
+    placed = skew.fan_out_join(*sides, ["key"], hot_pairs=10).select("key", F.spark_partition_id().alias("task"))
+    assert placed.distinct().groupBy("key").count().where("count > 1").count() == 12_000
 
 
 def test_fan_out_join_refuses_keys_that_would_hash_differently(spark):
@@ -72,7 +76,12 @@ def test_repeat_rows_spreads_one_large_count(spark):
     rows = literal_table(spark, [("a", 1), (None, 2), ("c", 1001)], "name string, times bigint")
     repeated = skew.repeat_rows(rows, "times", run_length=10)
     assert bag(repeated) == {("a",): 1, (None,): 2, ("c",): 1001}
-    assert largest_task_share(repeated) < 0.5
+    assert largest_task_share(repeated, expected_rows=1004) < 0.5
+
+
+def test_repeat_rows_leaves_small_counts_where_they_are(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "2L AS times")
+    assert largest_task_share(skew.repeat_rows(rows, "times"), expected_rows=200) == 1
 
 
 def test_join_back_lets_spark_split_a_hot_key_even_before_grouping_by_it(spark, many_tasks, configure):
@@ -182,10 +191,14 @@ def members(spark, baskets):
     return literal_table(spark, rows, "basket int, item string")
 
 
-@pytest.mark.parametrize("cell_budget", [40, 10**6])
-def test_companions_equal_counted_pairs(spark, baskets, monkeypatch, configure, cell_budget):
-    monkeypatch.setattr(cooccurrence, "_CELL_BUDGET", cell_budget)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+def test_a_basket_with_every_item_spreads_over_tasks(spark):
+    pairs = cooccurrence.basket_pairs(spark.range(2_000).selectExpr("1 AS basket", "id AS number"))
+    assert largest_task_share(pairs, expected_rows=2_000 * 1_999 // 2) < 0.5
+
+
+@pytest.mark.parametrize("block_items", [3, 256])
+def test_companions_equal_counted_pairs(spark, baskets, monkeypatch, block_items):
+    monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", block_items)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     frequent = [(*pair, count) for pair, count in shared.items() if count >= 4]
     assert bag(cooccurrence.companions(members(spark, baskets), min_shared=4)) == Counter(frequent)

@@ -1,7 +1,7 @@
 """Crosswalks that choose partners for consumers.
 
 A crosswalk has one row per consumer, so it should not cost a row per matched pair: a filler email or a
-common name would make those quadratic. Pairs are listed only for keys that few consumers hold. Ids that
+common name would make those quadratic. Pairs are listed only for keys that few hold on either side. Ids that
 hold the same crowded keys form a group, and groups are matched with each other as blocks.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.identity.keys import KEY, RULES
 from tillworks.identity.matching import Matcher
 from tillworks.operators.assignment import Blocks, assign
-from tillworks.operators.skew import fan_out_join, join_back
+from tillworks.operators.skew import fan_out_join, join_back, key_sizes
 from tillworks.sources.warehouse import materialize
 
 CROWD = 100
@@ -44,15 +44,14 @@ def _best_offer(offers: DataFrame, owner: str) -> DataFrame:
 def _candidates(matcher: Matcher, crowd: int) -> tuple[DataFrame, Blocks | None]:
     """The listed pairs (left_id, right_id, weight, in_block) and the blocks; a weight counts distinct rules."""
     consumers = matcher.consumer_keys.select(F.col("id").alias("left_id"), *KEY)
-    partners = matcher.partner_probes.select(F.col("id").alias("right_id"), *KEY)
-    crowded = consumers.groupBy(*KEY).count().where(F.col("count") > crowd).drop("count")
+    partners = materialize(matcher.partner_probes.select(F.col("id").alias("right_id"), *KEY))
+    crowded = key_sizes(consumers, partners, KEY).where(F.greatest("left_rows", "right_rows") > crowd).select(*KEY)
     weight = F.bit_count("rules")
     if crowded.isEmpty():
         pairs = consumers.join(partners, KEY).groupBy("left_id", "right_id").agg(_rule_bits())
         return pairs.withColumns({"weight": weight, "in_block": F.lit(False)}), None
 
-    partners = materialize(partners)
-    crowded = materialize(crowded.join(partners.select(*KEY).distinct(), KEY))
+    crowded = materialize(crowded)
     left_members, left_keys = _groups(consumers.join(crowded, KEY, "semi"), "left")
     right_members, right_keys = _groups(partners.join(crowded, KEY, "semi"), "right")
     group_pair = ["left_group", "right_group"]

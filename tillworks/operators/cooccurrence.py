@@ -1,26 +1,20 @@
-"""Exact counts of which items share baskets, without turning baskets into rows of pairs.
+"""Exact counts of which items share baskets.
 
-Items are dealt into lanes. A basket is sent once to each lane that one of its items is in, and the lane
-adds it to those items' sparse count vectors. Only the counts that were asked for leave the task. An item
-in more baskets than one lane's share is split over several lanes, whose partial counts Spark adds up.
+Items are numbered, and each basket is cut into blocks of neighbouring numbers. Pairs of blocks are dealt to tasks,
+which list the pairs of items straight into Spark's partial aggregate. So no row holds more than a block, one huge
+basket spreads over many tasks, and only counts are shuffled.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.ordering import with_positions
 from tillworks.operators.skew import join_back, task_count
-from tillworks.session import ship_with_tasks
+from tillworks.sources.warehouse import materialize
 
-ship_with_tasks(__name__)
-
-# About how many counts a lane holds, and how many more it adds in one step.
-_CELL_BUDGET = 5_000_000
+BLOCK_ITEMS = 256
 
 
 def companions(
@@ -34,95 +28,48 @@ def companions(
     `shared` counts the baskets holding both items, or sums the integer `basket_weight` of their sizes.
     With `top`, only each item's first companions are kept, by `shared` and then by name, with a `rank`.
     """
-    tasks = task_count(members.sparkSession)
-    sizes = members.groupBy("item").count()
-    items, occurrences = sizes.agg(F.count("*"), F.sum("count")).first()
-    lanes = max(tasks, min(items, math.ceil(items**2 / _CELL_BUDGET)))
-    ways = sizes.select("item", F.ceil(F.col("count") / (occurrences or 1) * lanes).alias("ways"))
-    lane = F.pmod(F.hash("item") + F.pmod(F.hash("basket"), "ways"), F.lit(lanes)).cast("int")
-    entry = F.struct("item", lane.alias("lane"), (F.col("ways") > 1).alias("split"))
-    weight = basket_weight(F.size("entries")) if basket_weight else F.lit(1)
-
-    def count_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _LaneTally()
-        for batch in batches:
-            tally.add(batch)
-        yield tally.report(top, min_shared)
-
+    numbers = materialize(with_positions(members.select("item").distinct(), ["item"], "number"))
+    both_ways = "inline(array((low, high), (high AS low, low AS high))) AS (one, other)"
     counts = (
-        join_back(members, ways, ["item"])
-        .groupBy("basket")
-        .agg(F.collect_list(entry).alias("entries"))
-        .select("entries.item", "entries.lane", "entries.split", weight.cast("bigint").alias("weight"))
-        .withColumn("to", F.explode(F.array_distinct("lane")))
-        .repartitionById(tasks, "to")
-        .groupBy("to")
-        .applyInArrow(count_lane, "item string, companion string, shared bigint")
-        .groupBy("item", "companion")
-        .agg(F.sum("shared").alias("shared"))
+        basket_pairs(join_back(members, numbers, ["item"]), basket_weight)
+        .groupBy("pair")
+        .agg(F.sum("weight").alias("shared"))
         .where(F.col("shared") >= min_shared)
+        .selectExpr("shiftright(pair, 32) AS low", "pair & 4294967295 AS high", "shared")
+        .selectExpr(both_ways, "shared")
     )
-    if top is None:
-        return counts
-    standing = Window.partitionBy("item").orderBy(F.desc("shared"), "companion")
-    return counts.withColumn("rank", F.row_number().over(standing)).where(F.col("rank") <= top)
-
-
-class _LaneTally:
-    """The counts of one lane. A cell packs the numbers of an item and a companion into 64 bits."""
-
-    def __init__(self) -> None:
-        self._names = pa.array([], pa.string())
-        self._split_items = np.empty(0, np.int64)
-        # Runs of (cells, counts). The first is summed up and sorted; the others wait to be folded into it.
-        self._runs = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    if top is not None:
+        standing = Window.partitionBy("one").orderBy(F.desc("shared"), "other")
+        counts = counts.withColumn("rank", F.row_number().over(standing)).where(F.col("rank") <= top)
+    named = counts.join(numbers.toDF("item", "one"), "one").join(numbers.toDF("companion", "other"), "other")
+    return named.select("item", "companion", *counts.columns[2:])
 
-    def add(self, baskets: pa.RecordBatch) -> None:
-        """Add each basket to the counts of its items that are in this lane."""
-        numbers = self._number(baskets["item"].flatten())
-        sizes = baskets["item"].value_lengths().to_numpy().astype(np.int64)
-        starts = np.cumsum(sizes) - sizes
-        basket_of = np.repeat(np.arange(len(sizes)), sizes)
-        ours = np.flatnonzero(baskets["lane"].flatten().to_numpy() == baskets["to"][0].as_py())
-        is_split = baskets["split"].flatten().to_numpy(zero_copy_only=False)
-        self._split_items = np.union1d(self._split_items, numbers[is_split])
 
-        steps = np.cumsum(sizes[basket_of[ours]]) // _CELL_BUDGET
-        for entries in np.split(ours, np.flatnonzero(np.diff(steps)) + 1):
-            basket = basket_of[entries]
-            size = sizes[basket]
-            fellows = np.arange(size.sum()) + np.repeat(starts[basket] - (np.cumsum(size) - size), size)
-            cells = np.repeat(numbers[entries] << 32, size) | numbers[fellows]
-            self._runs.append((cells, np.repeat(baskets["weight"].to_numpy()[basket], size)))
-            if sum(len(waiting) for waiting, _ in self._runs[1:]) >= _CELL_BUDGET:
-                self._fold()
+def basket_pairs(members: DataFrame, basket_weight: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Rows (pair, weight) for rows of (basket, number): each basket's pairs of numbers, packed smaller first.
 
-    def report(self, top: int | None, min_shared: int) -> pa.RecordBatch:
-        """The counts that were asked for, and all those of split items, which are not final here."""
-        cells, shared = self._fold()
-        item, companion = cells >> 32, cells & 0xFFFFFFFF
-        partial = np.isin(item, self._split_items) & (item != companion)
-        final = np.flatnonzero(~partial & (item != companion) & (shared >= min_shared))
-        if top is not None:
-            name_order = pc.rank(self._names).to_numpy()
-            per_item = np.split(final, np.flatnonzero(np.diff(item[final])) + 1)
-            final = np.concatenate(
-                [own[np.lexsort((name_order[companion[own]], -shared[own]))[:top]] for own in per_item]
-            )
-        kept = np.concatenate([final, np.flatnonzero(partial)])
-        columns = [self._names.take(item[kept]), self._names.take(companion[kept]), shared[kept]]
-        return pa.record_batch(columns, names=["item", "companion", "shared"])
-
-    def _number(self, names: pa.Array) -> np.ndarray:
-        known = len(self._names)
-        encoded = pa.concat_arrays([self._names, names.cast(pa.string())]).dictionary_encode()
-        self._names = encoded.dictionary
-        return encoded.indices[known:].to_numpy().astype(np.int64)
-
-    def _fold(self) -> tuple[np.ndarray, np.ndarray]:
-        cells, counts = map(np.concatenate, zip(*self._runs, strict=True))
-        order = np.argsort(cells)
-        cells = cells[order]
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        self._runs = [(cells[firsts], np.add.reduceat(counts[order], firsts))]
-        return self._runs[0]
+    A basket that fits one block stays whole. Each pair of blocks of a larger one is dealt out by itself.
+    """
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    block = F.when(F.col("size") > BLOCK_ITEMS, F.expr(f"number div {BLOCK_ITEMS}")).otherwise(-1)
+    blocks = materialize(
+        join_back(members, sizes.where("size > 1"), ["basket"])
+        .groupBy("basket", "size", block.alias("block"))
+        .agg(F.collect_list("number").alias("numbers"))
+    )
+    whole = blocks.where("block < 0").selectExpr("size", "numbers", "numbers AS others", "xxhash64(basket) AS lane")
+    cut = blocks.where("block >= 0")
+    crossed = (
+        cut.join(cut.selectExpr("basket", "block AS other_block", "numbers AS others"), "basket")
+        .where("block <= other_block")
+        .selectExpr("size", "numbers", "others", "xxhash64(basket, block, other_block) AS lane")
+    )
+    weight = basket_weight(F.col("size")) if basket_weight else F.lit(1)
+    return (
+        whole.union(crossed)
+        .repartition(task_count(members.sparkSession), "lane")
+        .select(weight.cast("bigint").alias("weight"), "others", F.explode("numbers").alias("low"))
+        .select("weight", "low", F.explode("others").alias("high"))
+        .where("low < high")
+        .selectExpr("shiftleft(low, 32) | high AS pair", "weight")
+    )

@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import fan_out_join, join_back, task_count
+from tillworks.operators.skew import fan_out_join, join_back, key_sizes, task_count
 from tillworks.sources.warehouse import checkpoint
 
 # The change in length, and the number and shift of each piece that is kept.
@@ -22,18 +22,19 @@ def near_texts(
 ) -> DataFrame:
     """Rows (scope, left_text, right_text, edits) for all texts of one scope within `max_edits` code points.
 
-    Both sides have the columns scope and text. Where a scope has at most `small_scope` left texts, a right
-    text is simply compared with them, which costs less than signing it.
+    Both sides have the columns scope and text. Where a scope has at most `small_scope` texts on either side, they
+    are simply all compared, which costs less than signing them.
     """
     left, right = left.select("scope", "text").distinct(), right.select("scope", "text").distinct()
-    scopes = left.groupBy("scope").agg((F.count("*") > small_scope).alias("crowded"))
+    crowded = (F.greatest("left_rows", "right_rows") > small_scope).alias("crowded")
+    scopes = checkpoint(key_sizes(left, right, ["scope"]).select("scope", crowded))
     pieces = max_edits + kept_pieces
     shifted = _readings(pieces, max_edits)
     unshifted = {(0, tuple((piece, 0) for piece, _ in kept)) for _, kept in shifted}
     left_signed = _signed(join_back(left, scopes, ["scope"]), unshifted, pieces, "left_text")
     right_signed = _signed(join_back(right, scopes, ["scope"]), shifted, pieces, "right_text")
     # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
-    candidates = fan_out_join(checkpoint(left_signed), right_signed.hint("merge"), ["signature", "scope"])
+    candidates = fan_out_join(checkpoint(left_signed), checkpoint(right_signed).hint("merge"), ["signature", "scope"])
     edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
     return candidates.select("scope", "left_text", "right_text", edits).where("edits >= 0").distinct()
 

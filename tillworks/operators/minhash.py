@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,9 @@ def similar_texts(
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**band_width))
     texts = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
     spread = texts.repartition(task_count(left.sparkSession), "text").distinct()
-    signed = materialize(spread.mapInArrow(partial(_sign, bands=bands, band_width=band_width), _SIGNED_SCHEMA))
+    signed = spread.mapInArrow(partial(_sign, bands=bands, band_width=band_width), _SIGNED_SCHEMA)
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))")))
+    signed = materialize(signed.withColumn("trigrams", trigrams))
     sides = {"left": signed.where("is_left"), "right": signed.where("NOT is_left")}
 
     left_bands, right_bands = (_band_rows(rows, side) for side, rows in sides.items())
@@ -47,9 +48,12 @@ def similar_texts(
         .distinct()
     )
     for side, rows in sides.items():
-        pairs = pairs.join(rows.selectExpr(f"xxhash64(text) {side}_key", f"text {side}_text"), f"{side}_key")
-    similarity = evaluated_once(F.pandas_udf(_jaccard, "double")("left_text", "right_text")).alias("similarity")
-    return pairs.select("left_text", "right_text", similarity).where(F.col("similarity") >= threshold)
+        columns = f"xxhash64(text) {side}_key", f"text {side}_text", f"trigrams {side}_trigrams"
+        pairs = pairs.join(rows.selectExpr(*columns), f"{side}_key")
+    shared = evaluated_once(F.size(F.array_intersect("left_trigrams", "right_trigrams")))
+    similarity = "shared / (size(left_trigrams) + size(right_trigrams) - shared) AS similarity"
+    compared = pairs.withColumn("shared", shared).selectExpr("left_text", "right_text", similarity)
+    return compared.where(F.col("similarity") >= threshold)
 
 
 def _band_rows(signed: DataFrame, side: str) -> DataFrame:
@@ -58,14 +62,6 @@ def _band_rows(signed: DataFrame, side: str) -> DataFrame:
     return rows.withColumn("bands", F.explode("bands")).toDF(f"{side}_key", f"{side}_low", f"{side}_high", "band")
 
 
-def _jaccard(left_texts: pd.Series, right_texts: pd.Series) -> pd.Series:
-    def index(*texts: str) -> float:
-        ours, theirs = ({text[start : start + 3] for start in range(len(text) - 2)} for text in texts)
-        return len(ours & theirs) / len(ours | theirs)
-
-    return pd.Series(map(index, left_texts, right_texts), dtype=float)
-
-
 def _tolerated_bits(threshold: float) -> int:
     """Four standard deviations more than the sketch bits in which a pair at the threshold differs."""
     differs = (1 - threshold) / 2

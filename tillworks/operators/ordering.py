@@ -86,7 +86,7 @@ def with_running_max(rows: DataFrame, key: str, time: str, value: str, name: str
 
     One window spans a key's distinct instants within a day and another its days, so none spans its rows.
     """
-    instants = rows.groupBy(key, time).agg(F.max(value).alias(name)).withColumn("_day", F.to_date(time))
+    instants = checkpoint(rows.groupBy(key, time).agg(F.max(value).alias(name))).withColumn("_day", F.to_date(time))
     within_day = Window.partitionBy(key, "_day").orderBy(time)
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = instants.groupBy(key, "_day").agg(F.max(F.max(name)).over(earlier_days).alias("_carried"))

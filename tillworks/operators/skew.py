@@ -1,17 +1,14 @@
 """Joins and row expansion that spread a hot key over many tasks."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.literals import lookup_table
+from tillworks.sources.warehouse import checkpoint
 
-MAX_HOT_KEYS = 10_000
-
-# Slices are dealt to tasks by hash, which comes out even only if each task gets many small ones.
-_ROWS_PER_SLICE = 20
+# Cells are dealt to tasks by hash, which comes out even only if each task gets several small ones.
+_CELLS_PER_TASK = 16
 
 
 def task_count(spark: SparkSession) -> int:
@@ -36,57 +33,83 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return forget_partitioning(rows.join(forget_partitioning(summary, keys), list(keys), how), keys)
 
 
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that both sides have, each with its number of `left_rows` and `right_rows`."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    return (
+        sides.groupBy(*keys)
+        .agg(F.count_if("_is_left").alias("left_rows"), F.count_if(~F.col("_is_left")).alias("right_rows"))
+        .where("left_rows > 0 AND right_rows > 0")
+    )
+
+
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: Sequence[str] = (), hot_rows: int = 500
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: Sequence[str] = (), hot_pairs: int = 100_000
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides, where a small input can make a huge output.
 
-    Adaptive execution measures skew in input bytes and would miss that. So a key with more than
-    `hot_rows` left rows has them salted into slices, and its right rows sent to every slice. `counts` names
-    columns that say how many records a row stands for; hot rows that differ only in those are merged
-    first. `left` is read twice.
+    Adaptive execution measures skew in input bytes and would miss that. So every key that makes more than
+    `hot_pairs` pairs is cut into a grid shaped like its two sides: each row is salted into one slice of its own side
+    and sent to every slice of the other. `counts` names columns that say how many records a row stands for; hot
+    rows that differ only in those are merged first. Both sides are read more than once.
     """
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise ValueError(f"hot keys are recognized by hash, so {list(keys)} need the same types on both sides")
     tasks = task_count(left.sparkSession)
-    hot_keys = _hot_keys(left, keys, hot_rows, max_slices=16 * tasks)
-    if hot_keys is None:
+    hashed = [rows.withColumn("_key", F.xxhash64(*keys)) for rows in (left, right)]
+    grids = _grids(key_sizes(*hashed, ["_key"]), hot_pairs, tasks)
+    if grids.isEmpty():
         return left.join(right, list(keys))
-
-    def hot_part(rows: DataFrame) -> DataFrame:
-        hot = rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key").drop("_key")
-        totals = [F.sum(name).alias(name) for name in counts if name in rows.columns]
-        return hot.groupBy(*hot.drop(*counts).columns).agg(*totals) if totals else hot
-
-    salted = hot_part(left).withColumn("_slice", F.pmod(F.hash(*left.columns), "_slices"))
-    copied = hot_part(right).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    salted, copied = (rows.drop("_slices").repartition(tasks, *keys, "_slice") for rows in (salted, copied))
-    cold = left.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "anti").drop("_key")
-    return cold.join(right, list(keys)).unionByName(salted.join(copied, [*keys, "_slice"]).drop("_slice"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int, max_slices: int) -> DataFrame | None:
-    """The hash and number of slices of the hottest keys, to be broadcast; None if no key is hot.
-
-    Keys beyond `MAX_HOT_KEYS` join unsalted, which is just as exact.
-    """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > hot_rows)
-    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    slices = [(key, min(math.ceil(size / _ROWS_PER_SLICE), max_slices)) for key, size in hottest]
-    return lookup_table(rows.sparkSession, slices, "_key bigint, _slices int") if slices else None
+    grids = checkpoint(grids)
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        hot = join_back(rows, grids, ["_key"])
+        if totals := [F.sum(name).alias(name) for name in counts if name in rows.columns]:
+            hot = hot.groupBy(*hot.drop(*counts).columns).agg(*totals)
+        return (
+            hot.withColumn(own, F.pmod(F.hash(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("_key")
+            .repartition(tasks, *keys, "_down", "_across")
+        )
+
+    cold_left, cold_right = (rows.join(grids, "_key", "anti").drop("_key") for rows in hashed)
+    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
+    hot_right = in_cells(hashed[1], "_across", "_down").hint("merge")
+    hot = in_cells(hashed[0], "_down", "_across").join(hot_right, [*keys, "_down", "_across"])
+    return cold_left.join(cold_right, list(keys)).unionByName(hot.drop("_down", "_across"))
+
+
+def _grids(sizes: DataFrame, hot_pairs: int, tasks: int) -> DataFrame:
+    """For each hot key, the number of slices `_down` its left side and `_across` its right that copy fewest rows."""
+    return (
+        sizes.withColumn("pairs", F.expr("double(left_rows) * right_rows"))
+        .where(F.col("pairs") > hot_pairs)
+        .withColumn("cells", F.least(F.col("pairs") / hot_pairs, F.lit(tasks)) * _CELLS_PER_TASK)
+        .withColumn("_down", F.expr("int(ceil(least(sqrt(cells * left_rows / right_rows), cells, left_rows)))"))
+        .selectExpr("_key", "_down", "int(ceil(least(cells / _down, right_rows))) AS _across")
+    )
 
 
 def repeat_rows(rows: DataFrame, times: str, run_length: int = 100_000) -> DataFrame:
     """Each row as often as its positive column `times` says, without that column.
 
-    Large counts are cut into runs that are spread over the tasks before they are expanded.
+    Only rows with more than `run_length` copies are shuffled: they are cut into runs that are spread over the
+    tasks before they are expanded.
     """
-    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(run_length))))
-    length = F.least(F.col(times) - F.col("_start"), F.lit(run_length)).cast("int")
-    return (
+    runs = rows.where(F.col(times) > run_length).withColumn(
+        "_start", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(run_length)))
+    )
+    spread = (
         runs.repartition(task_count(rows.sparkSession), *runs.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), length)))
-        .drop(times, "_start", "_copy")
+        .withColumn(times, F.least(F.col(times) - F.col("_start"), F.lit(run_length)))
+        .drop("_start")
+    )
+    return (
+        rows.where(F.col(times) <= run_length)
+        .union(spread)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int"))))
+        .drop(times, "_copy")
     )
 
 
