@@ -14,7 +14,6 @@ from tillworks.identity.records import RECORD_SCHEMA
 from tillworks.plans.identity_resolution import IncrementalMatching, resolve
 from tillworks.queries import identity, identity_sql
 from tillworks.queries.inputs import party_paths, read_parties
-from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.literals import literal_table
 
 
@@ -78,7 +77,7 @@ def test_incremental_matching_equals_matching_everything_despite_a_stop(spark, a
         IncrementalMatching(warehouse).load(f"load {3 - number}", consumers.where(mine[0]), partners.where(mine[1]))
 
     deliver(0)
-    fail_on_call(monkeypatch, KeyedTable, "merge", lambda *_: True, after=True)
+    fail_on_call(monkeypatch, IncrementalMatching, "_merge", lambda *_: True, after=True)
     with pytest.raises(Outage):
         deliver(1)
     for number in (2, 1, 2):

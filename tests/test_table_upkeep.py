@@ -2,19 +2,22 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import count
 from unittest.mock import MagicMock
-from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tests.support import Outage, bag, data_files, fail_on_call
+from tests.support import Outage, assert_matches_sql, bag, data_files, fail_on_call
 from tillworks.plans.table_upkeep import adopt_new_files, compact, create_with_locations, merge_changes, migrate_folder
+from tillworks.plans.version_history import VersionHistory
+from tillworks.queries import tables_sql
 from tillworks.queries.tables import USER_LAYOUT
+from tillworks.sources import catalog
 from tillworks.sources.catalog import Layout, Table
 from tillworks.sources.files import read_dataset, write_folder
+from tillworks.sources.filesystem import Ledger, size_in_bytes
 from tillworks.sources.iceberg import IcebergTable
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.literals import literal_table
@@ -29,9 +32,18 @@ def land(users, table):
     write_folder(users, table.location, "parquet", USER_LAYOUT.partition_by, mode="append")
 
 
-def stop_at_second_swap(monkeypatch):
-    swaps = iter([False, True])
-    fail_on_call(monkeypatch, SparkSession, "sql", lambda _, statement: "SET LOCATION" in statement and next(swaps))
+def stop_at_call(monkeypatch, owner, method, number):
+    calls = count(1)
+    fail_on_call(monkeypatch, owner, method, lambda *_: next(calls) == number)
+
+
+def numbered_users(spark, *ids, section="b"):
+    rows = [(number, "a", section) for number in ids]
+    return literal_table(spark, rows, "id bigint, category string, section string")
+
+
+def ids(rows):
+    return sorted(row.id for row in rows.collect())
 
 
 def test_a_created_table_is_empty_takes_rows_by_name_and_is_not_created_twice(warehouse, users):
@@ -73,7 +85,10 @@ def test_migration_refuses_to_drop_a_managed_table_that_owns_the_folder(warehous
     assert bag(table.read()) == bag(users)
 
 
-def test_compaction_keeps_every_row_through_a_stop_and_spares_single_files(warehouse, users, monkeypatch):
+@pytest.mark.parametrize(
+    "stop", [(Ledger, "record", 1), (catalog, "move", 2), (Table, "_point", 2)], ids=["unplanned", "moving", "moved"]
+)
+def test_compaction_keeps_every_row_through_a_stop_and_spares_single_files(warehouse, users, monkeypatch, stop):
     table = warehouse.table("users", USER_LAYOUT)
     table.create(users.schema)
     for load in range(4):
@@ -82,7 +97,7 @@ def test_compaction_keeps_every_row_through_a_stop_and_spares_single_files(wareh
     folders = Counter(file.rpartition("/")[0] for file in files)
     single_files = {file for file in files if folders[file.rpartition("/")[0]] == 1}
 
-    stop_at_second_swap(monkeypatch)
+    stop_at_call(monkeypatch, *stop)
     with pytest.raises(Outage):
         compact(table)
     assert bag(table.read()) == bag(users)
@@ -90,11 +105,10 @@ def test_compaction_keeps_every_row_through_a_stop_and_spares_single_files(wareh
     report = compact(table).collect()
     assert bag(table.read()) == bag(users)
     assert {row[:2]: row.row_count for row in report} == bag(users.select(*USER_LAYOUT.partition_by))
-    assert {row.files_after for row in report} == {1} < {row.files_before for row in report}
+    assert {row.files_after for row in report} == {1} < set(folders.values())
     assert single_files and single_files == files & set(table.read().inputFiles())
-    unused = set(table.unused_files())
-    assert set(map(unquote, files - single_files)) < unused
-    assert len(unused) + len(report) == len(data_files(table.location))
+    assert sum("/replaced/" in file for file in table.unused_files()) == len(files - single_files)
+    assert len(users.sparkSession.read.parquet(table.location).inputFiles()) == len(report)
 
 
 def test_compaction_splits_a_large_partition_of_equal_rows(spark, warehouse):
@@ -107,24 +121,55 @@ def test_compaction_splits_a_large_partition_of_equal_rows(spark, warehouse):
     assert 1 < report.files_after < report.files_before == 12
 
 
-def test_a_compacted_partition_adopts_new_files_unless_that_would_hide_rows(warehouse, users):
-    table, user = warehouse.table("users", USER_LAYOUT), users.where("id = 1")
-    for _ in range(2):
-        land(user, table)
-    migrate_folder(table, users.schema, warehouse.path("metadata"))
+def test_compaction_appends_and_landed_files_share_one_folder(spark, warehouse):
+    table, schema = warehouse.table("users", USER_LAYOUT), numbered_users(spark).schema
+    for number in range(4):
+        land(numbered_users(spark, number), table)
+    migrate_folder(table, schema, warehouse.path("metadata"))
     compact(table)
-    adopt_new_files(table)
-    assert len(table.read().inputFiles()) == 1
-    land(user, table)
-    adopt_new_files(table)
-    assert table.read().count() == 3
+    table.append(numbered_users(spark, 10))
+    land(numbered_users(spark, 20), table)
+    land(numbered_users(spark, 30, section="new"), table)
+    assert set(ids(spark.read.parquet(*table.unused_files()))) == {0, 1, 2, 3}
 
-    compact(table)
-    table.append(user.withColumn("id", user.id + 100))
-    land(user.union(user), table)
-    with pytest.raises(RuntimeError, match="does not match"):
-        adopt_new_files(table)
-    assert bag(table.read().select("id")) == {(1,): 3, (101,): 1}
+    for step in (adopt_new_files, adopt_new_files, lambda table: migrate_folder(table, schema, "elsewhere")):
+        step(table)
+        assert ids(table.read()) == ids(spark.read.parquet(table.location)) == [0, 1, 2, 3, 10, 20, 30]
+        assert len(table.read().inputFiles()) == 4
+
+
+def test_an_append_after_a_stopped_compaction_finishes_it_first(spark, warehouse, monkeypatch):
+    table = warehouse.table("users", USER_LAYOUT)
+    table.overwrite(numbered_users(spark, 0))
+    table.append(numbered_users(spark, 1))
+    stop_at_call(monkeypatch, catalog, "move", 2)
+    with pytest.raises(Outage):
+        compact(table)
+    assert table.unused_files() == []
+    table.append(numbered_users(spark, 2))
+    assert ids(table.read()) == ids(spark.read.parquet(table.location)) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("layout", [USER_LAYOUT, Layout()], ids=["partitioned", "flat"])
+def test_an_outside_folder_stays_adopted_through_appends_compaction_and_a_lost_catalog(spark, warehouse, layout):
+    table, folder = warehouse.table("users", layout), warehouse.path("it's outside")
+    create_with_locations(table, numbered_users(spark).schema, "somewhere")
+    table.append(numbered_users(spark, 0))
+    outside = numbered_users(spark, 0, 5).union(numbered_users(spark, 6, section=None))
+    write_folder(outside, folder, "parquet", layout.partition_by)
+    files = data_files(folder)
+    adopt_new_files(table, folder)
+    table.append(numbered_users(spark, 1).union(numbered_users(spark, 2, section="c")))
+    if layout.partition_by:
+        assert {row.files_after for row in compact(table).collect()} == {1}
+    with pytest.raises(ValueError, match="overlaps"):
+        adopt_new_files(table, warehouse.path())
+
+    spark.sql(f"DROP TABLE {table.name}")
+    warehouse.restore_tables()
+    adopt_new_files(Table.named(spark, table.name), folder)
+    assert ids(table.read()) == [0, 0, 1, 2, 5, 6] and ids(table.own_rows()) == [0, 1, 2]
+    assert data_files(folder) == files and table.properties()["write.metadata.path"] == "somewhere"
 
 
 @pytest.mark.parametrize(("data_type", "folder", "value"), [("int", "01", 1), ("boolean", "true", True)])
@@ -146,7 +191,7 @@ def test_a_stopped_merge_loses_no_row_and_can_be_run_again(spark, warehouse, mon
     table = KeyedTable(warehouse, "users", ["id"])
     table.load(spark.range(40).selectExpr("id", "'old' AS name"))
     batch = changes(spark, *((number, "upsert", "new") for number in range(40)))
-    stop_at_second_swap(monkeypatch)
+    stop_at_call(monkeypatch, Ledger, "record", 1)
     with pytest.raises(Outage):
         merge_changes(table, batch)
     assert bag(table.read().select("id")) == bag(spark.range(40))
@@ -155,16 +200,37 @@ def test_a_stopped_merge_loses_no_row_and_can_be_run_again(spark, warehouse, mon
         assert bag(table.read()) == Counter((number, "new") for number in range(40))
 
 
-def test_a_merge_rewrites_only_the_shards_it_hits_and_can_empty_them(spark, warehouse):
-    table = KeyedTable(warehouse, "users", ["id"])
-    table.load(spark.range(40).selectExpr("id", "'old' AS name"), shards=5)
-    files = set(table.read().inputFiles())
-    merge_changes(table, changes(spark, (3, "delete", None), (3, "upsert", None)))
-    assert len(files & set(table.read().inputFiles())) == 4
-    assert bag(table.read().where("id = 3")) == {(3, None): 1}
+def test_small_merges_write_far_less_than_the_table(spark, warehouse):
+    table = KeyedTable(warehouse, "users", ["id"], fold_after=4)
+    table.load(spark.range(100_000).selectExpr("id", "md5(string(id)) AS name"))
+    loaded = size_in_bytes(spark, table.location)
+    for batch in range(10):
+        table.upsert(spark.range(batch * 20, batch * 20 + 30, numPartitions=1).selectExpr("id", f"'{batch}' AS name"))
+    assert size_in_bytes(spark, table.location) < 1.05 * loaded
+    assert bag(table.read().where("id < 210")) == Counter((number, str(min(number // 20, 9))) for number in range(210))
+    assert spark.table(table.name).count() == 100_000
 
+
+@pytest.mark.parametrize("fold_after", [1, 16])
+def test_deletes_and_null_keys_merge_alike_whether_or_not_they_are_folded_in(spark, warehouse, fold_after):
+    table = KeyedTable(warehouse, "users", ["id"], fold_after)
+    table.load(spark.range(40).selectExpr("nullif(id, 39) AS id", "'old' AS name"))
+    merge_changes(table, changes(spark, (3, "delete", None), (3, "upsert", None), (None, "upsert", "new")))
+    assert bag(table.read().where("id = 3")) == {(3, None): 1}
     merge_changes(table, changes(spark, *((number, "delete", None) for number in range(1, 50))))
-    assert bag(table.read()) == {(0, "old"): 1}
+    spark.sql(f"DROP VIEW {table.name}")
+    KeyedTable.restore_all(warehouse)
+    assert bag(spark.table(table.name)) == {(0, "old"): 1, (None, "new"): 1}
+
+
+def test_the_history_puts_late_changes_in_their_place(spark, warehouse, awkward_data):
+    history = VersionHistory(warehouse, "history")
+    history.start(read_dataset(spark, awkward_data, "user_accounts"))
+    for load in (1, 0, 1):
+        history.load(read_dataset(spark, awkward_data, "user_changes").where(f"_metadata.row_index % 2 = {load}"))
+    assert_matches_sql(history.versions(), tables_sql.USER_VERSIONS, awkward_data)
+    assert_matches_sql(history.as_of(datetime(1990, 1, 1)), tables_sql.USERS, awkward_data)
+    assert_matches_sql(history.as_of(datetime(2990, 1, 1)), tables_sql.MERGED_USERS, awkward_data)
 
 
 def test_an_iceberg_migration_asks_for_the_catalogs_own_procedure(users):

@@ -13,11 +13,12 @@ from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_su
 from tillworks.session import run_together
 from tillworks.sources.files import export, for_all_cores, write_folder
 from tillworks.sources.filesystem import Ledger
-from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
+_COUNTS_SCHEMA = ", ".join([*(f"{name} string" for name in ID_PAIR), *(f"{rule} bigint" for rule in RULES)])
+
 
 def resolve(
     spark: SparkSession,
@@ -55,16 +56,16 @@ def resolve(
 class IncrementalMatching:
     """A match detail that is kept current as either party delivers more records.
 
-    Each load's keys are stored, matched against the other party's keys so far, and the new firings added
-    to the stored counts. Every count remembers the last load added to it, so a load that is run again,
-    after it finished or stopped, adds nothing twice.
+    Each load's keys are stored and matched against the other party's keys so far. The firings that it adds go
+    into a folder of its own, and the detail sums them by id pair. So a load writes only what is new, and one that
+    is run again, after it finished or stopped, adds nothing twice.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Sequence[str] = RULES):
         self._spark = warehouse.spark
         self._rules = rules
         self._keys_folder = warehouse.path("match_keys")
-        self._counts = KeyedTable(warehouse, "match_counts", ID_PAIR)
+        self._counts_folder = warehouse.path("match_counts")
         self._setup = Ledger(self._spark, warehouse.path("match_loads"))
         self._received = Ledger(self._spark, warehouse.path("match_loads", "received"))
         self._merged = Ledger(self._spark, warehouse.path("match_loads", "merged"))
@@ -89,7 +90,9 @@ class IncrementalMatching:
 
     def detail(self) -> DataFrame:
         """The match detail of all records delivered so far."""
-        return match_detail(self._counts.read())
+        folders = (f"{self._counts_folder}/{self._received.read(name)}" for name in self._merged.names())
+        counts = self._spark.read.schema(_COUNTS_SCHEMA).parquet(*folders)
+        return match_detail(counts.groupBy(*ID_PAIR).agg(*(F.sum(rule).alias(rule) for rule in RULES)))
 
     def _fix_rules(self) -> None:
         """Stored keys serve only the rules they were made for, so the first load settles the rules."""
@@ -110,16 +113,7 @@ class IncrementalMatching:
 
         halves = [of_new_consumers, of_earlier_consumers] if number > 0 else [of_new_consumers]
         new_hits = reduce(DataFrame.union, run_together(self._spark, *halves))
-        new_counts = rule_counts(new_hits).withColumn("last_load", F.lit(number))
-        if number == 0:
-            self._counts.create(new_counts.schema)
-        self._counts.merge(new_counts, _add_counts)
+        write_folder(rule_counts(new_hits), f"{self._counts_folder}/{number}", "parquet")
 
     def _keys(self, party: str, loads: Sequence[int]) -> DataFrame:
         return self._spark.read.schema(KEY_SCHEMA).parquet(*(f"{self._keys_folder}/{party}/{load}" for load in loads))
-
-
-def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    not_yet_added = new.join(stored, [*ID_PAIR, "last_load"], "anti")
-    totals = (F.sum(rule).alias(rule) for rule in RULES)
-    return stored.unionByName(not_yet_added).groupBy(*ID_PAIR).agg(*totals, F.max("last_load").alias("last_load"))

@@ -1,13 +1,15 @@
 """Creating, migrating, merging into and compacting catalog tables."""
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.sources.catalog import Layout, Table
+from tillworks.sources.catalog import ADOPTED_FROM, Layout, Table
 from tillworks.sources.files import read_folder
+from tillworks.sources.filesystem import qualified
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import materialize
 
@@ -31,25 +33,21 @@ def migrate_folder(table: Table, schema: StructType, metadata_path: str) -> None
     table.adopt_files()
 
 
-def adopt_new_files(table: Table) -> None:
-    """Register the files that landed in a migrated table's folder, and check its row counts against them.
+def adopt_new_files(table: Table, folder: str | None = None) -> None:
+    """Register the files that landed under a table's location, or in an outside `folder`, without touching them.
 
-    A compacted partition lives elsewhere and cannot show new files. It is pointed back at its folder,
-    provided that the folder still holds all its rows.
+    Afterwards every file there must show in the table with exactly its own number of rows.
     """
-    table.adopt_files()
-    shown = table.read().withColumn("_partition", _partition_key(table))
-    files = read_folder(table.spark, table.location, table.layout.file_format, shown.drop("_partition").schema)
-    landed = files.withColumn("_partition", _partition_key(table))
-    entries = landed.select("_partition", F.lit(1).alias("rows")).union(shown.select("_partition", F.lit(-1)))
-    unequal = dict(entries.groupBy("_partition").agg(F.sum("rows").alias("rows")).where("rows != 0").collect())
-    if not unequal:
-        return
-    shown, landed = (rows.where(F.col("_partition").isin(*unequal)) for rows in (shown, landed))
-    if not shown.exceptAll(landed).isEmpty():
-        raise RuntimeError(f"{table.name} does not match the files in {table.location}: {sorted(unequal)[:5]}")
-    one_file_each = landed.groupBy("_partition").agg(F.min("_metadata.file_path")).collect()
-    table.restore_partitions(file for _, file in one_file_each)
+    table.adopt_files(folder)
+    root = qualified(table.spark, folder or table.location)
+    is_own = root == qualified(table.spark, table.location)
+    shown = table.own_rows() if is_own else table.read().where(F.col(ADOPTED_FROM) == root).drop(ADOPTED_FROM)
+    landed = read_folder(table.spark, root, table.layout.file_format, shown.schema)
+    file = [_partition_key(table), "_metadata.file_name"]
+    entries = landed.select(*file, F.lit(1).alias("rows")).union(shown.select(*file, F.lit(-1)))
+    unequal = entries.groupBy("_partition", "file_name").agg(F.sum("rows").alias("rows")).where("rows != 0").take(5)
+    if unequal:
+        raise RuntimeError(f"{table.name} does not match the files in {root}: {unequal}")
 
 
 def deciding_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -77,40 +75,46 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     partition_by = table.layout.partition_by
     if not partition_by or table.layout != Layout("parquet", partition_by):
         raise ValueError(f"{table.name} must be partitioned Parquet without buckets to be compacted")
-    before = materialize(_partition_sizes(table))
+    table.finish_replacements()
+    files = materialize(_file_sizes(table))
+    before = _partition_sizes(files, table)
     needed = F.ceil(F.col("bytes") / target_bytes).alias("_files")
-    _rewrite(table, before.where(needed < F.col("files")).select("_partition", needed))
-    return (
-        _partition_sizes(table)
+    _rewrite(table, files, before.where(needed < F.col("files")).select("_partition", needed))
+    return materialize(
+        _partition_sizes(_file_sizes(table), table)
         .join(before.select("_partition", F.col("files").alias("files_before")), "_partition")
         .select(*partition_by, "row_count", "files_before", F.col("files").alias("files_after"))
     )
 
 
-def _rewrite(table: Table, crowded: DataFrame) -> None:
-    """Deal the rows of each crowded partition evenly into its number of `_files`."""
-    # One row per partition, which is no more than the catalog hands over to plan any scan.
-    plan = dict(crowded.collect())
-    if not plan:
+def _rewrite(table: Table, files: DataFrame, crowded: DataFrame) -> None:
+    """Deal the rows of each crowded partition evenly into its number of `_files`.
+
+    Exactly the listed files are read and replaced, so one that lands meanwhile stays. Their names are collected,
+    as Spark does to plan any scan of them.
+    """
+    small = files.withColumn("_partition", _partition_key(table)).join(crowded, "_partition")
+    listed = small.select("file_path", "_partition", "_files").collect()
+    if not listed:
         return
-    rows = table.read()
+    paths, schema = [unquote(row.file_path) for row in listed], table.own_rows().schema
+    rows = table.spark.read.schema(schema).option("basePath", table.location).parquet(*paths)
     spot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_spot")
     dealt = (
         rows.select("*", _partition_key(table), spot)
-        .where(F.col("_partition").isin(*plan))
         .join(crowded, "_partition")
-        .repartition(sum(plan.values()), "_partition", F.pmod("_spot", "_files"))
+        .repartition(sum(dict(row[1:] for row in listed).values()), "_partition", F.pmod("_spot", "_files"))
     )
-    table.swap_partitions(dealt.select(*rows.columns))
+    table.replace_files(paths, dealt.select(*schema.names))
 
 
-def _partition_sizes(table: Table) -> DataFrame:
-    partition_by = table.layout.partition_by
+def _file_sizes(table: Table) -> DataFrame:
+    return table.own_rows().groupBy(*table.layout.partition_by, "_metadata.file_path", "_metadata.file_size").count()
+
+
+def _partition_sizes(files: DataFrame, table: Table) -> DataFrame:
     return (
-        table.read()
-        .groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy(*partition_by)
+        files.groupBy(*table.layout.partition_by)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         .select("*", _partition_key(table))
     )

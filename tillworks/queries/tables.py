@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.skew import join_repeated
-from tillworks.plans.table_upkeep import create_with_locations, merge_changes, migrate_folder
-from tillworks.sources.catalog import Layout
+from tillworks.plans.table_upkeep import adopt_new_files, create_with_locations, merge_changes, migrate_folder
+from tillworks.sources.catalog import ADOPTED_FROM, Layout, Table
 from tillworks.sources.files import export, read_dataset, write_folder
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse
@@ -45,6 +45,22 @@ def migrate_files_to_table(spark: SparkSession, data_dir: str, warehouse: Wareho
     return table.read()
 
 
+def table_adopt_folder(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The user table after it adopted an outside folder of changed users; `origin` tells the two apart.
+
+    The folder is adopted twice, as a rerun would, and its files count once.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark, "adoption")
+    users = read_dataset(spark, data_dir, "user_accounts")
+    table, folder = warehouse.table("all_users", USER_LAYOUT), warehouse.path("changed_users")
+    table.overwrite(users)
+    changed = read_dataset(spark, data_dir, "user_changes").where("NOT change_kind <=> 'delete'")
+    write_folder(changed.select(*users.columns), folder, "parquet", USER_LAYOUT.partition_by)
+    for _ in range(2):
+        adopt_new_files(Table.named(spark, table.name), folder)
+    return table.read().selectExpr(*users.columns, f"if({ADOPTED_FROM} IS NULL, 'own', 'adopted') AS origin")
+
+
 def table_merge_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The user table after a batch of inserts, updates and deletes was merged into it."""
     users = KeyedTable(warehouse or Warehouse.fresh(spark, "merge"), "current_users", ["id"])

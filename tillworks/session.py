@@ -43,6 +43,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle.
 

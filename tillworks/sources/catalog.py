@@ -1,20 +1,22 @@
 """Catalog tables over folders of files. All are external: dropping or replacing one removes no file."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tillworks.sources.files import WRITE_OPTIONS, cluster_for_write
-from tillworks.sources.filesystem import exists, qualified
-from tillworks.sources.quoting import sql_name, sql_text
+from tillworks.sources.files import WRITE_OPTIONS, cluster_for_write, write_folder
+from tillworks.sources.filesystem import Ledger, exists, move, qualified
+from tillworks.sources.quoting import sql_name, sql_pairs, sql_text
 
-# Where swapped partitions are written. The underscore hides it from readers of the table's folder.
-_REWRITES = "_rewrites"
+# The partition column that a table gains with its first outside folder: that folder, or null for its own files.
+ADOPTED_FROM = "adopted_from"
+DEFINITION_FOLDER = "_definition"
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,23 @@ class Table:
         columns = spark.catalog.listColumns(name)
         layout = Layout(
             details["Provider"].lower(),
-            tuple(column.name for column in columns if column.isPartition),
+            tuple(column.name for column in columns if column.isPartition and column.name != ADOPTED_FROM),
             next((column.name for column in columns if column.isBucket), None),
             int(details.get("Num Buckets", 0)),
         )
         return cls(spark, name, details["Location"], layout)
 
+    @classmethod
+    def restored(cls, spark: SparkSession, name: str, location: str) -> "Table":
+        """The table stored at `location`, entered into the catalog again from the definition kept beside its files."""
+        stored = cls(spark, name, location)._definitions.latest()
+        layout = stored["layout"] | {"partition_by": tuple(stored["layout"]["partition_by"])}
+        table = cls(spark, name, location, Layout(**layout))
+        if not table.exists():
+            table._declare(stored)
+            table.adopt_files()
+        return table
+
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
@@ -58,83 +71,166 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def own_rows(self) -> DataFrame:
+        """The rows whose files lie under the table's location."""
+        rows = self.read()
+        return rows.where(F.col(ADOPTED_FROM).isNull()).drop(ADOPTED_FROM) if ADOPTED_FROM in rows.columns else rows
+
     def create(self, schema: StructType, replace: bool = False) -> None:
         """Create the table without rows. An existing one is an error unless `replace` is set."""
         if replace:
             self._forget()
-        layout = self.layout
-        columns = ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in schema)
-        options = {**WRITE_OPTIONS[layout.file_format], "partitionOverwriteMode": "dynamic"}
-        clauses = [f"CREATE TABLE {self.name} ({columns}) USING {layout.file_format} OPTIONS {_pairs(options)}"]
-        if layout.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, layout.partition_by))})")
-        if layout.bucket_by:
-            clauses.append(f"CLUSTERED BY ({sql_name(layout.bucket_by)}) INTO {layout.buckets} BUCKETS")
-        clauses.append(f"LOCATION {sql_text(qualified(self.spark, self.location))}")
-        self.spark.sql(" ".join(clauses))
+        definition = self._new_definition(schema)
+        self._declare(definition)
+        self._keep(definition)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, creating it if needed."""
         self._save(rows, "overwrite", path=qualified(self.spark, self.location), partitionOverwriteMode="static")
+        self._keep(self._new_definition(rows.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the existing table, matching columns by name."""
         if not self.exists():
             raise LookupError(f"there is no table {self.name} to append to")
-        self._save(rows, "append")
+        self.finish_replacements()
+        if ADOPTED_FROM not in self.spark.table(self.name).columns:
+            self._save(rows, "append")
+            return
+        schema = self.own_rows().schema
+        if len(rows.columns) != len(schema):
+            raise ValueError(f"{self.name} takes the columns {schema.names}, not {rows.columns}")
+        typed = rows.select(*schema.names).to(schema)
+        write_folder(typed, self.location, self.layout.file_format, self.layout.partition_by, "append")
+        self.adopt_files()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and keep the others, in a table made by `create`."""
         ordered = self._clustered(rows).select(*self.spark.table(self.name).columns)
         ordered.write.insertInto(self.name, overwrite=True)
 
-    def swap_partitions(self, rows: DataFrame, drop_if_empty: Sequence[str] = ()) -> None:
-        """Make `rows`, which may be computed from the table, the content of the partitions they fall in.
+    def adopt_files(self, folder: str | None = None) -> None:
+        """Register new partitions under the table's location and its outside folders. No file is touched.
 
-        The rows are written, as they are spread over tasks, to a new folder; only then is each partition
-        pointed there. Whenever this stops, a partition shows all its old rows or all its new ones. The old
-        files stay for running readers; `unused_files` lists them. Partitions named in `drop_if_empty`,
-        such as 'shard=3', are dropped if they get no rows.
+        `folder` adds an outside folder that is partitioned like the table. A catalog partition has one location,
+        so the table then gains the partition column `ADOPTED_FROM`, which lets both hold the same partition.
         """
-        folder = f"{qualified(self.spark, self.location)}/{_REWRITES}/{uuid.uuid4().hex}"
-        file_format, partition_by = self.layout.file_format, self.layout.partition_by
-        rows.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format, partitionBy=partition_by)
-        written = self._partition_folders(folder)
-        self._point_at(written)
-        for emptied in self._by_spec(drop_if_empty).keys() - written.keys():
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {emptied}")
-
-    def restore_partitions(self, files: Iterable[str]) -> None:
-        """Point swapped partitions back at the folders that hold the given files, which are URIs."""
-        self._point_at(self._by_spec(map(_folder_of, files)))
-
-    def adopt_files(self) -> None:
-        """Register the partition folders at the table's location that are new. No file is touched."""
-        if self.layout.partition_by:
-            self._register(self._partition_folders(self.location))
+        definition = self._definitions.latest()
+        if folder and (folder := qualified(self.spark, folder)) != qualified(self.spark, self.location):
+            definition = self._with_folder(definition or self._new_definition(self.own_rows().schema), folder)
+        outside = definition["folders"] if definition else []
+        if self.layout.partition_by or outside:
+            for root in (None, *outside):
+                files = self.partition_files(root or self.location, adopted_from=root)
+                self._register({spec: _folder_of(names[0]) for spec, names in files.items()})
+        self.finish_replacements()
         self.spark.catalog.refreshTable(self.name)
 
-    def unused_files(self) -> list[str]:
-        """The data files that swaps left behind, for the table's owner to delete once no reader needs them.
-
-        Files that have landed but are not adopted yet are listed too, so adopt first.
+    def partition_files(self, root: str, adopted_from: str | None = None) -> dict[str, list[str]]:
+        """The data files under `root`, by the PARTITION clause that their folders spell."""
+        schema = self.spark.table(self.name).schema
+        clause, files = self._clause_reader(schema, adopted_from), defaultdict(list)
+        if exists(self.spark, root):
+            for file in map(unquote, self.spark.read.load(root, self.layout.file_format, schema).inputFiles()):
+                files[clause(_folder_of(file))].append(file)
+        return files
+
+    def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows`, as they are spread over tasks, in place of all `files` of some partitions, which they came from.
+
+        A partition keeps its one folder, which appends and landed files reach too. While the files in it change, the
+        catalog shows a standby copy of the rows, so a stop at any point loses and doubles none. Nothing is deleted:
+        the replaced files are kept aside, and `unused_files` lists them.
         """
-        rows, root = self.read(), qualified(self.spark, self.location)
-        folders = [folder for folder in (root, f"{root}/{_REWRITES}") if exists(self.spark, folder)]
+        run = uuid.uuid4().hex
+        file_format, partition_by = self.layout.file_format, self.layout.partition_by
+        for copy in ("new", "standby"):
+            writer = rows.write.options(**WRITE_OPTIONS[file_format])
+            writer.save(self._aside(run, copy), file_format, partitionBy=partition_by)
+        Ledger(self.spark, self._aside("planned")).record(run, list(files))
+        self.finish_replacements()
+
+    def finish_replacements(self) -> None:
+        """Carry out what `replace_files` has planned. Every step can be repeated after a stop."""
+        planned, finished = (Ledger(self.spark, self._aside(name)) for name in ("planned", "finished"))
+        for run in set(planned.names()) - set(finished.names()):
+            clause, replaced = self._clause_reader(self.spark.table(self.name).schema), defaultdict(list)
+            for file in planned.read(run):
+                replaced[_folder_of(file)].append(file)
+            new, standby = (self.partition_files(self._aside(run, copy)) for copy in ("new", "standby"))
+            self._register({clause(folder): folder for folder in replaced})
+            for number, (folder, files) in enumerate(replaced.items()):
+                spec = clause(folder)
+                self._point(spec, _folder_of(standby[spec][0]))
+                for file in files:
+                    move(self.spark, file, self._aside(run, "replaced", str(number)))
+                for file in new[spec]:
+                    move(self.spark, file, folder)
+                self._point(spec, folder)
+            finished.record(run)
+
+    def unused_files(self) -> list[str]:
+        """The files that finished replacements set aside. Their rows are in the table, so its owner may delete them."""
+        folders = [self._aside(run) for run in Ledger(self.spark, self._aside("finished")).names()]
         reader = self.spark.read.option("recursiveFileLookup", "true")
-        stored = reader.load([f"{folder}/*" for folder in folders], self.layout.file_format, rows.schema)
-        # By path alone, since the catalog and the listing may spell the file system differently.
-        in_use = {urlsplit(uri).path for uri in rows.inputFiles()}
-        return sorted({unquote(uri) for uri in stored.inputFiles() if urlsplit(uri).path not in in_use})
+        kept = [f"{folder}/" for folder in folders if exists(self.spark, folder)]
+        return sorted(map(unquote, reader.load(kept, self.layout.file_format, self.read().schema).inputFiles()))
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {_pairs(properties)}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {sql_pairs(properties)}")
+        if definition := self._definitions.latest():
+            self._keep(definition | {"properties": {**definition["properties"], **properties}})
 
     def properties(self) -> dict[str, str]:
         """The table's properties."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
+    @property
+    def _definitions(self) -> Ledger:
+        """What the catalog knows of the table, version by version, hidden from readers of the folder."""
+        return Ledger(self.spark, f"{self.location}/{DEFINITION_FOLDER}")
+
+    def _aside(self, *parts: str) -> str:
+        return "/".join((self.location, "_replacements", *parts))
+
+    def _new_definition(self, schema: StructType) -> dict:
+        return {"schema": schema.jsonValue(), "layout": asdict(self.layout), "properties": {}, "folders": []}
+
+    def _keep(self, definition: dict) -> None:
+        self._definitions.record(f"{len(self._definitions.names()):08d}", definition)
+
+    def _declare(self, definition: dict) -> None:
+        layout = self.layout
+        origin = [StructField(ADOPTED_FROM, StringType())] if definition["folders"] else []
+        fields = [*StructType.fromJson(definition["schema"]), *origin]
+        columns = ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in fields)
+        options = {**WRITE_OPTIONS[layout.file_format], "partitionOverwriteMode": "dynamic"}
+        clauses = [f"CREATE TABLE {self.name} ({columns}) USING {layout.file_format} OPTIONS {sql_pairs(options)}"]
+        if partition_by := [*layout.partition_by, *(field.name for field in origin)]:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
+        if layout.bucket_by:
+            clauses.append(f"CLUSTERED BY ({sql_name(layout.bucket_by)}) INTO {layout.buckets} BUCKETS")
+        if definition["properties"]:
+            clauses.append(f"TBLPROPERTIES {sql_pairs(definition['properties'])}")
+        clauses.append(f"LOCATION {sql_text(qualified(self.spark, self.location))}")
+        self.spark.sql(" ".join(clauses))
+
+    def _with_folder(self, definition: dict, folder: str) -> dict:
+        """The definition with one more outside folder, kept and declared."""
+        if folder in definition["folders"]:
+            return definition
+        if self.layout.bucket_by or not exists(self.spark, folder):
+            raise ValueError(f"{folder} must exist, and {self.name} must have no buckets")
+        for root in (qualified(self.spark, self.location), *definition["folders"]):
+            if f"{folder}/".startswith(f"{root}/") or f"{root}/".startswith(f"{folder}/"):
+                raise ValueError(f"{folder} overlaps {root}, whose files {self.name} already reads")
+        definition = definition | {"properties": self.properties(), "folders": [*definition["folders"], folder]}
+        self._keep(definition)
+        self._forget()
+        self._declare(definition)
+        return definition
+
     def _forget(self) -> None:
         """Drop the catalog entry, unless that would take the files at this table's location with it."""
         if self.exists():
@@ -159,49 +255,38 @@ class Table:
             keys.append(F.pmod(F.hash(layout.bucket_by), F.lit(layout.buckets)))
         return cluster_for_write(rows, keys)
 
-    def _partition_folders(self, root: str) -> dict[str, str]:
-        """The folders with data files under `root`, by their PARTITION clause."""
-        files = self.spark.read.load(root, self.layout.file_format, self.spark.table(self.name).schema)
-        return self._by_spec(map(_folder_of, files.inputFiles()))
-
-    def _point_at(self, folders: Mapping[str, str]) -> None:
-        for spec in self._register(folders):
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(folders[spec])}")
-
-    def _register(self, folders: Mapping[str, str]) -> list[str]:
-        """Add the partitions that the catalog lacks, and return the clauses of the others."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = self._by_spec(row.partition for row in listing).keys()
-        new = [f"{spec} LOCATION {sql_text(folder)}" for spec, folder in folders.items() if spec not in known]
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(new)}")
-        return sorted(known & folders.keys())
-
-    def _by_spec(self, folders: Iterable[str]) -> dict[str, str]:
-        """Partition folders by the PARTITION clause that their names spell."""
+    def _register(self, folders: Mapping[str, str]) -> None:
+        if folders:
+            partitions = " ".join(f"{spec} LOCATION {sql_text(folder)}" for spec, folder in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def _point(self, spec: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(folder)}")
+
+    def _clause_reader(self, schema: StructType, adopted_from: str | None = None) -> Callable[[str], str]:
+        """A function from a partition's folder to its PARTITION clause."""
         names = self.layout.partition_by
-        schema = self.spark.table(self.name).schema
+        origin = f"{ADOPTED_FROM} = {sql_text(adopted_from) if adopted_from else 'NULL'}"
 
         def term(name: str, level: str) -> str:
-            value = unquote(level.partition("=")[2])
+            key, _, value = map(unquote, level.partition("="))
+            if key.lower() != name.lower():
+                raise ValueError(f"the folder {level} stands where {self.name} has its partitions by {name}")
             # The catalog knows the folder month=01 of an integer column as month 1.
             if isinstance(schema[name].dataType, IntegralType) and value.isdigit():
                 value = str(int(value))
             return f"{sql_name(name)} = {sql_text(value)}"
 
-        return {
-            f"PARTITION ({', '.join(map(term, names, folder.split('/')[-len(names) :]))})": folder
-            for folder in set(folders)
-        }
+        def clause(folder: str) -> str:
+            terms = list(map(term, names, folder.split("/")[-len(names) :]))
+            return f"PARTITION ({', '.join([*terms, origin] if ADOPTED_FROM in schema.names else terms)})"
+
+        return clause
 
 
-def _folder_of(file_uri: str) -> str:
-    return unquote(file_uri).rpartition("/")[0]
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-
-
-def _pairs(values: Mapping[str, str]) -> str:
-    return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items()) + ")"

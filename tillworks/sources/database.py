@@ -9,11 +9,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.session import is_local
 from tillworks.sources.warehouse import checkpoint
 
 SETTINGS_PREFIX = "spark.tillworks.jdbc."
 
 _ROW_NUMBER = "staged_row"
+_LOAD_ID = "load_id"
 
 
 @dataclass(frozen=True)
@@ -26,13 +28,17 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
-        """The database that the settings `spark.tillworks.jdbc.*` name, else a new embedded one."""
+        """The database that the settings `spark.tillworks.jdbc.*` name; on a single machine, else an embedded one."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else cls.embedded(spark)
+        if "url" in options:
+            return cls(options.pop("url"), options)
+        if not is_local(spark):
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        return cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -48,6 +54,11 @@ class Database:
         """Add rows to a table in their order, all of them or none, creating the table if it is missing."""
         self._load(rows, table, replace_by=())
 
+    def append_once(self, rows: DataFrame, table: str, load_id: int) -> None:
+        """`append`, unless a load with this 64-bit id was appended before. The ids are kept in `<table>_loads`."""
+        self.ensure_table(rows.select(F.lit(0).cast("bigint").alias(_LOAD_ID)), f"{table}_loads")
+        self._load(rows, table, replace_by=(), load_id=load_id)
+
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Make `rows` the table's rows for their keys, null keys included, and touch no others."""
         self._load(rows, table, replace_by=keys)
@@ -56,7 +67,7 @@ class Database:
         """Create a table with the columns of `like` unless it exists."""
         self._insert(like.limit(0), table)
 
-    def _load(self, rows: DataFrame, table: str, replace_by: Sequence[str]) -> None:
+    def _load(self, rows: DataFrame, table: str, replace_by: Sequence[str], load_id: int | None = None) -> None:
         """Executors fill a staging table; one transaction then moves it over.
 
         A task that is retried after losing its executor may stage its rows twice. The rows are numbered
@@ -74,14 +85,20 @@ class Database:
                 for key in map(quoted.get, replace_by)
             )
             clear = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
-            move = (
+            statements, unless_done = [clear] if replace_by else [], ""
+            if load_id is not None:
+                receipt = f"FROM {table}_loads WHERE {quote}{_LOAD_ID}{quote} = {load_id}"
+                unless_done = f"WHERE NOT EXISTS (SELECT 1 {receipt})"
+            statements.append(
                 f"INSERT INTO {table} ({columns}) SELECT {columns} "
-                f"FROM (SELECT DISTINCT * FROM {staging}) s ORDER BY {quoted[_ROW_NUMBER]}"
+                f"FROM (SELECT DISTINCT * FROM {staging}) s {unless_done} ORDER BY {quoted[_ROW_NUMBER]}"
             )
+            if load_id is not None:
+                statements.append(f"INSERT INTO {table}_loads VALUES ({load_id})")
             self.ensure_table(numbered, staging)
             try:
                 self._insert(numbered, staging)
-                _transact(connection, [clear, move] if replace_by else [move])
+                _transact(connection, statements)
             finally:
                 _transact(connection, [f"DROP TABLE {staging}"])
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV follows RFC 4180: null is an empty field, an empty text is "", and outer spaces are kept.
@@ -77,3 +78,15 @@ def export(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[
     """Overwrite a folder with `rows` and return them as stored, so later steps do not recompute them."""
     write_folder(rows, path, file_format, partition_by)
     return read_folder(rows.sparkSession, path, file_format, rows.schema)
+
+
+def export_in_order(rows: DataFrame, path: str, position: str, files_per_folder: int = 10_000) -> DataFrame:
+    """`export` rows that are range-partitioned by `position` to Parquet files whose paths sort in that order.
+
+    Spark pads file numbers to five digits only. So the files go into numbered folders, in each of which all
+    numbers are equally long as long as `files_per_folder` is a power of ten up to 100,000.
+    """
+    folder = F.lpad(F.floor(F.spark_partition_id() / files_per_folder).cast("string"), 9, "0")
+    placed = rows.withColumn("range", folder).sortWithinPartitions("range", position)
+    placed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="range")
+    return read_folder(rows.sparkSession, path, "parquet", rows.schema)

@@ -28,6 +28,28 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a file into a folder, unless an earlier call already has. Nothing is overwritten."""
+    file_system, source = hadoop_path(spark, file)
+    _, target = hadoop_path(spark, f"{folder}/{source.getName()}")
+    if not file_system.exists(target):
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(source, target):
+            raise OSError(f"{file} could not be moved to {folder}")
+
+
+def folders_with(spark: SparkSession, root: str, entry: str) -> list[str]:
+    """The names of the folders directly under `root` that hold a file or folder called `entry`."""
+    file_system, pattern = hadoop_path(spark, f"{root}/*/{entry}")
+    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as an absolute path with its scheme."""
     file_system, path = hadoop_path(spark, location)
@@ -61,6 +83,11 @@ class Ledger:
         finally:
             stream.close()
 
+    def latest(self) -> Any:
+        """The content of the last entry by name, or None."""
+        names = self.names()
+        return self.read(names[-1]) if names else None
+
     def record(self, name: str, content: Any = True) -> None:
         """Add an entry. It is written under a draft name first, so it appears whole or not at all."""
         file_system, path = hadoop_path(self.spark, self._file(name))

@@ -1,10 +1,12 @@
 """Apache Iceberg tables, for sessions that have its runtime, its SQL extensions and a catalog set up."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillworks.sources.catalog import Table
-from tillworks.sources.quoting import sql_name, sql_text
+from tillworks.sources.quoting import sql_name, sql_pairs, sql_text
 
 
 class IcebergTable(Table):
@@ -25,8 +27,11 @@ class IcebergTable(Table):
     def append(self, rows: DataFrame) -> None:
         rows.writeTo(self.name).append()
 
-    def adopt_files(self) -> None:
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {sql_pairs(properties)}")
+
+    def adopt_files(self, folder: str | None = None) -> None:
         catalog = self.name.partition(".")[0]
-        files = f"{sql_name(self.layout.file_format)}.{sql_name(self.location)}"
+        files = f"{sql_name(self.layout.file_format)}.{sql_name(folder or self.location)}"
         arguments = f"table => {sql_text(self.name)}, source_table => {sql_text(files)}"
         self.spark.sql(f"CALL {catalog}.system.add_files({arguments})")

@@ -1,68 +1,112 @@
-"""Catalog tables with one row per key, which batches of changes are merged into."""
+"""Tables with one row per key, which batches of changes are merged into at the cost of the batch."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillworks.sources.catalog import Layout
-from tillworks.sources.files import cluster_for_write
-from tillworks.sources.warehouse import Warehouse, materialized
+from tillworks.sources.filesystem import Ledger, folders_with, hadoop_path, size_in_bytes
+from tillworks.sources.literals import literal_table
+from tillworks.sources.quoting import sql_name
+from tillworks.sources.warehouse import Warehouse
 
-_SHARD = "key_shard"
-_SHARDS_PROPERTY = "tillworks.key_shards"
+_VERSIONS = "_versions"
 
 
 class KeyedTable:
-    """A Parquet table partitioned by a hash of its key, so that a merge rewrites only the shards it hits.
+    """A Parquet folder of rows and one more for each batch of changes, read by name as the latest row per key.
 
-    A merge that stops midway leaves every shard either as it was or fully merged. Null is a key like any
-    other. There must be one writer at a time.
+    A batch counts once it is noted in the ledger, so a stop loses no row and the catalog can be rebuilt from storage.
+    After `fold_after` batches they are merged into one, or into the rows if they have reached half their size.
+    Null is a key like any other. There must be one writer at a time.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], fold_after: int = 16):
         self.keys = list(keys)
-        self.table = warehouse.table(name, Layout(partition_by=(_SHARD,)))
-
-    def create(self, schema: StructType, shards: int | None = None) -> None:
-        """Create or replace the table, empty, with one shard per core unless `shards` is given."""
-        shards = shards or self.table.spark.sparkContext.defaultParallelism
-        self.table.create(StructType([*schema, StructField(_SHARD, IntegerType())]), replace=True)
-        self.table.set_properties({_SHARDS_PROPERTY: str(shards)})
-
-    def load(self, rows: DataFrame, shards: int | None = None) -> None:
+        self.name = warehouse.table(name).name
+        self.location = warehouse.path(name)
+        self._spark = warehouse.spark
+        self._fold_after = fold_after
+        self._versions = Ledger(self._spark, f"{self.location}/{_VERSIONS}")
+        self._written: set[str] = set()
+
+    @classmethod
+    def restore_all(cls, warehouse: Warehouse) -> None:
+        """Enter the keyed tables that earlier runs stored in a warehouse into the catalog."""
+        for name in folders_with(warehouse.spark, warehouse.path(), _VERSIONS):
+            cls(warehouse, name, Ledger(warehouse.spark, warehouse.path(name, _VERSIONS)).latest()["keys"]).read()
+
+    def exists(self) -> bool:
+        """Whether the table is stored, whatever the catalog knows."""
+        return bool(self._versions.names())
+
+    def create(self, schema: StructType) -> None:
+        """Create or replace the table, empty."""
+        self.load(literal_table(self._spark, [], schema))
+
+    def load(self, rows: DataFrame) -> None:
         """Create or replace the table with `rows` as its content."""
-        self.create(rows.schema, shards)
-        self._swap(rows, self._shard(), touched=())
+        number = len(self._versions.names())
+        shape = {"keys": self.keys, "columns": rows.columns}
+        self._commit({"number": number, **shape, "rows": self._write(rows), "changes": []})
 
     def read(self) -> DataFrame:
-        """The present rows."""
-        return self.table.read().drop(_SHARD)
+        """The present rows, read by name."""
+        self._publish(self._versions.latest())
+        return self._spark.table(self.name)
 
     def upsert(self, changes: DataFrame, is_delete: Column | None = None) -> None:
         """Insert or replace the row of each key in `changes`, or remove it where `is_delete` holds."""
-
-        def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            new_rows = changes if is_delete is None else changes.where(~is_delete)
-            same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-            return stored.join(changes, same_key, "anti").unionByName(new_rows.select(*stored.columns))
-
-        self.merge(changes, replace_rows)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the shards that `changes` hit by `combine(their rows, changes)`."""
-        shard = self._shard()
-        with materialized(changes) as fixed:
-            touched = sorted(fixed.agg(F.collect_set(shard)).first()[0])
-            if touched:
-                stored = self.table.read().where(F.col(_SHARD).isin(touched)).drop(_SHARD)
-                self._swap(combine(stored, fixed), shard, touched)
-
-    def _shard(self) -> Column:
-        shards = int(self.table.properties()[_SHARDS_PROPERTY])
-        return F.pmod(F.xxhash64(*self.keys), F.lit(shards)).cast("int")
-
-    def _swap(self, rows: DataFrame, shard: Column, touched: Sequence[int]) -> None:
-        sharded = cluster_for_write(rows, [shard]).withColumn(_SHARD, shard)
-        self.table.swap_partitions(sharded, drop_if_empty=[f"{_SHARD}={number}" for number in touched])
+        version = self._versions.latest()
+        number = version["number"] + 1
+        deleted = F.lit(False) if is_delete is None else is_delete
+        batch = changes.select(*version["columns"], deleted.alias("_deleted"), F.lit(number).alias("_batch"))
+        version |= {"number": number, "changes": [*version["changes"], self._write(batch)]}
+        self._commit(version)
+        if len(version["changes"]) >= self._fold_after:
+            self._fold(version)
+
+    def _fold(self, version: dict) -> None:
+        """Merge the batches, and remove what this writer itself made and an earlier fold already superseded."""
+        folders = [version["rows"], *version["changes"]]
+        for superseded in self._written - set(folders):
+            file_system, path = hadoop_path(self._spark, f"{self.location}/{superseded}")
+            file_system.delete(path, True)
+            self._written.remove(superseded)
+        rows_size, *change_sizes = (size_in_bytes(self._spark, f"{self.location}/{folder}") for folder in folders)
+        if 2 * sum(change_sizes) >= rows_size:
+            self.load(self.read())
+        else:
+            merged = self._write(self._spark.sql(self._latest_changes(version)))
+            self._commit(version | {"number": version["number"] + 1, "changes": [merged]})
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.location}/{folder}")
+        self._written.add(folder)
+        return folder
+
+    def _commit(self, version: dict) -> None:
+        self._versions.record(f"{version['number']:012d}", version)
+        self._publish(version)
+
+    def _publish(self, version: dict) -> None:
+        """Only the changed keys are ranked; the stored rows just lose those keys."""
+        columns = ", ".join(map(sql_name, version["columns"]))
+        query = f"SELECT {columns} FROM {self._files([version['rows']])} stored"
+        if version["changes"]:
+            same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in map(sql_name, self.keys))
+            query += (
+                f" ANTI JOIN {self._files(version['changes'])} changed ON {same_key}"
+                f" UNION ALL SELECT {columns} FROM ({self._latest_changes(version)}) WHERE NOT _deleted"
+            )
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def _latest_changes(self, version: dict) -> str:
+        age = f"row_number() OVER (PARTITION BY {', '.join(map(sql_name, self.keys))} ORDER BY _batch DESC) AS _age"
+        return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} FROM {self._files(version['changes'])}) WHERE _age = 1"
+
+    def _files(self, folders: Sequence[str]) -> str:
+        return "parquet." + sql_name(f"{self.location}/{{{','.join(folders)}}}")

@@ -1,6 +1,7 @@
 """Quoting for the names and values that go into Spark SQL statements."""
 
 import re
+from collections.abc import Mapping
 
 
 def sql_name(name: str) -> str:
@@ -11,3 +12,8 @@ def sql_name(name: str) -> str:
 def sql_text(text: str) -> str:
     """A text as a string literal, safe also from Spark's substitution of ${variables}."""
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def sql_pairs(values: Mapping[str, str]) -> str:
+    """Keys and values as the bracketed list that OPTIONS and TBLPROPERTIES take."""
+    return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items()) + ")"

@@ -9,8 +9,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.catalog import Layout, Table
-from tillworks.sources.filesystem import hadoop_path, qualified
+from tillworks.session import is_local
+from tillworks.sources.catalog import DEFINITION_FOLDER, Layout, Table
+from tillworks.sources.filesystem import folders_with, hadoop_path, qualified
 from tillworks.sources.quoting import sql_text
 
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillworks-")
     if not context.getCheckpointDir():
@@ -98,3 +99,8 @@ class Warehouse:
         """A handle on the table of that name. The namespace is created if it is missing."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {sql_text(self.path())}")
         return Table(self.spark, f"{self.namespace}.{name}", self.path(name), layout)
+
+    def restore_tables(self) -> None:
+        """Enter the tables that earlier runs stored here into a catalog that has forgotten them."""
+        for table in map(self.table, folders_with(self.spark, self.path(), DEFINITION_FOLDER)):
+            Table.restored(self.spark, table.name, table.location)

@@ -19,7 +19,7 @@ class TableChanges(StreamJob):
     settings = LARGE_STATE
 
     def __init__(self, warehouse: Warehouse, table: KeyedTable):
-        self.name = f"changes_to_{table.table.name}"
+        self.name = f"changes_to_{table.name}"
         super().__init__(warehouse)
         self._table = table
 

@@ -10,7 +10,7 @@ from tillworks.plans.sales_outputs import COLOR_SPEND
 from tillworks.sales.cleaning import CLEAN_SCHEMA, clean_lines
 from tillworks.sales.customers import largest_purchase
 from tillworks.sales.reports import daily_totals
-from tillworks.sources.files import read_folder
+from tillworks.sources.files import cluster_for_write, read_folder
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
 
@@ -21,7 +21,8 @@ class CleanLines(StreamJob):
     name = "clean_lines"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return clean_lines(stream).writeStream.format("parquet").partitionBy(*DAY_COLUMNS).option("path", self.folder)
+        by_day = cluster_for_write(clean_lines(stream), [F.col(name) for name in DAY_COLUMNS])
+        return by_day.writeStream.format("parquet").partitionBy(*DAY_COLUMNS).option("path", self.folder)
 
     def result(self) -> DataFrame:
         return read_folder(self.spark, self.folder, "parquet", CLEAN_SCHEMA)
@@ -65,13 +66,12 @@ class _UpsertedAggregate(StreamJob):
     """An aggregate whose changed rows are upserted into a keyed table after each batch."""
 
     key: str
-    shards: int | None = None
 
     def upserts(self, aggregate: DataFrame) -> DataStreamWriter:
         """The sink for the streaming `aggregate`."""
         table = self._table()
         if not self.has_progress():
-            table.create(aggregate.schema, self.shards)
+            table.create(aggregate.schema)
         return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
 
     def result(self) -> DataFrame:
@@ -86,7 +86,6 @@ class DailyTotals(_UpsertedAggregate):
 
     name = "daily_totals"
     key = "invoice_date"
-    shards = 1
     settings = SMALL_STATE
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
