@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import plan_text
-from tillworks.queries import exploration, identity, sales_analysis
+from tests.support import largest_task_share, plan_text
+from tillworks.queries import exploration, identity, sales_analysis, tables
+from tillworks.sources.files import export_in_order
 
-LAZY_JOBS = [
+JOBS = [
     sales_analysis.customer_running_max,
     sales_analysis.customer_top_purchases,
     sales_analysis.customer_peak_spend_day,
@@ -17,16 +19,72 @@ LAZY_JOBS = [
     sales_analysis.invoice_totals,
     sales_analysis.products_bought_together,
     identity.union_matches,
+    identity.identity_clusters,
     identity.match_rate_by_state,
     identity.match_name_fuzzy,
     identity.approx_similar_identities,
 ]
 
 
-@pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
-def test_no_nested_loop_single_partition_or_row_wise_python(spark, awkward_data, job):
-    plan = plan_text(job(spark, awkward_data))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """The plans of a job's result and of everything that it checkpointed or stored on the way."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **keywords):
+            plans.append(plan_text(rows_of(self)))
+            return original(self, *arguments, **keywords)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda result: "".join([*plans, plan_text(result)])
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_no_nested_loop_single_partition_or_row_wise_python(spark, awkward_data, all_plans, job):
+    plans = all_plans(job(spark, awkward_data))
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Coalesce 1|BatchEvalPython", plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [
+        (sales_analysis.customer_running_max, 2, 7),
+        (sales_analysis.customer_top_purchases, 1, 1),
+        (sales_analysis.approx_frequent_products, 1, 1),
+        (sales_analysis.customer_cohort_retention, 1, 5),
+    ],
+)
+def test_passes_over_the_lines(spark, awkward_data, all_plans, configure, job, scans, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = all_plans(job(spark, awkward_data))
+    assert plans.count("FileScan") == scans and plans.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
+    plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("sizes", [(50, 4_000), (4_000, 50)])
+def test_a_filler_on_either_side_spreads_over_tasks(spark, tmp_path, warehouse, sizes):
+    # The email and the name are made up for the test.
+    record = "string(id) id", "'' phone_number", "'Kim' name", "'' address", "'none@mail.example' email"
+    for dataset, size, columns in [
+        ("consumer_identities", sizes[0], record),
+        ("partner_identities", sizes[1], record),
+        ("staff_members", sizes[0], ("id", "'Kim' name", "id age")),
+        ("staff_departments", sizes[1], ("'Kim' name", "string(id) department")),
+    ]:
+        spark.range(size, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/{dataset}.parquet")
+    assert largest_task_share(identity.match_email(spark, str(tmp_path)), expected_rows=200_000) < 0.5
+    files = tables.join_export(spark, str(tmp_path), warehouse).groupBy("_metadata.file_name").count().collect()
+    assert sum(rows for _, rows in files) == 200_000 > 2 * max(rows for _, rows in files)
 
 
 def test_filters_and_projections_reach_the_scan(spark, awkward_data, configure):
@@ -47,3 +105,10 @@ def test_sorted_lines_fill_several_files_in_name_order(spark, awkward_data, ware
     files = sorted(Path(warehouse.root).rglob("part-*"))
     assert len(files) > 1
     assert [place for file in files for place in pq.read_table(file)["row_position"].to_pylist()] == list(range(count))
+
+
+def test_an_ordered_export_keeps_its_order_across_folders(spark, tmp_path):
+    export_in_order(spark.range(100, numPartitions=25), str(tmp_path / "out"), "id", files_per_folder=10)
+    files = sorted(tmp_path.rglob("part-*"))
+    assert len({file.parent for file in files}) == 3
+    assert [place for file in files for place in pq.read_table(file)["id"].to_pylist()] == list(range(100))

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, bag, fail_on_call, invoice_lines
 from tillworks import Database
-from tillworks.plans.sales_outputs import JsonExport
+from tillworks.plans.sales_outputs import DAILY_TABLE, JsonExport
 from tillworks.queries import identity_sql, sales_etl_sql, tables_sql
 from tillworks.queries.inputs import read_lines, read_parties
+from tillworks.sales.reports import daily_totals
 from tillworks.sources.files import read_dataset
 from tillworks.sources.invoice_csv import restore_invoice_files, stream_invoice_csv
 from tillworks.sources.keyed_table import KeyedTable
@@ -30,13 +31,18 @@ def deliver(job, rows):
 
 @pytest.fixture
 def feed(monkeypatch):
-    """Feeds a job two batches. The second fails just after its sink has stored it, and is run again."""
+    """Feeds a job two batches. The second fails just after its sink has stored it, and is run again.
+
+    The catalog forgets its tables in between, as it does when a process without a metastore ends.
+    """
 
     def run(job, rows, *sink):
         deliver(job, rows.where("pmod(hash(_metadata.row_index), 2) = 0"))
         fail_on_call(monkeypatch, *sink, when=lambda *_: True, after=True)
         with pytest.raises(StreamingQueryException, match="Outage"):
             deliver(job, rows.where("pmod(hash(_metadata.row_index), 2) = 1"))
+        for name in ("daily_totals", "users"):
+            job.spark.sql(f"DROP VIEW IF EXISTS {job.warehouse.table(name).name}")
         deliver(job, rows.limit(0))
         return job.result()
 
@@ -122,10 +128,11 @@ def test_days_close_once_and_later_lines_are_set_aside(spark, warehouse, databas
         fields = ({"invoicedate": day and datetime(2024, 1, day), "quantity": items} for day, items in rows)
         return invoice_lines(spark, *({**line, "unitprice": "2"} for line in fields))
 
-    job = DayClosing(warehouse, database, lateness=timedelta(days=1))
+    job = DayClosing(warehouse, database, lateness=timedelta(days=1), quorum=1)
+    database.append(daily_totals(lines((2, 7))), DAILY_TABLE)
     deliver(job, lines((None, 1000)))
     deliver(job, lines((1, 1), (2, 10), (3, 100)))
-    fail_on_call(monkeypatch, Database, "upsert", lambda *_: True, after=True)
+    fail_on_call(monkeypatch, Database, "append_once", lambda *_: True, after=True)
     with pytest.raises(StreamingQueryException, match="Outage"):
         deliver(job, lines((1, 2), (2, 20), (4, 5)))
     deliver(job, lines((2, 40)))
@@ -135,3 +142,16 @@ def test_days_close_once_and_later_lines_are_set_aside(spark, warehouse, databas
     assert bag(job.result()) == Counter(
         (status, day and date(2024, 1, day), items, 2.0 * items) for status, day, items in expected
     )
+    booked = database.read(spark, DAILY_TABLE).selectExpr("day(invoice_date)", "items_sold")
+    assert bag(booked) == Counter([(1, 1), (2, 30), (2, 7)])
+
+
+def test_wrong_clocks_do_not_close_the_books(spark, warehouse, database):
+    def lines(moment, count):
+        return [{"invoicedate": moment, "quantity": 1}] * count
+
+    today, future = datetime(2024, 1, 5), datetime(2042, 1, 5)
+    job = DayClosing(warehouse, database)
+    for batch in (lines(future, 1), lines(today, 500) + lines(future, 6), lines(today, 10)):
+        deliver(job, invoice_lines(spark, *batch))
+    assert bag(job.result()) == Counter([("open", today.date(), 510, None), ("open", future.date(), 7, None)])

@@ -9,8 +9,8 @@ from tillworks.functions.columns import ColumnOrName
 
 DAY_COLUMNS = ("invoiceyear", "invoicemonth", "invoiceday")
 
-# A full date must lead: Spark's cast alone would read a stray quantity such as 1440 as a year.
-_ISO_DATE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# ISO 8601: a date, perhaps with a time and a numeric offset. Spark's cast alone also takes '1440' and '2024-1-5 8'.
+ISO_PATTERN = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)?"
 
 
 def calendar_parts(moment: ColumnOrName) -> dict[str, Column]:
@@ -35,7 +35,7 @@ def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     Other forms and impossible dates give null.
     """
     if not formats:
-        return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
+        return F.when(text.rlike(rf"\A{ISO_PATTERN}\z"), text.try_cast("timestamp_ntz"))
     # Only the zoned parser has a forgiving form, so the text is read as UTC and counted from the epoch.
     in_utc = F.concat(text, F.lit("|Z"))
     instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form}'|'X")) for form in formats))

@@ -18,12 +18,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of a JSON object's top-level fields as text, from one parse; null if it is no JSON object.
 
-    Spark's parser ignores junk after an object. So the text is read as the first of exactly two elements
-    of an array, which only a single, complete value can be.
+    Spark's parser ignores junk after a value. So the text is read as the first of exactly two elements of an
+    array, which only a single, complete value can be. The second holds the text's hash, so the text cannot forge it.
     """
     schema = "array<struct<" + ", ".join(f"{name}: string" for name in names) + ">>"
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), schema, _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda elements: F.when(F.size(elements) == 2, elements[0]))[0]
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{names[0]}":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, schema, _STRICT_JSON)
+
+    def first_if_sealed(elements: Column) -> Column:
+        return F.when((F.size(elements) == 2) & (F.get(elements, 1)[names[0]] == seal), elements[0])
+
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def fold(text: ColumnOrName) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_timestamp
+from tillworks.functions.money import NUMBER_PATTERN
 
 # The columns in file order. The price stays text, as delivered; `money.price` reads it.
 INVOICE_COLUMNS = {
@@ -25,7 +26,7 @@ INVOICE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in INVOICE_
 TEXT_SCHEMA = ", ".join(f"{name} string" for name in INVOICE_COLUMNS)
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER_OR_NAN = r"\A *(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN) *\z"
+_NUMBER_OR_NAN = rf"\A *(?:{NUMBER_PATTERN}|NaN) *\z"
 
 
 def typed_fields(timestamp_formats: Sequence[str] = ()) -> dict[str, Column]:

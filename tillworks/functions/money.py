@@ -1,24 +1,68 @@
-"""Prices and amounts. They are summed as decimals, so totals do not depend on how rows are partitioned."""
+"""Prices and amounts. They are summed as decimals, so totals do not depend on how rows are partitioned.
 
-from pyspark.sql import Column
+A sum of money is a struct (oversized, exact). `exact` holds every price that fits a decimal; the rare finite price that
+does not is carried beside it as a double. Such sums sort by value, and `as_number` makes one number of them.
+"""
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
 
 # The widest decimal whose product with a 32-bit quantity still keeps all six places.
 PRICE_TYPE = "decimal(27,6)"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def is_price(text: ColumnOrName = "unitprice") -> Column:
+    """Whether a text is a finite number in ASCII digits, perhaps between spaces; '2,50' and '$2' are not."""
+    return F.regexp_like(text, F.lit(rf"\A *{NUMBER_PATTERN} *\z")) & (F.abs(_as_double(text)) < float("inf"))
 
 
 def price(text: ColumnOrName = "unitprice") -> Column:
-    """A price text as an exact number; null for anything that is no finite number, like '2,50' or '$2'."""
-    return F.trim(text).try_cast(PRICE_TYPE)
+    """A price text as an exact number; null if it is no price, and 0 if it is oversized."""
+    return F.when(is_price(text), F.coalesce(_as_decimal(text), F.lit(0)))
+
+
+def total_price(unit_price: ColumnOrName = "unitprice") -> Column:
+    """Aggregate: the plain sum of the prices, as money."""
+    return _total(unit_price, F.lit(1))
+
+
+def total_amount(unit_price: ColumnOrName = "unitprice", quantity: ColumnOrName = "quantity") -> Column:
+    """Aggregate: the sum of price times quantity, as money. A missing quantity counts as 0."""
+    return _total(unit_price, F.coalesce(quantity, F.lit(0)))
+
+
+def total_money(name: str, window: WindowSpec | None = None) -> Column:
+    """The sum of a column of money: an aggregate, or over `window`."""
+    sums = {part: F.sum(f"{name}.{part}") for part in ("oversized", "exact")}
+    return F.struct(*((total.over(window) if window else total).alias(part) for part, total in sums.items()))
 
 
-def line_amount(unit_price: ColumnOrName = "unitprice", quantity: ColumnOrName = "quantity") -> Column:
-    """Price times quantity. A missing quantity counts as 0; a line without a price has no amount."""
-    return price(unit_price) * F.coalesce(quantity, F.lit(0))
+def as_number(money: Column) -> Column:
+    """Money as a double; null if none of its lines had a price."""
+    return money["exact"].cast("double") + money["oversized"]
+
+
+def or_zero(money: Column) -> Column:
+    """Money that is 0 if none of its lines had a price."""
+    return money.withField("exact", F.coalesce(money["exact"], F.lit(0)))
 
 
 def total_items(quantity: ColumnOrName = "quantity") -> Column:
     """Aggregate: the net number of units, in which returns offset sales."""
     return F.coalesce(F.sum(quantity), F.lit(0))
+
+
+def _total(text: ColumnOrName, factor: Column) -> Column:
+    oversized = F.when(_as_decimal(text).isNull() & is_price(text), _as_double(text) * factor).otherwise(0.0)
+    return F.struct(F.sum(oversized).alias("oversized"), F.sum(price(text) * factor).alias("exact"))
+
+
+def _as_decimal(text: ColumnOrName) -> Column:
+    return F.trim(text).try_cast(PRICE_TYPE)
+
+
+def _as_double(text: ColumnOrName) -> Column:
+    return F.trim(text).try_cast("double")

@@ -10,7 +10,7 @@ from tillworks.operators.ordering import top_rows
 from tillworks.queries.inputs import read_lines
 from tillworks.sales.cleaning import clean_lines, list_newest_first, spot_check
 from tillworks.sources import synthetic
-from tillworks.sources.files import export, read_dataset
+from tillworks.sources.files import export, export_in_order, read_dataset
 from tillworks.sources.literals import lookup_table
 from tillworks.sources.warehouse import Warehouse
 
@@ -48,7 +48,8 @@ def top_k(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All clean lines numbered newest day first, exported to files whose name order is that order."""
     listing = list_newest_first(clean_lines(read_lines(spark, data_dir)))
-    return export(listing, (warehouse or Warehouse.fresh(spark, "sorted")).path("sorted_lines"), "parquet")
+    folder = (warehouse or Warehouse.fresh(spark, "sorted")).path("sorted_lines")
+    return export_in_order(listing, folder, "row_position")
 
 
 def rows_at_positions(spark: SparkSession, data_dir: str, positions: Sequence[int] = (1, 5, 20)) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the jobs in `sales_etl` return, stated plainly in DuckDB SQL for the tests."""
 
+from tillworks.functions.dates import ISO_PATTERN
+from tillworks.functions.money import NUMBER_PATTERN
+
 _QUOTED = r'"(?:[^"\\]|\\.)*"'
 
 _SPLIT_LINES = rf"""
@@ -17,7 +20,7 @@ SELECT *,
     field[2] AS stockcode,
     field[3] AS description,
     CASE WHEN regexp_full_match(field[4], '[+-]?\d+') THEN try_cast(field[4] AS INTEGER) END AS quantity,
-    CASE WHEN regexp_matches(field[5], '^\d{{4}}-') AND field[5] NOT LIKE '0000%'
+    CASE WHEN regexp_full_match(field[5], '{ISO_PATTERN}') AND field[5] NOT LIKE '0000%'
          THEN try_cast(field[5] AS TIMESTAMP) END AS invoicedate,
     field[6] AS unitprice,
     try_cast(field[7] AS DOUBLE) AS customerid,
@@ -35,7 +38,9 @@ SELECT coalesce(invoiceno, 0) AS invoiceno, coalesce(stockcode, 'NOVALUE') AS st
 FROM {lines}
 """
 
-PRICE = "try_cast(trim(unitprice) AS DECIMAL(27, 6))"
+_IS_PRICE = f"(regexp_full_match(unitprice, ' *{NUMBER_PATTERN} *') AND isfinite(try_cast(unitprice AS DOUBLE)))"
+# The sums below hold only for prices that fit this decimal; larger ones are tested by hand.
+PRICE = f"(CASE WHEN {_IS_PRICE} THEN try_cast(trim(unitprice) AS DECIMAL(27, 6)) END)"
 
 _DAILY = f"""
 SELECT invoicedate::DATE AS invoice_date, sum(quantity)::BIGINT AS items_sold,
@@ -61,7 +66,7 @@ SELECT file_name, line_no, line_text,
         CASE WHEN field[1] IS NOT NULL AND invoiceno IS NULL THEN 'invoiceno' END,
         CASE WHEN field[4] IS NOT NULL AND quantity IS NULL THEN 'quantity' END,
         CASE WHEN field[5] IS NOT NULL AND invoicedate IS NULL THEN 'invoicedate' END,
-        CASE WHEN field[6] IS NOT NULL AND {PRICE} IS NULL THEN 'unitprice' END,
+        CASE WHEN field[6] IS NOT NULL AND {_IS_PRICE} IS NOT TRUE THEN 'unitprice' END,
         CASE WHEN field[7] IS NOT NULL AND customerid IS NULL THEN 'customerid' END) END AS faults
 FROM ({_TYPED_LINES}) WHERE faults <> ''
 """

@@ -9,7 +9,7 @@ from tillworks.functions.colors import BASIC_PALETTE, color_anywhere, color_word
 from tillworks.functions.columns import ratio
 from tillworks.functions.dates import DAY_COLUMNS, calendar_parts, month_start
 from tillworks.functions.invoice_fields import has_customer, is_dated
-from tillworks.functions.money import line_amount, price, total_items
+from tillworks.functions.money import as_number, or_zero, total_amount, total_items, total_money, total_price
 from tillworks.sales.cleaning import country, invoice_date
 
 
@@ -25,7 +25,7 @@ def color_spend(lines: DataFrame, palette: Sequence[str] = BASIC_PALETTE) -> Dat
     """Per country and colour: net units, the plain sum of unit prices, and their ratio. Works on streams."""
     return (
         lines.groupBy(country(), color_anywhere("description", palette).alias("product_color"))
-        .agg(total_items().alias("total_quantity"), F.sum(price()).cast("double").alias("total_price"))
+        .agg(total_items().alias("total_quantity"), as_number(total_price()).alias("total_price"))
         .withColumn("avg_spent", ratio("total_price", "total_quantity"))
     )
 
@@ -52,7 +52,7 @@ def calendar_totals(lines: DataFrame) -> DataFrame:
     days = (
         lines.where(is_dated())
         .groupBy(invoice_date())
-        .agg(F.count("*").alias("line_count"), _items_sold(), F.sum(line_amount()).alias("revenue"))
+        .agg(F.count("*").alias("line_count"), _items_sold(), total_amount().alias("revenue"))
         .withColumns(calendar_parts("invoice_date"))
     )
     level = F.get(F.lit(["day", "month", "year", "all"]), F.bit_count(F.grouping_id()))
@@ -62,7 +62,7 @@ def calendar_totals(lines: DataFrame) -> DataFrame:
             level.alias("period_level"),
             F.sum("line_count").alias("line_count"),
             F.sum("items_sold").alias("items_sold"),
-            F.sum("revenue").cast("double").alias("revenue"),
+            as_number(total_money("revenue")).alias("revenue"),
         )
         .select("period_level", *DAY_COLUMNS, "line_count", "items_sold", "revenue")
     )
@@ -73,15 +73,15 @@ def revenue_trend(lines: DataFrame) -> DataFrame:
     days = (
         lines.where(is_dated())
         .groupBy(country(), invoice_date())
-        .agg(F.coalesce(F.sum(line_amount()), F.lit(0)).alias("amount"))
+        .agg(or_zero(total_amount()).alias("amount"))
     )
     to_date = Window.partitionBy("country").orderBy(F.unix_date("invoice_date"))
     return days.select(
         "country",
         "invoice_date",
-        F.col("amount").cast("double").alias("revenue"),
-        F.sum("amount").over(to_date.rangeBetween(-6, 0)).cast("double").alias("revenue_7_days"),
-        F.sum("amount").over(to_date).cast("double").alias("revenue_to_date"),
+        as_number(F.col("amount")).alias("revenue"),
+        as_number(total_money("amount", to_date.rangeBetween(-6, 0))).alias("revenue_7_days"),
+        as_number(total_money("amount", to_date)).alias("revenue_to_date"),
     )
 
 
@@ -90,4 +90,4 @@ def _items_sold() -> Column:
 
 
 def _revenue() -> Column:
-    return F.sum(line_amount()).cast("double")
+    return as_number(total_amount())
