@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, duck, invoice_lines, sql_rows
-from tillworks.models import forecast, match_scoring, segments
+from tillworks.identity.records import both_parties
+from tillworks.models import forecast, match_scoring, match_weights, segments
 from tillworks.queries import learning
 from tillworks.queries.inputs import read_lines, read_records
 from tillworks.queries.sales_analysis_sql import KNOWN_CUSTOMER
@@ -72,6 +73,12 @@ def test_weights_learned_without_labels_agree_with_the_clerks(spark, sample_data
     assert weights["email"].agreement_weight > weights["zip"].agreement_weight
 
 
+def test_fillers_on_a_third_of_the_records_make_no_candidates(spark, sample_data):
+    parties = [read_dataset(spark, sample_data, f"{party}_signups") for party in ("consumer", "partner")]
+    _, weighed = match_weights.weigh_candidates(both_parties(*parties))
+    assert 0 < weighed.count() < 2 * parties[0].count()
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_weights_stay_finite_on_odd_records(spark, request, data):
     rows = learning.unsupervised_match_weights(spark, request.getfixturevalue(data)).toPandas()
@@ -110,6 +117,12 @@ def test_segments_are_tight_when_only_units_vary_or_most_customers_are_equal(spa
     assert_tight(segments.fit_segments(habits).assign(habits))
 
 
+def test_segments_that_have_not_settled_are_an_error(spark):
+    habits = spark.range(50).selectExpr("id customerid", "0 recency_days", "1 active_days", "id units")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.fit_segments(habits, max_steps=1)
+
+
 @pytest.mark.parametrize("customers", [0, 1, 3])
 def test_too_few_or_equal_customers_share_a_segment(spark, warehouse, customers):
     purchase = {"quantity": 1, "invoicedate": datetime(2024, 1, 1)}
@@ -118,7 +131,7 @@ def test_too_few_or_equal_customers_share_a_segment(spark, warehouse, customers)
     assert bag(found) == Counter([(0, 1, 1, 0)] * customers)
 
 
-def test_the_forecast_is_no_worse_than_weekday_means(spark, sample_data):
+def test_the_forecast_is_the_mean_of_the_weekday(spark, sample_data):
     totals = """SELECT coalesce(country, 'NOVALUE') AS country, invoicedate::DATE AS invoice_date,
         sum(quantity)::DOUBLE AS sold FROM invoice_lines WHERE invoicedate IS NOT NULL GROUP BY 1, 2"""
     sold = duck(sample_data).execute(totals).df().pivot(index="invoice_date", columns="country", values="sold")
@@ -129,8 +142,14 @@ def test_the_forecast_is_no_worse_than_weekday_means(spark, sample_data):
 
     rows = learning.daily_sales_forecast(spark, sample_data).toPandas().pivot(index="invoice_date", columns="country")
     assert (rows.items_sold.to_numpy() == test.to_numpy()).all()
-    ours, plain = (np.linalg.norm(guess.to_numpy() - test.to_numpy()) for guess in (rows.forecast, weekday_means))
-    assert ours <= plain
+    assert rows.forecast.to_numpy() == pytest.approx(weekday_means.to_numpy())
+
+
+def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
+    days = [datetime(2024, 1, 1) + timedelta(days) for days in range(42)]
+    lines = invoice_lines(spark, *({"invoicedate": day, "quantity": 10 * day.isoweekday()} for day in days))
+    rows = forecast.backtest(lines).orderBy("invoice_date").collect()
+    assert [row.forecast for row in rows] == [*range(10, 71, 10)] * 2
 
 
 def test_the_forecast_does_not_see_the_days_it_is_tested_on(spark, any_data):

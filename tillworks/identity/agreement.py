@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import non_empty
 from tillworks.functions.identifiers import alphanumeric, fold, standard_phone, standard_zip
 from tillworks.identity.matching import ID_PAIR
 from tillworks.identity.records import split_parties, with_json_fields
 from tillworks.operators.overlap import shared_tokens
-from tillworks.operators.skew import join_back
+from tillworks.operators.skew import fan_out_join, join_back
 from tillworks.sources.warehouse import materialize
 
 AGREES, UNKNOWN, DIFFERS = 1, 0, -1
@@ -22,13 +23,17 @@ COARSE_TRAITS = ("mailbox", "first_sound", "first_initial", "last_sound", "eithe
 def id_traits(records: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Rows (party, id, trait, value) of `both_parties`: `trait` is a place in `traits`, and `value` a hash."""
     values = _trait_values()
-    return materialize(
-        with_json_fields(records.distinct())
-        .withColumns({name: _letters(name) for name in ("first_name", "last_name")})
-        .select("party", "id", F.posexplode(F.array(*(values[name] for name in traits))).alias("trait", "value"))
-        .where("value != ''")
-        .withColumn("value", F.xxhash64("value"))
-    )
+    return materialize(_hashed(records, [values[name] for name in traits]))
+
+
+def agreeing_pairs(records: DataFrame, combinations: Sequence[Sequence[str]]) -> DataFrame:
+    """The distinct id pairs of `both_parties` with records that agree on all traits of one of the combinations."""
+    values = _trait_values()
+    joined = [
+        F.concat(*(F.concat(non_empty(values[name]), F.lit("\x1f")) for name in traits)) for traits in combinations
+    ]
+    consumers, partners = _by_party(materialize(_hashed(records, joined).distinct()))
+    return fan_out_join(consumers, partners, ["value", "trait"]).select(*ID_PAIR).distinct()
 
 
 def with_agreement(pairs: DataFrame, held: DataFrame, traits: Sequence[str]) -> DataFrame:
@@ -36,9 +41,7 @@ def with_agreement(pairs: DataFrame, held: DataFrame, traits: Sequence[str]) ->
 
     It is AGREES if the two ids share a value, UNKNOWN if either has none, and DIFFERS otherwise.
     """
-    consumers, partners = (
-        side.withColumnRenamed("id", name) for side, name in zip(split_parties(held), ID_PAIR, strict=True)
-    )
+    consumers, partners = _by_party(held)
     shared = shared_tokens(pairs.select(*ID_PAIR), consumers, partners, ["trait", "value"])
     compared = pairs
     for name, rows in {"_ours": consumers, "_theirs": partners, "_both": shared}.items():
@@ -53,6 +56,20 @@ def with_agreement(pairs: DataFrame, held: DataFrame, traits: Sequence[str]) ->
     return compared.selectExpr(*pairs.columns, *levels)
 
 
+def _hashed(records: DataFrame, values: Sequence[Column]) -> DataFrame:
+    return (
+        with_json_fields(records.distinct())
+        .withColumns({name: _letters(name) for name in ("first_name", "last_name")})
+        .select("party", "id", F.posexplode(F.array(*values)).alias("trait", "value"))
+        .where("value != ''")
+        .withColumn("value", F.xxhash64("value"))
+    )
+
+
+def _by_party(held: DataFrame) -> list[DataFrame]:
+    return [side.withColumnRenamed("id", name) for side, name in zip(split_parties(held), ID_PAIR, strict=True)]
+
+
 def _letters(name: str) -> Column:
     return F.regexp_replace(F.lower(name), r"\P{L}", "")
 

@@ -13,12 +13,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.identity.agreement import AGREES, DIFFERS, PLAIN_TRAITS, id_traits, with_agreement
+from tillworks.identity.agreement import AGREES, DIFFERS, PLAIN_TRAITS, agreeing_pairs, id_traits, with_agreement
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import materialize
 
 # Where the fit starts for housemates; for one person every chance starts at 0.9.
 _HOUSEMATE_GUESS = {"email": 0.1, "phone": 0.5, "first_name": 0.05, "last_name": 0.7, "street": 0.9, "zip": 0.9}
+_SETTLED = 1e-9
+# Two ids are compared if they agree on all traits of one of these. Emails and phones count only together with
+# part of a name, so a filler that many records share pairs nobody by itself.
+BLOCKING_KEYS = (
+    ("first_name", "last_name"),
+    ("street", "zip"),
+    ("email", "last_name"),
+    ("phone", "last_name"),
+    ("email", "first_name", "zip"),
+    ("phone", "first_name", "zip"),
+)
 
 
 @dataclass(frozen=True)
@@ -63,9 +74,9 @@ class MatchWeights:
         ]
 
 
-def weigh_candidates(records: DataFrame, candidates: DataFrame) -> tuple[MatchWeights, DataFrame]:
-    """Learn weights from `both_parties` and the distinct id pairs that might match, and weigh those pairs."""
-    held = id_traits(records, PLAIN_TRAITS)
+def weigh_candidates(records: DataFrame) -> tuple[MatchWeights, DataFrame]:
+    """Learn weights from the id pairs of `both_parties` that share one of `BLOCKING_KEYS`, and weigh those pairs."""
+    held, candidates = id_traits(records, PLAIN_TRAITS), agreeing_pairs(records, BLOCKING_KEYS)
     compared = materialize(with_agreement(materialize(candidates), held, PLAIN_TRAITS))
     # At most 3^6 rows, however many pairs there are.
     patterns = compared.groupBy(*PLAIN_TRAITS).count().collect()
@@ -85,15 +96,19 @@ def _chance_agreement(held: DataFrame) -> np.ndarray:
     return np.array([chances.get(place, 0.5) for place in range(len(PLAIN_TRAITS))])
 
 
-def _fit(levels: np.ndarray, pairs: np.ndarray, u: np.ndarray, all_pairs: float, steps: int = 200) -> MatchWeights:
-    """Expectation maximization, in which pairs that are no candidates count as strangers."""
+def _fit(
+    levels: np.ndarray, pairs: np.ndarray, u: np.ndarray, all_pairs: float, max_steps: int = 100_000
+) -> MatchWeights:
+    """Expectation maximization until no chance moves. Pairs that are no candidates count as strangers."""
     agrees, differs = levels == AGREES, levels == DIFFERS
     chances = np.array([[0.9] * len(u), [_HOUSEMATE_GUESS[name] for name in PLAIN_TRAITS]])
     shares = np.full(2, (pairs.sum() / 3 + 1) / (all_pairs + 3))
-    for _ in range(steps):
+    for _ in range(max_steps):
         against_strangers = np.exp(agrees @ np.log(chances / u).T + differs @ np.log((1 - chances) / (1 - u)).T)
         odds = against_strangers * shares / (1 - shares.sum())
         expected_pairs = (odds / (1 + odds.sum(axis=1, keepdims=True))).T * pairs
-        chances = (expected_pairs @ agrees + 1) / (expected_pairs @ (agrees | differs) + 2)
+        before, chances = chances, (expected_pairs @ agrees + 1) / (expected_pairs @ (agrees | differs) + 2)
         shares = (expected_pairs.sum(axis=1) + 1) / (all_pairs + 3)
-    return MatchWeights(*chances, u, *shares.tolist())
+        if np.abs(chances - before).max() < _SETTLED:
+            return MatchWeights(*chances, u, *shares.tolist())
+    raise RuntimeError(f"the match weights did not settle in {max_steps} steps")

@@ -23,12 +23,13 @@ def split_purchases(lines: DataFrame, held_out_days: int) -> tuple[DataFrame, Da
     return purchases.where(is_earlier), purchases.where(~is_earlier)
 
 
-def recommend(purchases: DataFrame, offers: int = 10, neighbours: int = 15) -> DataFrame:
+def recommend(purchases: DataFrame, offers: int = 10, neighbours: int | None = 15) -> DataFrame:
     """Each customer's best `offers` among the products in `purchases` that they have not bought.
 
     A product leads to another with the chance of reaching it through a random buyer, so a wholesaler who
     buys everything says little about any one pair. An offer's score sums those chances over the customer's
-    products; popularity breaks ties and fills up short lists.
+    products; popularity breaks ties and fills up short lists. Only the `neighbours` likeliest leads of each product
+    count, or all if that is None: the long tail of weak leads mostly repeats popularity.
     """
     bought = materialize(purchases.selectExpr("customerid AS basket", "stockcode AS item").distinct())
     products = with_positions(bought.groupBy("item").count(), [F.desc("count"), "item"], "place")

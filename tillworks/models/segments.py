@@ -91,7 +91,7 @@ def fit_segments(habits: DataFrame, segments: int = 5, tolerance: float = 0.02,
         distance, *spare = ordered.agg(farthest).first()[0] if len(centres) < len(model.centres) else [0.0]
         earlier = model if distance < 1e-12 else None
         model = replace(model, centres=[centres.get(segment, spare) for segment in range(len(model.centres))])
-    return model
+    raise RuntimeError(f"the segments did not settle in {max_steps} steps")
 
 
 def segment_customers(lines: DataFrame, model_path: str, segments: int = 5) -> DataFrame:

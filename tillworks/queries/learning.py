@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.identity.matching import ID_PAIR, Matcher
 from tillworks.identity.records import both_parties
 from tillworks.models import forecast, match_scoring, match_weights, recommendations, segments
-from tillworks.queries.inputs import read_lines, read_parties
+from tillworks.queries.inputs import read_lines, read_parties, read_records
 from tillworks.sources.files import read_dataset, write_folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -18,13 +17,11 @@ def learned_match_scoring(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def unsupervised_match_weights(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every id pair that some rule matches, with the evidence of each identifier, learned without labels.
+    """Every candidate id pair with the evidence of each identifier, learned without labels.
 
     The table of learned weights is stored as `match_weights`.
     """
-    parties = read_parties(spark, data_dir)
-    candidates = Matcher.of(*parties, symmetric=True).hits().select(*ID_PAIR).distinct()
-    weights, weighed = match_weights.weigh_candidates(both_parties(*parties), candidates)
+    weights, weighed = match_weights.weigh_candidates(read_records(spark, data_dir))
     folder = (warehouse or Warehouse.fresh(spark, "match_weights")).path("match_weights")
     write_folder(weights.table(spark), folder, "parquet")
     return weighed
@@ -41,7 +38,12 @@ def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(read_lines(spark, data_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, held_out_days: int = 28) -> DataFrame:
-    """Ten new products per known customer. The last days are left out, so that they can test the offers."""
+def product_recommendations(
+    spark: SparkSession, data_dir: str, held_out_days: int = 28, neighbours: int | None = 15
+) -> DataFrame:
+    """Ten new products per known customer. The last days are left out, so that they can test the offers.
+
+    Each product recommends its `neighbours` closest others, or all of them if that is None.
+    """
     training, _ = recommendations.split_purchases(read_lines(spark, data_dir), held_out_days)
-    return recommendations.recommend(training)
+    return recommendations.recommend(training, neighbours=neighbours)
