@@ -4,10 +4,11 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.awkward_data import HEADER
 from tests.support import bag
-from tillworks.cli import main
+from tillworks.cli import execute, main
 from tillworks.plans.identity_resolution import IncrementalMatching
 from tillworks.plans.sales_outputs import DAILY_TABLE
 from tillworks.queries.inputs import party_paths
@@ -44,7 +45,7 @@ def test_sales_increment(spark, sales_options, database):
 def test_sales_streams(spark, sales_options, warehouse, database):
     run("sales-stream", "daily_totals", *sales_options)
     assert bag(DailyTotals(warehouse).result()) == DAYS
-    run("close-days", *sales_options, "--jdbc-url", database.url)
+    run("close-days", *sales_options, "--jdbc-url", database.url, "--quorum", 1)
     assert bag(database.read(spark, DAILY_TABLE)) == {(date(2024, 1, 5), 2, 3.0): 1}
 
 
@@ -73,3 +74,36 @@ def test_migrate_adopt_and_compact(spark, warehouse, tmp_path):
 def test_run_stores_a_ready_made_job(spark, awkward_data, tmp_path):
     run("run", "top_k", "--data", awkward_data, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5
+
+
+def test_run_passes_a_jobs_parameters(spark, awkward_data):
+    def result(job, parameter):
+        return execute(spark, ["run", job, "--data", awkward_data, "--param", parameter])
+
+    assert result("top_k", "count=2").count() == 2
+    assert sorted(row.row_position for row in result("rows_at_positions", "positions=0,3").collect()) == [0, 3]
+    assert {row.product_color for row in result("monthly_color_revenue", "palette=RED").collect()} == {"RED", "NOCOLOR"}
+    assert result("sql_over_view", "statement=SELECT 1, 2 FROM people WHERE 1=1").first() == (1, 2)
+    with pytest.raises(ValueError, match="takes the parameters"):
+        result("top_k", "colour=RED")
+
+
+def test_create_append_adopt_a_folder_and_show_properties(spark, warehouse, tmp_path, capsys):
+    table = ["--table", warehouse.table("users").name]
+    create = ["create", *table, "--schema", "id bigint, section string", "--partition-by", "section"]
+    create += ["--data-path", warehouse.path("users"), "--metadata-path", "/lake/meta"]
+    run(*create)
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        run(*create)
+    users = spark.range(1).selectExpr("'007' AS section", "id")
+    users.write.parquet(str(tmp_path / "load"))
+    users.write.parquet(str(tmp_path / "outside"), partitionBy="section")
+    run("append", *table, "--input", tmp_path / "load")
+    run("adopt", *table, "--folder", tmp_path / "outside")
+    run("show-properties", *table)
+    assert "/lake/meta" in capsys.readouterr().out
+
+    statement = "SELECT count(*) + :more FROM users WHERE section = :section"
+    elsewhere = ["--warehouse", warehouse.root, "--namespace", f"{warehouse.namespace}_later"]
+    parameters = ["--param", "section=007", "--param", "more=0.5"]
+    assert execute(spark, ["sql", statement, *elsewhere, *parameters]).first() == (2.5,)

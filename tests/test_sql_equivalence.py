@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillworks.queries import (
+    commands,
     exploration,
     exploration_sql,
     identity,
@@ -77,6 +78,9 @@ SQL = {
     exploration.rows_at_positions: exploration_sql.SPOT_CHECK,
     exploration.range_source: exploration_sql.INTEGER_SEQUENCE,
     exploration.from_rows: exploration_sql.USER_AUDIENCES,
+    sales_analysis.customer_cohort_retention: sales_analysis_sql.COHORT_RETENTION,
+    sales_analysis.returns_to_purchases: sales_analysis_sql.TRACED_RETURNS,
+    tables.table_adopt_folder: tables_sql.OWN_AND_ADOPTED_USERS,
 }
 
 
@@ -88,6 +92,10 @@ def test_job_agrees_with_sql(spark, job, sample_data, awkward_data, empty_data):
     run_together(spark, *(partial(check, data_dir) for data_dir in (sample_data, awkward_data, empty_data)))
 
 
+def test_the_sql_command_answers_from_the_stored_table(spark, any_data):
+    assert_matches_sql(commands.warehouse_sql_command(spark, any_data), commands.PURCHASES_OF_24_OR_MORE, any_data)
+
+
 def test_a_view_replaces_its_namesake_and_answers_any_statement(spark, any_data):
     spark.range(1).createOrReplaceTempView("people")
     assert_matches_sql(exploration.sql_over_view(spark, any_data), exploration_sql.PEOPLE, any_data)

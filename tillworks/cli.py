@@ -4,8 +4,10 @@ import argparse
 import inspect
 import logging
 import os
+import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +25,7 @@ from tillworks.sources.database import Database
 from tillworks.sources.files import WRITE_OPTIONS, write_folder
 from tillworks.sources.iceberg import IcebergTable
 from tillworks.sources.invoice_csv import stream_invoice_csv
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import sales as sales_streams
@@ -48,7 +51,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session(f"tillworks {options.command}", options.master, dict(options.conf), options.metastore)
-    options.action(spark, options)
+    result = options.action(spark, options)
+    if result is not None:
+        result.show(options.show_rows, truncate=False)
+
+
+def execute(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | None:
+    """Run a command in an existing session, and return the whole of what it would show."""
+    options = _parser().parse_args(arguments)
+    return options.action(spark, options)
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -61,12 +72,12 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _sales_batch(spark: SparkSession, options: argparse.Namespace) -> None:
+def _sales_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load invoice CSV files into the clean table and derive the four sales outputs from it."""
     targets = _warehouse(spark, options), _database(options)
     batch = SalesBatch(options.input, *targets, options.timestamp_format, options.rank_type)
     batch.run(options.run_id)
-    batch.audit().show(truncate=False)
+    return batch.audit()
 
 
 def _sales_increment(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,15 +96,16 @@ def _sales_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _close_days(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append each day's sales to the database once, after an allowed lateness, as CSV files land."""
     lines = stream_invoice_csv(spark, options.input, options.files_per_batch, options.timestamp_format)
-    job = DayClosing(_warehouse(spark, options), _database(options), timedelta(hours=options.lateness_hours))
+    lateness = timedelta(hours=options.lateness_hours)
+    job = DayClosing(_warehouse(spark, options), _database(options), lateness, options.quorum)
     job.start(lines, options.every).awaitTermination()
 
 
-def _resolve(spark: SparkSession, options: argparse.Namespace) -> None:
+def _resolve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Match two parties' records, store every stage as CSV and show the overlap."""
     paths = options.consumers, options.partners, options.output
     summary = resolve(spark, *paths, options.rules, options.symmetric, options.ignore_email_case)
-    summary.orderBy("omni_id_count", ascending=False).show(truncate=False)
+    return summary.orderBy("omni_id_count", ascending=False)
 
 
 def _match_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,29 +124,82 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     table_upkeep.migrate_folder(table, schema, options.metadata_path)
 
 
+def _create(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create an empty Parquet table. An existing one is an error."""
+    table = Table(spark, options.table, options.data_path, Layout(partition_by=tuple(options.partition_by)))
+    table_upkeep.create_with_locations(table, StructType.fromDDL(options.schema), options.metadata_path)
+
+
+def _append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a Parquet dataset to a table, matching columns by name."""
+    Table.named(spark, options.table).append(spark.read.parquet(options.input))
+
+
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Register the files that have landed in a migrated table's folder."""
-    table_upkeep.adopt_new_files(Table.named(spark, options.table))
+    """Register the files that have landed under a table's data path, or those of an outside folder."""
+    table_upkeep.adopt_new_files(Table.named(spark, options.table), options.folder)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite a partitioned table's small files into few."""
-    table_upkeep.compact(Table.named(spark, options.table)).show(truncate=False)
+    return table_upkeep.compact(Table.named(spark, options.table))
+
+
+def _show_properties(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a table's properties."""
+    properties = Table.named(spark, options.table).properties()
+    return literal_table(spark, sorted(properties.items()), "key string, value string")
 
 
 def _unused_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the data files that merges and compaction have superseded. Nothing is deleted."""
+    """List the data files that compaction has superseded. Nothing is deleted."""
     for file in Table.named(spark, options.table).unused_files():
         print(file)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Answer a SQL statement over the tables stored in a warehouse. It refers to parameters as :name."""
+    warehouse = _warehouse(spark, options)
+    warehouse.restore_tables()
+    KeyedTable.restore_all(warehouse)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(warehouse.namespace)
+    try:
+        answer = spark.sql(options.statement, {name: _sql_value(text) for name, text in options.param})
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return _deliver(answer, options)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made job over a folder of Parquet datasets, and show or store its result."""
-    result = ready_made_jobs()[options.job](spark, options.data)
-    if options.output:
-        write_folder(result, options.output, options.format, mode="errorifexists")
-    else:
-        result.show(truncate=False)
+    job = ready_made_jobs()[options.job]
+    parameters = {name: _job_value(job, name, text) for name, text in options.param}
+    return _deliver(job(spark, options.data, **parameters), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> DataFrame | None:
+    if not options.output:
+        return result
+    write_folder(result, options.output, options.format, mode="errorifexists")
+    return None
+
+
+def _sql_value(text: str) -> int | Decimal | str:
+    """A plainly written number as that number; anything else, such as '007', stays text."""
+    if not re.fullmatch(r"-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?", text):
+        return text
+    return Decimal(text) if "." in text else int(text)
+
+
+def _job_value(job: Callable, name: str, text: str) -> int | str | list:
+    """A job's parameter, read as the type of its default."""
+    defaults = {key: parameter.default for key, parameter in inspect.signature(job).parameters.items()}
+    kinds = {key: type(value[0] if isinstance(value, tuple) and value else value) for key, value in defaults.items()}
+    if kinds.get(name) not in (int, str):
+        known = [key for key, kind in kinds.items() if kind in (int, str)]
+        raise ValueError(f"{job.__name__} takes the parameters {known}, not {name!r}")
+    return list(map(kinds[name], text.split(","))) if isinstance(defaults[name], tuple) else kinds[name](text)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -163,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--no-metastore", dest="metastore", action="store_false", help="forget catalog tables on exit"
     )
+    parser.add_argument("--show-rows", type=int, default=100, help="how many rows of a result to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -170,8 +236,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    invoices, warehouse, database, stream, rules, table = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    invoices, warehouse, database, stream, rules, table, answer = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     invoices.add_argument("--input", required=True, help="the folder of invoice CSV files")
     invoices.add_argument("--timestamp-format", nargs="+", default=(), help="patterns to use in place of ISO 8601")
@@ -183,6 +249,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     rules.add_argument("--rules", nargs="+", choices=RULES, default=["address"])
     table.add_argument("--table", required=True, help="the table's name in the catalog")
+    answer.add_argument("--param", help="a named parameter; lists are separated by commas", **settings)
+    answer.add_argument("--output", help="a new folder for the whole result")
+    answer.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
 
     batch = command("sales-batch", _sales_batch, invoices, warehouse, database)
     batch.add_argument("--run-id", help="a name for this run; giving it again resumes the run")
@@ -191,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sales-stream", _sales_stream, invoices, warehouse, stream).add_argument("job", choices=_SALES_STREAMS)
     closing = command("close-days", _close_days, invoices, warehouse, database, stream)
     closing.add_argument("--lateness-hours", type=float, default=72)
+    closing.add_argument("--quorum", type=int, default=5, help="the lines it takes to believe that a day has begun")
 
     resolution = command("resolve", _resolve, rules)
     resolution.add_argument("--output", required=True, help="the folder for the stages")
@@ -207,13 +277,19 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("--partition-by", nargs="+", required=True)
     migration.add_argument("--metadata-path", required=True)
     migration.add_argument("--iceberg", action="store_true", help="make an Apache Iceberg table")
-    command("adopt", _adopt, table)
+    creation = command("create", _create, table)
+    creation.add_argument("--schema", required=True, help="the columns, such as 'id bigint, name string'")
+    creation.add_argument("--partition-by", nargs="+", default=())
+    creation.add_argument("--data-path", required=True)
+    creation.add_argument("--metadata-path", required=True)
+    command("append", _append, table).add_argument("--input", required=True, help="the Parquet dataset")
+    command("adopt", _adopt, table).add_argument("--folder", help="a folder outside the table's data path")
     command("compact", _compact, table)
+    command("show-properties", _show_properties, table)
     command("unused-files", _unused_files, table)
 
-    run = command("run", _run)
+    command("sql", _sql, warehouse, answer).add_argument("statement")
+    run = command("run", _run, answer)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s")
     run.add_argument("--data", required=True, help="the folder of <dataset>.parquet inputs")
-    run.add_argument("--output", help="a new folder for the result")
-    run.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     return parser

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.colors import BASIC_PALETTE
 from tillworks.queries.inputs import read_lines
-from tillworks.sales import customers, estimates, products, reports
+from tillworks.sales import customers, estimates, loyalty, products, reports
 from tillworks.sources.files import export
 from tillworks.sources.warehouse import Warehouse
 
@@ -58,6 +58,16 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_sellers(read_lines(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers by the month of their first purchase, and how many of them buy in each later month."""
+    return loyalty.cohort_retention(read_lines(spark, data_dir))
+
+
+def returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known customer's return with the purchase that it most likely reverses, and how long the goods were kept."""
+    return loyalty.traced_returns(read_lines(spark, data_dir))
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and units returned per product, which net totals hide."""
     return products.return_rates(read_lines(spark, data_dir))

@@ -124,3 +124,37 @@ found AS (
 SELECT array_to_string(codes, ',') AS stockcodes, len(codes)::INTEGER AS set_size, count(*) AS basket_count
 FROM found WHERE len(codes) > 1 GROUP BY codes
 """
+
+COHORT_RETENTION = f"""
+WITH purchases AS (
+    SELECT customerid, quantity, date_trunc('month', invoicedate)::DATE AS month,
+        min(date_trunc('month', invoicedate)::DATE) OVER (PARTITION BY customerid) AS cohort_month
+    FROM invoice_lines WHERE {KNOWN_CUSTOMER} AND invoicedate IS NOT NULL AND quantity > 0
+), calendar AS (
+    SELECT cohort_month, count(DISTINCT customerid) AS cohort_size,
+        unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM purchases)) + 1))::INT AS months_since
+    FROM purchases GROUP BY cohort_month
+)
+SELECT calendar.cohort_month, months_since, cohort_size, count(DISTINCT customerid) AS active_customers,
+    coalesce(sum(quantity), 0)::BIGINT AS items_sold, count(DISTINCT customerid) / cohort_size AS retention
+FROM calendar LEFT JOIN purchases
+    ON purchases.cohort_month = calendar.cohort_month
+    AND date_diff('month', purchases.cohort_month, month) = months_since
+GROUP BY 1, 2, 3
+"""
+
+TRACED_RETURNS = f"""
+WITH dealings AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, * FROM invoice_lines
+    WHERE {KNOWN_CUSTOMER} AND invoicedate IS NOT NULL AND stockcode IS NOT NULL
+)
+SELECT back.customerid, back.stockcode, back.invoicedate AS returned_at, -back.quantity::BIGINT AS units_returned,
+    bought.invoiceno AS purchase_invoiceno, bought.invoicedate AS purchased_at, bought.quantity AS units_purchased,
+    (back.invoicedate::DATE - bought.invoicedate::DATE)::INT AS days_kept
+FROM dealings back LEFT JOIN dealings bought
+    ON bought.customerid = back.customerid AND bought.stockcode = back.stockcode
+    AND bought.quantity > 0 AND bought.invoicedate <= back.invoicedate
+WHERE back.quantity < 0
+QUALIFY row_number() OVER (
+    PARTITION BY back.line ORDER BY bought.invoicedate DESC, bought.quantity DESC, bought.invoiceno NULLS LAST) = 1
+"""
