@@ -36,6 +36,12 @@ def test_held_out_labels_are_predicted(spark, sample_data):
     assert kept[good].mean() > 0.97 and kept[~good].mean() < 0.15
 
 
+def test_every_sample_page_is_scored_and_most_are_kept(spark, sample_data):
+    pages = queries.page_quality(spark, sample_data).collect()
+    assert len({row.page_id for row in pages}) == len(pages) == read_dataset(spark, sample_data, "pages").count()
+    assert 0.7 < np.mean([row.kept for row in pages]) < 1
+
+
 def test_sites_decide_doubtful_pages_and_sparse_sites_count_for_less(spark, classifier, rng):
     def section(url, good, bad):
         return [(f"https://{url}/page", text) for text in [prose(rng, 40) for _ in range(good)] + [SPAM] * bad]

@@ -102,3 +102,10 @@ def one_label_each(labels: DataFrame, name: str) -> DataFrame:
     """Rows (doc_id, label) without nulls; a document with several labels is positive if any of them is."""
     known = labels.select("doc_id", (F.col(name).cast("int") > 0).cast("int").alias("label")).dropna()
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def sample_by_id(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the stored rows, drawn by a hash of `doc_id`. Only about twice as many are sorted."""
+    total = max(rows.count(), 1)
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(total))
+    return rows.where(ticket < 2 * limit + 100).orderBy(ticket, "doc_id").limit(limit)

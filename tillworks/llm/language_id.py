@@ -57,7 +57,7 @@ def learn_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
                 vector = _bundle(group["trigram"].to_numpy(), group["uses"].to_numpy()[None], dimensions)[0]
                 yield pd.DataFrame({"lang": lang, "axis": np.arange(dimensions), "value": vector})
 
-    examples = docs.select("lang", "text").dropna()
+    examples = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna(subset="lang")
     prototypes = (
         map_portions(examples, _count_trigrams, "lang string, trigram long, uses long", "text")
         .groupBy("lang", "trigram")
@@ -98,7 +98,7 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, noise_multiple:
 
 
 def _identified(profiles: LanguageProfiles) -> Column:
-    return per_text(profiles.identify, "text", "lang string, score double", max_rows=96)
+    return per_text(profiles.identify, F.make_valid_utf8("text"), "lang string, score double", max_rows=96)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

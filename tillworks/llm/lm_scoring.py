@@ -23,6 +23,8 @@ from tillworks.sources.warehouse import discard
 _TEXT_BYTES = 1 << 22
 _WORD_BYTES = 1 << 17
 _LONGEST_FREQUENT_WORD = 32
+# At most this many words can each have such a share of all uses, which bounds the sort for the frequent ones.
+_MAX_CONTENDERS = 2_000_000
 # How many observed pieces the vocabulary's own scores are worth.
 _PRIOR_PIECES = 10_000
 _MEASURES = ("n_known", "base_score", "score")
@@ -124,8 +126,9 @@ def _expected_counts(lattice: Lattice, counts: DataFrame, pieces: np.ndarray) ->
 
 def _sum_over_words(docs: DataFrame, lexicon: DataFrame, frequent_words: int) -> DataFrame:
     """Per document, its number of words and the sums of their measures in the lexicon."""
-    short = lexicon.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = short.orderBy(F.desc("uses"), "word").limit(frequent_words).toArrow()
+    all_uses = lexicon.agg(F.sum("uses")).first()[0] or 0
+    common = lexicon.where((F.col("uses") >= all_uses / _MAX_CONTENDERS) & (F.length("word") <= _LONGEST_FREQUENT_WORD))
+    frequent = common.orderBy(F.desc("uses"), "word").limit(frequent_words).toArrow()
     known = frequent["word"].combine_chunks()
     measures = [np.append(frequent[name].to_numpy(), 0) for name in _MEASURES]
 

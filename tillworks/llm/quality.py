@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.llm.frames import broadcast_if_few, one_label_each, per_text, store
+from tillworks.llm.frames import broadcast_if_few, one_label_each, per_text, sample_by_id, store
 from tillworks.llm.ragged import Ragged, Spans, is_space, lower_ascii
 from tillworks.operators.skew import join_back
 
@@ -74,8 +74,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000,
     text with words is good with probability one half.
     """
     docs = docs.select("doc_id", "text")
-    known = one_label_each(labels, "quality").join(docs, "doc_id", "semi")
-    chosen = broadcast_if_few(store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)))
+    known = store(one_label_each(labels, "quality").join(docs, "doc_id", "semi"))
+    chosen = broadcast_if_few(store(sample_by_id(known, max_rows)))
     measured = per_text(lambda texts: [list(text_statistics(texts))], "text", "statistics array<double>")
     sample = (
         docs.join(chosen, "doc_id")

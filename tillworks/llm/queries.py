@@ -11,7 +11,7 @@ from tillworks.llm.decontamination import find_contamination
 from tillworks.llm.language_id import learn_profiles, with_language
 from tillworks.llm.lm_scoring import score_documents
 from tillworks.llm.near_duplicates import near_duplicate_classes
-from tillworks.llm.quality import score_quality, train_classifier
+from tillworks.llm.quality import score_quality, train_classifier, url_host, url_section
 from tillworks.llm.repeated_spans import find_repeats, with_repeats_cut
 from tillworks.llm.token_counts import with_token_counts
 from tillworks.llm.top_k_search import quantize, top_k
@@ -27,6 +27,8 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = Fraction(3, 2)
 MIX_EPOCHS = 2
 
+_MARKUP = r"(?is)<(script|style)\b.*?</\1>|<[^<>]*>"
+
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth embedding with all the others."""
@@ -62,6 +64,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumns({"kept": F.col("score") >= 0.5, "held_out": held_out})
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's probability of being good, by its text without markup and by the host and folder of its URL."""
+    classifier = train_classifier(_documents(spark, data_dir), read_dataset(spark, data_dir, "labels"))
+    pages = for_all_cores(read_dataset(spark, data_dir, "pages")).select(
+        F.col("page_id").alias("doc_id"), "url", F.regexp_replace("html", _MARKUP, " ").alias("text")
+    )
+    scored = score_quality(pages, classifier, host=url_host("url"), path=url_section("url"))
+    return scored.withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("score") >= 0.5)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic and its offending sentences, with a fifth of the labels held out."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)

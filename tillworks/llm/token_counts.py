@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.llm.frames import per_text
 from tillworks.llm.ragged import Ragged, code_points, offsets_of
@@ -31,7 +32,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, name: str = "n_to
     first. Every row is counted on its own, without a shuffle; a column called `name` is replaced.
     """
     merger = PairMerger(vocabulary)
-    counted = per_text(lambda texts: [merger.count(texts)], "text", "tokens long", max_bytes=1 << 22)
+    counted = per_text(lambda texts: [merger.count(texts)], F.make_valid_utf8("text"), "tokens long", 1 << 22)
     return docs.withColumn(name, counted["tokens"])
 
 

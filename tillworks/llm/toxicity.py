@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import broadcast_if_few, map_portions, one_label_each, per_text, store
+from tillworks.llm.frames import broadcast_if_few, map_portions, one_label_each, per_text, sample_by_id, store
 from tillworks.llm.ragged import Ragged, Spans, hash_slices, is_space, lower_ascii, offsets_of
 from tillworks.sources.warehouse import discard
 
@@ -47,7 +47,7 @@ class ToxicityModel:
         picked = Ragged(np.arange(len(logits)), sentences.offsets).where(chances >= sentence_threshold)
         starts, ends = sentences.starts[picked.values], sentences.ends[picked.values]
         origins = text.offsets[picked.rows]
-        quotes = [text.values[start:end].tobytes().decode() for start, end in zip(starts, ends, strict=True)]
+        quotes = [text.values[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)]
         offending = pa.StructArray.from_arrays(
             [starts - origins, ends - origins, chances[picked.values], pa.array(quotes, pa.string())],
             ["start", "end", "score", "sentence"],
@@ -71,10 +71,7 @@ def train_toxicity(
     totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
     if not totals[1]:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _UNTRAINED_BIAS)
-    clean, toxic = (
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
-        for label in (0, 1)
-    )
+    clean, toxic = (sample_by_id(known.where(F.col("label") == label), max_per_class) for label in (0, 1))
     sample = store(docs.join(broadcast_if_few(store(clean.union(toxic))), "doc_id").distinct())
     sampled = np.array([min(totals[label], max_per_class) for label in (0, 1)])
     features, support = _telling_features(sample, sampled[1] / sampled.sum(), max_features)
