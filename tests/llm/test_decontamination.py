@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, with_odd_ids
 from tillworks.llm import frames, queries
-from tillworks.llm.decontamination import WINDOW_SIZES, decontaminate, find_contamination, with_simhash
+from tillworks.llm.decontamination import WINDOW_SIZES, decontaminate, find_contamination
+from tillworks.llm.simhash import hamming_index, with_simhash, within_radius
 from tillworks.sources.files import read_dataset
 from tillworks.sources.literals import literal_table
 
@@ -31,6 +32,23 @@ def test_the_fingerprint_is_the_bitwise_majority(spark, rng):
         assert [fingerprint >> bit & 1 for bit in range(64)] == [2 * count > len(windows[number]) for count in votes]
 
 
+@pytest.mark.parametrize("radius", [3, 7])
+def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, rng, radius):
+    def table(name, values):
+        rows = [(number, 5, value - 2**63) for number, value in enumerate(values)]
+        return literal_table(spark, rows, f"{name} int, size int, fingerprint long")
+
+    indexed = [rng.getrandbits(64) for _ in range(40)]
+    probes = [value ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 9))) for value in indexed * 60]
+    found = within_radius(table("probe", probes), hamming_index(table("entry", indexed), radius), radius)
+    assert set(found.select("probe", "entry").collect()) == {
+        (probe, entry)
+        for probe, one in enumerate(probes)
+        for entry, other in enumerate(indexed)
+        if (one ^ other).bit_count() <= radius
+    }
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
 def test_quotes_of_every_length_are_found_at_every_offset(spark, rng, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)

@@ -1,26 +1,24 @@
 """Benchmark decontamination by SimHash over item-sized windows, in DataFrame functions only.
 
 Items are sorted into size classes, and documents are cut into overlapping windows of those sizes. A window's SimHash
-(Charikar, 2002) is the bitwise majority of its words' hashes. Multi-index hashing (Norouzi, Punjani and Fleet, 2012)
-finds every item window within a Hamming radius, and each find is verified on weighted shingles of the whole item.
+is the bitwise majority of its words' hashes. A multi-index search finds every item window within a Hamming radius, and
+each find is verified on weighted shingles of the whole item. The corpus is read twice and, unless the benchmark or the
+finds are too many to broadcast, never shuffled.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import evaluated_once
 from tillworks.llm.frames import broadcast_if_few, store, without_documents
+from tillworks.llm.simhash import hamming_index, with_simhash, within_radius
 from tillworks.sources.warehouse import discard
 
 # Words per window, all odd so that no bit is tied. Longer items are found by any of their largest windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 31, 45, 63)
 
-_BLOCKS = 4
-_BLOCK_BITS = 64 // _BLOCKS
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 7
@@ -43,7 +41,7 @@ def find_contamination(
         .withColumn("size", _window_size(F.col("length")))
     )
     sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
-    index = store(_index(items, sizes[-1], radius))
+    index = store(hamming_index(with_simhash(_item_windows(items), sizes[-1]), radius))
     candidates = store(_candidates(docs, broadcast_if_few(index), sizes, radius))
     similar = _verify(_passages(docs, candidates), items, shingle_words).where(F.col("similarity") >= threshold)
     closest = F.max(F.struct("similarity", (-F.col("word_start")).alias("earliness")))
@@ -78,61 +76,12 @@ def _window_size(length: Column) -> Column:
     return F.greatest(*(F.when(length >= size + _stride(size) - 1, size) for size in WINDOW_SIZES))
 
 
-def with_simhash(windows: DataFrame, largest: int) -> DataFrame:
-    """Replace the array `hashes`, of odd length up to `largest`, by `fingerprint`, its bitwise majority.
-
-    Full adders count all 64 bits side by side, in plain expressions that Spark compiles. The votes are filled up
-    to 2^k - 1 with pairs that cancel, so the majority is the top bit of the count.
-    """
-    carried, width = windows.drop("hashes").columns, largest.bit_length()
-    names = (f"bits_{number}" for number in count())
-    votes = {next(names): F.expr(f"coalesce(get(hashes, {place}), {-(place % 2)}L)") for place in range(2**width - 1)}
-    # A generator starts a new generated method. Loads and adders in one would be too long for the JVM to compile.
-    windows = windows.withColumns(votes).withColumn("bits_0", evaluated_once(F.col("bits_0")))
-    digits = [list(votes), *([] for _ in range(width - 1))]
-    while not digits[-1]:
-        layer = []
-        for place in reversed(range(width - 1)):
-            for _ in range(len(digits[place]) // 3):
-                one, two, three, *rest = digits[place]
-                total, carry = next(names), next(names)
-                layer.append(f"{one} ^ {two} ^ {three} AS {total}")
-                layer.append(f"({one} & {two}) | ({three} & ({one} | {two})) AS {carry}")
-                digits[place] = [*rest, total]
-                digits[place + 1].append(carry)
-        windows = windows.selectExpr("*", *layer)
-    return windows.select(*carried, F.col(digits[-1][0]).alias("fingerprint"))
-
-
-def _block_keys() -> Column:
-    """One key per block of the fingerprint, which also names the block and the window size."""
-    keys = (
-        f"shiftleft(size * {_BLOCKS}L + {block}, {_BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1})"
-        for block in range(_BLOCKS)
-    )
-    return F.expr(f"explode(array({', '.join(keys)}))")
-
-
-def _index(items: DataFrame, largest: int, radius: int) -> DataFrame:
-    """Every window of every item, under all keys within `radius // blocks` bits of one of its blocks.
-
-    Fingerprints that differ in at most `radius` bits cannot differ by more than that in all blocks.
-    """
-    windows = items.withColumns({"hashes": _word_hashes("words")}).withColumn(
-        "offset", F.expr("explode(sequence(0, length - size))")
-    )
-    windows = windows.selectExpr("item", "length", "size", "offset", "slice(hashes, offset + 1, size) AS hashes")
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), flipped)
-    ]
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Each item's windows at every offset, so that one of them lines up with a document's however it is cut."""
     return (
-        with_simhash(windows, largest)
-        .withColumn("key", _block_keys())
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .selectExpr("key ^ flip AS key", "fingerprint AS item_fingerprint", "item", "length", "offset")
+        items.withColumn("hashes", _word_hashes("words"))
+        .withColumn("offset", F.expr("explode(sequence(0, length - size))"))
+        .selectExpr("item", "length", "size", "offset", "slice(hashes, offset + 1, size) AS hashes")
     )
 
 
@@ -145,14 +94,8 @@ def _candidates(docs: DataFrame, index: DataFrame, sizes: Sequence[int], radius:
         .selectExpr("*", "explode(if(size(hashes) >= size, sequence(0, size(hashes) - size, stride), NULL)) AS start")
         .selectExpr("doc_id", "size", "start", "slice(hashes, start + 1, size) AS hashes")
     )
-    return (
-        with_simhash(windows, sizes[-1])
-        .withColumn("key", _block_keys())
-        .join(index, "key")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        .selectExpr("doc_id", "item", "length", "start - offset AS word_start")
-        .distinct()
-    )
+    near = within_radius(with_simhash(windows, sizes[-1]), index, radius)
+    return near.selectExpr("doc_id", "item", "length", "start - offset AS word_start").distinct()
 
 
 def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
