@@ -45,7 +45,7 @@ def test_many_blocks_with_ties_copies_and_uneven_lengths(spark, rng, magnitude):
 def test_reading_stops_early_once_the_leaders_are_clear():
     candidates = np.arange(1000.0)[:, None] * [1, -1]
     contending, depth = narrow_down(np.array([[2.0, -1.0]]), candidates, np.ones((1, 1000), bool), 3)
-    assert np.flatnonzero(contending).tolist() == [997, 998, 999] and depth < 1000
+    assert np.flatnonzero(contending).tolist() == [997, 998, 999] and depth < 20
 
 
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):

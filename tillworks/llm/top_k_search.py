@@ -100,7 +100,9 @@ def narrow_down(queries: np.ndarray, candidates: np.ndarray, contending: np.ndar
 
     depth = 0
     while depth < size and len(undecided := np.flatnonzero(np.count_nonzero(contending, axis=1) > k)):
-        read = slice(depth, depth := depth + (size - depth + 1) // 2)
+        # Steps grow while the lists are young, and shrink toward their ends, where bounds tighten fastest.
+        step = min(max(size // 64, 7 * depth, 1), (size - depth + 1) // 2)
+        read, depth = slice(depth, depth + step), depth + step
         least[order[read], lists], seen[order[read], lists] = values[read], True
         most = np.where(seen, least, values[min(depth, size - 1)])
         for group, columns in _groups(undecided, contending):
