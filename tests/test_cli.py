@@ -1,7 +1,10 @@
 """Each command, end to end."""
 
 import logging
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -49,6 +52,15 @@ def test_sales_streams(spark, sales_options, warehouse, database):
     assert bag(database.read(spark, DAILY_TABLE)) == {(date(2024, 1, 5), 2, 3.0): 1}
 
 
+def test_a_stream_resumes_in_a_new_process_without_a_metastore(sales_options, warehouse, tmp_path):
+    run("sales-stream", "daily_totals", *sales_options)
+    (tmp_path / "inbox" / "b.csv").write_text(f"{HEADER}\n3,A,CUP,4,1/5/2024 9:00,1,7,Arn\n")
+    program = [sys.executable, "-m", "tillworks", "--no-metastore", "--master", "local[2]"]
+    arguments = ["sales-stream", "daily_totals", *map(str, sales_options)]
+    subprocess.run([*program, *arguments], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert bag(DailyTotals(warehouse).result()) == {(date(2024, 1, 5), 6, 7.0): 1, (date(2024, 1, 20), 1, 4.0): 1}
+
+
 def test_resolve_and_match_delivery_agree(spark, awkward_data, warehouse, tmp_path):
     consumers, partners = party_paths(awkward_data)
     rules, where = ["--rules", "email", "name"], ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]

@@ -119,6 +119,9 @@ class Table:
         if folder and (folder := qualified(self.spark, folder)) != qualified(self.spark, self.location):
             definition = self._with_folder(definition or self._new_definition(self.own_rows().schema), folder)
         outside = definition["folders"] if definition else []
+        if outside and ADOPTED_FROM not in self.spark.table(self.name).columns:
+            self._forget()
+            self._declare(definition)
         if self.layout.partition_by or outside:
             for root in (None, *outside):
                 files = self.partition_files(root or self.location, adopted_from=root)
@@ -173,7 +176,7 @@ class Table:
         """The files that finished replacements set aside. Their rows are in the table, so its owner may delete them."""
         folders = [self._aside(run) for run in Ledger(self.spark, self._aside("finished")).names()]
         reader = self.spark.read.option("recursiveFileLookup", "true")
-        kept = [f"{folder}/" for folder in folders if exists(self.spark, folder)]
+        kept = [folder for folder in folders if exists(self.spark, folder)]
         return sorted(map(unquote, reader.load(kept, self.layout.file_format, self.read().schema).inputFiles()))
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
@@ -217,7 +220,7 @@ class Table:
         self.spark.sql(" ".join(clauses))
 
     def _with_folder(self, definition: dict, folder: str) -> dict:
-        """The definition with one more outside folder, kept and declared."""
+        """The definition with one more outside folder, kept only if that folder fits the table."""
         if folder in definition["folders"]:
             return definition
         if self.layout.bucket_by or not exists(self.spark, folder):
@@ -225,10 +228,9 @@ class Table:
         for root in (qualified(self.spark, self.location), *definition["folders"]):
             if f"{folder}/".startswith(f"{root}/") or f"{root}/".startswith(f"{folder}/"):
                 raise ValueError(f"{folder} overlaps {root}, whose files {self.name} already reads")
+        self.partition_files(folder)
         definition = definition | {"properties": self.properties(), "folders": [*definition["folders"], folder]}
         self._keep(definition)
-        self._forget()
-        self._declare(definition)
         return definition
 
     def _forget(self) -> None:

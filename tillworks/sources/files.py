@@ -1,11 +1,16 @@
 """Folders of CSV, JSON or Parquet files, written so that they read back value for value."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.sources.filesystem import size_in_bytes
+
+_BYTES_PER_CORE = 32 * 2**20
+
 # CSV follows RFC 4180: null is an empty field, an empty text is "", and outer spaces are kept.
 _CSV_DIALECT = {
     "header": "true",
@@ -39,9 +44,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def for_all_cores(scan: DataFrame) -> DataFrame:
-    """A file scan whose rows are costly to process, dealt over all cores if it has fewer splits than that."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """A file scan whose rows are costly to process, dealt over all cores if its files are few and small."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(size_in_bytes(spark, unquote(file)) for file in files) > cores * _BYTES_PER_CORE:
+        return scan
+    return scan.repartition(cores)
 
 
 def cluster_for_write(rows: DataFrame, layout: Sequence[Column]) -> DataFrame:
