@@ -57,14 +57,14 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_features: int = 4_096, penalty: float = 2.0
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_features: int = 4_096, penalty: float = 10.0
 ) -> ToxicityModel:
     """Fit a model to `labels` (doc_id, toxic), on at most `max_per_class` toxic and as many clean documents.
 
     The sample is drawn by a hash of the id and reweighted to the true shares. Spark picks the `max_features` most
     tied to toxic documents; only their occurrences in the sample are collected, never texts. A weight's L1 cost is
-    `penalty` over the square of its number of toxic documents. Null labels are skipped. Without a toxic example,
-    the model finds nothing toxic.
+    `penalty` over the square of its evidence: the surprise, in nats, that so many holders are toxic. Null labels
+    are skipped. Without a toxic example, the model finds nothing toxic.
     """
     docs = docs.select("doc_id", "text")
     known = store(one_label_each(labels, "toxic").join(docs, "doc_id", "semi"))
@@ -86,7 +86,8 @@ def train_toxicity(
     bags = sample.select("doc_id", "label", F.inline(F.array(bag))).where("size > 0").toArrow().sort_by("doc_id")
     discard(known, sample)
     class_weights = np.array([totals[0], totals[1]]) / np.maximum(sampled, 1)
-    return ToxicityModel(features, *_fit_noisy_or(bags, class_weights / class_weights[1], penalty / support**2))
+    evidence = support * np.log((sampled.sum() + 1) / sampled[1])
+    return ToxicityModel(features, *_fit_noisy_or(bags, class_weights / class_weights[1], penalty / evidence**2))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
