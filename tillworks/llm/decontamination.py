@@ -19,6 +19,8 @@ from tillworks.sources.warehouse import discard
 # Words per window, all odd so that no bit is tied. Longer items are found by any of their largest windows.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 31, 45, 63)
 
+_SHORT_WORD_BYTES = 3
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 7
@@ -30,15 +32,17 @@ def find_contamination(
     less the more items have it. A verbatim quote is always found; an edited one if one of its windows lies within
     `radius` bits of one of the item's. Of equally close passages the first is reported.
 
-    An item shorter than a shingle must be quoted whole. Null and wordless texts match nothing. Rows that share an
-    id, or have none, are reported together under it. Other columns are ignored.
+    An item shorter than a shingle must be quoted whole. Null and wordless texts match nothing, nor does an item
+    that is one short word such as 'yes'. Rows that share an id, or have none, are reported together under it.
+    Other columns are ignored.
     """
     items = store(
         benchmark.select("item_id", evaluated_once(_words()).alias("words"))
-        .where("size(words) > 0")
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
-        .withColumn("size", _window_size(F.col("length")))
+        .withColumn("hashed", F.expr(f"length - int(octet_length(get(words, length - 1)) <= {_SHORT_WORD_BYTES})"))
+        .withColumn("size", _window_size(F.col("hashed")))
+        .where("hashed > 0")
     )
     sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
     index = store(hamming_index(with_simhash(_item_windows(items), sizes[-1]), radius))
@@ -63,8 +67,14 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _word_hashes(words: Column | str) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _word_hashes() -> Column:
+    """A hash for each of `words`.
+
+    Short words repeat within a window, and would outvote the others alike in unrelated texts. So they are hashed
+    together with the next word.
+    """
+    follower = f"if(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, place + 1), NULL)"
+    return F.expr(f"transform(words, (word, place) -> xxhash64(word, {follower}))")
 
 
 def _stride(size: int) -> int:
@@ -77,10 +87,13 @@ def _window_size(length: Column) -> Column:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Each item's windows at every offset, so that one of them lines up with a document's however it is cut."""
+    """Each item's windows at every offset, so that one of them lines up with a document's however it is cut.
+
+    They cover the `hashed` words: all but a short last one, whose hash depends on what follows the quote.
+    """
     return (
-        items.withColumn("hashes", _word_hashes("words"))
-        .withColumn("offset", F.expr("explode(sequence(0, length - size))"))
+        items.withColumn("hashes", _word_hashes())
+        .withColumn("offset", F.expr("explode(sequence(0, hashed - size))"))
         .selectExpr("item", "length", "size", "offset", "slice(hashes, offset + 1, size) AS hashes")
     )
 
@@ -89,7 +102,8 @@ def _candidates(docs: DataFrame, index: DataFrame, sizes: Sequence[int], radius:
     """Rows (doc_id, item, length, word_start): where an item would start if its near window is part of a quote."""
     classes = ", ".join(f"({size}, {_stride(size)})" for size in sizes)
     windows = (
-        docs.select("doc_id", _word_hashes(_words()).alias("hashes"))
+        docs.select("doc_id", evaluated_once(_words()).alias("words"))
+        .select("doc_id", _word_hashes().alias("hashes"))
         .selectExpr("*", f"inline(array({classes})) AS (size, stride)")
         .selectExpr("*", "explode(if(size(hashes) >= size, sequence(0, size(hashes) - size, stride), NULL)) AS start")
         .selectExpr("doc_id", "size", "start", "slice(hashes, start + 1, size) AS hashes")
