@@ -123,11 +123,11 @@ class _Verifier:
         tiles = members.where("doc_id != pivot").unionByName(pivots).withColumn("label", F.col("doc_id"))
         labels = _smallest_reachable(self._links(tiles, ["pivot", "chunk"]))
 
-        split = members.where("chunks > 1").join(labels, "doc_id", "left")
-        split = split.select("pivot", "doc_id", "weight", F.coalesce("label", "doc_id").alias("label"))
-        if members.where("chunks > 1").isEmpty():
+        split = members.where("chunks > 1").select("pivot", "doc_id", "weight")
+        if split.isEmpty():
             return labels
-        more = self._links(self._crossed(self._linkable(store(split))), ["pivot", "chunk", "other_chunk"])
+        split = store(split.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+        more = self._links(self._crossed(self._linkable(split)), ["pivot", "chunk", "other_chunk"])
         return labels if more.isEmpty() else _smallest_reachable(more.union(labels))
 
     def _chunked(self, members: DataFrame, group: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from tillworks.llm.frames import one_row_per_id, store
 from tillworks.llm.prefix_doubling import tied_suffixes
 from tillworks.llm.ragged import Ragged, eight_bytes, hash_slices, offsets_of, portions, ranges, scramble
 from tillworks.operators.skew import join_back
+from tillworks.sources.quoting import sql_name
 from tillworks.sources.warehouse import discard
 
 # Anchor sizes as shares of a window. Short anchors make few segments; long ones leave few windows undecided.
@@ -68,12 +69,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     repeats = find_repeats(docs, length)
-    cut = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")).join(
-        repeats, "doc_id", "left"
+    spans, whole = repeats["spans"], F.expr("array(named_struct('start', 0, 'end', octet_length(text)))")
+    return (
+        docs.join(repeats, "doc_id", "left")
+        .where(~spans.eqNullSafe(whole))
+        .withColumn("text", F.coalesce(_outside(spans, whole_characters=True).cast("string"), "text"))
+        .drop(spans)
+        .select(*map(sql_name, docs.columns))
     )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
-    text = F.coalesce(_outside(F.col("spans"), whole_characters=True).cast("string"), "text")
-    return cut.where(~F.col("spans").eqNullSafe(whole)).select(F.inline(F.array(F.col("row").withField("text", text))))
 
 
 def _sift(stretches: DataFrame, length: int, anchor_size: int) -> DataFrame:
