@@ -84,15 +84,14 @@ class Database:
                 f"(s.{key} = {table}.{key} OR (s.{key} IS NULL AND {table}.{key} IS NULL))"
                 for key in map(quoted.get, replace_by)
             )
-            clear = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
-            statements, unless_done = [clear] if replace_by else [], ""
-            if load_id is not None:
-                receipt = f"FROM {table}_loads WHERE {quote}{_LOAD_ID}{quote} = {load_id}"
-                unless_done = f"WHERE NOT EXISTS (SELECT 1 {receipt})"
-            statements.append(
+            receipt = f"SELECT 1 FROM {table}_loads WHERE {quote}{_LOAD_ID}{quote} = {load_id}"
+            unless_done = "" if load_id is None else f"WHERE NOT EXISTS ({receipt})"
+            statements = [
                 f"INSERT INTO {table} ({columns}) SELECT {columns} "
                 f"FROM (SELECT DISTINCT * FROM {staging}) s {unless_done} ORDER BY {quoted[_ROW_NUMBER]}"
-            )
+            ]
+            if replace_by:
+                statements.insert(0, f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})")
             if load_id is not None:
                 statements.append(f"INSERT INTO {table}_loads VALUES ({load_id})")
             self.ensure_table(numbered, staging)
