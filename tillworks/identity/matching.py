@@ -40,8 +40,9 @@ class Matcher:
 
     @classmethod
     def of_keys(cls, consumer_keys: DataFrame, partner_keys: DataFrame, rules: Sequence[str] = RULES) -> "Matcher":
-        """Prepare two parties' stored keys."""
-        return cls(consumer_keys, probes(partner_keys, index_consumers(consumer_keys), rules))
+        """Prepare two parties' stored keys. Substring probes are stored too, to be sized and then joined."""
+        found = probes(partner_keys, index_consumers(consumer_keys), rules)
+        return cls(consumer_keys, found if found is partner_keys else checkpoint(found))
 
     @classmethod
     def of_arrivals(cls, consumer_keys: DataFrame, stored_probes: DataFrame) -> "Matcher":
