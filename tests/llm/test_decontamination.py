@@ -66,10 +66,35 @@ def test_light_edits_are_found_and_shuffled_or_partial_quotes_are_not(spark, rng
     passages = map(" ".join, replaced + others)
     docs = documents(spark, [f"{prose(rng, rng.randint(9, 40))} {passage} {prose(rng, 30)}" for passage in passages])
     found = by_id(find_contamination(docs, benchmark(spark, [" ".join(words) for words in items])))
-    assert len(found) >= 36
+    assert len(found) == 40
     assert all(row.doc_id == row.item_id and 0.8 <= row.similarity <= 51 / 61 + 1e-9 for row in found.values())
 
 
+def test_every_edited_quote_that_brute_force_finds_is_found(spark, rng):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def closest(words, item):
+        passages = (shingles(words[at : at + len(item)]) for at in range(len(words) - len(item) + 1))
+        return max(len(passage & shingles(item)) / len(passage | shingles(item)) for passage in passages)
+
+    items = [prose(rng, length).split() for length in [*range(13, 70, 2), 100, 140, 200]]
+    texts, expected = [], set()
+    for item_id, item in enumerate(items):
+        for removed, inserted in [(1, 1), (1, 0), (0, 1)] * 6:
+            quote = list(item)
+            for place in rng.sample(range(len(item)), max(1, len(item) // 48)):
+                quote[place : place + removed] = prose(rng, inserted).split()
+            words = [*prose(rng, rng.randint(5, 30)).split(), *quote, *prose(rng, 9).split()]
+            if closest(words, item) >= 0.8:
+                expected.add((len(texts), item_id))
+            texts.append(" ".join(words))
+    found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(item) for item in items]))
+    pairs = set(found.select("doc_id", "item_id").collect())
+    assert len(texts) / 3 < len(expected) < len(texts)
+    assert pairs == expected, f"{len(pairs & expected)} of {len(expected)} found, {len(pairs - expected)} too many"
+
+
 def test_shingles_that_many_items_share_weigh_less(spark, rng):
     template = prose(rng, 54)
     items = [f"{template} {prose(rng, 4)}" for _ in range(30)]

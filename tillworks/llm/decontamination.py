@@ -29,23 +29,25 @@ def find_contamination(
 
     Words are lower-cased runs of letters and digits, so case, spacing and punctuation hide nothing. A passage as
     long as the item counts if their weighted Jaccard similarity is `threshold` or more, where a shingle weighs
-    less the more items have it. A verbatim quote is always found; an edited one if one of its windows lies within
-    `radius` bits of one of the item's. Of equally close passages the first is reported.
+    less the more items have it. A verbatim quote is always found. An edited one is verified if one of its windows
+    lies within `radius` bits of one of the item's, or if it leaves as long a run of words intact as any quote
+    must that reaches the threshold with equal weights. Of equally close passages the first is reported.
 
     An item shorter than a shingle must be quoted whole. Null and wordless texts match nothing, nor does an item
     that is one short word such as 'yes'. Rows that share an id, or have none, are reported together under it.
     Other columns are ignored.
     """
+    intact = F.least("hashed", _intact_words(F.col("length"), threshold, shingle_words))
     items = store(
         benchmark.select("item_id", evaluated_once(_words()).alias("words"))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
         .withColumn("hashed", F.expr(f"length - int(octet_length(get(words, length - 1)) <= {_SHORT_WORD_BYTES})"))
-        .withColumn("size", _window_size(F.col("hashed")))
+        .withColumn("sizes", F.array_distinct(F.array(_window_size(F.col("hashed")), _window_size(intact))))
         .where("hashed > 0")
     )
-    sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
-    index = store(hamming_index(with_simhash(_item_windows(items), sizes[-1]), radius))
+    sizes = sorted(size for (size,) in items.select(F.explode("sizes")).distinct().collect()) or [1]
+    index = _index(items, sizes[-1], radius)
     candidates = store(_candidates(docs, broadcast_if_few(index), sizes, radius))
     similar = _verify(_passages(docs, candidates), items, shingle_words).where(F.col("similarity") >= threshold)
     closest = F.max(F.struct("similarity", (-F.col("word_start")).alias("earliness")))
@@ -86,6 +88,27 @@ def _window_size(length: Column) -> Column:
     return F.greatest(*(F.when(length >= size + _stride(size) - 1, size) for size in WINDOW_SIZES))
 
 
+def _intact_words(length: Column, threshold: float, width: int) -> Column:
+    """How many word hashes in a row a quote leaves unchanged, at least, if it reaches `threshold` with equal weights.
+
+    It can lose only so many of the item's shingles, and each break between two runs costs `width` - 1 of them.
+    A run's last word does not count, since its hash may depend on the next.
+    """
+    shingles = F.greatest(length - width + 1, F.lit(1))
+    lost = F.floor(shingles * (1 - threshold) / (1 + threshold) + 1e-9)
+    runs = F.floor(lost / max(width - 1, 1)) + 1
+    return F.when(lost == 0, length).otherwise(F.greatest(F.ceil((shingles - lost) / runs) + width - 2, F.lit(1)))
+
+
+def _index(items: DataFrame, largest: int, radius: int) -> DataFrame:
+    """The stored Hamming index of all item windows. Those that look for intact runs need no keys for flipped bits."""
+    windows = store(with_simhash(_item_windows(items), largest))
+    item_sized, run_sized = (windows.where(F.col("kind") == kind).drop("kind") for kind in (0, 1))
+    index = store(hamming_index(item_sized, radius).union(hamming_index(run_sized, 0)))
+    discard(windows)
+    return index
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
     """Each item's windows at every offset, so that one of them lines up with a document's however it is cut.
 
@@ -93,8 +116,9 @@ def _item_windows(items: DataFrame) -> DataFrame:
     """
     return (
         items.withColumn("hashes", _word_hashes())
+        .selectExpr("*", "posexplode(sizes) AS (kind, size)")
         .withColumn("offset", F.expr("explode(sequence(0, hashed - size))"))
-        .selectExpr("item", "length", "size", "offset", "slice(hashes, offset + 1, size) AS hashes")
+        .selectExpr("item", "length", "kind", "size", "offset", "slice(hashes, offset + 1, size) AS hashes")
     )
 
 
@@ -155,7 +179,8 @@ def _verify(passages: DataFrame, items: DataFrame, width: int) -> DataFrame:
         .groupBy("item", "passage")
         .agg(F.sum("weight").alias("own"), F.expr("sum(if(quoted, weight, 0)) AS shared"))
     )
+    # Without rounding, a passage exactly at the threshold could fall short of it in the last bit.
     similarities = overlaps.join(item_totals, "item").selectExpr(
-        "item", "passage", "item_id", "double(shared) / double(own + whole - shared) AS similarity"
+        "item", "passage", "item_id", "round(double(shared) / double(own + whole - shared), 12) AS similarity"
     )
     return passages.withColumn("passage", F.xxhash64("words")).join(similarities, ["item", "passage"])
