@@ -67,6 +67,15 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_repeatable_order(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows such that a task which is run again, after its executor was lost, reads them in the same order.
+
+    A file scan does that anyway. Rows behind an exchange arrive in any order, so each task sorts its own by `key`.
+    """
+    exchanged = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(*key) if exchanged else rows
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Stored rows of a few fixed-width columns, marked for broadcast if there are at most `MAX_BROADCAST_ROWS`.
 

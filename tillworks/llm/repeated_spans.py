@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import one_row_per_id, store
+from tillworks.llm.frames import in_repeatable_order, one_row_per_id, store
 from tillworks.llm.prefix_doubling import tied_suffixes
 from tillworks.llm.ragged import Ragged, eight_bytes, hash_slices, offsets_of, portions, ranges, scramble
 from tillworks.operators.skew import join_back
@@ -92,8 +92,10 @@ def _sift(stretches: DataFrame, length: int, anchor_size: int) -> DataFrame:
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     repeated = F.col("copy") | F.lag("content").over(in_order).eqNullSafe(F.col("content"))
     rivalled = F.max("rival").over(group) | (F.min("content").over(group) != F.max("content").over(group))
+    # A segment's route depends on the rest of its batch, so a repeated task has to form the same batches.
     runs = (
-        stretches.mapInArrow(segments, schema)
+        in_repeatable_order(stretches, "doc_id", "origin")
+        .mapInArrow(segments, schema)
         .select("doc_id", "origin", "start", "windows", repeated.alias("repeated"), rivalled.alias("rivalled"))
         .where("repeated OR rivalled")
         .repartition("doc_id", "origin")
