@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Outage, assert_matches_sql, bag, fail_on_call, sql_rows
 from tillworks.identity import crosswalks
-from tillworks.identity.keys import raw_keys
+from tillworks.identity.keys import raw_keys, standard_keys, within_reach
 from tillworks.identity.matching import Matcher, duplicate_accounts, match_detail, rule_counts
 from tillworks.identity.records import RECORD_SCHEMA
 from tillworks.plans.identity_resolution import IncrementalMatching, resolve
@@ -87,6 +87,16 @@ def test_incremental_matching_equals_matching_everything_despite_a_stop(spark, a
     assert_matches_sql(IncrementalMatching(warehouse).detail(), identity_sql.MATCH_DETAIL, awkward_data)
 
 
+def test_a_few_consumers_reach_few_partner_keys_and_lose_no_match(spark, sample_data):
+    consumers, partners = read_parties(spark, sample_data)
+    arrived, stored = raw_keys(consumers.where("pmod(hash(id), 100) = 0")), standard_keys(partners)
+    concerned = within_reach(stored, arrived)
+    scoped = "match_type != 'phone'"
+    assert concerned.where(scoped).count() < stored.where(scoped).count() / 3
+    hits = bag(Matcher.of_keys(arrived, concerned).hits())
+    assert hits and hits == bag(Matcher.of_keys(arrived, stored).hits())
+
+
 @pytest.mark.parametrize("crowd", [0, 3])
 def test_best_partners_are_the_same_when_crowded_keys_are_not_listed(spark, awkward_data, crowd):
     best = crosswalks.best_partners(Matcher.of(*read_parties(spark, awkward_data)), crowd)

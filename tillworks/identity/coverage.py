@@ -10,13 +10,11 @@ from tillworks.identity.matching import ID_PAIR, Matcher
 from tillworks.identity.records import both_parties
 from tillworks.operators.skew import join_back
 from tillworks.sources.literals import literal_table
-from tillworks.sources.warehouse import checkpoint
 
 
 def unmatched_ids(consumers: DataFrame, partners: DataFrame, matcher: Matcher) -> DataFrame:
     """The ids of each party none of whose records matches, with their number of records."""
     members = both_parties(consumers, partners).groupBy("party", "id").agg(F.count("*").alias("record_count"))
-    matcher = Matcher(matcher.consumer_keys, checkpoint(matcher.partner_probes))
     matched = both_parties(matcher.matched_consumers(), matcher.matched_partners())
     return members.join(matched, ["id", "party"], "anti").select(*members.columns)
 

@@ -57,10 +57,9 @@ def fan_out_join(
         raise ValueError(f"hot keys are recognized by hash, so {list(keys)} need the same types on both sides")
     tasks = task_count(left.sparkSession)
     hashed = [rows.withColumn("_key", F.xxhash64(*keys)) for rows in (left, right)]
-    grids = _grids(key_sizes(*hashed, ["_key"]), hot_pairs, tasks)
+    grids = checkpoint(_grids(key_sizes(*hashed, ["_key"]), hot_pairs, tasks))
     if grids.isEmpty():
         return left.join(right, list(keys))
-    grids = checkpoint(grids)
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         hot = join_back(rows, grids, ["_key"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.identity import records
-from tillworks.identity.keys import KEY_SCHEMA, RULES, index_consumers, probes, raw_keys, standard_keys
+from tillworks.identity.keys import KEY_SCHEMA, RULES, index_consumers, probes, raw_keys, standard_keys, within_reach
 from tillworks.identity.matching import ID_PAIR, Matcher, match_detail, match_summary, record_matches, rule_counts
 from tillworks.session import run_together
 from tillworks.sources.files import export, for_all_cores, write_folder
@@ -103,8 +103,9 @@ class IncrementalMatching:
 
     def _merge(self, number: int) -> None:
         def of_new_consumers() -> DataFrame:
-            keys = self._keys("consumer", [number]), self._keys("partner", range(number + 1))
-            return checkpoint(Matcher.of_keys(*keys, self._rules).hits())
+            arrived = self._keys("consumer", [number])
+            concerned = within_reach(self._keys("partner", range(number + 1)), arrived)
+            return checkpoint(Matcher.of_keys(arrived, concerned, self._rules).hits())
 
         def of_earlier_consumers() -> DataFrame:
             earlier = self._keys("consumer", range(number))
