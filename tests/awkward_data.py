@@ -14,17 +14,18 @@ import pyarrow.parquet as pq
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _IDENTITY = dict.fromkeys(["id", "phone_number", "name", "address", "email"], _TEXT)
 _USER_FIELDS = dict.fromkeys(["name", "email", "category", "section"], _TEXT)
+_INVOICE_LINE = {
+    "invoiceno": _LONG,
+    "stockcode": _TEXT,
+    "description": _TEXT,
+    "quantity": pa.int32(),
+    "invoicedate": _TIME,
+    "unitprice": _TEXT,
+    "customerid": pa.float64(),
+    "country": _TEXT,
+}
 SCHEMAS = {
-    "invoice_lines": {
-        "invoiceno": _LONG,
-        "stockcode": _TEXT,
-        "description": _TEXT,
-        "quantity": pa.int32(),
-        "invoicedate": _TIME,
-        "unitprice": _TEXT,
-        "customerid": pa.float64(),
-        "country": _TEXT,
-    },
+    "invoice_lines": _INVOICE_LINE,
     "invoice_csv_lines": {"file_name": _TEXT, "line_no": _LONG, "line_text": _TEXT},
     "consumer_identities": _IDENTITY,
     "partner_identities": _IDENTITY,
@@ -33,6 +34,9 @@ SCHEMAS = {
     "user_changes": {"change_id": _LONG, "id": _LONG, "changed_at": _TIME, "change_kind": _TEXT, **_USER_FIELDS},
     "staff_members": {"id": _LONG, "name": _TEXT, "age": _LONG},
     "staff_departments": {"name": _TEXT, "department": _TEXT},
+    "invoice_arrivals": {"arrived_at": _TIME, **_INVOICE_LINE},
+    "consumer_signups": _IDENTITY,
+    "partner_signups": _IDENTITY,
 }
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -71,6 +75,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "user_changes": _with_repeats(rng, changes),
         "staff_members": _with_repeats(rng, [(number, pick(_NAMES), pick([30, None])) for number in range(30)]),
         "staff_departments": _with_repeats(rng, [(pick(_NAMES), pick(["Till", "", None])) for _ in range(20)]),
+        "invoice_arrivals": _with_repeats(
+            rng, [(pick(_DAYS) + timedelta(hours=pick([0, 23, 24, 48, 95])), *_invoice_line(rng)) for _ in range(300)]
+        ),
+        "consumer_signups": _with_repeats(rng, [_identity(rng, "c") for _ in range(90)]),
+        "partner_signups": _with_repeats(rng, [_identity(rng, "p") for _ in range(90)]),
     }
 
 

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import Outage, assert_matches_sql, bag, fail_on_call, sql_rows
-from tillworks.identity import crosswalks
-from tillworks.identity.keys import raw_keys, standard_keys, within_reach
+from tillworks.identity import coverage, crosswalks
+from tillworks.identity.keys import KEY_SCHEMA, raw_keys, standard_keys, within_reach
 from tillworks.identity.matching import Matcher, duplicate_accounts, match_detail, rule_counts
 from tillworks.identity.records import RECORD_SCHEMA
 from tillworks.plans.identity_resolution import IncrementalMatching, resolve
@@ -97,6 +97,12 @@ def test_a_few_consumers_reach_few_partner_keys_and_lose_no_match(spark, sample_
     assert hits and hits == bag(Matcher.of_keys(arrived, stored).hits())
 
 
+def test_the_pairs_under_a_filler_are_counted_beyond_64_bits(spark):
+    keys = literal_table(spark, [(name, 10**11, "email", "", "filler", None) for name in "abc"], KEY_SCHEMA)
+    volume = dict(coverage.match_volume(Matcher(keys, keys)).collect())
+    assert volume == {"address": 0, "email": 9 * 10**22, "name": 0, "phone": 0}
+
+
 @pytest.mark.parametrize("crowd", [0, 3])
 def test_best_partners_are_the_same_when_crowded_keys_are_not_listed(spark, awkward_data, crowd):
     best = crosswalks.best_partners(Matcher.of(*read_parties(spark, awkward_data)), crowd)

@@ -38,6 +38,7 @@ SQL = {
     sales_analysis.top_products_by_country: sales_analysis_sql.BEST_SELLERS,
     sales_analysis.sales_calendar_totals: sales_analysis_sql.CALENDAR_TOTALS,
     sales_analysis.daily_sales_trend: sales_analysis_sql.REVENUE_TREND,
+    sales_analysis.arrival_lateness: sales_analysis_sql.LATE_TOTALS,
     sales_analysis.invoice_totals: sales_analysis_sql.INVOICE_TOTALS,
     sales_analysis.customer_value_summary: sales_analysis_sql.CUSTOMER_VALUES,
     sales_analysis.product_return_rates: sales_analysis_sql.RETURN_RATES,
@@ -59,6 +60,7 @@ SQL = {
     identity.match_rate_by_state: identity_sql.MATCH_RATES,
     identity.unmatched_identities: identity_sql.UNMATCHED_IDS,
     identity.match_rule_accuracy: identity_sql.RULE_ACCURACY,
+    identity.signup_match_volume: identity_sql.SIGNUP_MATCH_VOLUME,
     identity.identifier_quality: identity_sql.FIELD_QUALITY,
     identity.shared_identifiers: identity_sql.SHARED_CONTACTS,
     identity.identity_households: identity_sql.HOUSEHOLDS,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import evaluated_once, non_empty, ratio
 from tillworks.functions.identifiers import fold, json_fields
-from tillworks.identity.keys import RULES
+from tillworks.identity.keys import KEY, RULES
 from tillworks.identity.matching import ID_PAIR, Matcher
 from tillworks.identity.records import both_parties
 from tillworks.operators.skew import join_back
@@ -44,9 +44,33 @@ def rule_accuracy(reviews: DataFrame, matcher: Matcher) -> DataFrame:
     )
     true_matches = judged.agg(F.sum("is_match")).scalar()
     return (
-        literal_table(reviews.sparkSession, [(rule,) for rule in RULES], "match_type string")
-        .join(tallies, "match_type", "left")
-        .fillna(0)
+        _for_every_rule(tallies)
         .withColumn("rule_precision", ratio("confirmed", "fired"))
         .withColumn("rule_recall", ratio("confirmed", true_matches))
     )
+
+
+def match_volume(matcher: Matcher) -> DataFrame:
+    """How many record pairs each rule would list, counted from the sizes of its keys without listing any.
+
+    The count is a decimal, because the pairs under a filler value can outgrow 64 bits.
+    """
+    held, offered = (F.sum(side).cast("decimal(19)").alias(side) for side in ("held", "offered"))
+    # Pairs that share a town as well as a zip are counted under the town's key.
+    pairs = "sum(held) * sum(offered) - sum(if(town IS NULL, 0, held * offered)) AS record_pairs"
+    return _for_every_rule(
+        matcher.consumer_keys.selectExpr(*KEY, "town", "copies AS held", "0L AS offered")
+        .union(matcher.partner_probes.selectExpr(*KEY, "town", "0L", "copies"))
+        .groupBy(*KEY, "town")
+        .agg(held, offered)
+        .groupBy(*KEY)
+        .agg(F.expr(pairs))
+        .groupBy("match_type")
+        .agg(F.sum("record_pairs").alias("record_pairs"))
+    )
+
+
+def _for_every_rule(tallies: DataFrame) -> DataFrame:
+    """Counts by `match_type`, with zeros for the rules that have none."""
+    rules = literal_table(tallies.sparkSession, [(rule,) for rule in RULES], "match_type string")
+    return rules.join(tallies, "match_type", "left").fillna(0)

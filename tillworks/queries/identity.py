@@ -118,6 +118,12 @@ def match_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.rule_accuracy(reviews, Matcher.of(*read_parties(spark, data_dir)))
 
 
+def signup_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many record pairs each rule would list for the till sign-ups, to see what their fillers cost beforehand."""
+    signups = (read_dataset(spark, data_dir, f"{party}_signups") for party in records.PARTIES)
+    return coverage.match_volume(Matcher.of(*signups))
+
+
 def identifier_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Malformed, missing and usable values per party and field. Records with broken JSON are quarantined."""
     everyone = read_records(spark, data_dir)

@@ -31,10 +31,14 @@ def _standard(records: str) -> str:
     """
 
 
-_RAW_CONSUMERS = f"""
-SELECT * REPLACE (trim(email) AS email, replace(address1, ' ', '') AS address1)
-FROM ({_flat("consumer_identities", "lower(name)", "lower(address)")})
-"""
+def _raw(records: str) -> str:
+    return f"""
+    SELECT * REPLACE (trim(email) AS email, replace(address1, ' ', '') AS address1)
+    FROM ({_flat(records, "lower(name)", "lower(address)")})
+    """
+
+
+_RAW_CONSUMERS = _raw("consumer_identities")
 
 _CONDITIONS = {
     "address": """c.address1 <> '' AND contains(p.address1, c.address1)
@@ -129,6 +133,13 @@ ANTI JOIN (SELECT unnest(['consumer', 'partner']) AS party, unnest([omni_id, par
 GROUP BY ALL
 """
 
+SIGNUP_MATCH_VOLUME = f"""
+SELECT match_type, count(omni_id)::DECIMAL(38, 0) AS record_pairs
+FROM (SELECT unnest({list(_CONDITIONS)}) AS match_type)
+LEFT JOIN ({_matches(consumers=_raw("consumer_signups"), partners="partner_signups")}) USING (match_type)
+GROUP BY match_type
+"""
+
 RULE_ACCURACY = f"""
 SELECT match_type, count(is_match) AS fired, count(*) FILTER (is_match = 1) AS confirmed,
     confirmed / nullif(fired, 0) AS rule_precision,

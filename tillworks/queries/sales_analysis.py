@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.colors import BASIC_PALETTE
 from tillworks.queries.inputs import read_lines
 from tillworks.sales import customers, estimates, loyalty, products, reports
-from tillworks.sources.files import export
+from tillworks.sources.files import export, read_dataset
 from tillworks.sources.warehouse import Warehouse
 
 WIDE_PALETTE = (*BASIC_PALETTE, "PINK", "GREY")
@@ -28,6 +28,13 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_trend(read_lines(spark, data_dir))
 
 
+def arrival_lateness(
+    spark: SparkSession, data_dir: str, allowed_days: Sequence[int] = (0, 1, 2, 3, 5, 7, 14)
+) -> DataFrame:
+    """The lines, items and revenue that closing each day after so many days would miss, to choose that number by."""
+    return reports.late_totals(read_dataset(spark, data_dir, "invoice_arrivals"), allowed_days)
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice with its date, size and revenue."""
     return customers.invoice_summaries(read_lines(spark, data_dir))

@@ -20,6 +20,16 @@ SELECT date_trunc('month', invoicedate)::DATE AS invoice_month,
 FROM invoice_lines GROUP BY 1, 2
 """
 
+LATE_TOTALS = f"""
+SELECT allowed_days, count(*) FILTER (late) AS late_lines,
+    coalesce(sum(quantity) FILTER (late), 0)::BIGINT AS late_items,
+    (sum({_AMOUNT}) FILTER (late))::DOUBLE AS late_revenue, late_lines / count(*) AS late_share
+FROM (
+    SELECT *, arrived_at >= invoicedate::DATE + 1 + allowed_days AS late
+    FROM (SELECT *, unnest([0, 1, 2, 3, 5, 7, 14]) AS allowed_days FROM invoice_arrivals WHERE invoicedate IS NOT NULL))
+GROUP BY allowed_days
+"""
+
 CALENDAR_TOTALS = f"""
 SELECT CASE grouping(invoiceyear, invoicemonth, invoiceday)
         WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS period_level,

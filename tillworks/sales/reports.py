@@ -85,6 +85,31 @@ def revenue_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def late_totals(arrivals: DataFrame, allowed_days: Sequence[int]) -> DataFrame:
+    """For each allowed lateness, the lines whose `arrived_at` is that many days or more after the end of their day.
+
+    `late_share` is their share of all dated lines. Without dated lines there are no rows.
+    """
+    days_late = F.datediff(F.col("arrived_at").cast("date"), F.col("invoicedate").cast("date"))
+    late = F.col("days_late") > F.col("allowed_days")
+    return (
+        arrivals.where(is_dated())
+        .groupBy(days_late.alias("days_late"))
+        .agg(F.count("*").alias("lines"), _items_sold(), total_amount().alias("amount"))
+        .withColumn("allowed_days", F.explode(F.lit(sorted(set(allowed_days))).cast("array<int>")))
+        .withColumn("amount", F.when(late, F.col("amount")))
+        .groupBy("allowed_days")
+        .agg(
+            F.sum(F.when(late, F.col("lines")).otherwise(0)).alias("late_lines"),
+            total_items(F.when(late, F.col("items_sold"))).alias("late_items"),
+            as_number(total_money("amount")).alias("late_revenue"),
+            F.sum("lines").alias("all_lines"),
+        )
+        .withColumn("late_share", ratio("late_lines", "all_lines"))
+        .drop("all_lines")
+    )
+
+
 def _items_sold() -> Column:
     return total_items().alias("items_sold")
 
