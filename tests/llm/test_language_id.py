@@ -59,3 +59,12 @@ def test_nothing_learned_and_nothing_to_judge(spark, profiles):
     assert with_language(documents(spark, ["text"]), nothing).first()[2:] == ("und", 0)
     assert keep_identified(documents(spark, ["text"]), nothing).count() == 1
     assert with_language(documents(spark, []), profiles).collect() == []
+
+
+def test_hundreds_of_languages_with_their_own_scripts_are_told_apart(spark, rng):
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 4 * n + place) for place in range(4)) for n in range(300)}
+    taught, asked = (
+        literal_table(spark, [(lang, prose(rng, 40, script)) for lang, script in scripts.items()], ["lang", "text"])
+        for _ in range(2)
+    )
+    assert with_language(asked, learn_profiles(taught)).where("lang_pred = lang").count() == len(scripts)

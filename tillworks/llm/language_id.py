@@ -122,11 +122,12 @@ def _tally(groups: np.ndarray, trigrams: np.ndarray, group_count: int) -> tuple[
 
 
 def _count_trigrams(batch: pa.RecordBatch) -> list:
+    """Count only the pairs of language and trigram that occur; a matrix of all would grow with their product."""
     langs = batch["lang"].dictionary_encode()
     rows, trigrams = _trigrams(batch["text"])
-    distinct, counts = _tally(langs.indices.to_numpy().astype(np.int64)[rows], trigrams, len(langs.dictionary))
-    lang, column = np.nonzero(counts)
-    return [langs.dictionary.take(lang), distinct[column], counts[lang, column]]
+    columns, distinct = pd.factorize(trigrams, size_hint=1 << 14)
+    places, pairs = pd.factorize(langs.indices.to_numpy().astype(np.int64)[rows] << 32 | columns, size_hint=1 << 14)
+    return [langs.dictionary.take(pairs >> 32), distinct[pairs & 0xFFFFFFFF], np.bincount(places)]
 
 
 def _bundle(trigrams: np.ndarray, counts: np.ndarray, dimensions: int) -> np.ndarray:
