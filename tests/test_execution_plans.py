@@ -66,6 +66,13 @@ def test_passes_over_the_lines(spark, awkward_data, all_plans, configure, job, s
     assert plans.count("FileScan") == scans and plans.count("Exchange hashpartitioning") <= shuffles
 
 
+def test_similar_records_spread_their_bands_once_and_store_no_lists(spark, awkward_data, all_plans, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans = all_plans(identity.approx_similar_identities(spark, awkward_data))
+    assert plans.count("Generate explode(bands") == 1
+    assert not re.search("ReadSchema: .*array<", plans)
+
+
 def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
     plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -169,6 +169,17 @@ def test_similar_texts_are_exact_and_nearly_complete_just_above_the_threshold(sp
     assert len(borderline & found.keys()) > 0.95 * len(borderline)
 
 
+def test_texts_with_a_common_ending_match_alike_in_gathered_and_in_joined_buckets(spark, rng):
+    left = [word(rng, "abcdefgh", 4, 14) + "longcommonending" for _ in range(300)]
+    right = [mistyped(rng, text, "abcdefgh", 1) for text in left]
+    sides = [literal_table(spark, [(text,) for text in texts], "text string") for texts in (left, right)]
+    gathered, joined = (bag(similar_texts(*sides, 0.7, crowd=crowd)) for crowd in (1_000, 3))
+    compared = {(ours, theirs, jaccard(ours, theirs)) for ours in left for theirs in right}
+    expected = Counter(row for row in compared if row[2] >= 0.7)
+    assert gathered == joined <= expected
+    assert len(joined) > 0.95 * len(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng):
     chain = rng.sample(range(200), 200)
     hub = [(500, spoke) for spoke in range(501, 700)]

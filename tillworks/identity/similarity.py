@@ -40,4 +40,6 @@ def _id_pairs(text_pairs: DataFrame, consumers: DataFrame, partners: DataFrame,
     """Pairs of texts, compared once each, widened to the ids that hold them."""
     consumers = consumers.withColumnsRenamed({"id": "omni_id", "text": "left_text"})
     partners = partners.withColumnsRenamed({"id": "partner_id", "text": "right_text"})
-    return fan_out_join(consumers, text_pairs.join(partners, [*scope, "right_text"]), [*scope, "left_text"])
+    # The join reads each side several times, and would search for the pairs anew each time.
+    offered = materialize(text_pairs.join(partners, [*scope, "right_text"]).drop("right_text"))
+    return fan_out_join(consumers, offered, [*scope, "left_text"])

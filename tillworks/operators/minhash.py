@@ -1,4 +1,9 @@
-"""An approximate join of texts that share most of their three-character substrings, by MinHash banding."""
+"""An approximate join of texts that share most of their three-character substrings, by MinHash banding.
+
+A text is shuffled once per band, so it travels as an outline: its number of trigrams, and 128 bits of which each
+trigram flips one. Two outlines differ in no more bits than their texts differ in trigrams. That rules out chance
+collisions right where they meet, and never a pair that reaches the threshold.
+"""
 
 import math
 from collections.abc import Iterator
@@ -6,88 +11,137 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import evaluated_once
-from tillworks.operators.skew import fan_out_join, task_count
+from tillworks.operators.skew import fan_out_join, tasks_for
 from tillworks.session import ship_with_tasks
 from tillworks.sources.warehouse import materialize
 
 ship_with_tasks(__name__)
 
-_SKETCH_BITS = 128
-_SIGNED_SCHEMA = "text string, is_left boolean, low bigint, high bigint, bands array<bigint>"
+_OUTLINED_SCHEMA = "text string, in_left boolean, in_right boolean, size bigint, low bigint, high bigint"
+# Shorter keys shuffle fewer bytes. Two bands that share a key by chance cost one comparison of outlines.
+_BAND_BITS = 40
+_BAND_ROWS_PER_TASK = 2_000_000
+# Outlines are compared in nanoseconds, so only this many pairs are worth copying rows to several tasks.
+_HOT_PAIRS = 50_000_000
 
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.97, band_width: int = 6
+    left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.97, band_width: int = 6, crowd: int = 2_000
 ) -> DataFrame:
     """Rows (left_text, right_text, similarity) whose exact trigram Jaccard index reaches `threshold`.
 
     Both sides have a column `text` of three or more ASCII characters. A pair right at the threshold is
-    found with probability `recall`, more similar ones more surely, and equal texts always.
+    found with probability `recall`, more similar ones more surely, and equal texts always. Buckets of more than
+    `crowd` texts are joined instead of being gathered in one row, with the same result.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**band_width))
-    texts = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    spread = texts.repartition(task_count(left.sparkSession), "text").distinct()
-    signed = spread.mapInArrow(partial(_sign, bands=bands, band_width=band_width), _SIGNED_SCHEMA)
-    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))")))
-    signed = materialize(signed.withColumn("trigrams", trigrams))
-    sides = {"left": signed.where("is_left"), "right": signed.where("NOT is_left")}
-
-    left_bands, right_bands = (_band_rows(rows, side) for side, rows in sides.items())
-    differing_bits = F.expr("bit_count(left_low ^ right_low) + bit_count(left_high ^ right_high)")
-    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
-    pairs = (
-        fan_out_join(left_bands, right_bands.hint("merge"), ["band"])
-        .where(differing_bits <= _tolerated_bits(threshold))
-        .select("left_key", "right_key")
+    held = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
+    distinct = held.groupBy("text").agg(F.expr("any(is_left) AS in_left"), F.expr("any(NOT is_left) AS in_right"))
+    texts = materialize(distinct.mapInArrow(_outline, _OUTLINED_SCHEMA))
+
+    tasks = tasks_for(texts.sparkSession, texts.count() * bands, _BAND_ROWS_PER_TASK)
+    band_rows = (
+        texts.repartition(tasks, "text")
+        .mapInArrow(partial(_sign, bands=bands, band_width=band_width), f"{_OUTLINED_SCHEMA}, bands array<bigint>")
+        .withColumn("band", F.explode("bands"))
+        .drop("text", "bands")
+    )
+    pairs = _candidates(band_rows.repartition(tasks, "band"), threshold, crowd)
+    for side in ("left", "right"):
+        keyed = texts.where(f"in_{side}").selectExpr(f"xxhash64(low, high) {side}_key", f"text {side}_text")
+        pairs = pairs.join(keyed, f"{side}_key")
+    equal = texts.where("in_left AND in_right").select("text", "text", F.lit(1.0))
+    return _compared(pairs.where("left_text != right_text")).where(F.col("similarity") >= threshold).union(equal)
+
+
+def _candidates(band_rows: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The distinct (left_key, right_key): hashes of outlines that share a band and may reach the threshold."""
+    outline = F.struct(*band_rows.columns)
+    keys = [F.xxhash64(f"{side}.low", f"{side}.high").alias(f"{side}_key") for side in ("left", "right")]
+    # One shuffle serves to size the buckets, to pair up the small ones and to set the rows of the others aside.
+    met = materialize(
+        band_rows.withColumn("members", F.count("*").over(Window.partitionBy("band")))
+        .where("members > 1")
+        .groupBy("band", F.when(F.col("members") > crowd, outline).alias("crowded"))
+        .agg(F.collect_list(outline).alias("bucket"))
+        .withColumn("left", F.explode("bucket"))
+        .withColumn("right", F.explode("bucket"))
+        .where(F.col("crowded").isNotNull() | _may_reach(threshold))
+        .select("crowded", *keys)
         .distinct()
     )
-    for side, rows in sides.items():
-        columns = f"xxhash64(text) {side}_key", f"text {side}_text", f"trigrams {side}_trigrams"
-        pairs = pairs.join(rows.selectExpr(*columns), f"{side}_key")
-    shared = evaluated_once(F.size(F.array_intersect("left_trigrams", "right_trigrams")))
-    similarity = "shared / (size(left_trigrams) + size(right_trigrams) - shared) AS similarity"
-    compared = pairs.withColumn("shared", shared).selectExpr("left_text", "right_text", similarity)
-    return compared.where(F.col("similarity") >= threshold)
+    lefts, rights = (
+        met.where(f"crowded.in_{side}").select("crowded.band", F.col("crowded").alias(side))
+        for side in ("left", "right")
+    )
+    joined = fan_out_join(lefts, rights, ["band"], hot_pairs=_HOT_PAIRS).where(_may_reach(threshold))
+    return met.where("crowded IS NULL").drop("crowded").union(joined.select(*keys)).distinct()
+
+
+def _may_reach(threshold: float) -> Column:
+    """Whether the outlines `left` and `right` are from those sides and leave room for enough shared trigrams."""
+    differing = F.expr("bit_count(left.low ^ right.low) + bit_count(left.high ^ right.high)")
+    sizes = F.col("left.size") + F.col("right.size")
+    return F.col("left.in_left") & F.col("right.in_right") & ((sizes - differing) / (sizes + differing) >= threshold)
 
 
-def _band_rows(signed: DataFrame, side: str) -> DataFrame:
-    """One row per text and band. They are many, so they carry a hash in place of the text."""
-    rows = signed.select(F.xxhash64("text").alias("key"), "low", "high", "bands")
-    return rows.withColumn("bands", F.explode("bands")).toDF(f"{side}_key", f"{side}_low", f"{side}_high", "band")
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Each (left_text, right_text) with its exact `similarity`."""
+    left, right = (
+        F.array_distinct(F.regexp_extract_all(f"{side}_text", F.lit("(?s)(?=(...))"))).alias(side)
+        for side in ("left", "right")
+    )
+    return (
+        pairs.withColumn("sets", evaluated_once(F.struct(left, right)))
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("sets.left", "sets.right"))))
+        .selectExpr("left_text", "right_text", "shared / (size(sets.left) + size(sets.right) - shared) AS similarity")
+    )
 
 
-def _tolerated_bits(threshold: float) -> int:
-    """Four standard deviations more than the sketch bits in which a pair at the threshold differs."""
-    differs = (1 - threshold) / 2
-    return math.ceil(_SKETCH_BITS * differs + 4 * math.sqrt(_SKETCH_BITS * differs * (1 - differs)))
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each text's number of distinct trigrams, and the 128 bits that they flip."""
+    for batch in batches:
+        trigrams, counts = _trigrams(batch["text"].to_pylist())
+        owned = np.sort(np.repeat(np.arange(len(batch), dtype=np.uint64), counts) << 24 | trigrams)
+        owned = owned[np.append(True, owned[1:] != owned[:-1])]
+        sizes = np.bincount((owned >> 24).astype(np.int64))
+        bits, starts = _hashed(owned & 0xFFFFFF).astype(np.int64) >> 25, np.cumsum(sizes) - sizes
+        halves = (np.bitwise_xor.reduceat(np.where(bits >> 6 == half, 1 << (bits & 63), 0), starts) for half in (0, 1))
+        columns = [*batch.columns, *map(pa.array, (sizes, *halves))]
+        yield pa.record_batch(columns, names=[*batch.column_names, "size", "low", "high"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, band_width: int) -> Iterator[pa.RecordBatch]:
-    """Add each text's band keys, and one bit of each of 128 minima, which weeds out chance collisions."""
+    """Add each text's band keys."""
     random = np.random.RandomState(0)
-    multipliers = random.randint(0, 2**32, max(bands * band_width, _SKETCH_BITS), np.uint32) | 1
+    multipliers = random.randint(0, 2**32, bands * band_width, np.uint32) | 1
     band_weights = random.randint(0, 2**63, (bands, band_width), np.int64) | 1
     for batch in batches:
-        trigrams, starts = _trigram_hashes(batch["text"].to_pylist())
-        minima = np.column_stack([np.minimum.reduceat(trigrams * factor, starts) for factor in multipliers])
-        keys = (minima[:, : bands * band_width].reshape(-1, bands, band_width) * band_weights).sum(axis=2)
-        low, high = np.packbits(minima[:, :_SKETCH_BITS] & 0x8000 > 0, axis=1).view(np.int64).T
+        trigrams, counts = _trigrams(batch["text"].to_pylist())
+        hashes, starts = _hashed(trigrams), np.cumsum(counts) - counts
+        minima = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in multipliers])
+        sums = (minima.reshape(-1, bands, band_width) * band_weights).sum(axis=2)
+        keys = (sums.view(np.uint64) >> (64 - _BAND_BITS)).view(np.int64)
         band_lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, np.int32), keys.ravel())
-        columns = [*batch.columns, pa.array(low), pa.array(high), band_lists]
-        yield pa.record_batch(columns, names=[*batch.column_names, "low", "high", "bands"])
+        yield pa.record_batch([*batch.columns, band_lists], names=[*batch.column_names, "bands"])
 
 
-def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Well-mixed 32-bit hashes of all trigrams, text after text, and where each text's begin."""
+def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All trigrams as 24-bit numbers, text after text, and how many each text has."""
     letters = np.frombuffer("".join(texts).encode("ascii"), np.uint8).astype(np.uint64)
     counts = np.array([len(text) - 2 for text in texts])
     places = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    mixed = (letters[places] << 16 | letters[places + 1] << 8 | letters[places + 2]) * 0x9E3779B97F4A7C15
+    return letters[places] << 16 | letters[places + 1] << 8 | letters[places + 2], counts
+
+
+def _hashed(trigrams: np.ndarray) -> np.ndarray:
+    """Well-mixed 32-bit hashes."""
+    mixed = trigrams * 0x9E3779B97F4A7C15
     mixed = (mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9
-    return (mixed >> 32).astype(np.uint32), np.cumsum(counts) - counts
+    return (mixed >> 32).astype(np.uint32)
