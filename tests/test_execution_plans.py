@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import largest_task_share, plan_text
 from tillworks.queries import exploration, identity, sales_analysis, tables
+from tillworks.sales.customers import quantity_ranks
 from tillworks.sources.files import export_in_order
 
 JOBS = [
@@ -73,6 +74,16 @@ def test_similar_records_spread_their_bands_once_and_store_no_lists(spark, awkwa
     assert not re.search("ReadSchema: .*array<", plans)
 
 
+@pytest.mark.parametrize("size", [8_000, 40_000])
+def test_a_task_ranks_no_more_lines_when_there_are_more_and_half_share_one_key(spark, size):
+    lines = spark.range(size, numPartitions=2).selectExpr(
+        "double(if(id % 2 = 0, 0, id % 1000)) AS customerid",
+        "int(if(id % 2 = 0, 1, id % 7)) AS quantity",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-05 08:00:00') AS invoicedate",
+    )
+    assert largest_task_share(quantity_ranks(lines, lines_per_task=1_000), expected_rows=size) * size < 2_000
+
+
 def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
     plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
