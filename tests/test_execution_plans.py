@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import largest_task_share, plan_text
+from tillworks.identity.matching import Matcher
 from tillworks.queries import exploration, identity, sales_analysis, tables
 from tillworks.sales.customers import quantity_ranks
 from tillworks.sources.files import export_in_order
@@ -84,6 +85,18 @@ def test_a_task_ranks_no_more_lines_when_there_are_more_and_half_share_one_key(s
     assert largest_task_share(quantity_ranks(lines, lines_per_task=1_000), expected_rows=size) * size < 2_000
 
 
+def email_keys(spark, count):
+    columns = "string(id) id", "1L copies", "'email' match_type", "'' scope", "string(id) value", "string(NULL) town"
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_few_consumers(spark, all_plans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    matcher = Matcher.of_arrivals(email_keys(spark, 20_000), email_keys(spark, 1_000))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", all_plans(matcher.consumer_keys))
+    assert matcher.hits().count() == 1_000 <= matcher.consumer_keys.count() < 2_000
+
+
 def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
     plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, largest_task_share, plan_text
 from tillworks.operators import cooccurrence, skew
+from tillworks.operators.bloom import BloomFilter
 from tillworks.operators.components import connected_components
 from tillworks.operators.containment import NeedleIndex
 from tillworks.operators.edit_distance import near_texts
@@ -121,6 +122,14 @@ def test_needle_index_finds_every_contained_needle_once(spark, rng):
     )
 
 
+@pytest.mark.parametrize(("entered", "max_blocks", "most_absent"), [(0, 1, 0), (5_000, 2**20, 750), (5_000, 2, 15_000)])
+def test_a_bloom_filter_passes_every_entered_key_even_when_overfull(spark, entered, max_blocks, most_absent):
+    key = F.xxhash64("id")
+    passed = bag(BloomFilter.of(spark.range(entered), key, max_blocks).sift(spark.range(20_000), key))
+    assert bag(spark.range(entered)) <= passed <= bag(spark.range(20_000))
+    assert len(passed) - entered <= most_absent
+
+
 @cache
 def edits(one, other):
     if not one or not other:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.identity.keys import KEY, RULES, index_consumers, probes, raw_keys, standard_keys
+from tillworks.operators.bloom import BloomFilter
 from tillworks.operators.overlap import shared_tokens
 from tillworks.operators.skew import fan_out_join, join_back, repeat_rows
 from tillworks.session import run_together
@@ -46,11 +47,12 @@ class Matcher:
 
     @classmethod
     def of_arrivals(cls, consumer_keys: DataFrame, stored_probes: DataFrame) -> "Matcher":
-        """Prepare a delivery of partners against far more consumers, of whom only those concerned are kept.
+        """Prepare a delivery of partners against far more consumers, of whom few but those concerned are kept.
 
-        Stored probes have a known size, so a small delivery is broadcast and the consumers are only scanned.
+        A filter of the probes is broadcast, so the other consumers are only scanned and never shuffled.
         """
-        concerned = join_back(consumer_keys, stored_probes.select(*KEY).distinct(), KEY, "semi")
+        key = F.xxhash64(*KEY)
+        concerned = BloomFilter.of(stored_probes, key).sift(consumer_keys, key)
         return cls(checkpoint(concerned), stored_probes)
 
     def hits(self) -> DataFrame:

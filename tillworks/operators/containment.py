@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.bloom import BloomFilter
 from tillworks.sources.warehouse import materialize
 
 ANCHOR_LENGTH = 6
@@ -25,23 +26,27 @@ class NeedleIndex:
     openings: DataFrame
     # An anchor is a hash of a needle's scope and of how it begins. These are the needle lengths under each.
     anchors: DataFrame
+    # Most places in a text begin no needle. This drops them before they are shuffled to the anchors.
+    anchor_filter: BloomFilter
 
     @classmethod
     def of(cls, needles: DataFrame, scope: Sequence[str], value: str) -> "NeedleIndex":
         """Index the non-empty `value`s. The first scope column is their kind and takes only a few values."""
         beginning = F.substring(value, 1, ANCHOR_LENGTH)
         openings = needles.select(scope[0], F.substring(value, 1, 1), F.length(beginning))
-        anchors = needles.select(F.xxhash64(*scope, beginning), F.length(value))
+        anchor = F.xxhash64(*scope, beginning)
         return cls(
             list(scope),
             value,
             openings.toDF(scope[0], "_opening", "_width").distinct(),
-            anchors.toDF("_anchor", "_length").distinct(),
+            needles.select(anchor, F.length(value)).toDF("_anchor", "_length").distinct(),
+            BloomFilter.of(needles, anchor),
         )
 
     def stored(self) -> "NeedleIndex":
         """The index computed once, for use on many batches of texts."""
-        return replace(self, openings=materialize(self.openings), anchors=materialize(self.anchors))
+        openings, anchors = materialize(self.openings), materialize(self.anchors)
+        return replace(self, openings=openings, anchors=anchors, anchor_filter=self.anchor_filter.stored())
 
     def candidates(self, texts: DataFrame) -> DataFrame:
         """Each row of `texts` once per distinct substring that may be a needle, in place of its value.
@@ -50,12 +55,15 @@ class NeedleIndex:
         """
         text = self.value
         piece = f"substring({text}, _start, _length)"
-        return (
+        places = (
             texts.selectExpr("*", f"explode(sequence(1, length({text}))) AS _start")
             .selectExpr("*", f"substring({text}, _start, 1) AS _opening")
             .join(F.broadcast(self.openings), [self.scope[0], "_opening"])
             .where(f"_start + _width - 1 <= length({text})")
             .withColumn("_anchor", F.xxhash64(*self.scope, F.substring(text, "_start", "_width")))
+        )
+        return (
+            self.anchor_filter.sift(places, F.col("_anchor"))
             .join(self.anchors, "_anchor")
             .where(f"_width = least(_length, {ANCHOR_LENGTH}) AND _start + _length - 1 <= length({text})")
             # A needle that the text holds twice is kept only where it first occurs.
