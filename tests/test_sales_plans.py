@@ -1,8 +1,11 @@
 """The sales batch, incremental loads and validation: their layouts, reruns and restarts."""
 
+import gzip
+import json
 import re
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +49,20 @@ def stored_days(spark, database):
     return bag(database.read(spark, outputs.DAILY_TABLE))
 
 
+def test_the_json_table_stays_compressed_through_appends_and_a_lost_catalog(spark, warehouse):
+    dated = {"description": " Café ", "invoicedate": datetime(2024, 1, 5, 8, 0, 0, 123456)}
+    clean = clean_lines(invoice_lines(spark, dated, {"description": ""}))
+    table = outputs.clean_table(warehouse, outputs.CLEAN_JSON_LAYOUT)
+    table.overwrite(clean)
+    Table.named(spark, table.name).append(clean)
+    spark.sql(f"DROP TABLE {table.name}")
+    Table.restored(spark, table.name, table.location).append(clean)
+    assert Table.named(spark, table.name).layout == outputs.CLEAN_JSON_LAYOUT
+    assert bag(table.read()) == dict.fromkeys(bag(clean), 3)
+    stored = [json.loads(gzip.decompress(file.read_bytes())) for file in Path(warehouse.root).rglob("part-*")]
+    assert Counter(line["description"] for line in stored) == {" Café ": 3, "": 3}
+
+
 def test_the_batch_lays_out_its_outputs_and_a_new_run_appends_the_days_again(spark, inbox, warehouse, database):
     batch = SalesBatch(str(inbox), warehouse, database)
     batch.run()
