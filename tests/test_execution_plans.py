@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import largest_task_share, plan_text
+from tillworks.identity.keys import within_reach
 from tillworks.identity.matching import Matcher
 from tillworks.queries import exploration, identity, sales_analysis, tables
 from tillworks.sales.customers import quantity_ranks
@@ -97,6 +98,13 @@ def test_a_delivery_too_large_to_broadcast_shuffles_few_consumers(spark, all_pla
     assert matcher.hits().count() == 1_000 <= matcher.consumer_keys.count() < 2_000
 
 
+def test_stored_partners_out_of_a_loads_reach_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reached = within_reach(email_keys(spark, 20_000), email_keys(spark, 1_000))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_text(reached))
+    assert reached.where("int(id) < 1000").count() == 1_000 <= reached.count() < 2_000
+
+
 def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
     plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import evaluated_once
 from tillworks.functions.identifiers import hash_email, usable_email
 from tillworks.identity.records import flatten, standardize
+from tillworks.operators.bloom import BloomFilter
 from tillworks.operators.containment import NeedleIndex
-from tillworks.operators.skew import join_back
 
 # The record column that each rule reads. Rules are in alphabetical order, as reports list them.
 RULE_COLUMNS = {"address": "address", "email": "email", "name": "name", "phone": "phone_number"}
@@ -65,15 +65,14 @@ def probes(partner_keys: DataFrame, index: NeedleIndex, rules: Sequence[str] = R
 
 
 def within_reach(partner_keys: DataFrame, consumer_keys: DataFrame) -> DataFrame:
-    """The partner keys that may match one of a few consumers: by an equal key, or by a street in their town or zip.
+    """The partner keys that may match one of the consumers: by an equal key, or by a street in their town or zip.
 
-    A phone has no scope to be ruled out by, so all phones stay.
+    Nearly all others are dropped, without a shuffle. A phone has no scope to be ruled out by, so all phones stay.
     """
-    reach = F.xxhash64("match_type", "scope", F.when(~_by_containment(), F.col("value"))).alias("_reach")
+    reach = F.xxhash64("match_type", "scope", F.when(~_by_containment(), F.col("value")))
     is_phone = F.col("match_type") == "phone"
-    sought = consumer_keys.select(reach).distinct()
-    reached = join_back(partner_keys.where(~is_phone).select("*", reach), sought, ["_reach"], "semi")
-    return partner_keys.where(is_phone).unionByName(reached.drop("_reach"))
+    reached = BloomFilter.of(consumer_keys.where(~is_phone), reach).sift(partner_keys.where(~is_phone), reach)
+    return partner_keys.where(is_phone).unionByName(reached)
 
 
 def _by_containment() -> Column:

@@ -102,19 +102,18 @@ class IncrementalMatching:
             raise ValueError(f"earlier loads were matched by the rules {settled}")
 
     def _merge(self, number: int) -> None:
-        def of_new_consumers() -> DataFrame:
-            arrived = self._keys("consumer", [number])
-            concerned = within_reach(self._keys("partner", range(number + 1)), arrived)
-            return checkpoint(Matcher.of_keys(arrived, concerned, self._rules).hits())
-
-        def of_earlier_consumers() -> DataFrame:
-            earlier = self._keys("consumer", range(number))
-            arrived = materialize(probes(self._keys("partner", [number]), index_consumers(earlier), self._rules))
-            return Matcher.of_arrivals(earlier, arrived).hits()
-
-        halves = [of_new_consumers, of_earlier_consumers] if number > 0 else [of_new_consumers]
+        halves = [partial(self._hits, [number], range(number + 1))]
+        if number > 0:
+            halves.append(partial(self._hits, range(number), [number]))
         new_hits = reduce(DataFrame.union, run_together(self._spark, *halves))
         write_folder(rule_counts(new_hits), f"{self._counts_folder}/{number}", "parquet")
 
+    def _hits(self, consumer_loads: Sequence[int], partner_loads: Sequence[int]) -> DataFrame:
+        """The hits between some loads of each party. Either side is narrowed by the other before it is shuffled."""
+        consumers = self._keys("consumer", consumer_loads)
+        partners = within_reach(self._keys("partner", partner_loads), consumers)
+        offered = materialize(probes(partners, index_consumers(consumers), self._rules))
+        return Matcher.of_arrivals(consumers, offered).hits()
+
     def _keys(self, party: str, loads: Sequence[int]) -> DataFrame:
         return self._spark.read.schema(KEY_SCHEMA).parquet(*(f"{self._keys_folder}/{party}/{load}" for load in loads))
