@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, largest_task_share, plan_text
-from tillworks.operators import cooccurrence, skew
+from tillworks.operators import cooccurrence, edit_distance, skew
 from tillworks.operators.bloom import BloomFilter
 from tillworks.operators.components import connected_components
 from tillworks.operators.containment import NeedleIndex
@@ -160,6 +160,42 @@ def test_near_texts_misses_no_pair(spark, rng, max_edits, small_scope):
     assert bag(near_texts(*sides, max_edits, small_scope=small_scope)) == Counter(expected)
 
 
+def assert_finds_near_texts(spark, left, right, **options):
+    sides = (literal_table(spark, rows, "scope string, text string") for rows in (left, right))
+    expected = {
+        (scope, ours, theirs, edits(ours, theirs))
+        for scope, ours in left
+        for other_scope, theirs in right
+        if None not in (scope, ours, theirs) and scope == other_scope and edits(ours, theirs) <= 2
+    }
+    assert expected and bag(near_texts(*sides, 2, **options)) == Counter(expected)
+
+
+@pytest.mark.parametrize("small_scope", [2, 300])
+def test_near_texts_skips_nulls_and_lists_repeated_and_empty_texts_once(spark, small_scope):
+    rows = [(scope, text) for scope in (None, "", "x") for text in (None, "", " ", "ab", "abcd", "abcdefg")] * 3
+    assert_finds_near_texts(spark, rows + [("left only", "ab")] * 5, rows, small_scope=small_scope)
+
+
+def test_near_texts_misses_no_pair_when_only_some_signatures_are_narrowed(spark, rng, many_tasks):
+    left = [("x", rng.choice(["", "abcd", "abcdabcdab"]) + word(rng, "abcd", 2, 6)) for _ in range(120)]
+    right = [(scope, mistyped(rng, text, "abcd", rng.randint(0, 3))) for scope, text in left]
+    assert_finds_near_texts(spark, left, right, small_scope=4)
+
+
+def test_texts_that_one_piece_tells_apart_get_few_signatures(spark, rng, monkeypatch):
+    signed, sign = [], edit_distance._signed
+
+    def recording(*arguments):
+        signed.append(sign(*arguments))
+        return signed[-1]
+
+    monkeypatch.setattr(edit_distance, "_signed", recording)
+    rows = [("x", word(rng, "abcdefgh", 12, 16)) for _ in range(30)]
+    assert_finds_near_texts(spark, rows, rows, small_scope=10)
+    assert 0 < sum(side.count() for side in signed) <= (3 + 19) * len(rows)
+
+
 def jaccard(one, other):
     ours, theirs = ({text[place : place + 3] for place in range(len(text) - 2)} for text in (one, other))
     return len(ours & theirs) / len(ours | theirs)

match_name_fuzzy: sign names one piece at a time

Symptom: Matching 0.04 GB of records wrote and read 249 MB of shuffle.
Evidence: Each name in a crowded zip became 10 or 74 signature rows; sizing them shuffled 58 MB and joining them 90 MB.
Fix: near_texts gives such a name 3 or 19 one-piece signatures and adds a piece only where a signature is still crowded; small zips go straight to the join. No pair is lost and no broadcast is forced.
Effect: at 1 GB of input CPU 890 -> 631 s, shuffle 3.90 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 220 MB; at 6 GB of input CPU 4669 -> 2305 s, shuffle 33.27 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.68 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 337 -> 369 MB; with hot keys, at 1 GB of input CPU 904 -> 558 s, shuffle 3.90 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.89 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 220 MB.

@@ -1,20 +1,23 @@
 """An exact join of texts that are a few edits apart.
 
-Cut a text into pieces: k edits damage at most k of them, and the others reappear in the edited text,
-shifted by the insertions and deletions before them. So each left text is signed once per way of leaving
-out k pieces, each right text once per way of also shifting the rest, and equal signatures are compared.
+Cut a text into k + 1 pieces: k edits leave one of them intact, and it reappears in the edited text, shifted by
+the insertions and deletions before it. So each left text is signed once per piece, each right text once per way
+of also shifting it, and equal signatures are compared. Without that piece the two texts are still at most k edits
+apart, so a signature that many texts share is narrowed in the same way, by a piece of their rest.
 """
 
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import fan_out_join, join_back, key_sizes, task_count
-from tillworks.sources.warehouse import checkpoint
+from tillworks.sources.warehouse import checkpoint, materialize
 
-# The change in length, and the number and shift of each piece that is kept.
-_Reading = tuple[int, tuple[tuple[int, int], ...]]
+# The change in length, and the number and shift of the piece that is kept.
+_Reading = tuple[int, int, int]
+_KEY = ["signature", "scope"]
 
 
 def near_texts(
@@ -22,47 +25,76 @@ def near_texts(
 ) -> DataFrame:
     """Rows (scope, left_text, right_text, edits) for all texts of one scope within `max_edits` code points.
 
-    Both sides have the columns scope and text. Where a scope has at most `small_scope` texts on either side, they
-    are simply all compared, which costs less than signing them.
+    Both sides have the columns scope and text. A signature starts as just the scope. Where at most `small_scope`
+    rows on either side share it, they are simply all compared, which costs less than signing them further. Only
+    the other signatures get one more piece, up to `kept_pieces` of them.
     """
-    left, right = left.select("scope", "text").distinct(), right.select("scope", "text").distinct()
-    crowded = (F.greatest("left_rows", "right_rows") > small_scope).alias("crowded")
-    scopes = checkpoint(key_sizes(left, right, ["scope"]).select("scope", crowded))
-    pieces = max_edits + kept_pieces
+    pieces = max_edits + 1
     shifted = _readings(pieces, max_edits)
-    unshifted = {(0, tuple((piece, 0) for piece, _ in kept)) for _, kept in shifted}
-    left_signed = _signed(join_back(left, scopes, ["scope"]), unshifted, pieces, "left_text")
-    right_signed = _signed(join_back(right, scopes, ["scope"]), shifted, pieces, "right_text")
-    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
-    candidates = fan_out_join(checkpoint(left_signed), checkpoint(right_signed).hint("merge"), ["signature", "scope"])
+    unshifted = {(0, piece, 0) for _, piece, _ in shifted}
+    left, right = _unsigned(left), _unsigned(right)
+    few_left, few_right = left.limit(0), right.limit(0)
+    candidates = []
+    for kept in range(kept_pieces):
+        sizes = key_sizes(left, right, ["signature"])
+        crowded = materialize(sizes.where(F.greatest("left_rows", "right_rows") > small_scope).select("signature"))
+        few_left = few_left.unionByName(join_back(left, crowded, ["signature"], "anti"))
+        few_right = few_right.unionByName(join_back(right, crowded, ["signature"], "anti"))
+        if crowded.isEmpty():
+            break
+        left, right = (join_back(side, crowded, ["signature"], "semi") for side in (left, right))
+        if kept == 0:
+            # No piece could tell the repeats of a text apart.
+            left, right = left.distinct(), right.distinct()
+        left, right = _signed(left, unshifted, pieces), _signed(right, shifted, pieces)
+    else:
+        # Only a signature that has all its pieces can still be hot.
+        candidates.append(fan_out_join(*_for_join(left, right), _KEY))
+    few_left, few_right = _for_join(few_left, few_right)
+    candidates.append(few_left.join(few_right, _KEY))
     edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
-    return candidates.select("scope", "left_text", "right_text", edits).where("edits >= 0").distinct()
+    compared = reduce(DataFrame.union, candidates).select("scope", "left_text", "right_text", edits)
+    return compared.where("edits >= 0").distinct()
 
 
 def _readings(pieces: int, max_edits: int) -> set[_Reading]:
-    """For every way to place the edits, where the pieces farthest from them end up."""
+    """For every way to place the edits, where the piece farthest from them ends up."""
     readings = set()
     for edits in combinations_with_replacement(product(range(pieces), (-1, 0, 1)), max_edits):
-        by_distance = sorted(range(pieces), key=lambda piece: min((abs(piece - at) for at, _ in edits), default=0))
-        kept = sorted(by_distance[max_edits:])
-        shifts = tuple((piece, sum(growth for at, growth in edits if at < piece)) for piece in kept)
-        readings.add((sum(growth for _, growth in edits), shifts))
+        kept = max(range(pieces), key=lambda piece: min((abs(piece - at) for at, _ in edits), default=0))
+        shift = sum(growth for at, growth in edits if at < kept)
+        readings.add((sum(growth for _, growth in edits), kept, shift))
     return readings
 
 
-def _signed(texts: DataFrame, readings: set[_Reading], pieces: int, name: str) -> DataFrame:
-    """Each text of a crowded scope once per reading, with a hash of the pieces it reads; others just once."""
-    rows = [(growth, *(number for piece in kept for number in piece)) for growth, kept in sorted(readings)]
-    table = "array(" + ", ".join(f"array{row}" for row in rows) + ")"
-    length = "(length(text) - reading[0])"
-    parts = [length]
-    for place in range(1, len(rows[0]), 2):
-        piece, shift = f"reading[{place}]", f"reading[{place + 1}]"
-        start, end = f"int({length} * {piece} div {pieces})", f"int({length} * ({piece} + 1) div {pieces})"
-        parts += [piece, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
-    signature = f"if(crowded, xxhash64({', '.join(parts)}), xxhash64(scope))"
+def _unsigned(texts: DataFrame) -> DataFrame:
+    """Each text with a signature of no piece: all of it is `rest`, and its change in length is still open."""
+    present = texts.where("scope IS NOT NULL AND text IS NOT NULL")
+    return present.selectExpr("scope", "text", "text AS rest", "int(NULL) AS growth", "xxhash64(scope) AS signature")
+
+
+def _signed(texts: DataFrame, readings: set[_Reading], pieces: int) -> DataFrame:
+    """Each row once per reading that fits its `growth`, with the piece read moved from its rest into its signature."""
+    table = "array(" + ", ".join(f"array{reading}" for reading in sorted(readings)) + ")"
+    growth, piece, shift = (f"reading[{place}]" for place in range(3))
+    length = f"(length(rest) - {growth})"
+    start, end = f"int({length} * {piece} div {pieces})", f"int({length} * ({piece} + 1) div {pieces})"
+    span = f"{start} + {shift} + 1, {end} - {start}"
+    signed = {
+        "signature": F.expr(f"xxhash64(signature, {length}, {piece}, substring(rest, {span}))"),
+        "rest": F.expr(f"overlay(rest, '', {span})"),
+        "growth": F.expr(growth),
+    }
     return (
-        texts.repartition(task_count(texts.sparkSession), "scope", "text")
-        .selectExpr("*", f"explode_outer(if(crowded, {table}, NULL)) AS reading")
-        .selectExpr("scope", f"text AS {name}", f"{signature} AS signature")
+        checkpoint(texts.repartition(task_count(texts.sparkSession), "scope", "rest"))
+        .selectExpr("*", f"explode({table}) AS reading")
+        .where(f"growth IS NULL OR growth = {growth}")
+        .withColumns(signed)
+        .drop("reading")
     )
+
+
+def _for_join(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with just their key and their text."""
+    # The planner does not count exploded rows, and might otherwise take a side for small enough to broadcast.
+    return left.selectExpr(*_KEY, "text AS left_text"), right.selectExpr(*_KEY, "text AS right_text").hint("merge")
