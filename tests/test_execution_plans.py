@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import largest_task_share, plan_text
-from tillworks.identity.keys import within_reach
+from tillworks.identity.keys import index_consumers, probes, raw_keys, standard_keys, within_reach
 from tillworks.identity.matching import Matcher
+from tillworks.plans.identity_resolution import IncrementalMatching
 from tillworks.queries import exploration, identity, sales_analysis, tables
+from tillworks.queries.inputs import read_parties
 from tillworks.sales.customers import quantity_ranks
 from tillworks.sources.files import export_in_order
+from tillworks.sources.warehouse import materialize
 
 JOBS = [
     sales_analysis.customer_running_max,
@@ -105,6 +108,29 @@ def test_stored_partners_out_of_a_loads_reach_are_not_shuffled(spark, configure)
     assert reached.where("int(id) < 1000").count() == 1_000 <= reached.count() < 2_000
 
 
+def test_probing_reads_the_stored_keys_of_each_party_only_twice(spark, awkward_data, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    consumers, partners = read_parties(spark, awkward_data)
+    consumers, partners = materialize(raw_keys(consumers)), materialize(standard_keys(partners))
+    offered = probes(within_reach(partners, consumers), index_consumers(consumers))
+    assert offered.collect()
+    # Only the plan that ran shows which shuffles were shared.
+    assert plan_text(offered).partition("== Initial Plan ==")[0].count("FileScan") == 4
+
+
+def test_a_load_does_not_read_its_keys_just_to_count_them(spark, awkward_data, warehouse, monkeypatch):
+    frame, counted_files = type(spark.range(0)), []
+    count = frame.count
+
+    def recording(rows):
+        counted_files.extend(rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(frame, "count", recording)
+    IncrementalMatching(warehouse).load("first", *read_parties(spark, awkward_data))
+    assert not [file for file in counted_files if "/match_keys/" in file]
+
+
 def test_top_purchases_are_cut_down_before_the_shuffle(spark, awkward_data):
     plan = plan_text(sales_analysis.customer_top_purchases(spark, awkward_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)

@@ -87,6 +87,22 @@ def test_incremental_matching_equals_matching_everything_despite_a_stop(spark, a
     assert_matches_sql(IncrementalMatching(warehouse).detail(), identity_sql.MATCH_DETAIL, awkward_data)
 
 
+def test_loads_with_nulls_repeats_and_no_records_keep_every_match(spark, warehouse):
+    def party(*rows):
+        return literal_table(spark, [(name, phone, None, "{", email) for name, phone, email in rows], RECORD_SCHEMA)
+
+    blanks = ("null", None, None), ("empty", "", " ")
+    caller, called = ("caller", "5550100", None), ("called", "202-555-0100", "kim@mail.example")
+    matching = IncrementalMatching(warehouse)
+    matching.load("only phones", party(caller, caller, *blanks), party(called, *blanks))
+    matching.load("no phones", party(("caller", None, "kim@mail.example"), (None, None, "kim@mail.example")), party())
+    matching.load("no consumers", party(), party(called))
+    assert bag(matching.detail()) == {
+        ("caller", "called", "email,email,phone,phone,phone,phone"): 1,
+        (None, "called", "email,email"): 1,
+    }
+
+
 def test_a_few_consumers_reach_few_partner_keys_and_lose_no_match(spark, sample_data):
     consumers, partners = read_parties(spark, sample_data)
     arrived, stored = raw_keys(consumers.where("pmod(hash(id), 100) = 0")), standard_keys(partners)

@@ -10,6 +10,7 @@ values give no key. A key row also has the record's `id`, its number of `copies`
 `town`, by which a pair that agrees on both town and zip is counted only once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from tillworks.functions.identifiers import hash_email, usable_email
 from tillworks.identity.records import flatten, standardize
 from tillworks.operators.bloom import BloomFilter
 from tillworks.operators.containment import NeedleIndex
+from tillworks.sources.literals import literal_table
 
 # The record column that each rule reads. Rules are in alphabetical order, as reports list them.
 RULE_COLUMNS = {"address": "address", "email": "email", "name": "name", "phone": "phone_number"}
@@ -52,8 +54,9 @@ def raw_keys(records: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
 
 
 def index_consumers(consumer_keys: DataFrame) -> NeedleIndex:
-    """An index of the streets and phones that are looked for inside the partners'."""
-    return NeedleIndex.of(consumer_keys.where(_by_containment()), ["match_type", "scope"], "value")
+    """An index of the streets and phones that are looked for inside the partners'. Other keys are only counted."""
+    needles = consumer_keys.withColumn("value", F.when(_by_containment(), F.col("value")))
+    return NeedleIndex.of(needles, ["match_type", "scope"], "value")
 
 
 def probes(partner_keys: DataFrame, index: NeedleIndex, rules: Sequence[str] = RULES) -> DataFrame:
@@ -64,15 +67,18 @@ def probes(partner_keys: DataFrame, index: NeedleIndex, rules: Sequence[str] = R
     return partner_keys.where(~_by_containment()).unionByName(pieces)
 
 
-def within_reach(partner_keys: DataFrame, consumer_keys: DataFrame) -> DataFrame:
+def within_reach(partner_keys: DataFrame, consumer_keys: DataFrame, rule_sizes: Counter | None = None) -> DataFrame:
     """The partner keys that may match one of the consumers: by an equal key, or by a street in their town or zip.
 
     Nearly all others are dropped, without a shuffle. A phone has no scope to be ruled out by, so all phones stay.
+    `rule_sizes`, the number of consumer keys per rule, saves a pass to count them.
     """
     reach = F.xxhash64("match_type", "scope", F.when(~_by_containment(), F.col("value")))
-    is_phone = F.col("match_type") == "phone"
-    reached = BloomFilter.of(consumer_keys.where(~is_phone), reach).sift(partner_keys.where(~is_phone), reach)
-    return partner_keys.where(is_phone).unionByName(reached)
+    # All phones have the same reach, so this one key lets them through in the same pass as the other partner keys.
+    any_phone = literal_table(consumer_keys.sparkSession, [("", "", "phone")], KEY)
+    reaching = consumer_keys.where(F.col("match_type") != "phone").select(*KEY).union(any_phone)
+    count = None if rule_sizes is None else rule_sizes.total() - rule_sizes["phone"]
+    return BloomFilter.of(reaching, reach, count=count).sift(partner_keys, reach)
 
 
 def _by_containment() -> Column:

@@ -22,13 +22,14 @@ class BloomFilter:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, max_blocks: int = 2**20) -> "BloomFilter":
-        """The filter of a 64-bit hash `key` over `rows`, which are read twice.
+    def of(cls, rows: DataFrame, key: Column, max_blocks: int = 2**20, count: int | None = None) -> "BloomFilter":
+        """The filter of a 64-bit hash `key` over `rows`, which are read twice unless a `count` is given to size it.
 
         `max_blocks` bounds the broadcast, by default to 32 MB of bits. Keys beyond that are still all
         entered, and only let more absent keys pass.
         """
-        size = min(max(math.ceil(rows.count() / _KEYS_PER_BLOCK), 1), max_blocks)
+        count = rows.count() if count is None else count
+        size = min(max(math.ceil(count / _KEYS_PER_BLOCK), 1), max_blocks)
         # Bare hashes are fewer bytes to shuffle than the nearly empty blocks that each task would make of them.
         placed = rows.select(key.alias("_hash")).repartition(_block(size))
         words = (F.bit_or(bit).alias(word) for word, bit in _bits())
@@ -47,7 +48,8 @@ class BloomFilter:
 
 
 def _block(size: int) -> Column:
-    return F.shiftrightunsigned("_hash", 6 * _WORDS) % size
+    """The hash's upper half, scaled to `size`. A remainder may be null, which Spark would test for in every scan."""
+    return F.shiftright(F.shiftrightunsigned("_hash", 32) * size, 32)
 
 
 def _bits() -> Iterator[tuple[str, Column]]:

@@ -1,5 +1,6 @@
 """Turning 'the text contains the needle' into an equality that Spark can join on."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.bloom import BloomFilter
+from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import materialize
 
 ANCHOR_LENGTH = 6
@@ -22,6 +24,9 @@ class NeedleIndex:
 
     scope: list[str]
     value: str
+    # The rows of each kind, with a needle or without, and the needles among them.
+    kind_sizes: Counter
+    needle_count: int
     # Per needle kind, the first characters and anchor widths in use: at most six rows per character.
     openings: DataFrame
     # An anchor is a hash of a needle's scope and of how it begins. These are the needle lengths under each.
@@ -31,22 +36,31 @@ class NeedleIndex:
 
     @classmethod
     def of(cls, needles: DataFrame, scope: Sequence[str], value: str) -> "NeedleIndex":
-        """Index the non-empty `value`s. The first scope column is their kind and takes only a few values."""
+        """Index the non-empty `value`s. The first scope column is their kind and takes only a few values.
+
+        The rows are read twice: here to count them, those with a null value too, and later for the anchors and
+        their filter, which share one shuffle.
+        """
         beginning = F.substring(value, 1, ANCHOR_LENGTH)
-        openings = needles.select(scope[0], F.substring(value, 1, 1), F.length(beginning))
-        anchor = F.xxhash64(*scope, beginning)
-        return cls(
-            list(scope),
-            value,
-            openings.toDF(scope[0], "_opening", "_width").distinct(),
-            needles.select(anchor, F.length(value)).toDF("_anchor", "_length").distinct(),
-            BloomFilter.of(needles, anchor),
+        opening = scope[0], F.substring(value, 1, 1).alias("_opening"), F.length(beginning).alias("_width")
+        kind_sizes, opening_sizes = Counter(), Counter()
+        for kind, first, width, count in needles.groupBy(*opening).count().collect():
+            kind_sizes[kind] += count
+            if first is not None:
+                opening_sizes[kind, first, width] = count
+        openings = literal_table(needles.sparkSession, list(opening_sizes), needles.select(*opening).schema)
+        anchors = (
+            needles.select(F.xxhash64(*scope, beginning).alias("_anchor"), F.length(value).alias("_length"))
+            .where("_length IS NOT NULL")
+            .distinct()
         )
+        total = opening_sizes.total()
+        return cls(list(scope), value, kind_sizes, total, openings, anchors, _anchor_filter(anchors, total))
 
     def stored(self) -> "NeedleIndex":
         """The index computed once, for use on many batches of texts."""
-        openings, anchors = materialize(self.openings), materialize(self.anchors)
-        return replace(self, openings=openings, anchors=anchors, anchor_filter=self.anchor_filter.stored())
+        anchors = materialize(self.anchors)
+        return replace(self, anchors=anchors, anchor_filter=_anchor_filter(anchors, self.needle_count).stored())
 
     def candidates(self, texts: DataFrame) -> DataFrame:
         """Each row of `texts` once per distinct substring that may be a needle, in place of its value.
@@ -71,3 +85,7 @@ class NeedleIndex:
             .withColumn(text, F.expr(piece))
             .select(*texts.columns)
         )
+
+
+def _anchor_filter(anchors: DataFrame, needle_count: int) -> BloomFilter:
+    return BloomFilter.of(anchors, F.col("_anchor"), count=needle_count)

@@ -111,8 +111,9 @@ class IncrementalMatching:
     def _hits(self, consumer_loads: Sequence[int], partner_loads: Sequence[int]) -> DataFrame:
         """The hits between some loads of each party. Either side is narrowed by the other before it is shuffled."""
         consumers = self._keys("consumer", consumer_loads)
-        partners = within_reach(self._keys("partner", partner_loads), consumers)
-        offered = materialize(probes(partners, index_consumers(consumers), self._rules))
+        index = index_consumers(consumers)
+        partners = within_reach(self._keys("partner", partner_loads), consumers, index.kind_sizes)
+        offered = materialize(probes(partners, index, self._rules))
         return Matcher.of_arrivals(consumers, offered).hits()
 
     def _keys(self, party: str, loads: Sequence[int]) -> DataFrame:
